@@ -11,20 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.jobs.target import quarantine_of
+from rowtide.model import MESSAGES
 from rowtide.operators.keyed import digest
 from rowtide.operators.merge_effects import merged
 from rowtide.paths import SharedPath
-from rowtide.sources.message_logs import MessageFolder
 from rowtide.streaming.replay import Replay
-from rowtide.streaming.runner import Schedule, start
+from rowtide.streaming.runner import RESTARTS, start
 from rowtide.streaming.upserts import InvalidMessage, UpsertSink
 from rowtide.tables.commits import Commit, Write
 from rowtide.tables.table import Table
 
 log = logging.getLogger(__name__)
 
-THREE_RESTARTS = Schedule(restarts=3)
-
 _SECONDS_BETWEEN_READS = 0.5
 
 
@@ -70,7 +68,7 @@ class CrashingTable(Table):
 def strict_failure(replay: Replay, table: Table) -> str | None:
     """Run the strict ingest until it gives up. Returns what stopped it, or None if nothing did."""
     try:
-        replay.feed(UpsertSink(table, quarantine=None), THREE_RESTARTS)
+        replay.feed(UpsertSink(table, quarantine=None), RESTARTS)
     except StreamingQueryException as error:
         _, found, rest = str(error).partition(f"{InvalidMessage.__name__}: ")
         if not found:
@@ -88,25 +86,25 @@ def read_while_ingesting(replay: Replay, table: Table) -> DataFrame:
     read of it saw, and ``is_whole``, true if every read had exactly the expected rows.
     """
     reader = Table(table.location)
-    initial = reader.read()
-    expected = {reader.commit().number: digest(initial)}
-    reads = []
-
-    def read_once() -> None:
-        number = reader.commit().number
-        reads.append((number, digest(reader.read(number))))
-
+    first = reader.commit().number
+    reads = [(first, digest(reader.read()))]
     sink = UpsertSink(table, quarantine_of(table))
-    for _ in replay.deliveries():
-        query = start(replay.stream, sink, replay.checkpoint)
-        try:
-            read_once()
-            expected[max(expected) + 1] = digest(merged(initial, MessageFolder(replay.inbox).read()))
-            while not query.awaitTermination(_SECONDS_BETWEEN_READS):
-                read_once()
-        finally:
-            query.stop()
-    read_once()
+    query = start(replay.stream, sink, replay.checkpoint, replay.schedule())
+    try:
+        while reader.commit(reads[-1][0]).last_batches.get(query.id, -1) < len(replay.pieces) - 1:
+            if query.awaitTermination(_SECONDS_BETWEEN_READS):
+                raise RuntimeError("the ingest was stopped before it had caught up")
+            number = reader.commit().number
+            reads.append((number, digest(reader.read(number))))
+    finally:
+        query.stop()
+
+    expected = {}
+    for number in {number for number, _ in reads}:
+        rows = reader.read(first)
+        if arrived := replay.pieces[: reader.commit(number).last_batches.get(query.id, -1) + 1]:
+            rows = merged(rows, table.spark.read.schema(MESSAGES).parquet(*map(str, arrived)))
+        expected[number] = digest(rows)
 
     findings = ", ".join(
         f"({number}, {expected[number][0]}L, {seen[0]}L, {seen == expected[number]})"

@@ -43,6 +43,7 @@ CUSTOMERS = T.StructType(
 CUSTOMER_COLUMNS = tuple(CUSTOMERS.fieldNames())
 VALUES = CUSTOMER_COLUMNS[1:]
 MAX_NAME_LENGTH = 100
+VALUE_COLUMNS = "name string, date_of_joining date, updated_at timestamp_ntz, address string"
 
 # What the capture sends in place of a long value that did not change.
 UNAVAILABLE = "__unavailable_value"

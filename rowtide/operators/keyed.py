@@ -100,9 +100,13 @@ def size_in_bytes(schema: T.StructType) -> Column:
     return F.coalesce(F.sum(width), F.lit(0))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast if they fit; otherwise a join shuffles."""
-    size = rows.agg(size_in_bytes(rows.schema)).first()[0]
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if they fit; otherwise a join with them shuffles.
+
+    They are measured first, unless the caller already has their `size_in_bytes`.
+    """
+    if size is None:
+        size = rows.agg(size_in_bytes(rows.schema)).first()[0]
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 

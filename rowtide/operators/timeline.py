@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rowtide.session import task_slots
+from rowtide.session import fits_one_task, task_slots
 
 _SLICE = "_slice"
 _KEY_HASH = "_key_hash"
@@ -33,9 +33,9 @@ class Cuts:
     schema: StructType
 
     @classmethod
-    def sample(cls, rows: DataFrame, slices: int) -> Cuts:
+    def sample(cls, rows: DataFrame, row_count: int, slices: int) -> Cuts:
         """Cut the ordering by all columns of ``rows``. The sample's size depends on ``slices``."""
-        fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
+        fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
         ordered = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _JSON_OPTIONS)
         sample = json.loads(rows.sample(fraction, seed=1).agg(ordered).first()[0])
         places = sorted({len(sample) * cut // slices for cut in range(slices)} - {0})
@@ -61,6 +61,7 @@ class Fold:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     needs_order: bool = False
+    empty: int | None = None
 
 
 def nearest(expression: str) -> Fold:
@@ -75,7 +76,7 @@ def highest(expression: str) -> Fold:
 
 def total(expression: str) -> Fold:
     """The sum of a SQL expression, 0 over no rows."""
-    return Fold(F.expr(expression), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return Fold(F.expr(expression), F.sum, lambda near, far: near + F.zeroifnull(far), empty=0)
 
 
 @dataclass(frozen=True)
@@ -102,14 +103,18 @@ class Timeline:
         """Slice ``rows``. ``sample_from`` may offer the same keys and order at a lower cost."""
         key_hash = F.xxhash64(*key) if key else F.lit(0)
         point = [key_hash.alias(_KEY_HASH), *order]
-        slices = max(64, 4 * task_slots(rows.sparkSession))
-        cuts = Cuts.sample((rows if sample_from is None else sample_from).select(*point), slices)
+        points = (rows if sample_from is None else sample_from).select(*point)
+        spark, row_count = rows.sparkSession, points.count()
+        uncut = cls(rows.withColumn(_SLICE, F.lit(0)), key, order, None)
+        if key and fits_one_task(spark, row_count):
+            return uncut
 
         # A key that only one cut falls on is smaller than two slices and may stay whole.
+        cuts = Cuts.sample(points, row_count, max(64, 4 * task_slots(spark)))
         hits = Counter(cut[_KEY_HASH] for cut in cuts.points)
         large = [cut for cut in cuts.points if hits[cut[_KEY_HASH]] > 1]
         if not large:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), key, order, None)
+            return uncut
         is_cut = key_hash.isin(*sorted({cut[_KEY_HASH] for cut in large}))
         number = F.when(is_cut, replace(cuts, points=large).slice_of(F.struct(*point)))
         return cls(rows.withColumn(_SLICE, F.coalesce(number, F.lit(0))), key, order, is_cut)
@@ -135,7 +140,7 @@ class Timeline:
             other_slices = _preceding(self.key, [sort(_SLICE)])
             for name, fold in folds.items():
                 summary = fold.aggregate(fold.value)
-                within[name] = summary.over(other_rows)
+                within[name] = F.coalesce(summary.over(other_rows), F.lit(fold.empty))
                 if fold.needs_order:
                     place = F.when(F.isnotnull(fold.value), F.struct(*self.order))
                     summary = closest(fold.value, place)

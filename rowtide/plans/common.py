@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import POSITION, TARGET
-from rowtide.sources.datasets import load, load_messages
+from rowtide.sources.datasets import load
 from rowtide.streaming.replay import Replay
 from rowtide.tables.spec import TableSpec
 from rowtide.tables.table import Table
@@ -45,7 +45,7 @@ def snapshot_and_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, D
 
 def replayed_messages(spark: SparkSession, folder: str, order: Sequence[str] = POSITION) -> Replay:
     """change_messages as a stream, by default in log order."""
-    return Replay.in_order(load_messages(spark, folder), order)
+    return Replay.in_order(load(spark, folder, "change_messages"), order)
 
 
 VALUE_LIST = "name, date_of_joining, updated_at, address"

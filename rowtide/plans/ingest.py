@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, StructField
 
 from rowtide.jobs import drills
 from rowtide.jobs.ingest import ingest
-from rowtide.jobs.target import quarantine_of, set_up_target
+from rowtide.jobs.target import quarantine_of
 from rowtide.model import CUSTOMERS, LOG_PARTITION, MESSAGES, SOURCE, TARGET
 from rowtide.operators.keyed import broadcast_if_small
 from rowtide.operators.log_health import halting_points
@@ -25,8 +25,8 @@ from rowtide.plans.common import (
     stored,
 )
 from rowtide.sources.datasets import load, load_messages
-from rowtide.sources.message_logs import MessageFolder
-from rowtide.streaming.runner import CATCH_UP, run
+from rowtide.sources.message_logs import ALL_TOPICS, MessageFolder
+from rowtide.streaming.runner import RESTARTS, run
 from rowtide.streaming.upserts import CountingSink, EvolvingSink, MirrorSink, UpsertSink
 from rowtide.tables.warehouse import Warehouse
 from rowtide.workspace import scratch
@@ -38,10 +38,8 @@ _IS_STORED = f"""
 def stream_changes_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: stream all topics into an empty day-partitioned table, and read it back."""
     replay = replayed_messages(spark, folder)
-    warehouse = Warehouse(scratch(spark, "warehouse"))
-    for _ in replay.deliveries():
-        ingest(MessageFolder(replay.inbox), (), warehouse, replay.checkpoint, schedule=CATCH_UP)
-    return set_up_target(warehouse).read()
+    source, warehouse = MessageFolder(replay.inbox), Warehouse(scratch(spark, "warehouse"))
+    return ingest(source, ALL_TOPICS, warehouse, replay.checkpoint, schedule=replay.schedule()).read()
 
 
 STREAM_CHANGES_TO_TABLE_SQL = f"""
@@ -90,7 +88,7 @@ def recover_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     """Crash the ingest before, during and after a write; every message must still count once."""
     table = drills.CrashingTable(new_table(spark, CountingSink.SPEC).location, drills.Crash)
     sink = CountingSink(table, quarantine_of(table))
-    replayed_messages(spark, folder).feed(sink, drills.THREE_RESTARTS)
+    replayed_messages(spark, folder).feed(sink, RESTARTS)
     return table.read()
 
 

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ROWS_PER_TASK = "spark.rowtide.rowsPerTask"
+
 _lock = threading.Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _originals: dict[tuple[SparkSession, str], str | None] = {}
@@ -46,6 +48,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def fits_one_task(spark: SparkSession, row_count: int) -> bool:
+    """Whether that many rows need no guard against skew, even if they all share a key."""
+    return row_count <= int(spark.conf.get(ROWS_PER_TASK, "100000"))
+
+
 @contextmanager
 def tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a performance setting for one block. The last thread to leave puts it back."""

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.model import CUSTOMERS, MESSAGES, POSITION
+from rowtide.model import CUSTOMERS, MESSAGES, POSITION, VALUE_COLUMNS
 from rowtide.paths import SharedPath
 
 _DECLARED = {
     "change_messages": MESSAGES,
     "lake_customers": CUSTOMERS,
     "source_customers": CUSTOMERS,
+    "customer_dumps": f"id bigint, dump_date date, {VALUE_COLUMNS}",
+    "customer_intake": f"line_no bigint, {VALUE_COLUMNS}",
+    "row_changes": f"""lsn bigint, tx_id bigint, committed_at timestamp_ntz, op string, id bigint,
+        prior_id bigint, old_row struct<{VALUE_COLUMNS}>, new_row struct<{VALUE_COLUMNS}>""",
+    "update_requests": """request_id bigint, issued_at timestamp_ntz, id_from bigint, id_to bigint,
+        set_columns array<string>, new_name string, new_date_of_joining date,
+        new_updated_at timestamp_ntz, new_address string""",
+    "saved_offsets": """group_id string, topic string, msg_partition int, next_offset bigint,
+        saved_at timestamp_ntz""",
 }
 _ONE_SPLIT_BYTES = 128 * 2**20
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name``."""
+    """The table ``name``, with its declared schema if it is one of the pipeline's own."""
     reader = spark.read.schema(_DECLARED[name]) if name in _DECLARED else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")
 

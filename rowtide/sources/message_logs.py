@@ -14,6 +14,8 @@ from rowtide.functions.times import from_micros
 from rowtide.model import LOG_PARTITION, MESSAGES, POSITION
 from rowtide.paths import SharedPath
 
+ALL_TOPICS = ()
+
 
 class MessageLog(Protocol):
     def stream(self, topics: Sequence[str]) -> DataFrame:
@@ -38,8 +40,7 @@ class MessageFolder:
 
     folder: SharedPath
 
-    def stream(self, topics: Sequence[str] = ()) -> DataFrame:
-        """As `MessageLog.stream`; no topics means all of them."""
+    def stream(self, topics: Sequence[str] = ALL_TOPICS) -> DataFrame:
         messages = file_stream(self.folder, MESSAGES)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 

@@ -2,52 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.timeline import Cuts
 from rowtide.sources.message_logs import file_stream
-from rowtide.streaming.runner import CATCH_UP, Schedule, Sink, run
+from rowtide.streaming.runner import Schedule, Sink, run
 from rowtide.workspace import scratch
 
 PIECES = 3
 
+_ROWS_PER_SPLIT = 1_000_000
+
 
 class Replay:
     """A stored log, cut into pieces that arrive one at a time in the folder ``inbox``.
 
-    A piece has as many files as the scan has tasks, so it can be of any size. The stream catches
-    up once per piece, because file times do not order a piece's files on every file system.
+    A piece has as many files as the scan has tasks, so it can be of any size. The first is there
+    from the start. The others are delivered between batches, when the stream is not listing files,
+    so it never sees part of a piece, whatever the file system.
     """
 
     def __init__(self, rows: DataFrame, piece: Column):
         """``piece`` gives each row the integer rank of the piece in which it arrives."""
         folder = scratch(rows.sparkSession, "replay")
+        held = folder / "held"
+        rows.withColumn("piece", piece).write.partitionBy("piece").parquet(str(held))
+        ranks = sorted(int(name.partition("=")[2]) for name in held.glob("piece=*"))
+
         self.inbox = folder / "inbox"
         self.checkpoint = folder / "checkpoint"
         self.stream = file_stream(self.inbox, rows.schema)
-        self._held = folder / "held"
-        rows.withColumn("piece", piece).write.partitionBy("piece").parquet(str(self._held))
-        self._waiting = sorted(int(name.partition("=")[2]) for name in self._held.glob("piece=*"))
+        self.pieces = [self.inbox / f"piece{rank}" for rank in ranks]
+        self._moves = zip((held / f"piece={rank}" for rank in ranks), self.pieces)
+        self._deliver()
 
     @classmethod
     def in_order(
         cls, rows: DataFrame, order: Sequence[str], pieces: int = PIECES, *, backwards: bool = False
     ) -> Replay:
         """Consecutive pieces of about equal size. Rows that tie in ``order`` arrive together."""
-        rank = Cuts.sample(rows.select(*order), pieces).slice_of(F.struct(*order))
+        row_count = rows.count()
+        rank = Cuts.sample(rows.select(*order), row_count, pieces).slice_of(F.struct(*order))
+        if row_count < _ROWS_PER_SPLIT:
+            # One task would scan so short a log, and each batch would then run in one task too.
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *order)
         return cls(rows, -rank if backwards else rank)
 
-    def deliveries(self) -> Iterator[int]:
-        """Put the next piece into the inbox at every step, and yield its rank."""
-        while self._waiting:
-            rank = self._waiting.pop(0)
-            (self._held / f"piece={rank}").move_to(self.inbox / f"piece{rank}")
-            yield rank
-
-    def feed(self, sink: Sink, schedule: Schedule = CATCH_UP) -> None:
-        """Stream the remaining pieces into ``sink``, each as one batch."""
-        for _ in self.deliveries():
-            run(self.stream, sink, self.checkpoint, schedule)
+    def schedule(self, restarts: int = 0) -> Schedule:
+        """The schedule under which a stream on ``inbox`` takes every piece as one batch."""
+        return Schedule(interval_seconds=0, restarts=restarts, refill=self._deliver)
+
+    def feed(self, sink: Sink, restarts: int = 0) -> None:
+        """Stream all pieces into ``sink``."""
+        run(self.stream, sink, self.checkpoint, self.schedule(restarts))
+
+    def _deliver(self) -> None:
+        if move := next(self._moves, None):
+            held, arrived = move
+            held.move_to(arrived)

@@ -11,6 +11,7 @@ import json
 import logging
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -39,11 +40,16 @@ class Sink(ABC):
 
 @dataclass(frozen=True)
 class Schedule:
-    """When a stream commits, and how often it is restarted after a failure."""
+    """When a stream commits, and how often it is restarted after a failure.
+
+    Without an interval, it takes what has arrived and ends. With ``refill``, it calls that after
+    every batch to be given more input, and ends when none comes.
+    """
 
     interval_seconds: int | None = None
     restarts: int = 0
     pause_seconds: float = 0
+    refill: Callable[[], object] | None = None
 
     @property
     def trigger(self) -> dict:
@@ -52,8 +58,9 @@ class Schedule:
         return {"processingTime": f"{self.interval_seconds} seconds"}
 
 
+RESTARTS = 3
 CATCH_UP = Schedule()
-CONTINUOUS = Schedule(COMMIT_INTERVAL_SECONDS, restarts=3, pause_seconds=30)
+CONTINUOUS = Schedule(COMMIT_INTERVAL_SECONDS, RESTARTS, pause_seconds=30)
 
 
 def start(
@@ -67,6 +74,8 @@ def start(
         batch = Batch(json.loads(metadata.read_text())["id"], number)
         with cached(rows):
             sink.apply(rows, batch)
+        if schedule.refill:
+            schedule.refill()
 
     writer = sink.prepare(stream).writeStream.foreachBatch(apply).trigger(**schedule.trigger)
     return writer.start(checkpointLocation=str(checkpoint))
@@ -79,7 +88,10 @@ def run(
     for restarts_left in reversed(range(schedule.restarts + 1)):
         query = start(stream, sink, checkpoint, schedule)
         try:
-            query.awaitTermination()
+            if schedule.refill:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
             return
         except StreamingQueryException:
             if not restarts_left:

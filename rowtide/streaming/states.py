@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.model import VALUES
+from rowtide.model import VALUE_COLUMNS, VALUES
 from rowtide.operators.changes import (
     distinct_changes,
     in_log_order,
@@ -26,8 +26,6 @@ from rowtide.tables.spec import TableSpec
 from rowtide.tables.table import Table
 from rowtide.workspace import cached
 
-_VALUE_COLUMNS = "name string, date_of_joining date, updated_at timestamp_ntz, address string"
-
 
 class ReplicaSink(Sink):
     """Keeps the change with the highest lsn of every customer, in whatever order changes arrive.
@@ -36,7 +34,7 @@ class ReplicaSink(Sink):
     """
 
     def __init__(self, folder: SharedPath, snapshot: DataFrame | None = None):
-        columns = f"id bigint, lsn bigint, is_deleted boolean, {_VALUE_COLUMNS}"
+        columns = f"id bigint, lsn bigint, is_deleted boolean, {VALUE_COLUMNS}"
         self.replica = Table.create(folder / "replica", TableSpec.of(columns, ["id"]))
         if snapshot is not None:
             rows = snapshot.selectExpr("*", "NULL AS lsn", "false AS is_deleted")
@@ -65,7 +63,7 @@ class ChangelogSink(ReplicaSink):
 
     def __init__(self, folder: SharedPath, snapshot: DataFrame):
         super().__init__(folder, snapshot)
-        columns = f"lsn bigint, row_kind string, id bigint, {_VALUE_COLUMNS}"
+        columns = f"lsn bigint, row_kind string, id bigint, {VALUE_COLUMNS}"
         spec = TableSpec.of(columns, ["lsn", "row_kind"])
         self.changelog = Table.create(folder / "changelog", spec)
 

@@ -17,7 +17,8 @@ from rowtide.functions.json_values import DEFAULTED, PLAIN, Reading, members, sc
 from rowtide.model import CUSTOMERS, POSITION, TARGET, UNAVAILABLE
 from rowtide.operators import envelopes
 from rowtide.operators.envelopes import IMAGE, OP, REASON
-from rowtide.operators.keyed import DELETED, attach, latest_per_key
+from rowtide.operators.keyed import DELETED, latest_per_key
+from rowtide.operators.timeline import Timeline, highest
 from rowtide.streaming.runner import Sink
 from rowtide.tables.commits import Batch
 from rowtide.tables.table import Table
@@ -86,7 +87,8 @@ class UpsertSink(Sink):
         return valid.drop("msg_key", "msg_value", "msg_time", "msg_time_type", REASON, _KIND)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(self.transform(self.changes(self.accept(rows, batch))), batch)
+        if not self.table.has(batch):
+            self.table.upsert(self.transform(self.changes(self.accept(rows, batch))), batch)
 
     def _set_aside(self, invalid: DataFrame, batch: Batch | None) -> None:
         if self.quarantine is None:
@@ -133,16 +135,15 @@ class CountingSink(UpsertSink):
         super().__init__(table, quarantine, schema=CUSTOMERS)
 
     def changes(self, valid: DataFrame) -> DataFrame:
-        position = F.struct(*POSITION)
-        deletes = valid.where(DELETED).groupBy(*self.key).agg(F.max(position).alias("last_delete"))
-        marked = attach(valid, deletes, self.key, spread_by=POSITION).distinct()
-        counts = F.isnull("last_delete") | (position > F.col("last_delete"))
-        latest = latest_per_key(marked, self.key, POSITION, F.count_if(counts).alias("writes"))
+        # Stored rows have no position, which puts them before all messages.
         stored = self.table.lookup(valid.select(*self.key)).select(*self.key, "applied_count")
-        carried = "if(last_delete IS NULL, coalesce(applied_count, 0), 0)"
-        return latest.join(stored, self.key, "left").withColumn(
-            "applied_count", F.expr(f"writes + {carried}")
-        )
+        writes = valid.distinct().selectExpr("*", f"bigint(NOT {DELETED}) AS applied_count")
+        events = writes.unionByName(stored, allowMissingColumns=True)
+        line = Timeline.of(events, self.key, POSITION, sample_from=valid)
+        marked = line.scan(ahead={"is_undone": highest(DELETED)}).rows
+        count = F.sum("applied_count").alias("total")
+        latest = latest_per_key(marked.where("is_undone IS NOT TRUE"), self.key, POSITION, count)
+        return latest.withColumn("applied_count", F.col("total"))
 
 
 class EvolvingSink(UpsertSink):

@@ -51,20 +51,23 @@ def list_files(spark: SparkSession, paths: Sequence[str], level: str) -> DataFra
 def write(rows: DataFrame, spec: TableSpec, target: SharedPath, *, rebalance: bool) -> list[str]:
     """Write ``rows`` under ``target`` and return the partition folders that this made.
 
-    Rebalancing gives a small partition one file and splits a large one over many tasks. Each file
-    is sorted by key, so that a filter on the key skips most of its pages.
+    Rebalancing gives a small partition one file and splits a large one over many tasks. A table
+    without partitions is written without a shuffle. Each file is sorted by key, so that a filter
+    on the key skips most of its pages.
     """
     levels = {level.name: level.column() for level in spec.partitioning}
-    rows = rows.withColumns(levels)
-    if rebalance:
+    spreading = nullcontext()
+    if levels:
+        rows = rows.withColumns(levels)
+    if levels and rebalance:
         rows = rows.hint("rebalance", *levels)
+        # Creating a file takes longer than filling a small one, so small partitions are not
+        # gathered into a single task.
+        setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+        spreading = tuned(rows.sparkSession, setting, "1k")
     if levels or spec.key:
         rows = rows.sortWithinPartitions(*levels, *spec.key)
-
-    # Creating a file takes longer than filling a small one. So many small partitions are spread
-    # over tasks, while a table without partitions gets as few files as their size allows.
-    setting, value = ("minPartitionSize", "1k") if levels else ("parallelismFirst", "false")
-    with tuned(rows.sparkSession, f"spark.sql.adaptive.coalescePartitions.{setting}", value):
+    with spreading:
         rows.write.partitionBy(*levels).parquet(str(target))
     return partition_folders(target, spec)
 

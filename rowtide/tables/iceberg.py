@@ -68,8 +68,12 @@ class IcebergTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def has(self, batch: Batch) -> bool:
+        """Always false. Batches are not recorded, as repeating the last merge changes nothing."""
+        return False
+
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        """Merge in one commit. ``batch`` is not recorded, as the same merge twice does no harm."""
+        """Merge ``changes`` in one commit."""
         session, view = changes.sparkSession, f"changes_{uuid.uuid4().hex}"
         self.spec.conform(changes, DELETED).createTempView(view)
         try:

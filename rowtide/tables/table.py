@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rowtide.operators.keyed import DELETED, apply_changes, broadcast_if_small, drop_superseded
+from rowtide.operators.keyed import (
+    DELETED,
+    apply_changes,
+    broadcast_if_small,
+    drop_superseded,
+    size_in_bytes,
+)
 from rowtide.paths import SharedPath
 from rowtide.tables import folders
 from rowtide.tables.commits import (
@@ -95,6 +101,9 @@ class Table:
             raise LookupError(f"commit {number} of {self.location} has expired or never existed")
         return self._log.read(number)
 
+    def has(self, batch: Batch) -> bool:
+        return self.commit().includes(batch)
+
     def history(self) -> list[Commit]:
         """The commits that can still be read, oldest first."""
         newest = self.commit()
@@ -126,12 +135,16 @@ class Table:
         commit, columns = self.commit(), wanted.columns
         if not {*columns} <= {*commit.spec.key}:
             raise ValueError(f"{columns} is not part of the key {commit.spec.key}")
-        partitions = commit.partitions
-        if partitions and commit.spec.locates(columns):
-            partitions &= self.partitions_of(wanted)
+        partitions, levels = commit.partitions, commit.spec.partitioning
         if not partitions:
-            return self.read(commit.number, partitions)
-        probe = broadcast_if_small(wanted)
+            return self.read(commit.number)
+        measures = [size_in_bytes(wanted.schema)]
+        if levels and commit.spec.locates(columns):
+            measures.append(F.collect_set(F.array(*(level.column() for level in levels))))
+        size, *places = wanted.agg(*measures).first()
+        if places:
+            partitions &= set(map(tuple, places[0]))
+        probe = broadcast_if_small(wanted, size)
         return self._resolve(commit, partitions, lambda rows: rows.join(probe, columns, "semi"))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -219,8 +232,10 @@ class Table:
         base = self.commit()
         key = base.spec.key
         with cached(self._as_changes(base.spec, changes)) as changes:
-            touched = self._partitions_holding(base, changes.select(*key))
-            if not base.spec.locates(key):
+            if base.spec.locates(key):
+                touched = self.partitions_of(changes)
+            else:
+                touched = self._partitions_holding(base, broadcast_if_small(changes.select(*key)))
                 touched |= self.partitions_of(changes.where(f"NOT {DELETED}"))
             self.rewrite(base, touched, lambda rows: apply_changes(rows, changes, key), "merge")
 
@@ -228,7 +243,7 @@ class Table:
         """Rewrite partitions without the rows that equal a row of ``unwanted`` in its columns."""
         base, columns = self.commit(), unwanted.columns
         probe = broadcast_if_small(unwanted)
-        touched = self._partitions_holding(base, unwanted)
+        touched = self._partitions_holding(base, probe)
         self.rewrite(base, touched, lambda rows: drop_superseded(rows, probe, columns), "delete")
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
@@ -298,7 +313,7 @@ class Table:
         if base.spec.locates(keys.columns):
             return self.partitions_of(keys)
         stored = self._scan(base.spec, base.writes)
-        return self.partitions_of(stored.join(broadcast_if_small(keys), keys.columns, "semi"))
+        return self.partitions_of(stored.join(keys, keys.columns, "semi"))
 
     def _fold_pending(self) -> None:
         """Keep reads cheap without rewriting large partitions for a few changes.

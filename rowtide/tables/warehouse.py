@@ -41,16 +41,18 @@ class Warehouse:
         return self.root / name.lower().replace(".", "/")
 
     def _enter(self, name: str, table: Table) -> Table:
-        namespace = name.partition(".")[0].lower()
-        folder = quoted(str(self.root / namespace))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {folder}")
-        if self.spark.catalog.tableExists(name):
+        view, commit = _View(name, table), table.commit()
+        if not self.spark.catalog.tableExists(name):
+            namespace = name.partition(".")[0].lower()
+            folder = quoted(str(self.root / namespace))
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {folder}")
+            view.create(commit)
+        else:
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
             holder = properties.get(LOCATION_PROPERTY, "")
             if holder != str(table.location) and not is_scratch(holder):
                 raise ValueError(f"{name} already names another table in this catalog")
-        view = _View(name, table)
-        view.refresh(table.commit())
+            view.refresh(commit)
         table.listeners.append(view.refresh)
         return table
 
@@ -77,17 +79,19 @@ class _View:
         self._sql = table.spark.sql
         self._entered: dict[str, set[Partition]] = {}
 
+    def create(self, commit: Commit) -> None:
+        query = _current_rows_sql(commit, self._enter_folders(commit))
+        self._sql(f"CREATE VIEW IF NOT EXISTS {self._name} {self._properties(commit)} AS {query}")
+
     def refresh(self, commit: Commit) -> None:
-        files = self._enter_folders(commit)
-        properties = {**commit.spec.properties, LOCATION_PROPERTY: str(self._table.location)}
-        query = _current_rows_sql(commit, files)
-        self._sql(
-            f"CREATE VIEW IF NOT EXISTS {self._name} "
-            f"TBLPROPERTIES ({property_list(properties)}) AS {query}"
-        )
+        query = _current_rows_sql(commit, self._enter_folders(commit))
         # Unlike CREATE OR REPLACE, this never leaves a moment in which the name is missing.
         self._sql(f"ALTER VIEW {self._name} AS {query}")
-        self._sql(f"ALTER VIEW {self._name} SET TBLPROPERTIES ({property_list(properties)})")
+        self._sql(f"ALTER VIEW {self._name} SET {self._properties(commit)}")
+
+    def _properties(self, commit: Commit) -> str:
+        properties = {**commit.spec.properties, LOCATION_PROPERTY: str(self._table.location)}
+        return f"TBLPROPERTIES ({property_list(properties)})"
 
     def _enter_folders(self, commit: Commit) -> str:
         """Make the commit's folders known to the external table, and return that table's name."""
