@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.functions.json_values import PLAIN
+from rowtide.functions.times import moment
 from rowtide.jobs.ingest import ingest
 from rowtide.jobs.target import quarantine_of
 from rowtide.model import TARGET_NAME
+from rowtide.operators.keyed import differences
 from rowtide.operators.publishing import change_events, snapshot_events, to_messages, topic_name
 from rowtide.operators.updates import changes_of_requests
 from rowtide.paths import SharedPath
@@ -36,15 +39,32 @@ class Capture:
         return topic_name(self.prefix, table)
 
     def publish_snapshot(
-        self, table: str, rows: DataFrame, key: Sequence[str], taken_at: datetime
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        taken_at: datetime,
+        *,
+        is_live: bool = False,
     ) -> None:
-        """Publish an r message for every row."""
+        """Publish an r message for every row.
+
+        Numbering reads the rows more than once, so those of a live database are stored first.
+        """
+        rows = materialize(rows) if is_live else rows
         self._publish(table, snapshot_events(rows, key, taken_at))
 
     def publish_changes(self, table: str, row_changes: DataFrame) -> None:
         """Publish row changes in lsn order after what the topic already holds."""
         self._publish(table, materialize(change_events(row_changes)))
 
+    def publish_differences(
+        self, table: str, old: DataFrame, new: DataFrame, taken_at: datetime
+    ) -> None:
+        """Publish the changes that turn snapshot ``old`` into ``new``, for a source without a log."""
+        unordered = {"lsn": F.lit(None).cast("long"), "committed_at": moment(taken_at)}
+        self.publish_changes(table, differences(old, new, ["id"]).withColumns(unordered))
+
     def _publish(self, table: str, events: DataFrame) -> None:
         topic = self.topic(table)
         self.log.publish(to_messages(events, topic, self.partitions, self.log.next_offsets(topic)))

@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import replace
 from enum import Enum
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rowtide.jobs.target import quarantine_of
-from rowtide.model import MESSAGES
+from rowtide.jobs.ingest import ingest
 from rowtide.operators.keyed import digest
 from rowtide.operators.merge_effects import merged
 from rowtide.paths import SharedPath
+from rowtide.sources.message_logs import ALL_TOPICS, MessageFolder
 from rowtide.streaming.replay import Replay
-from rowtide.streaming.runner import RESTARTS, start
+from rowtide.streaming.runner import RESTARTS
 from rowtide.streaming.upserts import InvalidMessage, UpsertSink
 from rowtide.tables.commits import Commit, Write
 from rowtide.tables.table import Table
+from rowtide.tables.warehouse import Warehouse
+from rowtide.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_SECONDS_BETWEEN_READS = 0.5
+_SECONDS_BETWEEN_READS = 1
 
 
 class Crash(Enum):
@@ -78,41 +82,47 @@ def strict_failure(replay: Replay, table: Table) -> str | None:
     return None
 
 
-def read_while_ingesting(replay: Replay, table: Table) -> DataFrame:
-    """Read the whole table over and over while ``replay`` is ingested into it.
+def read_while_ingesting(replay: Replay, warehouse: Warehouse, name: str) -> DataFrame:
+    """Query a table by name over and over while ``replay`` is ingested into it.
 
-    Every read is compared with what its commit should hold, worked out from the messages alone.
-    Returns one row per commit: ``commit_no``, ``expected_rows``, the fewest and most rows that a
-    read of it saw, and ``is_whole``, true if every read had exactly the expected rows.
+    Every read is compared, by row count and checksum, with the states that the table should pass
+    through, which are worked out from the messages alone. Returns one row per state:
+    ``batches_applied``, its ``row_count``, ``was_read`` if some read saw exactly that state, and
+    ``torn_reads``, the number of reads begun in it that saw no whole state.
     """
-    reader = Table(table.location)
-    first = reader.commit().number
-    reads = [(first, digest(reader.read()))]
-    sink = UpsertSink(table, quarantine_of(table))
-    query = start(replay.stream, sink, replay.checkpoint, replay.schedule())
-    try:
-        while reader.commit(reads[-1][0]).last_batches.get(query.id, -1) < len(replay.pieces) - 1:
-            if query.awaitTermination(_SECONDS_BETWEEN_READS):
-                raise RuntimeError("the ingest was stopped before it had caught up")
-            number = reader.commit().number
-            reads.append((number, digest(reader.read(number))))
-    finally:
-        query.stop()
-
-    expected = {}
-    for number in {number for number, _ in reads}:
-        rows = reader.read(first)
-        if arrived := replay.pieces[: reader.commit(number).last_batches.get(query.id, -1) + 1]:
-            rows = merged(rows, table.spark.read.schema(MESSAGES).parquet(*map(str, arrived)))
-        expected[number] = digest(rows)
-
-    findings = ", ".join(
-        f"({number}, {expected[number][0]}L, {seen[0]}L, {seen == expected[number]})"
-        for number, seen in reads
-    )
-    found = table.spark.sql(f"VALUES {findings} AS reads(commit_no, expected_rows, seen, is_whole)")
-    return found.groupBy("commit_no", "expected_rows").agg(
-        F.min("seen").alias("fewest_rows_read"),
-        F.max("seen").alias("most_rows_read"),
-        F.bool_and("is_whole").alias("is_whole"),
-    )
+    spark = warehouse.spark
+    initial = warehouse.table(name).read()
+    pacing, applied, reads = replay.schedule(), 0, []
+
+    def read() -> None:
+        reads.append((applied, digest(spark.table(name))))
+
+    def between_batches() -> None:
+        nonlocal applied
+        applied += 1
+        read()
+        pacing.refill()
+
+    read()
+    schedule = replace(pacing, refill=between_batches)
+    arguments = MessageFolder(replay.inbox), ALL_TOPICS, warehouse, replay.checkpoint
+    with ThreadPoolExecutor(1) as background:
+        writer = background.submit(ingest, *arguments, table_name=name, schedule=schedule)
+        while wait([writer], _SECONDS_BETWEEN_READS).not_done:
+            read()
+        writer.result()
+
+    states = _states_after_each(initial, replay.pieces)
+    seen = {state for _, state in reads}
+    torn = Counter(begun for begun, state in reads if state not in states)
+    rows = ", ".join(f"({n}, {s[0]}L, {s in seen}, {torn[n]}L)" for n, s in enumerate(states))
+    return spark.sql(f"VALUES {rows} AS states(batches_applied, row_count, was_read, torn_reads)")
+
+
+def _states_after_each(initial: DataFrame, pieces: Sequence[SharedPath]) -> list[tuple[int, int]]:
+    """The digest of the target at first, and after each piece of the log."""
+    rows, states = initial, [digest(initial)]
+    for piece in pieces:
+        rows = materialize(merged(rows, MessageFolder(piece).read()))
+        states.append(digest(rows))
+    return states

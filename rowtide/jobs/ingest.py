@@ -18,6 +18,7 @@ from rowtide.paths import SharedPath
 from rowtide.sources.message_logs import MessageLog
 from rowtide.streaming.runner import CONTINUOUS, Schedule, run
 from rowtide.streaming.upserts import UpsertSink
+from rowtide.tables.iceberg import IcebergCatalog, IcebergTable
 from rowtide.tables.table import Table
 from rowtide.tables.warehouse import Warehouse
 from rowtide.workspace import cached
@@ -26,13 +27,13 @@ from rowtide.workspace import cached
 def ingest(
     source: MessageLog,
     topics: Sequence[str],
-    warehouse: Warehouse,
+    warehouse: Warehouse | IcebergCatalog,
     checkpoint: SharedPath,
     *,
     table_name: str = TARGET_NAME,
     strict: bool = False,
     schedule: Schedule = CONTINUOUS,
-) -> Table:
+) -> Table | IcebergTable:
     """The main job: stream ``topics`` into the target table, which is created if absent.
 
     By default it runs until it is stopped and commits every two minutes. Invalid messages go to

@@ -21,13 +21,11 @@ from rowtide.operators.reconciliation import resync_actions
 from rowtide.operators.versions import superseded_versions
 from rowtide.paths import SharedPath
 from rowtide.tables.spec import TableSpec
-from rowtide.tables.table import Table
+from rowtide.tables.table import FILE_BYTES, Table
 from rowtide.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-FILE_BYTES = 128 * 2**20
-
 
 class CheckFailed(RuntimeError):
     """A job found that its own result is not what it should be."""

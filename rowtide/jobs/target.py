@@ -22,7 +22,7 @@ def set_up_target(warehouse: Warehouse, name: str = TARGET_NAME) -> Table:
 
 def quarantine_of(table: Table) -> Table:
     """The table, created on first use, for the messages that could not be applied to ``table``."""
-    return Table.create(table.location / "quarantine", QUARANTINE)
+    return table.side_table("quarantine", QUARANTINE)
 
 
 def read_id_range(spark: SparkSession, name: str, first_id: int, last_id: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.keyed import DELETED, latest_per_key
-from rowtide.operators.timeline import Timeline, highest, nearest
+from rowtide.operators.timeline import Fold, Timeline, highest, nearest
 
 
 def typed_changes(row_changes: DataFrame) -> DataFrame:
@@ -47,31 +47,33 @@ def with_starts(starts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def in_log_order(events: DataFrame, sample_from: DataFrame | None = None) -> Timeline:
-    """The result of `with_starts` by customer. A start follows the change at its own lsn."""
-    return Timeline.of(events, ["id"], ["lsn", "is_start"], sample_from=sample_from)
+def _timeline(starts: DataFrame, row_changes: DataFrame, *columns: str) -> Timeline:
+    events = with_starts(starts, distinct_changes(row_changes, "id", "after", *columns))
+    # A customer has one start at most, so the changes alone show which customers are large.
+    sample = row_changes.selectExpr("id", "lsn", "false AS is_start")
+    return Timeline.of(events, ["id"], ["lsn", "is_start"], sample_from=sample)
 
 
 def customer_timeline(snapshot: DataFrame, row_changes: DataFrame, *columns: str) -> Timeline:
     """Each customer's snapshot row and distinct changes, the latter with ``columns``."""
-    starts = snapshot_states(snapshot)
-    events = with_starts(starts, distinct_changes(row_changes, "id", "after", *columns))
-    return in_log_order(events, sample_from=with_starts(starts, row_changes))
+    return _timeline(snapshot_states(snapshot), row_changes, *columns)
 
 
-def with_state_before(line: Timeline, *, skip_applied: bool = False) -> Timeline:
-    """Add the state ``before`` each change.
-
-    With ``skip_applied``, changes at or below the lsn of their start state are left out, as that
-    state already includes them.
-    """
-    ahead = {"is_applied": highest("is_start")} if skip_applied else None
+def with_state_before(line: Timeline, **ahead: Fold) -> Timeline:
+    """Add the state ``before`` each change, and in the same scan any folds over later events."""
     line = line.scan(back={"before": nearest("struct(after)")}, ahead=ahead)
-    if skip_applied:
-        line = line.then(lambda rows: rows.where("is_applied IS NOT TRUE").drop("is_applied"))
     return line.then(lambda rows: rows.withColumn("before", F.col("before.after")))
 
 
+def continued(states: DataFrame, row_changes: DataFrame) -> Timeline:
+    """Stored states (``id``, ``lsn``, ``after``) and the changes since, `with_state_before`.
+
+    Changes at or below a state's lsn are left out, as the state already includes them.
+    """
+    line = with_state_before(_timeline(states, row_changes), is_applied=highest("is_start"))
+    return line.then(lambda rows: rows.where("is_applied IS NOT TRUE").drop("is_applied"))
+
+
 def transitions(snapshot: DataFrame, row_changes: DataFrame, *columns: str) -> DataFrame:
     """One row per change: ``lsn``, ``id``, ``columns`` and the states ``before`` and ``after``."""
     line = with_state_before(customer_timeline(snapshot, row_changes, *columns))

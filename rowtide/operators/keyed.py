@@ -38,7 +38,9 @@ def _one_per_key(
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     picked = pick(F.struct(*others), F.struct(*order)).alias("_picked")
-    return rows.groupBy(*key).agg(picked, *aggregates).selectExpr("* EXCEPT (_picked)", "_picked.*")
+    reduced = rows.groupBy(*key).agg(picked, *aggregates)
+    unpacked = (f"`{name}`" if name in key else f"_picked.`{name}`" for name in rows.columns)
+    return reduced.selectExpr(*unpacked, *reduced.columns[len(key) + 1 :])
 
 
 def drop_superseded(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -110,9 +112,13 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
+def row_checksum(rows: DataFrame) -> Column:
+    """A 64-bit hash of all columns, as a decimal so that sums of it cannot overflow."""
+    names = sorted(rows.columns)
+    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(28)")
+
+
 def digest(rows: DataFrame) -> tuple[int, int]:
     """The row count and a checksum that ignores row order, to compare tables without a shuffle."""
-    names = sorted(rows.columns)
-    row_hash = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(28)")
-    count, checksum = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    count, checksum = rows.agg(F.count("*"), F.sum(row_checksum(rows))).first()
     return count, int(checksum or 0)

@@ -16,7 +16,14 @@ from rowtide.model import (
     UNAVAILABLE,
     VERSION_KEY,
 )
-from rowtide.operators.envelopes import KEY_ONLY, OP, deciding_changes, decode, rewrapped
+from rowtide.operators.envelopes import (
+    KEY_ONLY,
+    OP,
+    deciding_changes,
+    decode,
+    rewrapped,
+    source_number,
+)
 from rowtide.operators.keyed import DELETED, apply_changes, attach, latest_per_key
 from rowtide.operators.timeline import Timeline, nearest
 from rowtide.workspace import materialize
@@ -71,6 +78,18 @@ def rows_of_deleted_ids(stored: DataFrame, messages: DataFrame) -> DataFrame:
     return attach(target, deleted, ["id"], spread_by=["updated_at"], how="inner")
 
 
+def stale_overwrites(messages: DataFrame) -> DataFrame:
+    """The keys whose last message in the log is older, by the source's lsn, than another of theirs.
+
+    A redelivered copy or a second partition has then undone a newer change. Each key comes with
+    that message's position and ``applied_lsn``, and with the ``newest_lsn`` that should have won.
+    """
+    lsn = source_number("lsn").alias("applied_lsn")
+    changes = decode(messages, KEY_ONLY).select(*VERSION_KEY, *POSITION, lsn)
+    newest = F.max("applied_lsn").alias("newest_lsn")
+    return latest_per_key(changes, VERSION_KEY, POSITION, newest).where("applied_lsn < newest_lsn")
+
+
 def restored_addresses(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """The real address for every message that carries the placeholder for an unchanged one.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.json_values import with_default
 from rowtide.functions.times import day, to_micros
 from rowtide.model import VALUES, VERSION_KEY
-from rowtide.operators.keyed import differences
+from rowtide.operators.keyed import differences, row_checksum
 
 _ACTION = "CASE op WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update' ELSE 'delete' END"
 
@@ -82,6 +82,26 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     return customers.selectExpr("id", status, "version_count")
 
 
+def drifted_ranges(source: DataFrame, copy: DataFrame, bits: int) -> DataFrame:
+    """The aligned ranges of ``2 ** bits`` ids in which two tables differ, with both row counts.
+
+    Each side is reduced to a count and a checksum per range, so that only those are shuffled.
+    """
+    row_hash = row_checksum(source)
+    block = F.shiftleft(F.shiftright("id", bits), bits).alias("first_id")
+    signed = source.select(block, F.lit(1).alias("side"), row_hash.alias("hash")).unionByName(
+        copy.select(block, F.lit(-1).alias("side"), (-row_hash).alias("hash"))
+    )
+    ranges = signed.groupBy("first_id").agg(
+        F.expr("count_if(side > 0) AS source_rows"),
+        F.expr("count_if(side < 0) AS copy_rows"),
+        F.sum("hash").alias("imbalance"),
+    )
+    return ranges.where("imbalance != 0 OR source_rows != copy_rows").selectExpr(
+        "first_id", f"first_id + {2**bits - 1} AS last_id", "source_rows", "copy_rows"
+    )
+
+
 def source_checks() -> dict[str, Column]:
     """Conditions, by name, under which the target alters a source row or the row is implausible."""
     return {

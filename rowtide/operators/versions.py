@@ -17,8 +17,7 @@ def current_versions(versions: DataFrame) -> DataFrame:
     """Each customer's newest version, with ``version_count`` and ``first_updated_at``."""
     count = F.count("*").alias("version_count")
     first = F.min("updated_at").alias("first_updated_at")
-    newest = latest_per_key(versions, ["id"], ["updated_at"], count, first)
-    return newest.select(*versions.columns, "version_count", "first_updated_at")
+    return latest_per_key(versions, ["id"], ["updated_at"], count, first)
 
 
 def superseded_versions(versions: DataFrame, cutoff: datetime) -> DataFrame:

@@ -7,11 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.jobs.target import set_up_target
 from rowtide.model import POSITION, TARGET
 from rowtide.sources.datasets import load
 from rowtide.streaming.replay import Replay
 from rowtide.tables.spec import TableSpec
 from rowtide.tables.table import Table
+from rowtide.tables.warehouse import Warehouse
 from rowtide.workspace import scratch
 
 # The moment at which source_customers was read, and from which row_changes are logged.
@@ -39,6 +41,13 @@ def filled_target(spark: SparkSession, folder: str) -> Table:
     return stored(load(spark, folder, "lake_customers"), TARGET)
 
 
+def filled_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse whose target table holds lake_customers."""
+    warehouse = Warehouse(scratch(spark, "warehouse"))
+    set_up_target(warehouse).append(load(spark, folder, "lake_customers"))
+    return warehouse
+
+
 def snapshot_and_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, folder, "source_customers"), load(spark, folder, "row_changes")
 
@@ -136,4 +145,5 @@ DEFAULTED_COLUMNS = """id, coalesce(name, 'null') AS name,
     make_timestamp(coalesce(epoch_us(updated_at), 0) // 1000 * 1000) AS updated_at,
     coalesce(address, 'null') AS address"""
 
+SOURCE_LSN = integer_sql("json_extract(doc, '$.payload.source.lsn')")
 WINDOW_START = "time_bucket(INTERVAL 120 SECONDS, msg_time, TIMESTAMP '1970-01-01')"

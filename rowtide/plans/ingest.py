@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField
 from rowtide.jobs import drills
 from rowtide.jobs.ingest import ingest
 from rowtide.jobs.target import quarantine_of
-from rowtide.model import CUSTOMERS, LOG_PARTITION, MESSAGES, SOURCE, TARGET
+from rowtide.model import CUSTOMERS, LOG_PARTITION, MESSAGES, SOURCE, TARGET, TARGET_NAME
 from rowtide.operators.keyed import broadcast_if_small
 from rowtide.operators.log_health import halting_points
 from rowtide.plans.common import (
@@ -17,7 +17,7 @@ from rowtide.plans.common import (
     NEWEST_FIRST,
     POSITION_LIST,
     VALUE_LIST,
-    filled_target,
+    filled_warehouse,
     image_sql,
     new_table,
     replayed_messages,
@@ -124,7 +124,7 @@ STRICT_INGEST_HALTS_SQL = f"""
 def read_during_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Read the target while the ingest commits to it, and report that only whole commits showed."""
     replay = replayed_messages(spark, folder)
-    return drills.read_while_ingesting(replay, filled_target(spark, folder))
+    return drills.read_while_ingesting(replay, filled_warehouse(spark, folder), TARGET_NAME)
 
 
 def stream_mirror_table(spark: SparkSession, folder: str) -> DataFrame:

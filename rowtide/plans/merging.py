@@ -16,6 +16,7 @@ from rowtide.plans.common import (
     MESSAGE_CTES,
     NEWEST_FIRST,
     POSITION_LIST,
+    SOURCE_LSN,
     VALUE_LIST,
     WINDOW_START,
     filled_target,
@@ -138,6 +139,20 @@ ROWS_LEFT_BY_DELETES_SQL = f"""
     FROM ({merged_sql()}) JOIN deleted USING (id)"""
 
 
+def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys for which log order lets an older source change win over a newer one."""
+    return merge_effects.stale_overwrites(load_messages(spark, folder))
+
+
+STALE_OVERWRITES_SQL = f"""
+    WITH {MESSAGE_CTES}
+    SELECT id, updated_at, {POSITION_LIST}, {SOURCE_LSN} AS applied_lsn,
+        max(applied_lsn) OVER (PARTITION BY id, updated_at) AS newest_lsn
+    FROM decoded
+    QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY {NEWEST_FIRST}) = 1
+        AND applied_lsn < newest_lsn"""
+
+
 def write_amplification(spark: SparkSession, folder: str) -> DataFrame:
     """How many day partitions and stored rows each two-minute commit touches."""
     lake = load(spark, folder, "lake_customers")

@@ -10,8 +10,8 @@ from rowtide.operators import envelopes
 from rowtide.plans.common import (
     MESSAGE_CTES,
     POSITION_LIST,
+    SOURCE_LSN,
     WINDOW_START,
-    integer_sql,
     replayed_messages,
 )
 from rowtide.streaming.first_arrivals import ArchiveSink, MessageCountSink, RedeliverySink
@@ -68,8 +68,7 @@ def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_DROP_REDELIVERIES_SQL = f"""
     WITH {MESSAGE_CTES}
-    SELECT {POSITION_LIST}, op, id, {integer_sql("json_extract(doc, '$.payload.source.lsn')")} AS lsn
-    FROM decoded
+    SELECT {POSITION_LIST}, op, id, {SOURCE_LSN} AS lsn FROM decoded
     QUALIFY row_number() OVER (PARTITION BY topic, op, id, lsn ORDER BY {POSITION_LIST}) = 1
         OR lsn IS NULL"""
 
@@ -78,7 +77,7 @@ def stream_unpaired_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """The deletes that no tombstone follows within one commit interval."""
     sink = UnpairedDeleteSink(scratch(spark, "unpaired"))
     replayed_messages(spark, folder, _AS_SENT).feed(sink)
-    return sink.unpaired.read().drop("msg_key")
+    return sink.unpaired()
 
 
 STREAM_UNPAIRED_DELETES_SQL = f"""

@@ -57,6 +57,18 @@ POLLING_MISSES_SQL = f"""
     FROM differing WHERE coalesce(b.updated_at < (FROM latest), true)"""
 
 
+def drifted_id_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranges of 16 ids in which the latest dump no longer matches the source, by checksums."""
+    _, old = reconciliation.latest_dump(load(spark, folder, "customer_dumps"))
+    return reconciliation.drifted_ranges(load(spark, folder, "source_customers"), old, bits=4)
+
+
+DRIFTED_ID_RANGES_SQL = f"""
+    WITH {_DIFFERING_CTES}
+    SELECT id & ~15 AS first_id, id | 15 AS last_id, count(b) AS source_rows, count(a) AS copy_rows
+    FROM dumped FULL JOIN live USING (id) GROUP BY ALL HAVING bool_or(a IS DISTINCT FROM b)"""
+
+
 def validate_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Count the source rows that the target would alter or that are implausible, by check.
 

@@ -14,10 +14,9 @@ from rowtide.jobs.ingest import merge_messages
 from rowtide.jobs.target import preview, read_id_range, set_up_target
 from rowtide.model import TARGET, TARGET_NAME
 from rowtide.operators import versions
-from rowtide.plans.common import CHANGE_CTES, filled_target, new_table, stored
+from rowtide.plans.common import CHANGE_CTES, filled_target, filled_warehouse, new_table, stored
 from rowtide.sources.datasets import load, load_messages
 from rowtide.tables.spec import TableSpec, by_day, by_month
-from rowtide.tables.warehouse import Warehouse
 from rowtide.workspace import materialize, scratch
 
 
@@ -32,9 +31,8 @@ def _files_by_day(files: DataFrame, name: str) -> DataFrame:
 
 def setup_target_table(spark: SparkSession, folder: str) -> DataFrame:
     """Create and fill the target in a new warehouse, set it up again, and sum up its partitions."""
-    warehouse = Warehouse(scratch(spark, "warehouse"))
-    set_up_target(warehouse).append(load(spark, folder, "lake_customers"))
-    return set_up_target(warehouse).read().groupBy(_day()).agg(
+    table = set_up_target(filled_warehouse(spark, folder))
+    return table.read().groupBy(_day()).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("id_count"),
         F.min("id").alias("min_id"),
@@ -50,8 +48,7 @@ SETUP_TARGET_TABLE_SQL = """
 
 def read_customer_range(spark: SparkSession, folder: str) -> DataFrame:
     """Look the target up by its name and return every version of the ids 1 to 100."""
-    warehouse = Warehouse(scratch(spark, "warehouse"))
-    set_up_target(warehouse).append(load(spark, folder, "lake_customers"))
+    filled_warehouse(spark, folder)
     return read_id_range(spark, TARGET_NAME, 1, 100)
 
 

@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,6 +8,7 @@ batch can collide with.
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,31 +26,30 @@ from rowtide.tables.table import Table
 from rowtide.workspace import cached
 
 
+def unseen(rows: DataFrame, table: Table, order: Sequence[str] = ()) -> DataFrame:
+    """One row for each key of ``rows`` that is not in ``table``: the first by ``order``, or any."""
+    key = table.spec.key
+    firsts = earliest_per_key(rows, key, order) if order else rows.dropDuplicates(list(key))
+    return drop_superseded(firsts, table.lookup(rows.select(*key)), key)
+
+
 class FirstArrivalSink(Sink):
-    """Passes on only the rows whose key is not in the table ``seen``, then adds them to it."""
+    """Passes on the rows that are `unseen` in the table ``seen``, then adds their keys to it."""
 
-    def __init__(self, seen: Table):
+    def __init__(self, seen: Table, order: Sequence[str] = ()):
         self.seen = seen
-
-    def one_per_key(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
+        self.order = order
 
     @abstractmethod
     def apply_new(self, rows: DataFrame, batch: Batch) -> None:
         """Like `apply`, for rows that arrive for the first time."""
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self.one_per_key(unseen(rows, self.seen))) as new:
+        with cached(unseen(rows, self.seen, self.order)) as new:
             self.apply_new(new, batch)
             self.seen.append(new, batch)
 
 
-def unseen(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows whose key is not in ``table``."""
-    key = table.spec.key
-    return drop_superseded(rows, table.lookup(rows.select(*key)), key)
-
-
 class ArchiveSink(Sink):
     """Stores every position once and unchanged, in folders by topic and day."""
 
@@ -57,7 +57,7 @@ class ArchiveSink(Sink):
         self.archive = Table.create(folder, MESSAGE_ARCHIVE)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.archive.append(unseen(rows, self.archive).distinct(), batch)
+        self.archive.append(unseen(rows, self.archive), batch)
 
 
 class RedeliverySink(FirstArrivalSink):
@@ -66,11 +66,10 @@ class RedeliverySink(FirstArrivalSink):
     Messages with the same topic, op, id and lsn are one change. One without an lsn stands alone.
     """
 
-    _IDENTITY = ("topic", "op", "id", "origin")
-
     def __init__(self, folder: SharedPath):
         columns = "topic string, op string, id bigint, origin string"
-        super().__init__(Table.create(folder / "seen", TableSpec.of(columns, self._IDENTITY)))
+        seen = TableSpec.of(columns, ["topic", "op", "id", "origin"])
+        super().__init__(Table.create(folder / "seen", seen), order=POSITION)
         self.cleaned = Table.create(folder / "cleaned", TableSpec(MESSAGES, POSITION))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -80,9 +79,6 @@ class RedeliverySink(FirstArrivalSink):
             *MESSAGES.fieldNames(), F.col(envelopes.OP).alias("op"), "id", origin.alias("origin")
         )
 
-    def one_per_key(self, rows: DataFrame) -> DataFrame:
-        return earliest_per_key(rows, self._IDENTITY, POSITION)
-
     def apply_new(self, rows: DataFrame, batch: Batch) -> None:
         self.cleaned.append(rows, batch)
 

@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import VALUE_COLUMNS, VALUES
-from rowtide.operators.changes import (
-    distinct_changes,
-    in_log_order,
-    last_changes,
-    with_starts,
-    with_state_before,
-)
+from rowtide.operators.changes import continued, last_changes
 from rowtide.operators.history import retractions, stretches
 from rowtide.operators.keyed import DELETED, latest_per_key
 from rowtide.paths import SharedPath
@@ -69,9 +63,7 @@ class ChangelogSink(ReplicaSink):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(self.states(rows)) as states:
-            events = with_starts(states, distinct_changes(rows, "id", "after"))
-            line = in_log_order(events, sample_from=rows.selectExpr("*", "false AS is_start"))
-            changes = with_state_before(line, skip_applied=True).rows.where("NOT is_start")
+            changes = continued(states, rows).rows.where("NOT is_start")
             self.changelog.append(retractions(changes), batch)
             self.replica.upsert(self.advances(rows, states), batch)
 
@@ -109,29 +101,29 @@ class CohortSink(ReplicaSink):
 class AddressHistorySink(Sink):
     """Keeps one row per unbroken period in which a customer is present with the same address.
 
-    A customer's last period is all the state that the sink needs.
+    Each customer's last period is also kept apart, so that no batch has to read the history.
     """
 
     def __init__(self, folder: SharedPath, snapshot: DataFrame):
         columns = "id bigint, period_no bigint, address string, from_lsn bigint, to_lsn bigint"
         self.periods = Table.create(folder / "periods", TableSpec.of(columns, ["id", "period_no"]))
+        self.last = Table.create(folder / "last", TableSpec.of(columns, ["id"]))
         first = snapshot.selectExpr("*", "1 AS period_no", "NULL AS from_lsn", "NULL AS to_lsn")
         self.periods.append(first, SNAPSHOT)
+        self.last.append(first, SNAPSHOT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr("lsn", "op", "id", "struct(new_row.address) AS new_row")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        last = latest_per_key(self.periods.lookup(rows.select("id")), ["id"], ["period_no"])
-        starts = last.selectExpr(
+        starts = self.last.lookup(rows.select("id")).selectExpr(
             "id",
             "period_no",
             "coalesce(to_lsn, from_lsn) AS lsn",
             "if(to_lsn IS NULL, struct(address), NULL) AS after",
         )
-        with cached(with_starts(starts, distinct_changes(rows, "id", "after"))) as events:
-            line = with_state_before(in_log_order(events), skip_applied=True)
-            periods = stretches(line, ended_by="lsn", start_no="period_no")
+        with cached(starts):
+            periods = stretches(continued(starts, rows), ended_by="lsn", start_no="period_no")
             changed = periods.where("NOT is_start OR ended_by IS NOT NULL").selectExpr(
                 "id",
                 "stretch_no AS period_no",
@@ -139,4 +131,6 @@ class AddressHistorySink(Sink):
                 "lsn AS from_lsn",
                 "ended_by AS to_lsn",
             )
-            self.periods.upsert(changed, batch)
+            with cached(changed):
+                self.periods.upsert(changed, batch)
+                self.last.upsert(latest_per_key(changed, ["id"], ["period_no"]), batch)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import MICROS_PER_SECOND, to_micros, window_number
+from rowtide.functions.times import window_start
 from rowtide.model import COMMIT_INTERVAL_SECONDS, LOG_PARTITION, POSITION
 from rowtide.operators import envelopes
 from rowtide.operators.keyed import DELETED
@@ -15,18 +15,17 @@ from rowtide.streaming.runner import Sink
 from rowtide.tables.commits import Batch
 from rowtide.tables.spec import TableSpec, by_day
 from rowtide.tables.table import Table
-from rowtide.workspace import cached
 
 _MESSAGE = """topic string, msg_partition int, msg_offset bigint, msg_time timestamp_ntz,
-    msg_key binary"""
-_GROUP = [*LOG_PARTITION, "msg_key", "window"]
+    key_text string, window timestamp_ntz"""
+_GROUP = (*LOG_PARTITION, "key_text", "window")
 
 
 class UnpairedDeleteSink(Sink):
     """Keeps the deletes that no tombstone pairs so far. Messages may arrive in any order.
 
     A tombstone pairs a delete if it has the same partition and key, a higher offset, and a time
-    from the delete's own to ``seconds`` later.
+    from the delete's own to ``seconds`` later. A message without a key pairs nothing.
 
     With time cut into windows of that length, those are the tombstones later in the delete's own
     window and those no further into the next. Two running maxima of their offsets so settle every
@@ -34,45 +33,43 @@ class UnpairedDeleteSink(Sink):
     """
 
     def __init__(self, folder: SharedPath, seconds: int = COMMIT_INTERVAL_SECONDS):
-        tombstones = TableSpec.of(_MESSAGE, partitioning=[by_day("msg_time")])
+        key = [*_GROUP, "msg_offset"]
+        tombstones = TableSpec.of(_MESSAGE, key, [by_day("window")])
         self.tombstones = Table.create(folder / "tombstones", tombstones)
-        unpaired = TableSpec.of(f"{_MESSAGE}, id bigint", POSITION)
-        self.unpaired = Table.create(folder / "unpaired", unpaired)
+        self.deletes = Table.create(folder / "deletes", TableSpec.of(f"{_MESSAGE}, id bigint", key))
         self.seconds = seconds
 
+    def unpaired(self) -> DataFrame:
+        return self.deletes.read().select(*POSITION, "msg_time", "id")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = envelopes.read_images(stream, envelopes.ID_ONLY)
         relevant = parsed.where(f"{DELETED} OR msg_value IS NULL AND msg_key IS NOT NULL")
-        return relevant.select(*POSITION, "msg_time", "msg_key", "id", DELETED)
+        key_text = F.expr("coalesce(hex(msg_key), 'none') AS key_text")
+        window = window_start(F.col("msg_time"), self.seconds).alias("window")
+        return relevant.select(*POSITION, "msg_time", key_text, window, "id", DELETED)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = rows.where(f"NOT {DELETED}")
-        self.tombstones.append(arrived, batch)
-
-        # Stored deletes can only be paired by the new tombstones, but new deletes by any.
-        waiting = self._placed(self.unpaired.read()).join(self._offers(arrived), _GROUP, "semi")
-        new = rows.where(DELETED).drop(DELETED)
-        deletes = self._placed(new).unionByName(waiting).distinct()
-        span = f"array(msg_time, msg_time + INTERVAL {self.seconds} SECONDS)"
-        days = self.tombstones.partitions_of(rows.selectExpr(f"explode({span}) AS msg_time"))
-        offers = self._offers(self.tombstones.read(partitions=days)).join(deletes, _GROUP, "semi")
-
-        events = deletes.selectExpr("*", "0 AS side").unionByName(offers, allowMissingColumns=True)
-        with cached(events):
-            line = Timeline.of(events, _GROUP, ["phase", "side", "msg_offset"]).scan(
-                back={"in_next": highest("if(side < 0, msg_offset, NULL)")},
-                ahead={"in_own": highest("if(side > 0, msg_offset, NULL)")},
-            )
-            is_paired = F.expr("(greatest(in_own, in_next) > msg_offset) IS TRUE")
-            self.unpaired.upsert(line.rows.where("side = 0").withColumn(DELETED, is_paired), batch)
+        new_deletes = rows.where(DELETED).drop(DELETED)
+        new_tombstones = rows.where(f"NOT {DELETED}").drop(DELETED, "id")
+        old_deletes = self.deletes.lookup(self._also_moved(new_tombstones, -1).select(*_GROUP))
+        old_tombstones = self.tombstones.lookup(self._also_moved(new_deletes, 1).select(*_GROUP))
 
-    def _placed(self, messages: DataFrame) -> DataFrame:
-        """Add each message's ``window``, and how far into it the message lies as ``phase``."""
-        time = F.col("msg_time")
-        phase = F.pmod(to_micros(time), self.seconds * MICROS_PER_SECOND)
-        return messages.withColumns({"window": window_number(time, self.seconds), "phase": phase})
+        # At equal times, a delete sorts between the moved tombstones and the unmoved ones.
+        deletes = new_deletes.unionByName(old_deletes).distinct().selectExpr("*", "0 AS side")
+        tombstones = self._also_moved(new_tombstones.unionByName(old_tombstones), -1)
+        events = deletes.unionByName(tombstones, allowMissingColumns=True)
+        order = ["msg_time", "side", "msg_offset"]
+        line = Timeline.of(events, _GROUP, order, sample_from=rows.selectExpr("*", "0 AS side")).scan(
+            back={"in_next": highest("if(side < 0, msg_offset, NULL)")},
+            ahead={"in_own": highest("if(side > 0, msg_offset, NULL)")},
+        )
+        is_paired = F.expr("(greatest(in_own, in_next) > msg_offset) IS TRUE")
+        self.deletes.upsert(line.rows.where("side = 0").withColumn(DELETED, is_paired), batch)
+        self.tombstones.append(new_tombstones, batch)
 
-    def _offers(self, tombstones: DataFrame) -> DataFrame:
-        """Each tombstone twice: for its own window (side 1) and for the one before (side -1)."""
-        twice = "stack(2, window, 1, window - 1, -1) AS (window, side)"
-        return self._placed(tombstones).selectExpr(*POSITION, "msg_key", "phase", twice)
+    def _also_moved(self, messages: DataFrame, windows: int) -> DataFrame:
+        """Each message as it is (``side`` 1), and moved in time by some windows (``side`` -1)."""
+        shift = f"INTERVAL {windows * self.seconds} SECONDS"
+        twice = f"stack(2, msg_time, window, 1, msg_time + {shift}, window + {shift}, -1)"
+        return messages.selectExpr(*POSITION, "key_text", f"{twice} AS (msg_time, window, side)")

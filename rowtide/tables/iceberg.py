@@ -65,6 +65,9 @@ class IcebergTable:
         spark.sql(create_statement(name, spec))
         return cls(spark, name, spec)
 
+    def side_table(self, name: str, spec: TableSpec) -> IcebergTable:
+        return self.create(self.spark, f"{self.name}_{name}", spec)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -75,8 +78,22 @@ class IcebergTable:
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``changes`` in one commit."""
         session, view = changes.sparkSession, f"changes_{uuid.uuid4().hex}"
-        self.spec.conform(changes, DELETED).createTempView(view)
+        self.spec.conform_changes(changes).createTempView(view)
         try:
             session.sql(merge_statement(self.name, self.spec, view))
         finally:
             session.catalog.dropTempView(view)
+
+
+@dataclass(frozen=True)
+class IcebergCatalog:
+    """Stands in for a `Warehouse` to set up, ingest into and read the target."""
+
+    spark: SparkSession
+    name: str
+
+    def create_table(self, name: str, spec: TableSpec) -> IcebergTable:
+        return IcebergTable.create(self.spark, self.sql_name(name), spec)
+
+    def sql_name(self, name: str) -> str:
+        return f"{self.name}.{name}"

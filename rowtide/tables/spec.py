@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from rowtide.operators.keyed import DELETED
+
 
 @dataclass(frozen=True)
 class PartitionBy:
@@ -82,20 +84,25 @@ class TableSpec:
     def with_columns(self, *columns: StructField) -> TableSpec:
         return replace(self, schema=StructType([*self.schema, *columns]))
 
-    def conform(self, rows: DataFrame, deleted: str | None = None) -> DataFrame:
-        """Project the table's columns. A null in a required column fails the job that reads them.
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Project the table's columns. A null in a required one fails the job that writes it."""
+        return rows.selectExpr(*(f"{self._checked(c)} AS `{c.name}`" for c in self.schema))
 
-        Rows flagged in the boolean column ``deleted`` keep only their key and that flag.
-        """
-        expressions = []
+    def conform_changes(self, changes: DataFrame) -> DataFrame:
+        """As `conform`, plus `DELETED`, which is false if absent. A delete keeps only its key."""
+        if not self.key:
+            raise ValueError("the table has no key")
+        deleted = DELETED if DELETED in changes.columns else "false"
+        values = []
         for column in self.schema:
-            value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
-            if self.is_required(column):
-                value = f"coalesce({value}, raise_error('null in required column {column.name}'))"
-            if deleted and column.name not in self.key:
-                value = f"if({deleted}, NULL, {value})"
-            expressions.append(f"{value} AS `{column.name}`")
-        return rows.selectExpr(*expressions, *([deleted] if deleted else []))
+            is_blank = "false" if column.name in self.key else deleted
+            values.append(f"if({is_blank}, NULL, {self._checked(column)}) AS `{column.name}`")
+        return changes.selectExpr(*values, f"{deleted} AS {DELETED}")
+
+    def _checked(self, column: StructField) -> str:
+        value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
+        refusal = f"raise_error('null in required column {column.name}')"
+        return f"coalesce({value}, {refusal})" if self.is_required(column) else value
 
     def to_dict(self) -> dict:
         return {

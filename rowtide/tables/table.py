@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -10,13 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rowtide.operators.keyed import (
-    DELETED,
-    apply_changes,
-    broadcast_if_small,
-    drop_superseded,
-    size_in_bytes,
-)
+from rowtide.operators.keyed import DELETED, apply_changes, broadcast_if_small, drop_superseded
 from rowtide.paths import SharedPath
 from rowtide.tables import folders
 from rowtide.tables.commits import (
@@ -26,10 +21,12 @@ from rowtide.tables.commits import (
     CommitLog,
     Partition,
     Write,
+    keep_folders,
     keep_partitions,
     partition_of,
     partitions_in,
 )
+from rowtide.tables.probe import Probe
 from rowtide.tables.spec import TableSpec
 from rowtide.workspace import cached
 
@@ -37,7 +34,10 @@ WRITE = "_write"
 COMMIT = "_commit"
 RANK = "_rank"
 
-MAX_PENDING_WRITES = 24
+FILE_BYTES = 128 * 2**20
+
+# A table tidies its files after this many small commits, so a stream needs no separate upkeep.
+TIDY_AFTER = 24
 SETTLE_SHARE = 0.2
 
 
@@ -88,6 +88,10 @@ class Table:
             log.add(Commit(CREATED, "create", spec))
         return cls(location)
 
+    def side_table(self, name: str, spec: TableSpec) -> Table:
+        """A table that belongs to this one, created if absent."""
+        return Table.create(self.location / name, spec)
+
     @property
     def spec(self) -> TableSpec:
         return self.commit().spec
@@ -130,22 +134,16 @@ class Table:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal a row of ``wanted``, whose columns must be part of the key.
 
-        If ``wanted`` is small enough to broadcast, the table is filtered without a shuffle.
+        Only partitions and row groups within reach of ``wanted`` are read. If it is small enough
+        to broadcast, they are filtered without a shuffle.
         """
         commit, columns = self.commit(), wanted.columns
         if not {*columns} <= {*commit.spec.key}:
             raise ValueError(f"{columns} is not part of the key {commit.spec.key}")
-        partitions, levels = commit.partitions, commit.spec.partitioning
-        if not partitions:
+        if not commit.writes:
             return self.read(commit.number)
-        measures = [size_in_bytes(wanted.schema)]
-        if levels and commit.spec.locates(columns):
-            measures.append(F.collect_set(F.array(*(level.column() for level in levels))))
-        size, *places = wanted.agg(*measures).first()
-        if places:
-            partitions &= set(map(tuple, places[0]))
-        probe = broadcast_if_small(wanted, size)
-        return self._resolve(commit, partitions, lambda rows: rows.join(probe, columns, "semi"))
+        probe = Probe.measure(wanted, commit.spec)
+        return self._resolve(commit, probe.partitions, probe.narrow)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong."""
@@ -196,6 +194,8 @@ class Table:
         elif not base.includes(batch):
             write = self._stage(base, base.spec.conform(rows))
             self._publish(base, "append", batch, writes=[*base.writes, write])
+            if base.number > 0 and base.number % TIDY_AFTER == 0:
+                self._gather_small_folders()
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows."""
@@ -231,7 +231,7 @@ class Table:
         """
         base = self.commit()
         key = base.spec.key
-        with cached(self._as_changes(base.spec, changes)) as changes:
+        with cached(base.spec.conform_changes(changes)) as changes:
             if base.spec.locates(key):
                 touched = self.partitions_of(changes)
             else:
@@ -254,9 +254,9 @@ class Table:
         if base.includes(batch):
             return
         number = F.lit(base.number + 1).cast("long")
-        pending = self._as_changes(base.spec, changes).withColumn(COMMIT, number)
+        pending = base.spec.conform_changes(changes).withColumn(COMMIT, number)
         self._publish(base, "upsert", batch, writes=[*base.writes, self._stage(base, pending)])
-        if sum(write.is_pending for write in base.writes) >= MAX_PENDING_WRITES:
+        if sum(write.is_pending for write in base.writes) >= TIDY_AFTER:
             self._fold_pending()
 
     def add_columns(self, *columns: StructField) -> None:
@@ -331,12 +331,17 @@ class Table:
             plain = [write for write in base.writes if not write.is_pending]
             self._publish(base, "gather", writes=[*plain, self._stage(base, newest)])
 
-    @staticmethod
-    def _as_changes(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        if not spec.key:
-            raise ValueError("the table has no key")
-        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        return spec.conform(flagged, DELETED)
+    def _gather_small_folders(self) -> None:
+        """Join each partition's small folders into one, leaving its large ones as they are."""
+        base = self.commit()
+        sizes = self.files().groupBy("write", "folder").agg(F.sum("size").alias("size"))
+        small = sizes.where(F.col("size") < FILE_BYTES).select("write", "folder").collect()
+        per_partition = Counter(folder for _, folder in small)
+        if due := {(name, folder) for name, folder in small if per_partition[folder] > 1}:
+            gathered = keep_folders(base.writes, due)
+            others = keep_folders(base.writes, base.folders - due)
+            rows = self._scan(base.spec, gathered).select(*base.spec.columns)
+            self._publish(base, "gather", writes=[*others, self._stage(base, rows)])
 
     def _stage(self, base: Commit, rows: DataFrame, *, rebalance: bool = True) -> Write:
         """Write ``rows`` to a new folder that no reader knows of yet."""
@@ -360,6 +365,6 @@ def _write_prefix(base: Commit) -> str:
 
 
 def _newest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    # A key has one row per pending write at most, so no window exceeds MAX_PENDING_WRITES + 1.
+    # A key has one row per pending write at most, so no window exceeds TIDY_AFTER + 1.
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(COMMIT)))
     return changes.withColumn(RANK, rank).where(f"{RANK} = 1").drop(RANK)

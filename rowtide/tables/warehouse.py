@@ -35,6 +35,11 @@ class Warehouse:
         """Open an existing table. A missing one raises `TableNotFound`."""
         return self._enter(name, Table(self._location(name)))
 
+    def sql_name(self, name: str) -> str:
+        """The name under which Spark SQL finds an existing table's newest commit."""
+        self.table(name)
+        return name
+
     def _location(self, name: str) -> SharedPath:
         if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
             raise ValueError(f"expected a name like namespace.table, got {name!r}")

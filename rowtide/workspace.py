@@ -12,6 +12,8 @@ from rowtide.paths import SharedPath
 
 _SCRATCH = "rowtide-scratch"
 
+_handed_out: list[SharedPath] = []
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,7 +28,20 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch(spark: SparkSession, purpose: str) -> SharedPath:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    return (SharedPath(spark, _shared_folder(spark)) / _SCRATCH).new_child(purpose)
+    folder = (SharedPath(spark, _shared_folder(spark)) / _SCRATCH).new_child(purpose)
+    _handed_out.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends. Their DataFrames end with it."""
+    earlier = len(_handed_out)
+    try:
+        yield
+    finally:
+        while len(_handed_out) > earlier:
+            _handed_out.pop().remove()
 
 
 def is_scratch(location: str) -> bool:
