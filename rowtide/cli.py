@@ -28,7 +28,7 @@ from rowtide.streaming.runner import CATCH_UP, CONTINUOUS
 from rowtide.tables.iceberg import IcebergCatalog, catalog_settings
 from rowtide.tables.table import Table, TableNotFound
 from rowtide.tables.warehouse import Warehouse
-from rowtide.workspace import temporary_scratch
+from rowtide.workspace import materialize, temporary_scratch
 
 Option = tuple[str, dict]
 Handler = Callable[[SparkSession, Namespace], None]
@@ -173,10 +173,12 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 )
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Publish every customer as a snapshot message."""
-    database = _database(spark, args)
-    rows = _rows(spark, args.source) if args.source else database.read("customers", CUSTOMERS)
+    if args.source:
+        rows = _rows(spark, args.source)
+    else:
+        rows = materialize(_database(spark, args).read("customers", CUSTOMERS))
     publisher = capture.Capture(_log(spark, args), args.prefix)
-    publisher.publish_snapshot("customers", rows, ["id"], _now(), is_live=not args.source)
+    publisher.publish_snapshot("customers", rows, ["id"], _now())
 
 
 @_command("publish", _option("changes", "typed row changes, as Parquet"), _PREFIX, *_LOG)

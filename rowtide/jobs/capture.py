@@ -39,19 +39,9 @@ class Capture:
         return topic_name(self.prefix, table)
 
     def publish_snapshot(
-        self,
-        table: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        taken_at: datetime,
-        *,
-        is_live: bool = False,
+        self, table: str, rows: DataFrame, key: Sequence[str], taken_at: datetime
     ) -> None:
-        """Publish an r message for every row.
-
-        Numbering reads the rows more than once, so those of a live database are stored first.
-        """
-        rows = materialize(rows) if is_live else rows
+        """Publish an r message for every row. The rows are read twice, so they must not change."""
         self._publish(table, snapshot_events(rows, key, taken_at))
 
     def publish_changes(self, table: str, row_changes: DataFrame) -> None:
@@ -61,7 +51,7 @@ class Capture:
     def publish_differences(
         self, table: str, old: DataFrame, new: DataFrame, taken_at: datetime
     ) -> None:
-        """Publish the changes that turn snapshot ``old`` into ``new``, for a source without a log."""
+        """For a source without a log: publish what turns the snapshot ``old`` into ``new``."""
         unordered = {"lsn": F.lit(None).cast("long"), "committed_at": moment(taken_at)}
         self.publish_changes(table, differences(old, new, ["id"]).withColumns(unordered))
 

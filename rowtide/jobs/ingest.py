@@ -18,22 +18,21 @@ from rowtide.paths import SharedPath
 from rowtide.sources.message_logs import MessageLog
 from rowtide.streaming.runner import CONTINUOUS, Schedule, run
 from rowtide.streaming.upserts import UpsertSink
-from rowtide.tables.iceberg import IcebergCatalog, IcebergTable
+from rowtide.tables.protocols import AnyTable, Catalog
 from rowtide.tables.table import Table
-from rowtide.tables.warehouse import Warehouse
 from rowtide.workspace import cached
 
 
 def ingest(
     source: MessageLog,
     topics: Sequence[str],
-    warehouse: Warehouse | IcebergCatalog,
+    warehouse: Catalog[AnyTable],
     checkpoint: SharedPath,
     *,
     table_name: str = TARGET_NAME,
     strict: bool = False,
     schedule: Schedule = CONTINUOUS,
-) -> Table | IcebergTable:
+) -> AnyTable:
     """The main job: stream ``topics`` into the target table, which is created if absent.
 
     By default it runs until it is stopped and commits every two minutes. Invalid messages go to
@@ -53,8 +52,9 @@ def merge_messages(table: Table, messages: DataFrame) -> None:
 
 
 def quarantine_messages(quarantine: Table, messages: DataFrame) -> None:
-    """Store the invalid messages with their reasons. A position is stored once, whatever the run."""
-    quarantine.upsert(envelopes.invalid_messages(messages))
+    """Store the invalid messages with their reasons, except those that are already there."""
+    with cached(envelopes.invalid_messages(messages)) as invalid:
+        quarantine.append(quarantine.unseen(invalid))
 
 
 def backfill_days(table: Table, messages: DataFrame, first_day: date, last_day: date) -> None:
@@ -70,7 +70,7 @@ def replay_repaired(table: Table, messages: DataFrame) -> DataFrame:
     in it. Returns the repaired messages and whether each was ``applied``.
     """
     quarantine = quarantine_of(table)
-    report = repairs(quarantine.read(), envelopes.decode(messages, envelopes.KEY_ONLY))
+    report = repairs(quarantine.read(), messages)
     table.upsert(report.where("applied").withColumn(DELETED, F.col("op") == "d"))
     quarantine.delete(report.select(*POSITION))
     return report

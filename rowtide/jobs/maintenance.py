@@ -11,15 +11,17 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.changes import typed_changes
-from rowtide.operators.keyed import DELETED, digest, latest_per_key
+from rowtide.operators.keyed import DELETED, attach, digest, latest_per_key
 from rowtide.operators.reconciliation import resync_actions
 from rowtide.operators.versions import superseded_versions
 from rowtide.paths import SharedPath
+from rowtide.tables.commits import Partition
 from rowtide.tables.spec import TableSpec
 from rowtide.tables.table import FILE_BYTES, Table
 from rowtide.workspace import materialize
@@ -43,21 +45,23 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> int:
         if found.pending_size or found.files > needed:
             due[partition] = needed
 
-    # Every new file gets a number and a task of its own, so a large partition is written by many.
-    numbers, total = {}, 0
-    for partition, needed in due.items():
-        numbers["/".join(value or "" for value in partition)] = {"first": total, "files": needed}
-        total += needed
-    values = (F.coalesce(level.column(), F.lit("")) for level in base.spec.partitioning)
-    lookup = F.from_json(F.lit(json.dumps(numbers)), "map<string, struct<first: int, files: int>>")
-    own = lookup[F.concat_ws("/", *values)]
-    file = own["first"] + F.pmod(F.hash(*(base.spec.key or base.spec.columns)), own["files"])
-
-    table.rewrite(base, due, lambda rows: rows.repartitionById(total, file), "compact", rebalance=False)
+    arrange = partial(_by_file, spec=base.spec, files=due)
+    table.rewrite(base, due, arrange, "compact", rebalance=False)
     log.info("compacted %d partitions of %s", len(due), table.location)
     return len(due)
 
 
+def _by_file(rows: DataFrame, spec: TableSpec, files: Mapping[Partition, int]) -> DataFrame:
+    """Give each partition as many tasks as it is to have files."""
+    tasks, total = {}, 0
+    for partition, count in files.items():
+        tasks["/".join(value or "" for value in partition)] = {"first": total, "count": count}
+        total += count
+    place = F.concat_ws("/", *(F.nvl(level.column(), F.lit("")) for level in spec.partitioning))
+    own = F.from_json(F.lit(json.dumps(tasks)), "map<string, struct<first int, count int>>")[place]
+    return rows.repartitionById(total, own["first"] + F.pmod(F.hash(*spec.identity), own["count"]))
+
+
 def copy_to_layout(rows: DataFrame, location: SharedPath, spec: TableSpec) -> Table:
     """Write ``rows`` as a table with another partitioning, and check that it has the same rows."""
     table = Table.create(location, spec)
@@ -119,16 +123,17 @@ def erase_deleted(row_changes: DataFrame, tables: Mapping[str, Table]) -> DataFr
     """
     changes = typed_changes(row_changes).select("id", "lsn", "op", "committed_at")
     last = latest_per_key(changes, ["id"], ["lsn"])
-    report = last.where("op = 'd'").selectExpr("id", "committed_at AS deleted_at")
-    for name, table in tables.items():
-        stored = table.read().groupBy("id").agg(F.count("*").alias(f"{name}_rows_removed"))
-        report = report.join(stored, "id", "left")
-    report = materialize(report.fillna(0))
-
+    report = materialize(last.where("op = 'd'").selectExpr("id", "committed_at AS deleted_at"))
     ids = report.select("id")
+
+    def rows_of_ids(table: Table) -> DataFrame:
+        return attach(table.read(), ids, ["id"], spread_by=table.spec.identity, how="semi")
+
     for name, table in tables.items():
+        counts = rows_of_ids(table).groupBy("id").agg(F.count("*").alias(f"{name}_rows_removed"))
+        report = report.join(materialize(counts), "id", "left")
         table.delete(ids)
-        if not table.read().select("id").distinct().join(ids, "id", "semi").isEmpty():
+        if not rows_of_ids(table).isEmpty():
             raise CheckFailed(f"deleted customers remain in {name}")
         free_storage(table, keep_last=1)
-    return report
+    return report.fillna(0)

@@ -11,16 +11,16 @@ from rowtide.model import QUARANTINE, TARGET, TARGET_NAME, VERSION_KEY
 from rowtide.operators.keyed import differences
 from rowtide.operators.reconciliation import as_change_feed
 from rowtide.tables.commits import partition_of
+from rowtide.tables.protocols import AnyTable, Catalog
 from rowtide.tables.table import Table
-from rowtide.tables.warehouse import Warehouse
 
 
-def set_up_target(warehouse: Warehouse, name: str = TARGET_NAME) -> Table:
+def set_up_target(warehouse: Catalog[AnyTable], name: str = TARGET_NAME) -> AnyTable:
     """Create the namespace and the day-partitioned customers table, unless they exist."""
     return warehouse.create_table(name, TARGET)
 
 
-def quarantine_of(table: Table) -> Table:
+def quarantine_of(table: AnyTable) -> AnyTable:
     """The table, created on first use, for the messages that could not be applied to ``table``."""
     return table.side_table("quarantine", QUARANTINE)
 

@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from rowtide.functions.evaluation import computed_once
 from rowtide.functions.json_values import DEFAULTED, Reading, exact_integer, member, wire_type
 from rowtide.model import CUSTOMER_COLUMNS, CUSTOMERS, MESSAGES, POSITION, VERSION_KEY
 from rowtide.operators.keyed import DELETED, latest_per_key
@@ -52,14 +53,17 @@ def _framed(opening: str, closing: str) -> str:
     return f"""concat('{opening}[', {text}, ',{{"checksum":', {checksum}, '}}]{closing}')"""
 
 
-def _regular_payload(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``_regular``: op, image and source of a regular message, and null for any other."""
-    image = ", ".join(f"`{c.name}`: {wire_type(c.dataType).simpleString()}" for c in schema)
-    payload = f"""struct<op: string, before: struct<{image}>, after: struct<{image}>,
-        source: struct<lsn: bigint, ts_ms: bigint>>"""
-    frame = f"rowtide_frame array<struct<payload: {payload}, checksum: bigint>>, mismatch string"
-    typed = F.from_json(F.expr(_framed('{"rowtide_frame":', "}")), frame, _STRICT_JSON)
+def _with_regular(messages: DataFrame, schema: StructType, *, skip: bool) -> DataFrame:
+    """Add ``_regular``: a regular message's op, image and source; else, or if skipped, null."""
+    image = StructType([StructField(c.name, wire_type(c.dataType)) for c in schema]).toDDL()
+    source = "source struct<lsn bigint, ts_ms bigint>"
+    if skip:
+        nothing = f"CAST(NULL AS struct<op string, image struct<{image}>, {source}>)"
+        return messages.selectExpr("*", f"{nothing} AS _regular")
 
+    payload = f"struct<op string, before struct<{image}>, after struct<{image}>, {source}>"
+    frame = f"rowtide_frame array<struct<payload {payload}, checksum bigint>>, mismatch string"
+    typed = F.from_json(F.expr(_framed('{"rowtide_frame":', "}")), frame, _STRICT_JSON)
     found = "get(_typed.rowtide_frame, 0).payload"
     found_image = f"if({found}.op = 'd', {found}.before, {found}.after)"
     texts = (column.name for column in schema if isinstance(column.dataType, StringType))
@@ -71,12 +75,8 @@ def _regular_payload(messages: DataFrame, schema: StructType) -> DataFrame:
     ]
     regular = f"struct({found}.op AS op, {found_image} AS image, {found}.source AS source)"
     regular = F.expr(f"if({' AND '.join(conditions)}, {regular}, NULL)")
-    return _computed_once(_computed_once(messages, "_typed", typed), "_regular", regular)
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Filters are not pushed through ``explode``, so none repeats it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    parsed = computed_once(messages, "_typed", typed)
+    return computed_once(parsed, "_regular", regular).drop("_typed")
 
 
 def parse(
@@ -89,8 +89,7 @@ def parse(
     of irregular messages. Of a repeated member name the last counts.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    needed = "true" if every_image else "_regular IS NULL"
-    exact = F.expr(f"if({needed}, try_parse_json({_framed('', '')}), NULL)")
+    exact = F.expr(f"if(_regular IS NULL, try_parse_json({_framed('', '')}), NULL)")
 
     def at(path: str, sql_type: str = "variant") -> str:
         return f"try_variant_get(_exact, '${path}', '{sql_type}')"
@@ -106,8 +105,8 @@ def parse(
         ELSE 'unknown_op' END"""
     image = f"if({OP} = 'd', {at('[0].payload.before')}, {at('[0].payload.after')})"
     return (
-        _computed_once(_regular_payload(messages, schema), "_exact", exact)
-        .selectExpr("* EXCEPT (_typed)", f"coalesce(_regular.op, {op}) AS {OP}")
+        computed_once(_with_regular(messages, schema, skip=every_image), "_exact", exact)
+        .selectExpr("*", f"coalesce(_regular.op, {op}) AS {OP}")
         .selectExpr("*", f"{reason} AS {REASON}", f"{image} AS {IMAGE}")
     )
 

@@ -100,7 +100,8 @@ def change_probabilities(
         deleted_by(start).alias("is_deleted"),
         F.bool_or(before(start + WEEK) & ~before(start)).alias("changed"),
     )
-    customers = materialize(snapshot.select("id").join(activity, "id", "left").fillna(0).fillna(False))
+    everyone = snapshot.select("id").join(activity, "id", "left")
+    customers = materialize(everyone.fillna(0).fillna(False))
 
     # Customers with _BUSY changes or more share a cell, so the fit sees a few hundred rows at most.
     cells = customers.groupBy("was_deleted", F.least("past", F.lit(_BUSY)).alias("past")).agg(

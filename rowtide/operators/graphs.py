@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.keyed import attach, salt
+from rowtide.session import fits_one_task
 from rowtide.workspace import materialize
 
 
-def with_group_minimum(rows: DataFrame, key: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add each key's lowest ``column`` as ``name``, salting by that column to split hot keys."""
+def with_lowest(rows: DataFrame, key: Sequence[str], column: str, *, is_small: bool) -> DataFrame:
+    """Add each key's ``lowest`` value of ``column``. Unless the rows are few, keys are salted."""
+    same_key = Window.partitionBy(*key)
+    if is_small:
+        return rows.withColumn("lowest", F.min(column).over(same_key))
     salted = rows.withColumn("_salt", salt(rows, [column]))
-    partial = salted.groupBy(*key, "_salt").agg(F.min(column).alias(name))
-    # This window holds one row per salt.
-    lowest = partial.withColumn(name, F.min(name).over(Window.partitionBy(*key)))
+    per_salt = salted.groupBy(*key, "_salt").agg(F.min(column).alias("lowest"))
+    lowest = per_salt.withColumn("lowest", F.min("lowest").over(same_key))
     return salted.join(lowest, [*key, "_salt"]).drop("_salt")
 
 
@@ -40,12 +43,13 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         return inner.where("is_inner").isEmpty()
 
     edges = materialize(edges.select(*key, "parent").distinct())
+    is_small = fits_one_task(edges.sparkSession, 2 * edges.count())
     while not is_settled(edges):
-        around = with_group_minimum(from_both_ends(edges), key, "other", "lowest")
+        around = with_lowest(from_both_ends(edges), key, "other", is_small=is_small)
         large = around.where("other > node").selectExpr(
             *scope, "other AS node", "least(node, lowest) AS parent"
         )
-        small = with_group_minimum(large, key, "parent", "lowest").selectExpr(
+        small = with_lowest(large, key, "parent", is_small=is_small).selectExpr(
             *scope, "if(parent = lowest, node, parent) AS node", "lowest AS parent"
         )
         edges = materialize(small.distinct())

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.session import task_slots
+from rowtide.session import fits_broadcast, task_slots
 
 DELETED = "_deleted"
-BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
 def latest_per_key(
@@ -68,6 +67,32 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return paired.where("NOT old_row <=> new_row").withColumn("op", op)
 
 
+def size_in_bytes(schema: T.StructType) -> Column:
+    """An aggregate that bounds the memory which rows take in a hash table."""
+
+    def widths(fields: T.StructType, prefix: str) -> Iterator[str]:
+        yield f"{16 * (len(fields) + 1)}L"
+        for field in fields:
+            path = f"{prefix}`{field.name}`"
+            if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+                yield f"coalesce(octet_length({path}), 0)"
+            elif isinstance(field.dataType, T.StructType):
+                yield from widths(field.dataType, f"{path}.")
+            elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.VariantType)):
+                raise TypeError(f"cannot bound the size of {path}")
+
+    return F.expr(f"coalesce(sum({' + '.join(widths(schema, ''))}), 0)")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return fits_broadcast(rows.sparkSession, rows.agg(size_in_bytes(rows.schema)).first()[0])
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure ``rows`` and mark them for broadcast if they fit; otherwise a join shuffles them."""
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
 def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     """A repeatable number that spreads the rows of one key over all tasks."""
     return F.pmod(F.xxhash64(*spread_by), 4 * task_slots(rows.sparkSession))
@@ -83,35 +108,17 @@ def attach(
 ) -> DataFrame:
     """Join ``facts``, which has one row per key, onto ``rows``, where a key may be hot.
 
-    The rows are salted by the columns ``spread_by``. A fact is copied only to the salts that its
-    key really has, so rare keys are not multiplied.
+    Facts that measure small are broadcast. Otherwise the rows are salted by the columns
+    ``spread_by``, and a fact is copied only to the salts that its key really has, so that rare
+    keys are not multiplied.
     """
+    if _is_small(facts):
+        return rows.join(F.broadcast(facts), list(key), how)
     salted = rows.withColumn("_salt", salt(rows, spread_by))
     copies = salted.select(*key, "_salt").distinct().join(facts, list(key))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def size_in_bytes(schema: T.StructType) -> Column:
-    """An aggregate that bounds the memory which rows of flat columns take in a hash table."""
-    width = F.lit(16 * (len(schema) + 1))
-    for column in schema:
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            width += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif not isinstance(column.dataType, T.AtomicType):
-            raise TypeError(f"cannot size the nested column {column.name}")
-    return F.coalesce(F.sum(width), F.lit(0))
-
-
-def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark ``rows`` for broadcast if they fit; otherwise a join with them shuffles.
-
-    They are measured first, unless the caller already has their `size_in_bytes`.
-    """
-    if size is None:
-        size = rows.agg(size_in_bytes(rows.schema)).first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
-
-
 def row_checksum(rows: DataFrame) -> Column:
     """A 64-bit hash of all columns, as a decimal so that sums of it cannot overflow."""
     names = sorted(rows.columns)

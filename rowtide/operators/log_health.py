@@ -5,11 +5,14 @@ A message is one position, however many rows repeat it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.json_values import flaw, json_type, member, members
+from rowtide.functions.evaluation import computed_once
+from rowtide.functions.json_values import PLAIN, flaw, json_type, member, members
 from rowtide.model import CUSTOMERS, LOG_PARTITION, POSITION, VERSION_KEY
 from rowtide.operators import envelopes
 from rowtide.operators.envelopes import IMAGE, OP, REASON
@@ -18,16 +21,32 @@ from rowtide.operators.timeline import Timeline, highest
 from rowtide.workspace import materialize
 
 
+def _offset_words(messages: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each group's offsets as the ``bits`` of 64-bit words, the first of which stands for ``base``.
+
+    That drops repeated rows inside each task, and shuffles one row for every 64 offsets.
+    """
+    words = messages.groupBy(*group, F.expr("msg_offset & ~63L AS base"))
+    return words.agg(F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS bits"), *aggregates)
+
+
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """The stretches of offsets that are missing between two messages of a partition."""
-    positions = messages.select(*POSITION)
-    line = Timeline.of(positions.distinct(), LOG_PARTITION, ["msg_offset"], sample_from=positions)
-    neighbours = line.scan(back={"previous": highest("msg_offset")}).rows
-    return neighbours.where("previous + 1 < msg_offset").selectExpr(
+
+    def places(bits: str) -> str:
+        return f"filter(sequence(0, 63), place -> getbit({bits}, place) = 1)"
+
+    firsts, lasts = places("bits & ~shiftleft(bits, 1)"), places("bits & ~(bits >>> 1)")
+    words = materialize(_offset_words(messages, LOG_PARTITION))
+    spans = words.selectExpr("*", f"inline(arrays_zip({firsts}, {lasts})) AS (low, high)")
+    runs = spans.selectExpr(*LOG_PARTITION, "base + low AS base", "base + high AS last")
+    line = Timeline.of(runs, LOG_PARTITION, ["base"], sample_from=words)
+    neighbours = line.scan(back={"previous": highest("last")}).rows
+    return neighbours.where("previous + 1 < base").selectExpr(
         *LOG_PARTITION,
         "previous + 1 AS first_missing",
-        "msg_offset - 1 AS last_missing",
-        "msg_offset - 1 - previous AS missing_count",
+        "base - 1 AS last_missing",
+        "base - 1 - previous AS missing_count",
     )
 
 
@@ -51,21 +70,12 @@ def reader_lag(messages: DataFrame, saved_offsets: DataFrame) -> DataFrame:
         .join(saved_offsets, reader, "left")
         .selectExpr(*reader, status, "if(status = 'saved', next_offset, lowest) AS start_offset")
     )
-    # Offsets are gathered as the bits of 64-bit words. That drops repeats inside each task, and
-    # only a sixty-fourth of the rows is shuffled.
-    pending = (
-        messages.join(broadcast_if_small(starts), list(LOG_PARTITION))
-        .where("msg_offset >= start_offset")
-        .groupBy(*reader, F.shiftright("msg_offset", 6))
-        .agg(
-            F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS offsets"),
-            F.min("msg_time").alias("oldest"),
-        )
-        .groupBy(*reader)
-        .agg(
-            F.sum(F.bit_count("offsets")).alias("pending_messages"),
-            F.min("oldest").alias("oldest_pending"),
-        )
+    unread = messages.join(broadcast_if_small(starts), list(LOG_PARTITION))
+    unread = unread.where("msg_offset >= start_offset")
+    words = _offset_words(unread, reader, F.min("msg_time").alias("oldest"))
+    pending = words.groupBy(*reader).agg(
+        F.sum(F.bit_count("bits")).alias("pending_messages"),
+        F.min("oldest").alias("oldest_pending"),
     )
     return starts.join(pending, reader, "left").fillna({"pending_messages": 0})
 
@@ -76,16 +86,13 @@ def halting_points(messages: DataFrame) -> DataFrame:
     halts = invalid.groupBy(*LOG_PARTITION).agg(
         F.min("msg_offset").alias("halt_offset"), F.count_distinct("msg_offset").alias("invalid")
     )
-    return (
-        messages.select(*POSITION)
-        .distinct()
-        .join(broadcast_if_small(materialize(halts)), list(LOG_PARTITION), "left")
-        .groupBy(*LOG_PARTITION, "halt_offset")
-        .agg(
-            F.expr("count_if(halt_offset IS NULL OR msg_offset < halt_offset) AS messages_before"),
-            F.expr("count_if(msg_offset >= halt_offset) AS messages_blocked"),
-            F.expr("coalesce(max(invalid), 0) AS invalid_count"),
-        )
+    placed = messages.join(broadcast_if_small(materialize(halts)), list(LOG_PARTITION), "left")
+    placed = placed.withColumn("is_blocked", F.expr("(msg_offset >= halt_offset) IS TRUE"))
+    words = _offset_words(placed, [*halts.columns, "is_blocked"])
+    return words.groupBy(*LOG_PARTITION, "halt_offset").agg(
+        F.expr("sum(if(is_blocked, 0, bit_count(bits))) AS messages_before"),
+        F.expr("sum(if(is_blocked, bit_count(bits), 0)) AS messages_blocked"),
+        F.expr("coalesce(max(invalid), 0) AS invalid_count"),
     )
 
 
@@ -148,7 +155,12 @@ def member_census(messages: DataFrame, declared: StructType = CUSTOMERS) -> Data
 
 def defaulted_members(messages: DataFrame) -> DataFrame:
     """The members of creates and updates that the ingest fills in or converts, and the cause."""
-    writes = envelopes.decode(messages, envelopes.ID_ONLY, every_image=True).where(f"{OP} != 'd'")
+    # Only messages with a null in their plain reading need the slower look at every member.
+    plain = envelopes.decode(messages, reading=PLAIN).where(f"{OP} != 'd'")
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in CUSTOMERS.fieldNames()))
+    suspects = computed_once(plain, "has_null", has_null).where("has_null")
+    suspects = suspects.select(*messages.columns)
+    writes = envelopes.decode(suspects, envelopes.ID_ONLY, every_image=True)
     findings = (
         F.struct(
             F.lit(column.name).alias("member"),

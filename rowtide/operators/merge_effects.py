@@ -112,17 +112,17 @@ def restored_addresses(stored: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def repairs(quarantined: DataFrame, applied: DataFrame) -> DataFrame:
+def repairs(quarantined: DataFrame, messages: DataFrame) -> DataFrame:
     """Decode the quarantined messages that only lack their payload wrapper.
 
-    ``applied`` holds the key and position of the changes that the table already has. In the
-    result, ``applied`` is true where no later change, old or repaired, has the same key.
+    ``applied`` is true where no later message, valid or repaired, has the same key.
     """
-    mended = decode(rewrapped(quarantined)).selectExpr(*POSITION, f"{OP} AS op", *CUSTOMER_COLUMNS)
-    mended = materialize(mended)
-    place = [*VERSION_KEY, *POSITION]
-    position = F.struct(*POSITION)
-    everything = applied.select(*place).unionByName(mended.select(*place))
-    last = everything.groupBy(*VERSION_KEY).agg(F.max(position).alias("last"))
-    decided = attach(mended, last, VERSION_KEY, spread_by=POSITION)
-    return materialize(decided.select(*mended.columns, (position == F.col("last")).alias("applied")))
+    mended = materialize(
+        decode(rewrapped(quarantined)).selectExpr(*POSITION, f"{OP} AS op", *CUSTOMER_COLUMNS)
+    )
+    place, position = [*VERSION_KEY, *POSITION], F.struct(*POSITION)
+    changes = decode(messages, KEY_ONLY).select(*place).unionByName(mended.select(*place))
+    last = changes.groupBy(*VERSION_KEY).agg(F.max(position).alias("last"))
+    rivals = materialize(last.join(mended.select(*VERSION_KEY).distinct(), [*VERSION_KEY], "semi"))
+    decided = attach(mended, rivals, VERSION_KEY, spread_by=POSITION)
+    return decided.select(*mended.columns, (position == F.col("last")).alias("applied"))

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.evaluation import computed_once
 from rowtide.functions.json_values import as_member
 from rowtide.functions.times import moment, to_millis
+from rowtide.model import CUSTOMER_COLUMNS
 from rowtide.operators.changes import distinct_changes
 from rowtide.operators.timeline import number_rows
 
@@ -95,3 +97,25 @@ def to_messages(
 
 def _envelope(payload: Column) -> Column:
     return F.to_json(F.struct(payload.alias("payload")), _WRITE_NULLS).cast("binary")
+
+
+def transcript(messages: DataFrame) -> DataFrame:
+    """Published customer messages with both images' members as they are on the wire.
+
+    ``id`` comes from the key, and ``seq`` numbers each id's messages in offset order.
+    """
+    image = "struct<id bigint, name string, date_of_joining int, updated_at bigint, address string>"
+    envelope = f"payload struct<op string, before {image}, after {image}>"
+    labels = {"date_of_joining": "days", "updated_at": "micros"}
+    members = (
+        f"value.payload.{side}.{name} AS {side}_{labels.get(name, name)}"
+        for side in ("before", "after")
+        for name in CUSTOMER_COLUMNS
+    )
+    key = F.from_json(F.col("msg_key").cast("string"), "payload struct<id bigint>")
+    keyed = computed_once(messages, "id", key["payload"]["id"])
+    return (
+        number_rows(keyed, "seq", key=["id"], order=["msg_offset"])
+        .withColumn("value", F.from_json(F.col("msg_value").cast("string"), envelope))
+        .selectExpr("topic", "id", "seq", "value.payload.op", *members)
+    )

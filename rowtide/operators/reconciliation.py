@@ -46,7 +46,7 @@ def missed_by_polling(old: DataFrame, new: DataFrame, since: date) -> DataFrame:
 
 def as_stored(source: DataFrame) -> DataFrame:
     """Source rows as the target stores them: nulls filled in and times cut to milliseconds."""
-    stored = {column.name: with_default(F.col(column.name), column.dataType) for column in source.schema}
+    stored = {c.name: with_default(F.col(c.name), c.dataType) for c in source.schema}
     return source.withColumns(stored)
 
 

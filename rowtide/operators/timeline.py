@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from rowtide.functions.evaluation import computed_once
 from rowtide.session import fits_one_task, task_slots
 
 _SLICE = "_slice"
@@ -41,16 +42,19 @@ class Cuts:
         places = sorted({len(sample) * cut // slices for cut in range(slices)} - {0})
         return cls([sample[place] for place in places], rows.schema)
 
-    def slice_of(self, point: Column) -> Column:
-        """The number of cuts at or below the struct ``point``, found by binary search."""
+    def with_slice(self, rows: DataFrame, name: str, point: Column) -> DataFrame:
+        """Add the number of cuts at or below the struct ``point``, or 0 where that is null.
+
+        The binary search is unrolled into projections, which unlike a lambda stay compiled.
+        """
         text = F.lit(json.dumps(self.points))
         cuts = F.sort_array(F.from_json(text, ArrayType(self.schema), _JSON_OPTIONS))
-        steps = [2**power for power in reversed(range(max(len(self.points).bit_length(), 1)))]
-
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, found + step - 1) <= point, found + step).otherwise(found)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        found = F.col(name)
+        rows = rows.withColumns({"_point": point, name: F.lit(0)})
+        for step in (2**power for power in reversed(range(len(self.points).bit_length()))):
+            is_beyond = F.get(cuts, found + (step - 1)) <= F.col("_point")
+            rows = rows.withColumn(name, found + F.when(is_beyond, step).otherwise(0))
+        return computed_once(rows.drop("_point"), name, found)
 
 
 @dataclass(frozen=True)
@@ -116,8 +120,8 @@ class Timeline:
         if not large:
             return uncut
         is_cut = key_hash.isin(*sorted({cut[_KEY_HASH] for cut in large}))
-        number = F.when(is_cut, replace(cuts, points=large).slice_of(F.struct(*point)))
-        return cls(rows.withColumn(_SLICE, F.coalesce(number, F.lit(0))), key, order, is_cut)
+        sliced = Cuts(large, cuts.schema).with_slice(rows, _SLICE, F.when(is_cut, F.struct(*point)))
+        return cls(sliced, key, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.changes import distinct_changes, snapshot_states, typed_changes, with_starts
-from rowtide.operators.graphs import connected_components, follow_chains, with_group_minimum
+from rowtide.operators.graphs import connected_components, follow_chains, with_lowest
 from rowtide.operators.keyed import attach
 from rowtide.operators.replicas import last_state
 from rowtide.operators.timeline import Timeline, nearest
+from rowtide.session import fits_one_task
 
 
 def summarize_transactions(row_changes: DataFrame) -> DataFrame:
@@ -66,8 +67,10 @@ def replay_groups(row_changes: DataFrame) -> DataFrame:
     touches = typed_changes(row_changes).selectExpr(
         "date(committed_at) AS commit_day", "id", "tx_id AS node"
     )
-    links = with_group_minimum(touches.distinct(), ["commit_day", "id"], "node", "parent")
-    parents = connected_components(links.where("parent < node"), ["commit_day"])
+    is_small = fits_one_task(row_changes.sparkSession, row_changes.count())
+    links = with_lowest(touches.distinct(), ["commit_day", "id"], "node", is_small=is_small)
+    edges = links.where("lowest < node").withColumnRenamed("lowest", "parent")
+    parents = connected_components(edges, ["commit_day"])
     members = (
         touches.selectExpr("commit_day", "node", "node AS parent")
         .unionByName(parents)
@@ -91,8 +94,9 @@ def final_ids(row_changes: DataFrame) -> DataFrame:
     line = Timeline.of(
         visits, ["at_id"], ["lsn", "is_arrival"], sample_from=moved.selectExpr("lsn", ends)
     )
-    arrivals = line.scan(ahead={"next": nearest("if(is_arrival, NULL, lsn)")}).rows
-    links = arrivals.where("is_arrival").selectExpr("lsn AS link", "next", "id AS value", "prior_id")
+    next_departure = nearest("if(is_arrival, NULL, lsn)")
+    arrivals = line.scan(ahead={"next": next_departure}).rows.where("is_arrival")
+    links = arrivals.selectExpr("lsn AS link", "next", "id AS value", "prior_id")
     return follow_chains(links).selectExpr(
         "link AS lsn", "prior_id", "value AS final_id", "length AS hops"
     )

@@ -13,7 +13,7 @@ import rowtide.plans
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_HELPERS = {"catalog", "common"}
+_HELPERS = {"catalog", "common", "common_sql"}
 
 
 def all_plans() -> dict[str, Plan]:

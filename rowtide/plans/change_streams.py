@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.plans.common import CHANGE_CTES
+from rowtide.plans.common_sql import CHANGE_CTES
 from rowtide.sources.datasets import load
 from rowtide.streaming.first_arrivals import SessionSink
 from rowtide.streaming.replay import Replay
@@ -91,7 +91,8 @@ STREAM_EDIT_SESSIONS_SQL = f"""
             > INTERVAL 30 MINUTES AS after_pause
         FROM changes),
     numbered AS (
-        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY id ORDER BY committed_at) AS burst
+        SELECT *,
+            count(*) FILTER (after_pause) OVER (PARTITION BY id ORDER BY committed_at) AS burst
         FROM pauses)
     SELECT id, min(committed_at) AS first_at, max(committed_at) AS last_at,
         count(*) AS change_count, count(*) FILTER (op = 'd') AS delete_count

@@ -9,13 +9,13 @@ from rowtide.jobs.ingest import quarantine_messages
 from rowtide.model import CUSTOMER_COLUMNS, POSITION, QUARANTINE, VERSION_KEY
 from rowtide.operators import envelopes, log_health, merge_effects
 from rowtide.operators.keyed import latest_per_key
-from rowtide.plans.common import (
+from rowtide.plans.common import new_table
+from rowtide.plans.common_sql import (
     MESSAGE_CTES,
     NEWEST_FIRST,
     POSITION_LIST,
     VALUE_LIST,
     image_sql,
-    new_table,
 )
 from rowtide.sources.datasets import load, load_messages
 

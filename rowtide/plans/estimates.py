@@ -15,7 +15,8 @@ _NEXT_WEEK = SNAPSHOT_TIME + _WEEKS_TO_LEARN * forecasts.WEEK
 
 def approx_changed_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customers changed per day and rolling week, from a stored sketch of each day."""
-    daily = published(sketches.daily_id_sketches(load(spark, folder, "row_changes")), ["commit_day"])
+    changes = load(spark, folder, "row_changes")
+    daily = published(sketches.daily_id_sketches(changes), ["commit_day"])
     return sketches.distinct_ids_by_day(daily, days=7).withColumnRenamed("ids_period", "ids_week")
 
 

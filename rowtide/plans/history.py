@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.jobs.replica import create_replica, merge_row_changes
 from rowtide.model import VALUES
 from rowtide.operators import history, replicas
-from rowtide.plans.common import CHANGE_CTES, VALUE_LIST, published, snapshot_and_changes
+from rowtide.plans.common import published, snapshot_and_changes
+from rowtide.plans.common_sql import CHANGE_CTES, VALUE_LIST
 from rowtide.sources.datasets import load
 from rowtide.workspace import scratch
 
@@ -63,7 +64,8 @@ NET_CHANGES_IN_WINDOW_SQL = f"""
     WITH {CHANGE_CTES},
     ends AS (
         SELECT id,
-            last(state ORDER BY step) FILTER (lsn IS NULL OR committed_at < '2024-03-08') AS earlier,
+            last(state ORDER BY step) FILTER (lsn IS NULL OR committed_at < '2024-03-08')
+                AS earlier,
             last(state ORDER BY step) AS later,
             coalesce(later, earlier) AS shown,
             count(*) FILTER (committed_at >= '2024-03-08') AS change_count
@@ -166,7 +168,8 @@ HISTORY_FROM_DUMPS_SQL = f"""
         SELECT dump_date, row_number() OVER (ORDER BY dump_date) AS dump_no
         FROM customer_dumps GROUP BY dump_date),
     islands AS (
-        SELECT *, dump_no - row_number() OVER (PARTITION BY id, {VALUE_LIST} ORDER BY dump_no) AS run
+        SELECT *,
+            dump_no - row_number() OVER (PARTITION BY id, {VALUE_LIST} ORDER BY dump_no) AS run
         FROM (SELECT DISTINCT * FROM customer_dumps) JOIN dates USING (dump_date)),
     runs AS (
         SELECT id, {VALUE_LIST}, run, min(dump_date) AS valid_from, max(dump_no) + 1 AS dump_no

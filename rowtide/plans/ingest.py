@@ -9,20 +9,17 @@ from pyspark.sql.types import IntegerType, StructField
 from rowtide.jobs import drills
 from rowtide.jobs.ingest import ingest
 from rowtide.jobs.target import quarantine_of
-from rowtide.model import CUSTOMERS, LOG_PARTITION, MESSAGES, SOURCE, TARGET, TARGET_NAME
-from rowtide.operators.keyed import broadcast_if_small
+from rowtide.model import CUSTOMERS, LOG_PARTITION, SOURCE, TARGET, TARGET_NAME
+from rowtide.operators.keyed import attach
 from rowtide.operators.log_health import halting_points
-from rowtide.plans.common import (
+from rowtide.plans.common import filled_warehouse, new_table, replayed_messages, stored
+from rowtide.plans.common_sql import (
     MESSAGE_CTES,
     NEWEST_FIRST,
     POSITION_LIST,
     VALUE_LIST,
-    filled_warehouse,
     image_sql,
-    new_table,
-    replayed_messages,
     scalar_text_sql,
-    stored,
 )
 from rowtide.sources.datasets import load, load_messages
 from rowtide.sources.message_logs import ALL_TOPICS, MessageFolder
@@ -39,7 +36,8 @@ def stream_changes_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: stream all topics into an empty day-partitioned table, and read it back."""
     replay = replayed_messages(spark, folder)
     source, warehouse = MessageFolder(replay.inbox), Warehouse(scratch(spark, "warehouse"))
-    return ingest(source, ALL_TOPICS, warehouse, replay.checkpoint, schedule=replay.schedule()).read()
+    table = ingest(source, ALL_TOPICS, warehouse, replay.checkpoint, schedule=replay.schedule())
+    return table.read()
 
 
 STREAM_CHANGES_TO_TABLE_SQL = f"""
@@ -49,16 +47,14 @@ STREAM_CHANGES_TO_TABLE_SQL = f"""
 def resume_from_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest up to the table writer's saved offsets, stop, and resume when the rest has arrived.
 
-    ``run_no`` tells which run last stored a row, which shows that the second reread nothing.
+    The job is then started a third time with nothing new. ``run_no`` tells which run last stored
+    each row, and so shows that no run read a message again.
     """
     spec = TARGET.with_columns(StructField("run_no", IntegerType(), nullable=False))
     table = stored(load(spark, folder, "lake_customers").withColumn("run_no", F.lit(0)), spec)
-    saved = load(spark, folder, "saved_offsets").where("group_id = 'table_writer'")
-    messages = load_messages(spark, folder).join(broadcast_if_small(saved), [*LOG_PARTITION], "left")
     log, checkpoint = MessageFolder(scratch(spark, "log")), scratch(spark, "checkpoint")
 
-    def deliver_and_run(run_no: int, arrived: str) -> None:
-        log.publish(messages.where(arrived).select(*MESSAGES.fieldNames()))
+    def catch_up(run_no: int) -> None:
         sink = UpsertSink(
             table,
             quarantine_of(table),
@@ -67,8 +63,14 @@ def resume_from_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
         )
         run(log.stream(), sink, checkpoint)
 
-    deliver_and_run(1, "msg_offset < next_offset")
-    deliver_and_run(2, "next_offset IS NULL OR msg_offset >= next_offset")
+    saved = load(spark, folder, "saved_offsets").where("group_id = 'table_writer'")
+    messages = load_messages(spark, folder)
+    messages = attach(messages, saved, LOG_PARTITION, spread_by=["msg_offset"])
+    log.publish(messages.where("msg_offset < next_offset"))
+    catch_up(1)
+    log.publish(messages.where("next_offset IS NULL OR msg_offset >= next_offset"))
+    catch_up(2)
+    catch_up(3)
     return table.read()
 
 

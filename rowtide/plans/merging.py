@@ -12,18 +12,16 @@ from rowtide.jobs.ingest import backfill_days, merge_messages, replay_repaired
 from rowtide.jobs.target import change_feed
 from rowtide.model import TARGET, VERSION_KEY
 from rowtide.operators import merge_effects
-from rowtide.plans.common import (
+from rowtide.plans.common import filled_target, new_table, published
+from rowtide.plans.common_sql import (
     MESSAGE_CTES,
     NEWEST_FIRST,
     POSITION_LIST,
     SOURCE_LSN,
     VALUE_LIST,
     WINDOW_START,
-    filled_target,
     image_sql,
     merged_sql,
-    new_table,
-    published,
 )
 from rowtide.sources.datasets import load, load_messages
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import POSITION
 from rowtide.operators import log_health
-from rowtide.plans.common import MESSAGE_CTES, POSITION_LIST, published
+from rowtide.plans.common import published
+from rowtide.plans.common_sql import MESSAGE_CTES, POSITION_LIST
 from rowtide.sources.datasets import load, load_messages
 
 

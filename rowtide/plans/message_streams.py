@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from rowtide.model import POSITION
 from rowtide.operators import envelopes
-from rowtide.plans.common import (
-    MESSAGE_CTES,
-    POSITION_LIST,
-    SOURCE_LSN,
-    WINDOW_START,
-    replayed_messages,
-)
+from rowtide.plans.common import replayed_messages
+from rowtide.plans.common_sql import MESSAGE_CTES, POSITION_LIST, SOURCE_LSN, WINDOW_START
 from rowtide.streaming.first_arrivals import ArchiveSink, MessageCountSink, RedeliverySink
 from rowtide.streaming.tombstones import UnpairedDeleteSink
 from rowtide.workspace import scratch
@@ -61,9 +56,9 @@ def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Write a log without the changes that the capture sent again, and list its messages."""
     sink = RedeliverySink(scratch(spark, "cleaned"))
     replayed_messages(spark, folder).feed(sink)
-    return envelopes.decode(sink.cleaned.read(), envelopes.ID_ONLY).select(
-        *POSITION, F.col(envelopes.OP).alias("op"), "id", envelopes.source_number("lsn").alias("lsn")
-    )
+    kept = envelopes.decode(sink.cleaned.read(), envelopes.ID_ONLY)
+    op, lsn = F.col(envelopes.OP), envelopes.source_number("lsn")
+    return kept.select(*POSITION, op.alias("op"), "id", lsn.alias("lsn"))
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""

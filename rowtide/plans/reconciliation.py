@@ -9,14 +9,8 @@ from rowtide.model import VALUES
 from rowtide.operators import reconciliation
 from rowtide.operators.keyed import differences
 from rowtide.operators.merge_effects import merged
-from rowtide.plans.common import (
-    DEFAULTED_COLUMNS,
-    MESSAGE_CTES,
-    filled_target,
-    merged_sql,
-    published,
-    state_sql,
-)
+from rowtide.plans.common import filled_target, published
+from rowtide.plans.common_sql import DEFAULTED_COLUMNS, MESSAGE_CTES, merged_sql, state_sql
 from rowtide.sources.datasets import load, load_messages
 
 # differing: the ids that differ between the latest dump (a) and the source (b).

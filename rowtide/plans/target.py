@@ -14,7 +14,8 @@ from rowtide.jobs.ingest import merge_messages
 from rowtide.jobs.target import preview, read_id_range, set_up_target
 from rowtide.model import TARGET, TARGET_NAME
 from rowtide.operators import versions
-from rowtide.plans.common import CHANGE_CTES, filled_target, filled_warehouse, new_table, stored
+from rowtide.plans.common import filled_target, filled_warehouse, new_table, stored
+from rowtide.plans.common_sql import CHANGE_CTES
 from rowtide.sources.datasets import load, load_messages
 from rowtide.tables.spec import TableSpec, by_day, by_month
 from rowtide.workspace import materialize, scratch
@@ -116,7 +117,8 @@ def repartition_table_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the target in month partitions sorted by id, and sum up the new partitions."""
     spec = replace(TARGET, partitioning=[by_month("updated_at")])
     lake = load(spark, folder, "lake_customers")
-    rows = maintenance.copy_to_layout(lake, scratch(spark, "table"), spec).read().select("id", _day())
+    monthly = maintenance.copy_to_layout(lake, scratch(spark, "table"), spec)
+    rows = monthly.read().select("id", _day())
     return rows.groupBy(F.trunc("partition_day", "month").alias("partition_month")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("partition_day").alias("day_count"),
@@ -164,7 +166,7 @@ def expire_commits_and_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove customers deleted at the source from the target and the dumps, and count their rows."""
+    """Remove the source's deleted customers from target and dumps, and count their rows."""
     dumps = load(spark, folder, "customer_dumps")
     tables = {
         "lake": filled_target(spark, folder),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import transactions
-from rowtide.plans.common import CHANGE_CTES, snapshot_and_changes
+from rowtide.plans.common import snapshot_and_changes
+from rowtide.plans.common_sql import CHANGE_CTES
 from rowtide.sources.datasets import load
 
 

@@ -16,6 +16,7 @@ DEFAULT_SETTINGS = {
 }
 
 ROWS_PER_TASK = "spark.rowtide.rowsPerTask"
+BROADCAST_BYTES = "spark.rowtide.broadcastBytes"
 
 _lock = threading.Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -52,6 +53,11 @@ def fits_one_task(spark: SparkSession, row_count: int) -> bool:
     return row_count <= int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether that many bytes may be copied to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
 @contextmanager
 def tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a performance setting for one block. The last thread to leave puts it back."""

@@ -17,7 +17,7 @@ from rowtide.functions.times import window_number, window_start
 from rowtide.model import COMMIT_INTERVAL_SECONDS, MESSAGE_ARCHIVE, MESSAGES, POSITION
 from rowtide.operators import envelopes
 from rowtide.operators.changes import typed_changes
-from rowtide.operators.keyed import DELETED, drop_superseded, earliest_per_key
+from rowtide.operators.keyed import DELETED
 from rowtide.paths import SharedPath
 from rowtide.streaming.runner import Sink
 from rowtide.tables.commits import Batch
@@ -26,15 +26,8 @@ from rowtide.tables.table import Table
 from rowtide.workspace import cached
 
 
-def unseen(rows: DataFrame, table: Table, order: Sequence[str] = ()) -> DataFrame:
-    """One row for each key of ``rows`` that is not in ``table``: the first by ``order``, or any."""
-    key = table.spec.key
-    firsts = earliest_per_key(rows, key, order) if order else rows.dropDuplicates(list(key))
-    return drop_superseded(firsts, table.lookup(rows.select(*key)), key)
-
-
 class FirstArrivalSink(Sink):
-    """Passes on the rows that are `unseen` in the table ``seen``, then adds their keys to it."""
+    """Passes on one row for each key that is not in the table ``seen``, then adds it there."""
 
     def __init__(self, seen: Table, order: Sequence[str] = ()):
         self.seen = seen
@@ -45,7 +38,7 @@ class FirstArrivalSink(Sink):
         """Like `apply`, for rows that arrive for the first time."""
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(unseen(rows, self.seen, self.order)) as new:
+        with cached(self.seen.unseen(rows, self.order)) as new:
             self.apply_new(new, batch)
             self.seen.append(new, batch)
 
@@ -57,7 +50,7 @@ class ArchiveSink(Sink):
         self.archive = Table.create(folder, MESSAGE_ARCHIVE)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.archive.append(unseen(rows, self.archive), batch)
+        self.archive.append(self.archive.unseen(rows), batch)
 
 
 class RedeliverySink(FirstArrivalSink):

@@ -34,7 +34,7 @@ class Replay:
 
         self.inbox = folder / "inbox"
         self.checkpoint = folder / "checkpoint"
-        self.stream = file_stream(self.inbox, rows.schema)
+        self.stream = file_stream(self.inbox, rows.drop("piece").schema)
         self.pieces = [self.inbox / f"piece{rank}" for rank in ranks]
         self._moves = zip((held / f"piece={rank}" for rank in ranks), self.pieces)
         self._deliver()
@@ -45,11 +45,12 @@ class Replay:
     ) -> Replay:
         """Consecutive pieces of about equal size. Rows that tie in ``order`` arrive together."""
         row_count = rows.count()
-        rank = Cuts.sample(rows.select(*order), row_count, pieces).slice_of(F.struct(*order))
+        cuts = Cuts.sample(rows.select(*order), row_count, pieces)
         if row_count < _ROWS_PER_SPLIT:
             # One task would scan so short a log, and each batch would then run in one task too.
             rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *order)
-        return cls(rows, -rank if backwards else rank)
+        ranked = cuts.with_slice(rows, "piece", F.struct(*order))
+        return cls(ranked, -F.col("piece") if backwards else F.col("piece"))
 
     def schedule(self, restarts: int = 0) -> Schedule:
         """The schedule under which a stream on ``inbox`` takes every piece as one batch."""

@@ -59,8 +59,8 @@ class UnpairedDeleteSink(Sink):
         deletes = new_deletes.unionByName(old_deletes).distinct().selectExpr("*", "0 AS side")
         tombstones = self._also_moved(new_tombstones.unionByName(old_tombstones), -1)
         events = deletes.unionByName(tombstones, allowMissingColumns=True)
-        order = ["msg_time", "side", "msg_offset"]
-        line = Timeline.of(events, _GROUP, order, sample_from=rows.selectExpr("*", "0 AS side")).scan(
+        order, sample = ["msg_time", "side", "msg_offset"], rows.selectExpr("*", "0 AS side")
+        line = Timeline.of(events, _GROUP, order, sample_from=sample).scan(
             back={"in_next": highest("if(side < 0, msg_offset, NULL)")},
             ahead={"in_own": highest("if(side > 0, msg_offset, NULL)")},
         )

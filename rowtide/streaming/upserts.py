@@ -21,6 +21,7 @@ from rowtide.operators.keyed import DELETED, latest_per_key
 from rowtide.operators.timeline import Timeline, highest
 from rowtide.streaming.runner import Sink
 from rowtide.tables.commits import Batch
+from rowtide.tables.protocols import UpsertTable
 from rowtide.tables.table import Table
 from rowtide.workspace import cached
 
@@ -45,8 +46,8 @@ class UpsertSink(Sink):
 
     def __init__(
         self,
-        table: Table,
-        quarantine: Table | None,
+        table: UpsertTable,
+        quarantine: UpsertTable | None,
         *,
         reading: Reading = DEFAULTED,
         schema: StructType | None = None,
@@ -79,10 +80,12 @@ class UpsertSink(Sink):
 
     def accept(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Log a prepared batch's counts, set its invalid messages aside and return the valid."""
+        if self.quarantine is None:
+            _fail_on_invalid(rows)
         counts = dict(rows.groupBy(_KIND).count().collect())
         log.info("messages by kind: %s", counts)
         if "INVALID" in counts:
-            self._set_aside(envelopes.rejected(rows), batch)
+            self.quarantine.upsert(envelopes.rejected(rows), batch)
         valid = rows.where(f"{_KIND} NOT IN ('INVALID', 'TOMBSTONE')")
         return valid.drop("msg_key", "msg_value", "msg_time", "msg_time_type", REASON, _KIND)
 
@@ -90,14 +93,12 @@ class UpsertSink(Sink):
         if not self.table.has(batch):
             self.table.upsert(self.transform(self.changes(self.accept(rows, batch))), batch)
 
-    def _set_aside(self, invalid: DataFrame, batch: Batch | None) -> None:
-        if self.quarantine is None:
-            first = invalid.agg(F.min(F.struct(*POSITION, "reason"))).first()[0]
-            raise InvalidMessage(
-                f"{first.reason} in {first.topic}, "
-                f"partition {first.msg_partition}, offset {first.msg_offset}"
-            )
-        self.quarantine.upsert(invalid, batch)
+
+def _fail_on_invalid(rows: DataFrame) -> None:
+    """Stop at the first invalid message found, without waiting for the rest of the batch."""
+    if found := rows.where(f"{REASON} IS NOT NULL").select(REASON, *POSITION).first():
+        reason, topic, partition, offset = found
+        raise InvalidMessage(f"{reason} in {topic}, partition {partition}, offset {offset}")
 
 
 class MirrorSink(UpsertSink):

@@ -52,7 +52,7 @@ def merge_statement(name: str, spec: TableSpec, changes: str) -> str:
 
 @dataclass(frozen=True)
 class IcebergTable:
-    """Stands in for a `Table` in an `UpsertSink`. Iceberg brings its own maintenance procedures."""
+    """An `UpsertTable`. For compaction, rollback and expiry, Iceberg has its own procedures."""
 
     spark: SparkSession
     name: str
@@ -87,7 +87,7 @@ class IcebergTable:
 
 @dataclass(frozen=True)
 class IcebergCatalog:
-    """Stands in for a `Warehouse` to set up, ingest into and read the target."""
+    """A `Catalog` of Iceberg tables, configured in the session under ``name``."""
 
     spark: SparkSession
     name: str

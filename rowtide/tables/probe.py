@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
-from rowtide.operators.keyed import BROADCAST_LIMIT_BYTES, size_in_bytes
+from rowtide.operators.keyed import size_in_bytes
+from rowtide.session import fits_broadcast
 from rowtide.tables.commits import Partition
 from rowtide.tables.spec import TableSpec
 
@@ -28,9 +29,10 @@ class Probe:
         """Find size, partitions and ranges in one pass over ``keys``."""
         levels = spec.partitioning if spec.locates(keys.columns) else ()
         ranged = [column for column in keys.schema if isinstance(column.dataType, _RANGED)]
+        place = F.array(*(level.column() for level in levels))
         size, places, *ranges = keys.agg(
             size_in_bytes(keys.schema),
-            F.collect_set(F.array(*(level.column() for level in levels))) if levels else F.lit(None),
+            F.collect_set(place) if levels else F.lit(None),
             *(F.expr(f"array(string(min(`{c.name}`)), string(max(`{c.name}`)))") for c in ranged),
         ).first()
         if not size:
@@ -41,7 +43,7 @@ class Probe:
             low, high = (f"try_cast('{end}' AS {column.dataType.simpleString()})" for end in ends)
             conditions.append(f"`{column.name}` BETWEEN {low} AND {high}")
         return cls(
-            F.broadcast(keys) if size <= BROADCAST_LIMIT_BYTES else keys.distinct(),
+            F.broadcast(keys) if fits_broadcast(keys.sparkSession, size) else keys.distinct(),
             set(map(tuple, places)) if levels else None,
             " AND ".join(conditions),
         )

@@ -74,6 +74,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def identity(self) -> Sequence[str]:
+        """The columns that tell rows apart: the key, or without one all of them."""
+        return self.key or self.columns
+
     def is_required(self, column: StructField) -> bool:
         return column.name in self.key or not column.nullable
 

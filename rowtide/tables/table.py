@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rowtide.operators.keyed import DELETED, apply_changes, broadcast_if_small, drop_superseded
+from rowtide.operators.keyed import (
+    DELETED,
+    apply_changes,
+    attach,
+    drop_superseded,
+    earliest_per_key,
+)
 from rowtide.paths import SharedPath
 from rowtide.tables import folders
 from rowtide.tables.commits import (
@@ -85,6 +91,7 @@ class Table:
         """Create the table if it is absent. An existing table is left exactly as it is."""
         log = CommitLog(location / "commits")
         if not log.exists():
+            (location / "data").make_folder()
             log.add(Commit(CREATED, "create", spec))
         return cls(location)
 
@@ -145,14 +152,19 @@ class Table:
         probe = Probe.measure(wanted, commit.spec)
         return self._resolve(commit, probe.partitions, probe.narrow)
 
+    def unseen(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """One of ``rows`` for each key that the table lacks: the first by ``order``, or any."""
+        key = self.spec.key
+        firsts = earliest_per_key(rows, key, order) if order else rows.dropDuplicates(list(key))
+        return drop_superseded(firsts, self.lookup(rows.select(*key)), key)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong."""
         levels = [level.column() for level in self.spec.partitioning]
         return {tuple(row) for row in rows.select(*levels).distinct().collect()} if levels else {()}
 
     def files(self, *, only_current: bool = True) -> DataFrame:
-        """``write``, ``folder`` and ``size`` of the newest commit's data files, or of all stored."""
-        self.data.make_folder()
+        """``write``, ``folder`` and ``size`` of each current data file, or of every stored one."""
         paths = self._paths(self.commit().writes) if only_current else [str(self.data)]
         return folders.list_files(self.spark, paths, WRITE)
 
@@ -235,16 +247,18 @@ class Table:
             if base.spec.locates(key):
                 touched = self.partitions_of(changes)
             else:
-                touched = self._partitions_holding(base, broadcast_if_small(changes.select(*key)))
+                touched = self._partitions_holding(base, changes.select(*key))
                 touched |= self.partitions_of(changes.where(f"NOT {DELETED}"))
             self.rewrite(base, touched, lambda rows: apply_changes(rows, changes, key), "merge")
 
     def delete(self, unwanted: DataFrame) -> None:
-        """Rewrite partitions without the rows that equal a row of ``unwanted`` in its columns."""
+        """Remove the rows that equal one of the distinct rows ``unwanted`` in its columns."""
         base, columns = self.commit(), unwanted.columns
-        probe = broadcast_if_small(unwanted)
-        touched = self._partitions_holding(base, probe)
-        self.rewrite(base, touched, lambda rows: drop_superseded(rows, probe, columns), "delete")
+
+        def remaining(rows: DataFrame) -> DataFrame:
+            return attach(rows, unwanted, columns, spread_by=base.spec.identity, how="anti")
+
+        self.rewrite(base, self._partitions_holding(base, unwanted), remaining, "delete")
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Apply ``changes`` like `merge`, but write only them. The key must fix the partition."""
@@ -313,7 +327,8 @@ class Table:
         if base.spec.locates(keys.columns):
             return self.partitions_of(keys)
         stored = self._scan(base.spec, base.writes)
-        return self.partitions_of(stored.join(keys, keys.columns, "semi"))
+        sources = [level.source for level in base.spec.partitioning]
+        return self.partitions_of(attach(stored, keys, keys.columns, spread_by=sources, how="semi"))
 
     def _fold_pending(self) -> None:
         """Keep reads cheap without rewriting large partitions for a few changes.

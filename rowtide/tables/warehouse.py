@@ -109,7 +109,6 @@ class _View:
         )
         files = f"{self._name}_files_{hashlib.sha256(definition.encode()).hexdigest()[:8]}"
         if files not in self._entered:
-            self._table.data.make_folder()
             self._sql(f"CREATE TABLE IF NOT EXISTS {files} {definition}")
 
         def clauses(partitions: Iterable[Partition]) -> Iterable[str]:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.paths import SharedPath
+from rowtide.session import tuned
 
 _SCRATCH = "rowtide-scratch"
 
@@ -62,7 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for one block. Lost parts are rebuilt from the lineage."""
-    rows.persist()
+    # Without this, a cached shuffle keeps all its partitions, however small they are.
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with tuned(rows.sparkSession, setting, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -165,7 +165,7 @@ class _Tables:
         return fields, rows
 
     def lake_customers(self):
-        times = sorted({time.replace(microsecond=time.microsecond // 1000 * 1000) for time in TIMES})
+        times = sorted({time - timedelta(microseconds=time.microsecond % 1000) for time in TIMES})
         rows = [
             (number, self._pick(["null", "é"]), self._pick(DATES[:2]), time, self._pick(TEXTS[:3]))
             for number in IDS
@@ -261,4 +261,5 @@ class _Tables:
 
     def customer(self):
         rows = [(n, self._values()[0], self._amount()) for n in IDS if self._chance(0.8)]
-        return [("c_custkey", pa.int64()), ("c_name", pa.string()), ("c_acctbal", pa.float64())], rows
+        fields = [("c_custkey", pa.int64()), ("c_name", pa.string()), ("c_acctbal", pa.float64())]
+        return fields, rows

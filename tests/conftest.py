@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rowtide.paths import SharedPath
-from rowtide.session import ROWS_PER_TASK, build_session, tuned
+from rowtide.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, tuned
 from rowtide.workspace import scratch
 from tests.awkward_tables import write_awkward_tables
 
+# Tests run many tiny jobs, which never repay the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -21,8 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run many tiny jobs, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(home / "shared"),
@@ -55,6 +57,13 @@ def folder(spark: SparkSession) -> SharedPath:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths that split hot keys."""
-    with tuned(spark, ROWS_PER_TASK, "0"):
+    """Make small inputs take the paths that split hot keys and avoid broadcasts."""
+    with tuned(spark, ROWS_PER_TASK, "0"), tuned(spark, BROADCAST_BYTES, "0"):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request: pytest.FixtureRequest) -> None:
+    """Run a test twice: as it is, and `as_if_large`."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -34,7 +34,7 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 
 
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter[str]:
-    """Rows without their order. Comparing them as text makes NaN equal NaN, and -0.0 unequal 0.0."""
+    """Rows without their order. As text, NaN equals NaN and -0.0 differs from 0.0."""
     return Counter(map(repr, tuples(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows))
 
 

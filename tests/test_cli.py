@@ -23,7 +23,8 @@ def test_the_pipeline_from_seed_to_read(spark, rowtide, folder):
     ingest = f"ingest --once --checkpoint {folder}/checkpoint {log} {target}"
 
     assert rowtide(f"seed {source} --count 30") == "30 rows written\n"
-    assert rowtide(f"load {source} --quarantine {folder}/refused {database}") == "30 rows inserted\n"
+    loaded = rowtide(f"load {source} --quarantine {folder}/refused {database}")
+    assert loaded == "30 rows inserted\n"
     rowtide(f"snapshot --prefix shop {log} {database}")
     rowtide(f"setup {target}")
     rowtide(ingest)

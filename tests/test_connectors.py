@@ -64,13 +64,14 @@ def test_the_iceberg_merge_replaces_adds_and_deletes(spark):
                 VALUES (2, 'new', false), (3, NULL, true), (4, 'added', false), (5, NULL, true)
             ) rows(k, v, _deleted)""")
         connection.execute(merge.replace("`", '"'))
-        assert connection.sql("FROM t ORDER BY k").fetchall() == [(1, "kept"), (2, "new"), (4, "added")]
+        rows = connection.sql("FROM t ORDER BY k").fetchall()
+    assert rows == [(1, "kept"), (2, "new"), (4, "added")]
 
 
 def test_object_store_settings_come_from_the_environment():
     assert object_store_settings({}) == {}
-    environment = {"S3_ENDPOINT": "http://store.invalid", "S3_ACCESS_KEY": "a", "S3_SECRET_KEY": "b"}
-    assert object_store_settings(environment) == {
+    keys = {"S3_ACCESS_KEY": "a", "S3_SECRET_KEY": "b"}
+    assert object_store_settings({"S3_ENDPOINT": "http://store.invalid", **keys}) == {
         "spark.hadoop.fs.s3a.endpoint": "http://store.invalid",
         "spark.hadoop.fs.s3a.access.key": "a",
         "spark.hadoop.fs.s3a.secret.key": "b",
@@ -80,8 +81,10 @@ def test_object_store_settings_come_from_the_environment():
 
 
 def test_a_database_keeps_its_password_out_of_url_and_logs(spark):
-    database = Database.postgres(spark, {"POSTGRES_HOST": "db.invalid", "POSTGRES_PASSWORD": "hush"})
-    assert (database.url, database.dialect) == ("jdbc:postgresql://db.invalid:5432/postgres", POSTGRES)
+    environment = {"POSTGRES_HOST": "db.invalid", "POSTGRES_PASSWORD": "hush"}
+    database = Database.postgres(spark, environment)
+    assert database.url == "jdbc:postgresql://db.invalid:5432/postgres"
+    assert database.dialect == POSTGRES
     assert database.properties == {"password": "hush"}
     assert "hush" not in repr(database)
 

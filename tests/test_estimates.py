@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import moment
 from rowtide.operators import forecasts, sketches
 from rowtide.plans import estimates
-from rowtide.plans.common import (
-    CHANGE_CTES,
-    MESSAGE_CTES,
-    SNAPSHOT_TIME,
-    integer_sql,
-    snapshot_and_changes,
-)
+from rowtide.plans.common import SNAPSHOT_TIME, snapshot_and_changes
+from rowtide.plans.common_sql import CHANGE_CTES, MESSAGE_CTES, integer_sql
 from tests.support import bag, local_path, run_sql, tuples
 
 NEXT_WEEK = datetime(2024, 3, 22)
@@ -28,7 +23,8 @@ def tables(request, awkward, data_dir) -> str:
 
 
 def test_distinct_ids_are_within_five_percent(spark, tables):
-    exact = f"""WITH {CHANGE_CTES}, ids AS (SELECT DISTINCT committed_at::DATE AS day, id FROM changes)
+    exact = f"""WITH {CHANGE_CTES},
+        ids AS (SELECT DISTINCT committed_at::DATE AS day, id FROM changes)
         SELECT day, count(*),
             (SELECT count(DISTINCT id) FROM ids week WHERE week.day BETWEEN ids.day - 6 AND ids.day)
         FROM ids GROUP BY day ORDER BY day"""
@@ -80,7 +76,8 @@ def test_the_day_lookup_misses_nothing_and_adds_little(spark, tables):
 
 def test_a_days_fingerprints_take_under_two_bytes_per_id(spark, folder):
     count = 200_000
-    day = spark.range(count).select(F.xxhash64("id").alias("id"), moment(NEXT_WEEK).alias("updated_at"))
+    columns = {"id": F.xxhash64("id"), "updated_at": moment(NEXT_WEEK)}
+    day = spark.range(count).withColumns(columns)
     sketches.daily_fingerprints(day).write.options(**sketches.DELTA_ENCODING).parquet(str(folder))
     assert sum(part.stat().st_size for part in local_path(folder).glob("part-*")) < 2 * count
 
@@ -109,7 +106,8 @@ def test_chunks_hold_for_any_count_of_ids_too_large_for_a_double(spark, count):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_weekly_mean(spark, data_dir, scale):
     folder = str(data_dir / scale)
-    hourly = f"WITH {CHANGE_CTES} SELECT date_trunc('hour', committed_at), count(*) FROM changes GROUP BY 1"
+    hourly = f"""WITH {CHANGE_CTES}
+        SELECT date_trunc('hour', committed_at), count(*) FROM changes GROUP BY 1"""
     counts = dict(tuples(run_sql(folder, hourly)))
     hours, actual, predicted = zip(*sorted(tuples(estimates.forecast_change_volume(spark, folder))))
     assert hours == tuple(NEXT_WEEK + timedelta(hours=number) for number in range(168))
@@ -151,8 +149,9 @@ def test_predictions_never_see_the_week_that_they_predict(spark, awkward):
     snapshot, changes = snapshot_and_changes(spark, awkward)
 
     def predictions(log):
-        volume = forecasts.hourly_forecast(log, NEXT_WEEK, weeks=3).drop("actual")
-        rows = forecasts.change_probabilities(snapshot, log, SNAPSHOT_TIME, NEXT_WEEK).drop("changed")
-        return bag(volume), bag(rows)
+        volume = forecasts.hourly_forecast(log, NEXT_WEEK, weeks=3)
+        rows = forecasts.change_probabilities(snapshot, log, SNAPSHOT_TIME, NEXT_WEEK)
+        return bag(volume.drop("actual")), bag(rows.drop("changed"))
 
-    assert predictions(changes) == predictions(changes.where(changes.committed_at < moment(NEXT_WEEK)))
+    past = changes.where(F.col("committed_at") < moment(NEXT_WEEK))
+    assert predictions(changes) == predictions(past)

@@ -103,7 +103,8 @@ def test_folders_of_other_runs_are_listed_but_not_removed(spark, tmp_path):
 
 def test_the_expiry_plan_frees_files_and_keeps_every_row(spark, awkward):
     days = tuples(target.expire_commits_and_orphans(spark, awkward))
-    counts = f"SELECT updated_at::DATE, count(*) FROM ({merging.MERGE_CHANGES_INTO_TABLE_SQL}) GROUP BY 1"
+    counts = f"""SELECT updated_at::DATE, count(*)
+        FROM ({merging.MERGE_CHANGES_INTO_TABLE_SQL}) GROUP BY 1"""
     assert bag(day[:2] for day in days if day[1]) == bag(run_sql(awkward, counts))
     assert all(after == min(rows, 1) < before for _, rows, before, after in days)
 

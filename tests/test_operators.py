@@ -60,7 +60,7 @@ def test_rows_are_numbered_without_gaps(spark, count):
     assert sorted(tuples(numbered)) == [(n * n - 100, n + 10) for n in range(count)]
 
 
-def test_attach_equals_a_join_and_spreads_the_hot_key(spark, skewed):
+def test_attach_equals_a_join_and_spreads_the_hot_key(spark, skewed, as_if_large):
     facts = spark.range(-1, 500).selectExpr("id AS key", "id * 2 AS fact")
     with (
         tuned(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
@@ -74,7 +74,8 @@ def test_attach_equals_a_join_and_spreads_the_hot_key(spark, skewed):
 
 def test_only_small_frames_are_broadcast(spark):
     def is_hinted(count):
-        rows = keyed.broadcast_if_small(spark.range(count).selectExpr("repeat('x', 1000000) AS text"))
+        megabytes = spark.range(count).selectExpr("struct(repeat('x', 1000000)) AS nested")
+        rows = keyed.broadcast_if_small(megabytes)
         return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
 
     assert is_hinted(10)
@@ -95,7 +96,7 @@ def test_a_digest_tells_where_a_null_stands(spark):
 def test_ranges_meet_exactly_their_ids(spark):
     random = Random(3)
     points = [LOWEST, LOWEST + 1, HIGHEST - 1, HIGHEST]
-    points += [sign * 16**power + near for sign in (1, -1) for power in range(6) for near in (-1, 0)]
+    points += [sign * 16**n + near for sign in (1, -1) for n in range(6) for near in (-1, 0)]
     points += random.sample(range(-5000, 5000), 60)
     bounds = [(random.choice([None, *points]), random.choice([None, *points])) for _ in range(150)]
     numbered = [(number, *pair) for number, pair in enumerate([*bounds, (None, None), (16, 16)])]
@@ -118,16 +119,14 @@ def test_ranges_meet_exactly_their_ids(spark):
         assert counts.get(number, 0) == sum(span == number for span, _ in pairs)
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_components_of_a_long_path_a_star_and_a_ring(spark, request, is_large):
-    if is_large:
-        request.getfixturevalue("as_if_large")
+def test_components_of_a_long_path_a_star_and_a_ring(spark, at_any_size):
     path = Random(5).sample(range(200), 200)
     links = [("a", *pair) for pair in zip(path, path[1:])]
     links += [("a", 1000, leaf) for leaf in range(500, 900)]
     links += [("b", 5, 6), ("b", 6, 7), ("b", 7, 5), ("b", 7, 5)]
     edges = [(scope, max(ends), min(ends)) for scope, *ends in links]
-    found = connected_components(frame(spark, edges, "scope string, node int, parent int"), ["scope"])
+    graphs = frame(spark, edges, "scope string, node int, parent int")
+    found = connected_components(graphs, ["scope"])
 
     expected = [("a", node, 0) for node in range(1, 200)]
     expected += [("a", node, 500) for node in [*range(501, 900), 1000]]

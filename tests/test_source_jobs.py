@@ -94,10 +94,11 @@ def test_loads_continue_the_ids_and_set_long_names_aside(spark, folder, database
 
 
 def test_a_failed_batch_is_rolled_back_and_fails_the_load(spark, folder, database):
-    source.load_customers(lines(spark, "a"), database, folder / "refused")
+    refused = folder / "refused"
+    source.load_customers(lines(spark, "a"), database, refused)
     database.execute('ALTER TABLE customers ADD CONSTRAINT unlucky CHECK ("id" <> 3)')
     with pytest.raises(Py4JJavaError, match="UNLUCKY"):
-        source.load_customers(lines(spark, "b", "c", "d"), database, folder / "refused", batch_size=2)
+        source.load_customers(lines(spark, "b", "c", "d"), database, refused, batch_size=2)
     assert names_in(database) == [(1, "a")]
 
 
@@ -112,7 +113,8 @@ def test_an_insert_skips_its_own_rows_but_not_those_of_others(spark, folder, dat
 
 def test_the_exported_script_rebuilds_the_intake_in_order(spark, awkward, folder):
     source.export_script(load(spark, awkward, "customer_intake"), folder, batch_size=50)
-    script = "".join(part.read_bytes().decode() for part in sorted(local_path(folder).glob("part-*")))
+    parts = sorted(local_path(folder).glob("part-*"))
+    script = "".join(part.read_bytes().decode() for part in parts)
     assert script.startswith("CREATE TABLE IF NOT EXISTS customers")
 
     with duckdb.connect() as connection:
@@ -144,7 +146,7 @@ def test_the_update_job_reports_why_requests_failed(spark, awkward):
     assert affected == {"no_columns": 0, "unknown_column": 0, "name_too_long": 0}
 
 
-def test_published_messages_keep_each_id_in_one_partition_and_spell_out_nulls(spark, awkward, folder):
+def test_messages_keep_each_id_in_one_partition_and_spell_out_nulls(spark, awkward, folder):
     snapshot, changes = snapshot_and_changes(spark, awkward)
     capture = Capture(MessageFolder(folder), "shop", partitions=3)
     capture.publish_snapshot("customers", snapshot, ["id"], SNAPSHOT_TIME)

@@ -12,6 +12,7 @@ from rowtide.jobs.ingest import ingest
 from rowtide.jobs.target import quarantine_of
 from rowtide.model import POSITION, SOURCE, TARGET
 from rowtide.plans import change_streams, message_streams
+from rowtide.plans.common import snapshot_and_changes
 from rowtide.plans.ingest import read_during_ingest
 from rowtide.plans.merging import MERGE_CHANGES_INTO_TABLE_SQL
 from rowtide.sources.datasets import load
@@ -70,9 +71,10 @@ def test_worked_cases_under_any_cut(spark, folder, sink, spec, outcome, steps_pe
     for number, (steps, *_) in enumerate(CASES):
         for step, (op, *row) in enumerate(steps):
             values[step * len(CASES) + number] = envelope(op, customer(number, *row))
-    table, piece = Table.create(folder, spec), F.expr(f"msg_offset div {len(CASES) * steps_per_batch}")
+    table = Table.create(folder, spec)
+    piece = F.expr(f"msg_offset div {len(CASES) * steps_per_batch}")
     Replay(messages(spark, values), piece).feed(sink(table, None))
-    expected = [customer(number, *row) for number, case in enumerate(CASES) for row in case[outcome]]
+    expected = [customer(n, *row) for n, case in enumerate(CASES) for row in case[outcome]]
     assert bag(table.read()) == bag(expected)
 
 
@@ -148,7 +150,8 @@ def test_a_task_that_fails_while_others_write_leaves_no_rows(spark, folder):
 
 def test_the_mirror_quarantines_messages_without_an_id(spark, folder):
     table = Table.create(folder, SOURCE)
-    Replay(messages(spark, created(None, 1)), F.lit(0)).feed(MirrorSink(table, quarantine_of(table)))
+    replay = Replay(messages(spark, created(None, 1)), F.lit(0))
+    replay.feed(MirrorSink(table, quarantine_of(table)))
     assert tuples(quarantine_of(table).read().select("msg_offset", "reason")) == [(0, "no_key")]
 
 
@@ -208,19 +211,22 @@ def test_the_archive_stores_each_message_once_and_unchanged(spark, awkward, fold
 def test_message_counts_take_any_order(spark, awkward, folder, monkeypatch):
     sink, log = first_arrivals.MessageCountSink(folder), load(spark, awkward, "change_messages")
     apply_with_crashes(sink, scattered(log, "msg_offset"), monkeypatch)
-    assert bag(sink.counts.read()) == bag(run_sql(awkward, message_streams.STREAM_CHANGE_COUNTS_SQL))
+    expected = run_sql(awkward, message_streams.STREAM_CHANGE_COUNTS_SQL)
+    assert bag(sink.counts.read()) == bag(expected)
 
 
 def test_unpaired_deletes_take_any_order(spark, awkward, folder, monkeypatch):
     sink, log = UnpairedDeleteSink(folder), load(spark, awkward, "change_messages")
     apply_with_crashes(sink, scattered(log, "msg_offset"), monkeypatch)
-    assert bag(sink.unpaired()) == bag(run_sql(awkward, message_streams.STREAM_UNPAIRED_DELETES_SQL))
+    expected = run_sql(awkward, message_streams.STREAM_UNPAIRED_DELETES_SQL)
+    assert bag(sink.unpaired()) == bag(expected)
 
 
 def test_sessions_take_any_order(spark, awkward, folder, monkeypatch):
     sink, changes = first_arrivals.SessionSink(folder), load(spark, awkward, "row_changes")
     apply_with_crashes(sink, scattered(changes, "lsn"), monkeypatch)
-    assert bag(sink.sessions.read()) == bag(run_sql(awkward, change_streams.STREAM_EDIT_SESSIONS_SQL))
+    expected = run_sql(awkward, change_streams.STREAM_EDIT_SESSIONS_SQL)
+    assert bag(sink.sessions.read()) == bag(expected)
 
 
 def test_redeliveries_are_remembered_and_the_rest_is_unchanged(spark, awkward, folder, monkeypatch):
@@ -243,7 +249,7 @@ def test_redeliveries_are_remembered_and_the_rest_is_unchanged(spark, awkward, f
 def test_state_ignores_repeats_and_outlives_a_restart(
     spark, awkward, folder, monkeypatch, make_sink, table, sql
 ):
-    snapshot, changes = load(spark, awkward, "source_customers"), load(spark, awkward, "row_changes")
+    snapshot, changes = snapshot_and_changes(spark, awkward)
     apply_with_crashes(make_sink(folder, snapshot), overlapping(changes, "lsn"), monkeypatch)
     restarted = make_sink(folder, snapshot)
     assert bag(getattr(restarted, table).read()) == bag(run_sql(awkward, sql))

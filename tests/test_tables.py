@@ -13,7 +13,6 @@ from rowtide.jobs.target import change_feed, read_id_range, set_up_target
 from rowtide.model import CUSTOMER_COLUMNS, SOURCE, TARGET
 from rowtide.operators.keyed import DELETED
 from rowtide.paths import SharedPath
-from rowtide.tables import probe
 from rowtide.tables import table as table_module
 from rowtide.tables.commits import Batch, CommitConflict
 from rowtide.tables.spec import TableSpec, by_day, by_month, by_value
@@ -124,9 +123,7 @@ def test_a_time_range_finds_the_month_that_it_starts_in(spark, folder):
     assert (bag(rows), len(rows.inputFiles())) == (bag(FIRST_ROWS[1:]), 1)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
-def test_a_lookup_sees_pending_changes_and_prunes(spark, table, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(probe, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+def test_a_lookup_sees_pending_changes_and_prunes(spark, table, at_any_size):
     table.upsert(changes(spark, [customer(1, DAY_1, "b")], [customer(2, DAY_2)]))
     found = table.lookup(customers(spark, *FIRST_ROWS[:2] * 2).select("id", "updated_at"))
     assert bag(found) == bag([customer(1, DAY_1, "b")])
