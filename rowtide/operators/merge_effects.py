@@ -99,13 +99,15 @@ def restored_addresses(stored: DataFrame, messages: DataFrame) -> DataFrame:
     wanted = StructType([CUSTOMERS["id"], CUSTOMERS["address"]])
     writes = decode(messages, wanted, PLAIN).where(f"NOT {DELETED}")
     known = f"if(address <=> '{UNAVAILABLE}', NULL, struct(address, 'message' AS origin)) AS known"
-    sent = materialize(writes.selectExpr("id", *POSITION, known).distinct()).where("id IS NOT NULL")
+    sent = materialize(writes.selectExpr("id", *POSITION, known))
     # Stored rows have no position, which puts them before all messages.
     starts = stored.groupBy("id").agg(
         F.expr("struct(max_by(address, updated_at) AS address, 'table' AS origin) AS known")
     )
+    with_gaps = sent.where("known IS NULL").select("id").distinct()
     events = sent.unionByName(starts, allowMissingColumns=True)
-    line = Timeline.of(events, ["id"], POSITION, sample_from=sent)
+    events = attach(events, with_gaps, ["id"], spread_by=POSITION, how="semi")
+    line = Timeline.of(materialize(events.distinct()), ["id"], POSITION)
     gaps = line.scan(back={"found": nearest("known")}).rows.where("known IS NULL")
     return gaps.selectExpr(
         *POSITION, "id", "found.address", "coalesce(found.origin, 'none') AS filled_from"

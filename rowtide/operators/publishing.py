@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.evaluation import computed_once
 from rowtide.functions.json_values import as_member
 from rowtide.functions.times import moment, to_millis
 from rowtide.model import CUSTOMER_COLUMNS
@@ -112,10 +111,11 @@ def transcript(messages: DataFrame) -> DataFrame:
         for side in ("before", "after")
         for name in CUSTOMER_COLUMNS
     )
-    key = F.from_json(F.col("msg_key").cast("string"), "payload struct<id bigint>")
-    keyed = computed_once(messages, "id", key["payload"]["id"])
-    return (
-        number_rows(keyed, "seq", key=["id"], order=["msg_offset"])
-        .withColumn("value", F.from_json(F.col("msg_value").cast("string"), envelope))
-        .selectExpr("topic", "id", "seq", "value.payload.op", *members)
+    parsed = {
+        "key": F.from_json(F.col("msg_key").cast("string"), "payload struct<id bigint>"),
+        "value": F.from_json(F.col("msg_value").cast("string"), envelope),
+    }
+    numbered = number_rows(messages, "seq", key=["msg_key"], order=["msg_offset"])
+    return numbered.withColumns(parsed).selectExpr(
+        "topic", "key.payload.id", "seq", "value.payload.op", *members
     )

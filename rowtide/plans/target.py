@@ -17,7 +17,7 @@ from rowtide.operators import versions
 from rowtide.plans.common import filled_target, filled_warehouse, new_table, stored
 from rowtide.plans.common_sql import CHANGE_CTES
 from rowtide.sources.datasets import load, load_messages
-from rowtide.tables.spec import TableSpec, by_day, by_month
+from rowtide.tables.spec import TableSpec, by_month
 from rowtide.workspace import materialize, scratch
 
 
@@ -137,6 +137,7 @@ def expire_old_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the versions that were superseded by mid-January, and read the table back."""
     table = filled_target(spark, folder)
     maintenance.expire_versions(table, datetime(2024, 1, 15))
+    maintenance.free_storage(table, keep_last=1)
     return table.read()
 
 
@@ -170,7 +171,7 @@ def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
     dumps = load(spark, folder, "customer_dumps")
     tables = {
         "lake": filled_target(spark, folder),
-        "dump": stored(dumps, TableSpec(dumps.schema, partitioning=[by_day("dump_date")])),
+        "dump": stored(dumps, TableSpec(dumps.schema)),
     }
     return maintenance.erase_deleted(load(spark, folder, "row_changes"), tables)
 

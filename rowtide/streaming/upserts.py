@@ -154,6 +154,9 @@ class EvolvingSink(UpsertSink):
     with the table's bookkeeping gets a ``$`` at the end of its column.
     """
 
+    # Beyond this, a source is putting data into member names, and the batch fails.
+    MAX_COLUMNS = 10_000
+
     def __init__(self, table: Table, quarantine: Table | None, schema: StructType = CUSTOMERS):
         super().__init__(table, quarantine, schema=schema)
 
@@ -168,13 +171,8 @@ class EvolvingSink(UpsertSink):
         return parsed.withColumn("_extra", texts), [*declared, "_extra"]
 
     def changes(self, valid: DataFrame) -> DataFrame:
-        spec = self.table.spec
         names = valid.where(f"NOT {DELETED}").select(F.explode(F.map_keys("_extra"))).distinct()
-        folders = {level.name for level in spec.partitioning}
-        wanted = {f"{n}$" if n[0] == "_" or n in folders else n for (n,) in names.collect()}
-        new = sorted(wanted - {*spec.columns})
-        self.table.add_columns(*(StructField(name, StringType()) for name in new))
-
+        self._add_columns({name for (name,) in names.take(self.MAX_COLUMNS + 1)})
         added = (f"_extra['{name.rstrip('$')}'] AS `{name}`" for name in self._added_columns())
         return super().changes(valid).selectExpr(*self.schema.fieldNames(), DELETED, *added)
 
@@ -187,6 +185,15 @@ class EvolvingSink(UpsertSink):
         rows = self.table.read().selectExpr(*self.key, f"inline(array({', '.join(cells)}))")
         return rows.where("column_value IS NOT NULL")
 
+    def _add_columns(self, names: set[str]) -> None:
+        spec = self.table.spec
+        folders = {level.name for level in spec.partitioning}
+        wanted = {f"{name}$" if name.startswith("_") or name in folders else name for name in names}
+        new = sorted(wanted - {*spec.columns})
+        if len(spec.columns) + len(new) > self.MAX_COLUMNS:
+            raise ValueError(f"the images have more than {self.MAX_COLUMNS} different members")
+        self.table.add_columns(*(StructField(name, StringType()) for name in new))
+
     def _added_columns(self) -> list[str]:
         return [name for name in self.table.spec.columns if name not in self.schema.fieldNames()]
 

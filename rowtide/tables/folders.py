@@ -21,11 +21,16 @@ def _listing(spark: SparkSession, paths: Sequence[str]) -> AbstractContextManage
     return nullcontext()
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, unlike one made from a Python list."""
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     """The rows in the folders ``paths``, of which there may be none."""
     if not paths:
-        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
-        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return _no_rows(spark, schema)
     with _listing(spark, paths):
         return spark.read.schema(schema).parquet(*paths)
 
@@ -37,7 +42,7 @@ def list_files(spark: SparkSession, paths: Sequence[str], level: str) -> DataFra
     to the file, and ``size`` its length in bytes.
     """
     if not paths:
-        return spark.sql("SELECT '' AS write, '' AS folder, 0L AS size WHERE false")
+        return _no_rows(spark, StructType.fromDDL("write string, folder string, size bigint"))
     with _listing(spark, paths):
         files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     layout = f"/({level}=[^/]+)/?(.*)/[^/]+$"
