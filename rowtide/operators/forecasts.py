@@ -25,7 +25,7 @@ def hourly_forecast(row_changes: DataFrame, start: datetime, weeks: int) -> Data
 
     The model learns from the ``weeks`` before ``start``. It takes each hour's median over those
     weeks, which ignores bulk transactions, and smooths the medians into a level per weekday times
-    one daily curve.
+    one daily curve. What the smoothing removes is put back as far as it exceeds the weekly noise.
     """
     micros = to_micros(F.col("committed_at")) - to_micros(moment(start))
     hours = distinct_changes(row_changes, "committed_at").select(
@@ -42,18 +42,21 @@ def hourly_forecast(row_changes: DataFrame, start: datetime, weeks: int) -> Data
     week = counts.groupBy(F.pmod("hour", _HOURS_PER_WEEK).alias("slot")).agg(
         F.expr("max(if(hour >= 0, changes, NULL)) AS actual"),
         F.expr("median(if(hour < 0, changes, NULL)) AS typical"),
+        F.expr("max(if(hour < 0, changes, NULL)) - min(if(hour < 0, changes, NULL)) AS spread"),
     )
 
     # These windows hold the 168 hours of one week.
-    def total_by(*group: Column) -> Column:
-        return F.sum("typical").over(Window.partitionBy(*group))
-
-    share = F.try_divide(total_by(F.expr("slot % 24")), total_by())
-    return week.select(
-        F.timestamp_add("HOUR", "slot", moment(start)).alias("hour_start"),
-        "actual",
-        (total_by(F.expr("slot div 24")) * F.zeroifnull(share)).alias("predicted"),
-    )
+    def total(value: str, *group: str) -> Column:
+        return F.sum(F.expr(value)).over(Window.partitionBy(*map(F.expr, group)))
+
+    curve = F.zeroifnull(F.try_divide(total("typical", "slot % 24"), total("typical")))
+    smoothed = week.withColumn("smooth", total("typical", "slot div 24") * curve)
+    # Decimals add up to the same sum in any order.
+    removed = total("CAST(abs(typical - smooth) AS decimal(24, 6))").cast("double")
+    noise_share = F.least(F.try_divide(total("spread") / weeks, removed) ** 2, F.lit(1.0))
+    predicted = noise_share * F.col("smooth") + (1 - noise_share) * F.col("typical")
+    hour_start = F.timestamp_add("HOUR", "slot", moment(start))
+    return smoothed.select(hour_start.alias("hour_start"), "actual", predicted.alias("predicted"))
 
 
 def _chance(changes: Column | int, weeks: float, prior: tuple[float, float]) -> Column | float:

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One micro-batch compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,7 +52,7 @@ def task_slots(spark: SparkSession) -> int:
 
 def fits_one_task(spark: SparkSession, row_count: int) -> bool:
     """Whether that many rows need no guard against skew, even if they all share a key."""
-    return row_count <= int(spark.conf.get(ROWS_PER_TASK, "100000"))
+    return row_count <= int(spark.conf.get(ROWS_PER_TASK, "25000"))
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:

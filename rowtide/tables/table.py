@@ -327,8 +327,8 @@ class Table:
         if base.spec.locates(keys.columns):
             return self.partitions_of(keys)
         stored = self._scan(base.spec, base.writes)
-        sources = [level.source for level in base.spec.partitioning]
-        return self.partitions_of(attach(stored, keys, keys.columns, spread_by=sources, how="semi"))
+        holding = attach(stored, keys, keys.columns, spread_by=base.spec.identity, how="semi")
+        return self.partitions_of(holding)
 
     def _fold_pending(self) -> None:
         """Keep reads cheap without rewriting large partitions for a few changes.
@@ -355,7 +355,7 @@ class Table:
         if due := {(name, folder) for name, folder in small if per_partition[folder] > 1}:
             gathered = keep_folders(base.writes, due)
             others = keep_folders(base.writes, base.folders - due)
-            rows = self._scan(base.spec, gathered).select(*base.spec.columns)
+            rows = self._scan(base.spec, gathered).select(*base.spec.columns).hint("rebalance")
             self._publish(base, "gather", writes=[*others, self._stage(base, rows)])
 
     def _stage(self, base: Commit, rows: DataFrame, *, rebalance: bool = True) -> Write:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rowtide.paths import SharedPath
-from rowtide.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, tuned
+from rowtide.session import build_session
 from rowtide.workspace import scratch
 from tests.awkward_tables import write_awkward_tables
+from tests.support import nothing_is_small
 
 # Tests run many tiny jobs, which never repay the JVM's optimizing compiler.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -57,8 +58,7 @@ def folder(spark: SparkSession) -> SharedPath:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths that split hot keys and avoid broadcasts."""
-    with tuned(spark, ROWS_PER_TASK, "0"), tuned(spark, BROADCAST_BYTES, "0"):
+    with nothing_is_small(spark):
         yield
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -16,12 +17,20 @@ from pyspark.sql.types import StructType
 
 from rowtide.model import CUSTOMERS, MESSAGES
 from rowtide.paths import SharedPath
+from rowtide.session import BROADCAST_BYTES, ROWS_PER_TASK, tuned
 
 EPOCH = datetime(1970, 1, 1)
 JOINED = date(2020, 1, 1)
 DAY_1, DAY_2, DAY_3 = (datetime(2024, 1, number) for number in (1, 2, 3))
 
 
+@contextmanager
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths that split hot keys and avoid broadcasts."""
+    with tuned(spark, ROWS_PER_TASK, "0"), tuned(spark, BROADCAST_BYTES, "0"):
+        yield
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]

@@ -121,6 +121,18 @@ def test_the_forecast_beats_the_weekly_mean(spark, data_dir, scale):
     assert error(predicted) < error(means)
 
 
+def test_the_forecast_keeps_a_surge_that_comes_every_week(spark):
+    hour = "id div 100 * 168 + if(id % 100 < 60, 30, id % 100)"
+    changes = spark.range(400).selectExpr(
+        "id AS lsn",
+        "'u' AS op",
+        "struct(id) AS new_row",
+        f"timestampadd(HOUR, {hour}, TIMESTAMP_NTZ '{SNAPSHOT_TIME}') AS committed_at",
+    )
+    forecast = tuples(forecasts.hourly_forecast(changes, NEXT_WEEK, weeks=3))
+    assert all(actual == predicted for _, actual, predicted in forecast)
+
+
 def area_under_curve(scores, outcomes) -> float:
     negatives = sorted(score for score, outcome in zip(scores, outcomes) if not outcome)
     positives = (score for score, outcome in zip(scores, outcomes) if outcome)
