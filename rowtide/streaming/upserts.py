@@ -22,7 +22,7 @@ from rowtide.operators.timeline import Timeline, highest
 from rowtide.streaming.runner import Sink
 from rowtide.tables.commits import Batch
 from rowtide.tables.protocols import UpsertTable
-from rowtide.tables.table import Table
+from rowtide.tables.table import WRITE, Table
 from rowtide.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -187,7 +187,7 @@ class EvolvingSink(UpsertSink):
 
     def _add_columns(self, names: set[str]) -> None:
         spec = self.table.spec
-        folders = {level.name for level in spec.partitioning}
+        folders = {WRITE, *(level.name for level in spec.partitioning)}
         wanted = {f"{name}$" if name.startswith("_") or name in folders else name for name in names}
         new = sorted(wanted - {*spec.columns})
         if len(spec.columns) + len(new) > self.MAX_COLUMNS:

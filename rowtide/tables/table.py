@@ -36,7 +36,8 @@ from rowtide.tables.probe import Probe
 from rowtide.tables.spec import TableSpec
 from rowtide.workspace import cached
 
-WRITE = "_write"
+# A Hive metastore cannot filter on a partition column that begins with an underscore.
+WRITE = "write_id"
 COMMIT = "_commit"
 RANK = "_rank"
 

@@ -92,7 +92,7 @@ def test_freeing_storage_keeps_recent_commits_and_writes_under_way(spark, folder
 
 def test_folders_of_other_runs_are_listed_but_not_removed(spark, tmp_path):
     table = table_of(spark, SharedPath(spark, str(tmp_path)), [customer(1, DAY_1)])
-    foreign = tmp_path / "data" / "_write=0000000000-earlier"
+    foreign = tmp_path / "data" / "write_id=0000000000-earlier"
     foreign.mkdir()
     freed = maintenance.free_storage(table, keep_last=1)
     assert (freed.removed, [local_path(name) for name in freed.left]) == ([], [foreign])

@@ -157,10 +157,11 @@ def test_the_mirror_quarantines_messages_without_an_id(spark, folder):
 
 def test_earlier_rows_read_null_in_a_column_added_later(spark, folder):
     table = Warehouse(folder).create_table("sales.growing", TARGET)
-    log = messages(spark, [*created(1), envelope("c", customer(2, DAY_1), tier=3, Tier="no")])
+    grown = envelope("c", customer(2, DAY_1), tier=3, Tier="ignored", write_id="reserved")
+    log = messages(spark, [*created(1), grown])
     Replay(log, F.col("msg_offset")).feed(EvolvingSink(table, None))
     assert table.commit(0).spec.columns == TARGET.columns
-    assert spark.table("sales.growing").columns == [*TARGET.columns, "tier"]
+    assert spark.table("sales.growing").columns == [*TARGET.columns, "tier", "write_id$"]
     assert bag(spark.table("sales.growing").select("id", "tier")) == bag([(1, None), (2, "3")])
 
 
