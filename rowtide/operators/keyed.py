@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.session import fits_broadcast, task_slots
+from rowtide.session import broadcast_limit, split_count
 
 DELETED = "_deleted"
 
@@ -85,7 +85,7 @@ def size_in_bytes(schema: T.StructType) -> Column:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    return fits_broadcast(rows.sparkSession, rows.agg(size_in_bytes(rows.schema)).first()[0])
+    return rows.agg(size_in_bytes(rows.schema)).first()[0] <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     """A repeatable number that spreads the rows of one key over all tasks."""
-    return F.pmod(F.xxhash64(*spread_by), 4 * task_slots(rows.sparkSession))
+    return F.pmod(F.xxhash64(*spread_by), split_count(rows.sparkSession))
 
 
 def attach(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.timeline import Timeline, total
-from rowtide.session import task_slots
+from rowtide.session import split_count
 from rowtide.workspace import materialize
 
 BLOCK = ("block_bits", "block")
@@ -61,7 +61,7 @@ def spread_over_ids(blocks: DataFrame, ids: DataFrame) -> DataFrame:
         return single
 
     # A large block is copied to several salts, so that its ids are not all joined in one task.
-    most = 4 * task_slots(ids.sparkSession)
+    most = split_count(ids.sparkSession)
     salts = f"least({most}L, shiftleft(1L, greatest(block_bits - {_UNSALTED_BITS}, 0)))"
     copies = wide.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
     probes = ids.select("id", F.explode(F.lit(sizes)).alias("block_bits")).selectExpr(

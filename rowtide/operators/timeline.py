@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rowtide.functions.evaluation import computed_once
-from rowtide.session import fits_one_task, task_slots
+from rowtide.session import fits_one_task, split_count
 
 _SLICE = "_slice"
 _KEY_HASH = "_key_hash"
@@ -114,7 +114,7 @@ class Timeline:
             return uncut
 
         # A key that only one cut falls on is smaller than two slices and may stay whole.
-        cuts = Cuts.sample(points, row_count, max(64, 4 * task_slots(spark)))
+        cuts = Cuts.sample(points, row_count, split_count(spark))
         hits = Counter(cut[_KEY_HASH] for cut in cuts.points)
         large = [cut for cut in cuts.points if hits[cut[_KEY_HASH]] > 1]
         if not large:

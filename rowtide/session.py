@@ -44,10 +44,10 @@ def object_store_settings(environment: Mapping[str, str]) -> dict[str, str]:
     return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value}
 
 
-def task_slots(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle can spread its rows."""
+def split_count(spark: SparkSession) -> int:
+    """Into how many parts to split a hot key: a few for each task of a shuffle, within bounds."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    return min(max(4 * partitions, 4 * spark.sparkContext.defaultParallelism, 64), 8192)
 
 
 def fits_one_task(spark: SparkSession, row_count: int) -> bool:
@@ -55,9 +55,9 @@ def fits_one_task(spark: SparkSession, row_count: int) -> bool:
     return row_count <= int(spark.conf.get(ROWS_PER_TASK, "25000"))
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether that many bytes may be copied to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be copied to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import window_number, window_start
@@ -138,12 +138,19 @@ class SessionSink(FirstArrivalSink):
             F.expr("count_if(op = 'd') AS delete_count"),
         )
         columns = self.sessions.spec.columns
-        stored = self.sessions.lookup(rows.select("id")).selectExpr("*", "false AS is_new")
-        pieces = pieces.selectExpr(*columns, "true AS is_new").unionByName(stored)
+        is_in_reach = F.col("last_at") >= rows.agg(F.min("committed_at") - self._gap()).scalar()
+        stored = self.sessions.lookup(rows.select("id")).where(is_in_reach)
+        old, new = stored.selectExpr("*", "false AS is_new"), pieces.selectExpr(*columns, "true")
+        self.sessions.upsert(self._united(old.union(new)), batch)
 
+    def _gap(self) -> Column:
+        return F.expr(f"INTERVAL {self.gap_seconds} SECONDS")
+
+    def _united(self, pieces: DataFrame) -> DataFrame:
+        """The changes that turn stored sessions and new pieces into whole sessions."""
         by_start = Window.partitionBy("id").orderBy("first_at", "is_new")
         reach = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        joins = F.col("first_at") <= reach + F.expr(f"INTERVAL {self.gap_seconds} SECONDS")
+        joins = F.col("first_at") <= reach + self._gap()
         numbered = pieces.withColumn("begins", ~joins.eqNullSafe(True)).withColumn(
             "session", F.count_if("begins").over(by_start)
         )
@@ -160,4 +167,4 @@ class SessionSink(FirstArrivalSink):
             is_absorbed.alias(DELETED),
             (F.max("is_new").over(session) & (F.col("begins") | is_absorbed)).alias("is_change"),
         )
-        self.sessions.upsert(changes.where("is_change"), batch)
+        return changes.where("is_change")

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from rowtide.operators.keyed import size_in_bytes
-from rowtide.session import fits_broadcast
+from rowtide.session import broadcast_limit
 from rowtide.tables.commits import Partition
 from rowtide.tables.spec import TableSpec
 
 _RANGED = (IntegralType, DateType, TimestampNTZType)
+_BYTES_PER_WORD = 32
 
 
 @dataclass(frozen=True)
 class Probe:
-    """Wanted keys, with the partitions (None for all) and the value ranges that can hold them."""
+    """Wanted keys, their size, and the partitions (None for all) and ranges that can hold them."""
 
     keys: DataFrame
+    size: int
     partitions: set[Partition] | None
     in_range: str
 
@@ -36,18 +38,33 @@ class Probe:
             *(F.expr(f"array(string(min(`{c.name}`)), string(max(`{c.name}`)))") for c in ranged),
         ).first()
         if not size:
-            return cls(keys, set(), "false")
+            return cls(keys, size, set(), "false")
 
         conditions = ["true"]
         for column, ends in zip(ranged, ranges):
             low, high = (f"try_cast('{end}' AS {column.dataType.simpleString()})" for end in ends)
             conditions.append(f"`{column.name}` BETWEEN {low} AND {high}")
-        return cls(
-            F.broadcast(keys) if fits_broadcast(keys.sparkSession, size) else keys.distinct(),
-            set(map(tuple, places)) if levels else None,
-            " AND ".join(conditions),
-        )
+        partitions = set(map(tuple, places)) if levels else None
+        return cls(keys, size, partitions, " AND ".join(conditions))
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows with a wanted key. The ranges reach the scan and let it skip row groups."""
-        return rows.where(self.in_range).join(self.keys, self.keys.columns, "semi")
+        rows, limit = rows.where(self.in_range), broadcast_limit(rows.sparkSession)
+        if self.size <= limit:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, "semi")
+        likely = bloom_filtered(rows, self.keys, words=max(limit // _BYTES_PER_WORD, 1))
+        return likely.join(self.keys.distinct(), self.keys.columns, "semi")
+
+
+def bloom_filtered(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """All rows that have one of ``keys``, and some others, without shuffling the rows.
+
+    The filter is broadcast. It has at most ``words`` 64-bit words, however many the keys are.
+    """
+    typed = (f"CAST(`{n}` AS {rows.schema[n].dataType.simpleString()})" for n in keys.columns)
+    hashed = f"xxhash64({', '.join(typed)})"
+    word = f"({hashed} >>> 18) % {words}"
+    mask = " | ".join(f"shiftleft(1L, int(({hashed} >>> {low}) & 63))" for low in (0, 6, 12))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    passes = F.expr(f"_word = {word} AND (({mask}) & ~_bits) = 0")
+    return rows.join(F.broadcast(bloom), passes, "semi")

@@ -142,8 +142,8 @@ class Table:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal a row of ``wanted``, whose columns must be part of the key.
 
-        Only partitions and row groups within reach of ``wanted`` are read. If it is small enough
-        to broadcast, they are filtered without a shuffle.
+        Only partitions and row groups within reach of ``wanted`` are read, and they are filtered
+        before any shuffle.
         """
         commit, columns = self.commit(), wanted.columns
         if not {*columns} <= {*commit.spec.key}:

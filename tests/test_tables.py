@@ -15,6 +15,7 @@ from rowtide.operators.keyed import DELETED
 from rowtide.paths import SharedPath
 from rowtide.tables import table as table_module
 from rowtide.tables.commits import Batch, CommitConflict
+from rowtide.tables.probe import bloom_filtered
 from rowtide.tables.spec import TableSpec, by_day, by_month, by_value
 from rowtide.tables.table import Table, TableNotFound
 from rowtide.tables.warehouse import Warehouse
@@ -130,6 +131,13 @@ def test_a_lookup_sees_pending_changes_and_prunes(spark, table, at_any_size):
     assert not any("2024-01-03" in name for name in found.inputFiles())
 
 
+def test_a_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
+    wanted = spark.range(0, 100_000, 50).selectExpr("int(id) AS id")
+    likely = bloom_filtered(spark.range(100_000), wanted, words=500)
+    assert likely.where("id % 50 = 0").count() == 2000
+    assert likely.count() < 4000
+
+
 def test_a_table_tidies_its_pending_changes_without_altering_rows(spark, folder, monkeypatch):
     monkeypatch.setattr(table_module, "TIDY_AFTER", 3)
     random, table = Random(2), Table.create(folder, TARGET)
