@@ -24,7 +24,9 @@ from rowtide.plans.catalog import all_plans
 from rowtide.session import build_session, object_store_settings
 from rowtide.sources.database import Database
 from rowtide.sources.message_logs import Broker, MessageFolder, MessageLog
-from rowtide.streaming.runner import CATCH_UP, CONTINUOUS
+from rowtide.streaming.first_arrivals import ArchiveSink, MessageCountSink, RedeliverySink
+from rowtide.streaming.runner import CATCH_UP, CONTINUOUS, run
+from rowtide.streaming.tombstones import UnpairedDeleteSink
 from rowtide.tables.iceberg import IcebergCatalog, catalog_settings
 from rowtide.tables.table import Table, TableNotFound
 from rowtide.tables.warehouse import Warehouse
@@ -34,6 +36,12 @@ Option = tuple[str, dict]
 Handler = Callable[[SparkSession, Namespace], None]
 
 _ICEBERG_CATALOG = "iceberg"
+_SIDE_SINKS = {
+    "archive": ArchiveSink,
+    "counts": MessageCountSink,
+    "cleaned": RedeliverySink,
+    "unpaired": UnpairedDeleteSink,
+}
 _commands: dict[str, tuple[Handler, Sequence[Option]]] = {}
 
 
@@ -60,6 +68,12 @@ _LOG = (
     _option("--group-id", "Kafka consumer group (default: KAFKA_GROUP_ID)"),
 )
 _CHECKPOINT = _option("--checkpoint", "folder for the stream's progress", required=True)
+_STREAM = (
+    *_LOG,
+    _CHECKPOINT,
+    _option("--topics", "comma-separated topics (default: KAFKA_CDC_TOPICS)"),
+    _option("--once", "take what has arrived and stop", action="store_true"),
+)
 _PREFIX = _option("--prefix", "first part of the topic's name", required=True)
 _JDBC_URL = _option("--jdbc-url", "source database (default: from POSTGRES_*)")
 _BATCH_SIZE = _option("--batch-size", "rows per insert", type=int, default=BATCH_SIZE)
@@ -96,6 +110,11 @@ def _log(spark: SparkSession, args: Namespace) -> MessageLog:
     raise SystemExit("give --brokers or --log-folder")
 
 
+def _topics(args: Namespace) -> list[str]:
+    listed = args.topics or os.environ.get("KAFKA_CDC_TOPICS", "")
+    return [topic for topic in listed.split(",") if topic]
+
+
 def _database(spark: SparkSession, args: Namespace) -> Database:
     database = Database.postgres(spark, os.environ)
     return replace(database, url=args.jdbc_url or database.url)
@@ -198,18 +217,14 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
     "ingest",
     *_TARGET,
     _ICEBERG,
-    *_LOG,
-    _CHECKPOINT,
-    _option("--topics", "comma-separated topics (default: KAFKA_CDC_TOPICS)"),
+    *_STREAM,
     _option("--strict", "fail on an invalid message", action="store_true"),
-    _option("--once", "take what has arrived and stop", action="store_true"),
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream change messages into the target table."""
-    topics = args.topics or os.environ.get("KAFKA_CDC_TOPICS", "")
     ingest.ingest(
         _log(spark, args),
-        [topic for topic in topics.split(",") if topic],
+        _topics(args),
         _warehouse(spark, args),
         SharedPath(spark, args.checkpoint),
         table_name=args.table,
@@ -218,6 +233,22 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command(
+    "watch",
+    _option("sink", "what to keep up to date", choices=list(_SIDE_SINKS)),
+    _option("folder", "folder for the sink's tables"),
+    *_STREAM,
+)
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Archive, count or clean the message stream, or look for deletes without a tombstone."""
+    run(
+        _log(spark, args).stream(_topics(args)),
+        _SIDE_SINKS[args.sink](SharedPath(spark, args.folder)),
+        SharedPath(spark, args.checkpoint),
+        CATCH_UP if args.once else CONTINUOUS,
+    )
+
+
 @_command(
     "replicate",
     _option("source", "the customers, as Parquet or a table"),
@@ -297,6 +328,13 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     print(f"{maintenance.expire_versions(_table(spark, args), args.cutoff)} rows removed")
 
 
+@_command("erase", _option("changes", "typed row changes, as Parquet"), *_TARGET)
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove every version of the customers whose last change is a delete."""
+    report = maintenance.erase_deleted(_rows(spark, args.changes), {"target": _table(spark, args)})
+    report.agg(F.count("*").alias("customers"), F.sum("target_rows_removed").alias("rows")).show()
+
+
 @_command("history", *_TARGET)
 def _history(spark: SparkSession, args: Namespace) -> None:
     """List the commits that can be read and rolled back to."""
@@ -334,6 +372,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("rowtide", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting as KEY=VALUE")
     parser.set_defaults(iceberg=False)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, options) in _commands.items():
@@ -351,5 +390,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = object_store_settings(os.environ)
     if args.iceberg:
         settings |= catalog_settings(_ICEBERG_CATALOG, args.warehouse)
+    settings |= dict(setting.split("=", 1) for setting in args.conf)
     with temporary_scratch():
         args.handler(build_session(f"rowtide {args.command}", settings), args)

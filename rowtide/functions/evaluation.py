@@ -1,7 +1,9 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how often, and how, Spark evaluates an expression."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,3 +15,12 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     not look through ``explode``.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def out_of_line(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, for bulky expressions that few rows need.
+
+    Inside a lambda they stay out of the stage's generated method. If that method grows beyond
+    8,000 bytes, the JVM does not compile it, and every row pays.
+    """
+    return F.transform(F.array(value), function)[0]

@@ -77,7 +77,8 @@ def strict_failure(replay: Replay, table: Table) -> str | None:
         _, found, rest = str(error).partition(f"{InvalidMessage.__name__}: ")
         if not found:
             raise
-        log.warning("the strict ingest gave up: %s", cause := rest.splitlines()[0])
+        cause = rest.splitlines()[0]
+        log.warning("the strict ingest gave up: %s", cause)
         return cause
     return None
 

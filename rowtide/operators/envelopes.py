@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rowtide.functions.evaluation import computed_once
+from rowtide.functions.evaluation import computed_once, out_of_line
 from rowtide.functions.json_values import DEFAULTED, Reading, exact_integer, member, wire_type
 from rowtide.model import CUSTOMER_COLUMNS, CUSTOMERS, MESSAGES, POSITION, VERSION_KEY
 from rowtide.operators.keyed import DELETED, latest_per_key
@@ -121,17 +121,16 @@ def read_images(
     """`parse` all messages, add the columns of ``schema`` and flag deletes as `DELETED`."""
     if taken := {name.lower() for name in schema.fieldNames()} & {*MESSAGES.fieldNames()}:
         raise ValueError(f"messages already have the columns {sorted(taken)}")
-    parsed = parse(messages, schema, every_image=every_image)
-    image, is_regular = F.col(IMAGE), F.expr("_regular IS NOT NULL")
-    members, wire, typed = {}, {}, {}
-    for column in schema:
-        name, value = column.name, F.expr(f"`{column.name}`")
-        members[name] = member(image, name)
-        regular = F.when(is_regular, F.expr(f"_regular.image.`{name}`"))
-        wire[name] = regular.otherwise(reading.extract(value, column.dataType))
-        typed[name] = reading.finish(value, column.dataType)
-    typed[DELETED] = F.expr(f"{OP} <=> 'd'")
-    return parsed.withColumns(members).withColumns(wire).withColumns(typed)
+
+    def extracted(image: Column) -> Column:
+        return F.struct(
+            *(reading.extract(member(image, c.name), c.dataType).alias(c.name) for c in schema)
+        )
+
+    wire = F.coalesce(F.col("_regular.image"), out_of_line(F.col(IMAGE), extracted))
+    typed = {c.name: reading.finish(F.expr(f"_wire.`{c.name}`"), c.dataType) for c in schema}
+    parsed = parse(messages, schema, every_image=every_image).withColumn("_wire", wire)
+    return parsed.withColumns({**typed, DELETED: F.expr(f"{OP} <=> 'd'")})
 
 
 def decode(

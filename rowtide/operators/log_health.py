@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.evaluation import computed_once
+from rowtide.functions.evaluation import computed_once, out_of_line
 from rowtide.functions.json_values import PLAIN, flaw, json_type, member, members
 from rowtide.model import CUSTOMERS, LOG_PARTITION, POSITION, VERSION_KEY
 from rowtide.operators import envelopes
@@ -161,12 +161,10 @@ def defaulted_members(messages: DataFrame) -> DataFrame:
     suspects = computed_once(plain, "has_null", has_null).where("has_null")
     suspects = suspects.select(*messages.columns)
     writes = envelopes.decode(suspects, envelopes.ID_ONLY, every_image=True)
-    findings = (
-        F.struct(
-            F.lit(column.name).alias("member"),
-            flaw(member(F.col(IMAGE), column.name), column.dataType).alias("cause"),
-        )
-        for column in CUSTOMERS
-    )
-    found = writes.select(*POSITION, F.inline(F.array(*findings)), "id")
-    return found.where("cause IS NOT NULL").distinct()
+
+    def findings(image: Column) -> Column:
+        causes = (flaw(member(image, column.name), column.dataType) for column in CUSTOMERS)
+        return F.map_from_arrays(F.lit(CUSTOMERS.fieldNames()), F.array(*causes))
+
+    by_member = F.explode(out_of_line(F.col(IMAGE), findings)).alias("member", "cause")
+    return writes.select(*POSITION, by_member, "id").where("cause IS NOT NULL").distinct()

@@ -31,7 +31,11 @@ from rowtide.workspace import materialize
 
 def merged(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """The rows that the target holds once ``messages`` are applied to ``stored``."""
-    return apply_changes(stored, deciding_changes(decode(messages)), VERSION_KEY)
+    # Stored rows have no position, which puts them before all messages. A join with the changes
+    # would need them twice, and so decode the log twice.
+    starts = stored.withColumn(DELETED, F.lit(False))
+    latest = deciding_changes(decode(messages).unionByName(starts, allowMissingColumns=True))
+    return latest.where(f"NOT {DELETED}").select(*stored.columns)
 
 
 def outcome_counts(stored: DataFrame, messages: DataFrame) -> DataFrame:

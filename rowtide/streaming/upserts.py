@@ -74,9 +74,8 @@ class UpsertSink(Sink):
         reason = F.expr(f"if({OP} IS NOT NULL AND ({lacks_key}), 'no_key', {REASON})")
         raw = (f"if({REASON} IS NULL, NULL, {name}) AS {name}" for name in ("msg_key", "msg_value"))
         rows = parsed.withColumn(REASON, reason).withColumn(_KIND, envelopes.message_kind())
-        return rows.selectExpr(
-            *POSITION, *raw, "msg_time", "msg_time_type", REASON, _KIND, DELETED, *columns
-        )
+        kept = ("msg_time", "msg_time_type", REASON, _KIND, DELETED, *columns)
+        return rows.selectExpr(*POSITION, *raw, *(f"`{name}`" for name in kept))
 
     def accept(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Log a prepared batch's counts, set its invalid messages aside and return the valid."""

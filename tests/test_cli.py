@@ -43,6 +43,27 @@ def test_the_pipeline_from_seed_to_read(spark, rowtide, folder):
     assert "|update|   10|" in rowtide(f"resync {source} {target}")
 
 
+def test_batch_commands_from_an_archive_to_an_erased_table(spark, rowtide, awkward, folder):
+    log, changes = f"--log-folder {folder}/log", f"{awkward}/row_changes.parquet"
+    target = f"--warehouse {folder}/warehouse --table shop.rebuilt"
+    rowtide(f"publish {changes} --prefix shop {log}")
+    rowtide(f"watch archive {folder}/archive --once --checkpoint {folder}/checkpoint {log}")
+    rowtide(f"setup {target}")
+
+    sizes = []
+    for command in (
+        f"backfill {folder}/archive 2024-01-01 2024-01-31",
+        f"merge {folder}/archive",
+        "expire 2024-01-15",
+        f"erase {changes}",
+    ):
+        rowtide(f"{command} {target}")
+        sizes.append(spark.table("shop.rebuilt").count())
+    backfilled, merged, expired, erased = sizes
+    assert 0 < backfilled < merged
+    assert merged > expired > erased > 0
+
+
 def test_a_plan_can_be_run_by_name(spark, rowtide, awkward, folder):
     rowtide(f"run preview_table {awkward} --output {folder}")
     assert spark.read.parquet(str(folder)).count() == 20

@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 from rowtide.functions.json_values import DEFAULTED, PLAIN
 from rowtide.model import CUSTOMER_COLUMNS
 from rowtide.operators import envelopes
+from rowtide.operators.log_health import defaulted_members
 from rowtide.operators.publishing import snapshot_events, to_messages
+from rowtide.session import tuned
 from tests.support import DAY_1, EPOCH, bag, frame, messages, physical_plan, tuples
 
 CREATE = b'{"payload":{"op":"c"}}'
@@ -200,6 +202,14 @@ def test_a_column_named_like_a_message_column_is_refused(spark):
         envelopes.decode(messages(spark, []), StructType.fromDDL("id int, Topic string"))
 
 
+def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, awkward, capsys):
+    log = spark.read.parquet(f"{awkward}/change_messages.parquet")
+    with tuned(spark, "spark.sql.adaptive.enabled", "false"):
+        envelopes.changelog(log).explain("codegen")
+        defaulted_members(log).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_filters_do_not_repeat_the_parse(spark, awkward):
     log = spark.read.parquet(f"{awkward}/change_messages.parquet")
     plan = physical_plan(envelopes.changelog(log).where("id > 3 AND name != address"))
