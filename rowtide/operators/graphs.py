@@ -29,23 +29,38 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     Edges and result have the columns ``node`` and ``parent``, with ``parent < node``. Each value
     of the ``scope`` columns is a graph of its own. The lowest nodes themselves get no row.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). The number of edges never grows.
+    A node whose only edge leads to its parent ends up wherever the parent does. Such leaves are
+    usually most of the graph, so they sit the iteration out.
     """
-    key = [*scope, "node"]
+    columns = [*scope, "node", "parent"]
+    edges = materialize(edges.select(*columns).distinct())
+    leaves = materialize(_nodes(edges, scope).where("degree = 1 AND parent < node").drop("degree"))
+    core = _contract_to_stars(edges.join(leaves, columns, "anti"), scope)
+    roots = core.selectExpr(*scope, "node AS parent", "parent AS root")
+    placed = attach(leaves, roots, [*scope, "parent"], spread_by=["node"])
+    return core.union(placed.selectExpr(*scope, "node", "coalesce(root, parent)"))
+
+
+def _from_both_ends(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return edges.selectExpr(*scope, "stack(2, node, parent, parent, node) AS (node, other)")
+
 
-    def from_both_ends(links: DataFrame) -> DataFrame:
-        return links.selectExpr(*scope, "stack(2, node, parent, parent, node) AS (node, other)")
+def _nodes(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every node with its ``degree``, and its lowest neighbour as ``parent``."""
+    nodes = _from_both_ends(edges, scope).groupBy(*scope, "node")
+    return nodes.agg(F.count("*").alias("degree"), F.min("other").alias("parent"))
 
-    def is_settled(links: DataFrame) -> bool:
-        nodes = from_both_ends(links).groupBy(*key)
-        inner = nodes.agg(F.expr("count(*) > 1 AND bool_or(other < node) AS is_inner"))
-        return inner.where("is_inner").isEmpty()
 
-    edges = materialize(edges.select(*key, "parent").distinct())
+def _contract_to_stars(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Alternate large-star and small-star steps, which never add to the number of edges.
+
+    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    """
+    key = [*scope, "node"]
+    edges = materialize(edges)
     is_small = fits_one_task(edges.sparkSession, 2 * edges.count())
-    while not is_settled(edges):
-        around = with_lowest(from_both_ends(edges), key, "other", is_small=is_small)
+    while not _nodes(edges, scope).where("degree > 1 AND parent < node").isEmpty():
+        around = with_lowest(_from_both_ends(edges, scope), key, "other", is_small=is_small)
         large = around.where("other > node").selectExpr(
             *scope, "other AS node", "least(node, lowest) AS parent"
         )

@@ -11,6 +11,7 @@ from rowtide.operators.keyed import attach
 from rowtide.operators.replicas import last_state
 from rowtide.operators.timeline import Timeline, nearest
 from rowtide.session import fits_one_task
+from rowtide.workspace import materialize
 
 
 def summarize_transactions(row_changes: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def replay_groups(row_changes: DataFrame) -> DataFrame:
     is_small = fits_one_task(row_changes.sparkSession, row_changes.count())
     links = with_lowest(touches.distinct(), ["commit_day", "id"], "node", is_small=is_small)
     edges = links.where("lowest < node").withColumnRenamed("lowest", "parent")
-    parents = connected_components(edges, ["commit_day"])
+    parents = materialize(connected_components(edges, ["commit_day"]))
     members = (
         touches.selectExpr("commit_day", "node", "node AS parent")
         .unionByName(parents)
