@@ -40,7 +40,7 @@ _STRICT_JSON = {
 }
 
 # What from_json returns for a text column whose member is an object, array, boolean or number.
-_NOT_SURELY_TEXT = r"\A([\[{]|(true|false|-?Infinity|[-+.0-9eE]+)\z)"
+_NOT_SURELY_TEXT = r'\A([\[{]|(true|false|"-?Infinity"|[-+.0-9eE]+)\z)'
 
 
 def _framed(opening: str, closing: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from rowtide.functions.json_values import DEFAULTED, PLAIN
 from rowtide.model import CUSTOMER_COLUMNS
 from rowtide.operators import envelopes
-from rowtide.operators.log_health import defaulted_members
+from rowtide.operators.log_health import defaulted_members, member_census
 from rowtide.operators.publishing import snapshot_events, to_messages
 from rowtide.session import tuned
 from tests.support import DAY_1, EPOCH, bag, frame, messages, physical_plan, tuples
@@ -84,6 +84,7 @@ MEMBERS = [
     ("name", "1200", "1200", None),
     ("name", "1.90", "1.9", None),
     ("name", "2.0", "2.0", None),
+    ("name", "-1e400", "-Infinity", None),
     ("name", "false", "false", None),
     ("name", "null", "null", None),
     ("name", '{"a":1}', "", None),
@@ -197,6 +198,24 @@ def test_every_supported_type_survives_the_round_trip(spark):
     assert bag(envelopes.decode(sent, schema, PLAIN).select(*table.columns)) == bag(table)
 
 
+def test_the_census_counts_a_repeated_member_once_with_its_last_type(spark):
+    value = b'{"payload":{"op":"c","after":{"id":1,"x":{"y":1},"x":[],"Id":null}}}'
+    census = member_census(messages(spark, [value])).select("member", "json_type", "is_declared")
+    expected = [("id", "number", True), ("x", "array", False), ("Id", "null", False)]
+    assert bag(census) == bag(expected)
+
+
+def test_integers_beyond_their_column_are_reported_as_missing(spark):
+    image = '"id":9223372036854775808,"name":"","date_of_joining":2932897,"updated_at":1.0'
+    value = b'{"payload":{"op":"c","after":{%s,"address":null}}}' % image.encode()
+    assert dict(tuples(defaulted_members(messages(spark, [value])).select("member", "cause"))) == {
+        "id": "missing",
+        "date_of_joining": "missing",
+        "updated_at": "wrong_type",
+        "address": "null_value",
+    }
+
+
 def test_a_column_named_like_a_message_column_is_refused(spark):
     with pytest.raises(ValueError, match="topic"):
         envelopes.decode(messages(spark, []), StructType.fromDDL("id int, Topic string"))

@@ -1,5 +1,6 @@
 """Estimates against exact answers, and predictions against held-out weeks."""
 
+import math
 from bisect import bisect_left, bisect_right
 from datetime import datetime, timedelta
 from statistics import fmean
@@ -103,21 +104,27 @@ def test_chunks_hold_for_any_count_of_ids_too_large_for_a_double(spark, count):
     check_chunks(sorted(tuples(sketches.even_chunks(spark.range(ids.start, ids.stop), 32))), ids)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_the_forecast_beats_the_weekly_mean(spark, data_dir, scale):
-    folder = str(data_dir / scale)
+def checked_forecast(spark, folder: str) -> tuple[dict, list[tuple]]:
+    """The true count of every hour, and the forecast once its exact columns are checked."""
     hourly = f"""WITH {CHANGE_CTES}
         SELECT date_trunc('hour', committed_at), count(*) FROM changes GROUP BY 1"""
     counts = dict(tuples(run_sql(folder, hourly)))
-    hours, actual, predicted = zip(*sorted(tuples(estimates.forecast_change_volume(spark, folder))))
-    assert hours == tuple(NEXT_WEEK + timedelta(hours=number) for number in range(168))
-    assert actual == tuple(counts.get(hour, 0) for hour in hours)
+    rows = sorted(tuples(estimates.forecast_change_volume(spark, folder)))
+    hours = [NEXT_WEEK + timedelta(hours=number) for number in range(168)]
+    assert [row[:2] for row in rows] == [(hour, counts.get(hour, 0)) for hour in hours]
+    assert all(0 <= predicted < math.inf for *_, predicted in rows)
+    return counts, rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_forecast_beats_the_weekly_mean(spark, data_dir, scale):
+    counts, rows = checked_forecast(spark, str(data_dir / scale))
+    hours, actual, predicted = zip(*rows)
 
     def error(guesses) -> float:
         return fmean(abs(guess - count) for guess, count in zip(guesses, actual))
 
     means = [fmean(counts.get(hour - timedelta(weeks=n), 0) for n in (1, 2, 3)) for hour in hours]
-    assert min(predicted) >= 0
     assert error(predicted) < error(means)
 
 
@@ -140,19 +147,26 @@ def area_under_curve(scores, outcomes) -> float:
     return beaten / len(negatives)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_change_probabilities_beat_the_count_and_any_constant(spark, data_dir, scale):
-    folder = str(data_dir / scale)
+def checked_probabilities(spark, folder: str) -> list[tuple]:
     exact = f"""WITH {CHANGE_CTES}
         SELECT id, count(*) FILTER (committed_at < '2024-03-22'),
             count(*) FILTER (committed_at >= '2024-03-22' AND committed_at < '2024-03-29') > 0
         FROM source_customers LEFT JOIN changes USING (id) GROUP BY id"""
     rows = tuples(estimates.predict_changing_rows(spark, folder))
     assert bag(row[:3] for row in rows) == bag(run_sql(folder, exact))
+    assert all(0 <= chance <= 1 for *_, chance in rows)
+    return rows
+
+
+def test_predictions_cope_with_awkward_tables(spark, awkward):
+    checked_forecast(spark, awkward)
+    checked_probabilities(spark, awkward)
 
-    _, earlier, changed, chances = zip(*rows)
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_change_probabilities_beat_the_count_and_any_constant(spark, data_dir, scale):
+    _, earlier, changed, chances = zip(*checked_probabilities(spark, str(data_dir / scale)))
     share = fmean(changed)
-    assert 0 <= min(chances) and max(chances) <= 1
     assert area_under_curve(chances, changed) > area_under_curve(earlier, changed)
     assert fmean((chance - hit) ** 2 for chance, hit in zip(chances, changed)) < share * (1 - share)
 

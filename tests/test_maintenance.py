@@ -1,8 +1,11 @@
 """Batch jobs on a stored target: what they leave on disk, and what a second run does."""
 
 import json
+from dataclasses import replace
+from datetime import timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,16 +16,18 @@ from rowtide.jobs.target import quarantine_of
 from rowtide.model import QUARANTINE, TARGET
 from rowtide.operators.keyed import DELETED
 from rowtide.operators.log_health import compacted
-from rowtide.operators.reconciliation import as_stored
+from rowtide.operators.reconciliation import as_stored, failed_checks, source_checks
 from rowtide.paths import SharedPath
 from rowtide.plans import merging, target
 from rowtide.plans.common import filled_target, snapshot_and_changes
 from rowtide.sources.datasets import load
+from rowtide.tables.spec import by_month
 from rowtide.tables.table import Table
 from tests.support import (
     DAY_1,
     DAY_2,
     DAY_3,
+    EPOCH,
     bag,
     customer,
     customers,
@@ -71,6 +76,26 @@ def test_the_compaction_plan_reports_one_file_per_day(spark, awkward):
     assert all(after == 1 < before for *_, before, after in tuples(days))
 
 
+def test_month_files_are_in_key_order(spark, awkward, folder):
+    spec = replace(TARGET, partitioning=[by_month("updated_at")])
+    table = maintenance.copy_to_layout(load(spark, awkward, "lake_customers"), folder, spec)
+    assert ("1969-12-01",) in table.commit().partitions
+    for name in table.read().inputFiles():
+        keys = tuples(pq.ParquetFile(local_path(name)).read(["id", "updated_at"]))
+        assert keys == sorted(keys)
+
+
+def test_failing_source_rows_are_listed_with_every_check_they_fail(spark):
+    early = EPOCH - timedelta(microseconds=1)
+    rows = customers(spark, customer(1, DAY_1), customer(2, early, "null"), customer(3, None))
+    assert sorted(tuples(failed_checks(rows, source_checks()))) == [
+        (2, "null_word"),
+        (2, "sub_millisecond"),
+        (2, "updated_before_joining"),
+        (3, "null_updated_at"),
+    ]
+
+
 def test_freeing_storage_keeps_recent_commits_and_writes_under_way(spark, folder):
     table = table_of(spark, folder, [customer(1, DAY_1), customer(2, DAY_2)])
     with pytest.raises(PlannedCrash):
