@@ -23,6 +23,11 @@ def typed_changes(row_changes: DataFrame) -> DataFrame:
     return changes.selectExpr("*", f"if(op = 'd', NULL, struct({state})) AS after")
 
 
+def only_value(row_changes: DataFrame, name: str) -> DataFrame:
+    """Narrow ``new_row`` to one value. Spark cannot prune a struct that is compared as a whole."""
+    return row_changes.withColumn("new_row", F.struct(f"new_row.{name}"))
+
+
 def distinct_changes(row_changes: DataFrame, *columns: str) -> DataFrame:
     """``lsn`` and ``columns`` of `typed_changes`, once per change."""
     return typed_changes(row_changes).select("lsn", *columns).distinct()

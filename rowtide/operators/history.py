@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.text import value_text
 from rowtide.functions.times import to_micros
-from rowtide.operators.changes import customer_timeline, transitions, with_state_before
+from rowtide.operators.changes import customer_timeline, only_value, transitions, with_state_before
 from rowtide.operators.timeline import Timeline, highest, nearest, total
 
 
@@ -79,7 +79,8 @@ def contradictions(snapshot: DataFrame, row_changes: DataFrame) -> DataFrame:
 
 def backdated_changes(snapshot: DataFrame, row_changes: DataFrame) -> DataFrame:
     """The changes whose updated_at lies before one that their customer already had."""
-    line = customer_timeline(snapshot, row_changes)
+    times = snapshot.select("id", "updated_at"), only_value(row_changes, "updated_at")
+    line = customer_timeline(*times)
     rows = line.scan(back={"newest_before": highest("after.updated_at")}).rows
     lateness = to_micros(F.col("newest_before")) - to_micros(F.col("after.updated_at"))
     return rows.where("after.updated_at < newest_before").select(
@@ -89,7 +90,9 @@ def backdated_changes(snapshot: DataFrame, row_changes: DataFrame) -> DataFrame:
 
 def live_rows_by_day(snapshot: DataFrame, row_changes: DataFrame) -> DataFrame:
     """Customers added and removed on each day with changes, and the table's size after it."""
-    changes = transitions(snapshot, row_changes, "committed_at")
+    # Only presence matters, so the narrowest value stands in for the whole row.
+    narrow = snapshot.select("id", "date_of_joining"), only_value(row_changes, "date_of_joining")
+    changes = transitions(*narrow, "committed_at")
     daily = changes.groupBy(F.to_date("committed_at").alias("commit_day")).agg(
         F.expr("count_if(before IS NULL AND after IS NOT NULL) AS added"),
         F.expr("count_if(before IS NOT NULL AND after IS NULL) AS removed"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import VALUE_COLUMNS, VALUES
-from rowtide.operators.changes import continued, last_changes
+from rowtide.operators.changes import continued, last_changes, only_value
 from rowtide.operators.history import retractions, stretches
 from rowtide.operators.keyed import DELETED, latest_per_key
 from rowtide.paths import SharedPath
@@ -113,7 +113,7 @@ class AddressHistorySink(Sink):
         self.last.append(first, SNAPSHOT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("lsn", "op", "id", "struct(new_row.address) AS new_row")
+        return only_value(stream, "address").select("lsn", "op", "id", "new_row")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         starts = self.last.lookup(rows.select("id")).selectExpr(
