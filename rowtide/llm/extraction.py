@@ -43,12 +43,13 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:category|tag)[-_]\S*|(?<![a-z])(?:has|no|w
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MARKS = ".,;:!?…。，、；：！？،؟।"
 
-# Elements that divide a page into regions. Lists, quotations and figures stay in their region.
-_REGIONS = _FURNITURE_TAGS | frozenset("article body center div main section".split())
+# Elements that divide a page into regions. Sections, lists and figures stay in their region.
+_REGIONS = _FURNITURE_TAGS | frozenset("article body center div main".split())
 _ARTICLES = frozenset({"article", "main"})
 
 _OUTSIDE_ARTICLE_WEIGHT = 0.05
 _HEADLINE_WEIGHT = 3.0
+_HEADLINE_REACH = 5
 _MAX_LINK_SHARE = 0.6
 
 
@@ -76,7 +77,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     for block in blocks:
         paths[places[block.element].path].add(block, places[block.element])
     fused = {name: path.fused() for name, path in paths.items() if not path.is_navigation}
-    smoothed = _smooth(fused, blocks, elements, places)
+    smoothed = _smooth(fused, blocks, places)
     bar = threshold * max(smoothed.values(), default=0)
     chosen = {name for name, score in smoothed.items() if score >= bar}
     return "\n".join(block.text for block in blocks if places[block.element].path in chosen)
@@ -123,6 +124,7 @@ def _locate(blocks: list[Block], elements: list[Element]) -> dict[Element, _Plac
     """Number the tag paths, and hand down to each element what its ancestors say about it."""
     body, *inner = elements
     chars = [0, *accumulate(len(block.text) - block.link_chars for block in blocks)]
+    links = [0, *accumulate(block.link_chars for block in blocks)]
     headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
     numbers: dict[tuple, int] = {}
     places = {body: _Place(0, body, body)}
@@ -140,14 +142,17 @@ def _locate(blocks: list[Block], elements: list[Element]) -> dict[Element, _Plac
         if has_headline and element.tag != "header":
             weight *= _HEADLINE_WEIGHT
 
-        # Regions are told apart by their first class. A paragraph's class is only its style.
-        is_region = element.tag in _REGIONS or (element.tag == "td" and has_several)
+        # Regions are told apart by their first class; a paragraph's class is only its style. Where
+        # classes are missing, a headline or a list of links still makes a path of its own.
+        is_region = is_article or element.tag in _REGIONS or (element.tag == "td" and has_several)
         classes = (element.attributes.get("class") or "").split() if is_region else []
-        step = (outer.path, element.tag, *_WORD.findall("".join(classes[:1])))
+        is_link_list = has_several and links[element.end] - links[element.first] > 2 * size
+        name = _WORD.findall("".join(classes[:1]))
+        step = (outer.path, element.tag, has_headline, is_link_list, *name)
         places[element] = _Place(
             path=numbers.setdefault(step, len(numbers) + 1),
             container=element if has_several else outer.container,
-            region=element if is_article or (is_region and has_several) else outer.region,
+            region=element if is_region else outer.region,
             article=element if is_article else outer.article,
             is_furniture=is_furniture,
             weight=min(weight, 1e100),
@@ -170,29 +175,27 @@ def _is_furniture(element: Element, outer: _Place) -> bool:
 
 
 def _smooth(
-    fused: dict[int, float],
-    blocks: list[Block],
-    elements: list[Element],
-    places: dict[Element, _Place],
+    fused: dict[int, float], blocks: list[Block], places: dict[Element, _Place]
 ) -> dict[int, float]:
-    """Raise each path to the best score of its region and of the regions around that.
+    """Raise each path to the best score of its region. A whole ``article`` is one region.
 
-    The body passes nothing on to its regions, since it holds everything. A headline, which often
-    stands apart from its text, also takes the score of the next few blocks.
+    A headline often stands apart from its text, so it also takes the score of the next few blocks,
+    and shares that with its own region unless that is the body, which holds everything.
     """
     scored = [(block, places[block.element]) for block in blocks]
     scored = [(block, place) for block, place in scored if place.path in fused]
+    regions = [p.article if p.article and p.article.tag == "article" else p.region for _, p in scored]
     best: dict[Element, float] = defaultdict(float)
-    for _, place in scored:
-        whole = place.article if place.article and place.article.tag == "article" else place.region
-        best[whole] = max(best[whole], fused[place.path])
-    for element in elements:
-        if element.depth > 1:
-            best[element] = max(best[element], best[element.parent])
+    for (_, place), region in zip(scored, regions):
+        best[region] = max(best[region], fused[place.path])
 
     smoothed = dict(fused)
     for position, (block, place) in enumerate(scored):
-        reach = 4 if block.element.tag == "h1" else 1
-        nearby = (best[other.region] for _, other in scored[position : position + reach])
-        smoothed[place.path] = max(smoothed[place.path], *nearby)
+        if block.element.tag == "h1":
+            nearby = max(best[region] for region in regions[position : position + _HEADLINE_REACH])
+            smoothed[place.path] = max(smoothed[place.path], nearby)
+            if regions[position].parent:
+                best[regions[position]] = nearby
+    for (_, place), region in zip(scored, regions):
+        smoothed[place.path] = max(smoothed[place.path], best[region])
     return smoothed

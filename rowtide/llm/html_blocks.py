@@ -42,7 +42,6 @@ class Element:
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     parent: Element | None = None
-    depth: int = 0
     first: int = 0
     end: int = 0
 
@@ -100,7 +99,7 @@ class _Reader(HTMLParser):
         attributes, outer = dict(attrs), self._stack[-1]
         element = outer.element
         if tag in _BLOCKS:
-            element = Element(tag, attributes, element, element.depth + 1, len(self.blocks))
+            element = Element(tag, attributes, element, len(self.blocks))
             self.elements.append(element)
         is_hidden = outer.is_hidden or tag in _UNREAD or _hides(attributes)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
