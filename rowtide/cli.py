@@ -6,6 +6,7 @@ and POSTGRES_HOST, POSTGRES_PORT, POSTGRES_DB, POSTGRES_USER and POSTGRES_PASSWO
 
 from __future__ import annotations
 
+import json
 import logging
 import os
 from argparse import ArgumentParser, Namespace
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.jobs import capture, ingest, maintenance, source, target
-from rowtide.model import CUSTOMERS, TARGET_NAME
+from rowtide.model import CUSTOMERS, MESSAGES_PER_COMMIT, TARGET_NAME
 from rowtide.operators.intake import BATCH_SIZE
+from rowtide.operators.log_health import starting_offsets
 from rowtide.paths import SharedPath
 from rowtide.plans.catalog import all_plans
 from rowtide.session import build_session, object_store_settings
@@ -75,9 +77,13 @@ _STREAM = (
     _option("--once", "take what has arrived and stop", action="store_true"),
 )
 _PREFIX = _option("--prefix", "first part of the topic's name", required=True)
+_PARTITIONS = _option("--partitions", "the topic's partitions", type=int, default=capture.PARTITIONS)
+_TOPIC = (_option("--name", "the source table's name", default="customers"), _PARTITIONS)
+_KEY = _option("--key", "the source table's key columns", nargs="+", default=["id"])
 _JDBC_URL = _option("--jdbc-url", "source database (default: from POSTGRES_*)")
 _BATCH_SIZE = _option("--batch-size", "rows per insert", type=int, default=BATCH_SIZE)
 _LINES = _option("lines", "new customers, ordered by line_no or id: Parquet or a seeded table")
+_CHANGES = _option("changes", "typed row changes, as Parquet")
 _MESSAGES = _option("messages", "stored messages: Parquet or an archive table")
 
 
@@ -110,6 +116,10 @@ def _log(spark: SparkSession, args: Namespace) -> MessageLog:
     raise SystemExit("give --brokers or --log-folder")
 
 
+def _capture(spark: SparkSession, args: Namespace) -> capture.Capture:
+    return capture.Capture(_log(spark, args), args.prefix, args.partitions)
+
+
 def _topics(args: Namespace) -> list[str]:
     listed = args.topics or os.environ.get("KAFKA_CDC_TOPICS", "")
     return [topic for topic in listed.split(",") if topic]
@@ -169,42 +179,53 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     _option("--requests", "queued update requests, as Parquet"),
     _option("--set", "instead of requests: COLUMN=SQL_EXPRESSION", action="append"),
     _option("--where", "SQL condition for --set", default="true"),
+    _option("--prefix", "publish the rows that --set affects, to the topic with this prefix"),
+    *_TOPIC,
+    *_LOG,
 )
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Run queued update requests, or a single update, on a source table."""
     if bool(args.requests) == bool(args.set):
         raise SystemExit("give either --requests or --set")
+    if args.requests and args.prefix:
+        raise SystemExit("only --set can be published; for requests, use replicate")
     table = Table(SharedPath(spark, args.location))
     if args.requests:
         report = source.run_update_requests(table, _rows(spark, args.requests))
         report.groupBy("failure_reason").agg(F.count("*"), F.sum("affected_rows")).show()
     else:
         values = {name: F.expr(value) for name, value in (s.split("=", 1) for s in args.set)}
-        print(f"{source.update_rows(table, values, F.expr(args.where))} rows updated")
+        if args.prefix:
+            lsn = table.commit().number
+            captured = capture.CapturedTable(table, args.name, _capture(spark, args), _now, lsn)
+            affected = captured.update(values, F.expr(args.where))
+        else:
+            affected = source.update_rows(table, values, F.expr(args.where)).count()
+        print(f"{affected} rows updated")
 
 
 @_command(
     "snapshot",
-    _option("--source", "the customers as Parquet or a table (default: the source database)"),
+    _option("--source", "the rows as Parquet or a table (default: the database's customers)"),
     _JDBC_URL,
     _PREFIX,
+    *_TOPIC,
+    _KEY,
     *_LOG,
 )
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
-    """Publish every customer as a snapshot message."""
+    """Publish every row of a source table as a snapshot message."""
     if args.source:
         rows = _rows(spark, args.source)
     else:
-        rows = materialize(_database(spark, args).read("customers", CUSTOMERS))
-    publisher = capture.Capture(_log(spark, args), args.prefix)
-    publisher.publish_snapshot("customers", rows, ["id"], _now())
+        rows = materialize(_database(spark, args).read(args.name, CUSTOMERS))
+    _capture(spark, args).publish_snapshot(args.name, rows, args.key, _now())
 
 
-@_command("publish", _option("changes", "typed row changes, as Parquet"), _PREFIX, *_LOG)
+@_command("publish", _CHANGES, _PREFIX, *_TOPIC, _KEY, *_LOG)
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish the customers' row changes, with a tombstone after each delete."""
-    publisher = capture.Capture(_log(spark, args), args.prefix)
-    publisher.publish_changes("customers", _rows(spark, args.changes))
+    """Publish a source table's row changes, with a tombstone after each delete."""
+    _capture(spark, args).publish_changes(args.name, _rows(spark, args.changes), args.key)
 
 
 @_command("setup", *_TARGET, _ICEBERG)
@@ -219,6 +240,8 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
     _ICEBERG,
     *_STREAM,
     _option("--strict", "fail on an invalid message", action="store_true"),
+    _option("--max-messages", "most messages per commit", type=int, default=MESSAGES_PER_COMMIT),
+    _option("--start", "offsets to start from, as the offsets command prints them", type=json.loads),
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream change messages into the target table."""
@@ -230,9 +253,22 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         table_name=args.table,
         strict=args.strict,
         schedule=CATCH_UP if args.once else CONTINUOUS,
+        max_messages=args.max_messages,
+        start=args.start,
     )
 
 
+@_command(
+    "offsets",
+    _MESSAGES,
+    _option("moment", "ISO time", type=datetime.fromisoformat),
+    _option("--topics", "comma-separated topics (default: KAFKA_CDC_TOPICS, or all)"),
+)
+def _offsets(spark: SparkSession, args: Namespace) -> None:
+    """Print the offsets from which a reader gets every message sent since a moment."""
+    print(json.dumps(starting_offsets(_rows(spark, args.messages), args.moment, _topics(args))))
+
+
 @_command(
     "watch",
     _option("sink", "what to keep up to date", choices=list(_SIDE_SINKS)),
@@ -254,6 +290,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     _option("source", "the customers, as Parquet or a table"),
     _option("requests", "queued update requests, as Parquet"),
     _PREFIX,
+    _PARTITIONS,
     *_LOG,
     *_TARGET,
     _CHECKPOINT,
@@ -264,7 +301,7 @@ def _replicate(spark: SparkSession, args: Namespace) -> None:
         _rows(spark, args.source),
         _rows(spark, args.requests),
         _now(),
-        capture.Capture(_log(spark, args), args.prefix),
+        _capture(spark, args),
         _warehouse(spark, args),
         SharedPath(spark, args.checkpoint),
         args.table,
@@ -328,10 +365,14 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     print(f"{maintenance.expire_versions(_table(spark, args), args.cutoff)} rows removed")
 
 
-@_command("erase", _option("changes", "typed row changes, as Parquet"), *_TARGET)
+@_command("erase", _CHANGES, *_TARGET)
 def _erase(spark: SparkSession, args: Namespace) -> None:
     """Remove every version of the customers whose last change is a delete."""
-    report = maintenance.erase_deleted(_rows(spark, args.changes), {"target": _table(spark, args)})
+    tables = {"target": _table(spark, args)}
+    try:
+        report = maintenance.erase_deleted(_rows(spark, args.changes), tables)
+    except maintenance.ErasureIncomplete as incomplete:
+        raise SystemExit(f"incomplete: {incomplete}") from incomplete
     report.agg(F.count("*").alias("customers"), F.sum("target_rows_removed").alias("rows")).show()
 
 

@@ -67,7 +67,9 @@ def exact_integer(json: Column) -> Column:
 def lenient_integer(json: Column) -> Column:
     """A number cut toward zero, a text of digits or a boolean as an integer, else null."""
     readable = ~_is(json, "STRING") | _as(json, "string").rlike(_DIGITS)
-    return F.when(readable, _as(json, "bigint"))
+    # The cast takes the double 2 ** 63, which is out of range, for the largest integer.
+    is_beyond = _is(json, "DOUBLE") & (_as(json, "double") >= 2.0**63)
+    return F.when(readable & ~is_beyond, _as(json, "bigint"))
 
 
 def exact_text(json: Column) -> Column:

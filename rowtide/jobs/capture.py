@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from rowtide.functions.json_values import PLAIN
 from rowtide.functions.times import moment
 from rowtide.jobs.ingest import ingest
+from rowtide.jobs.source import delete_rows, insert_rows, update_rows
 from rowtide.jobs.target import quarantine_of
-from rowtide.model import TARGET_NAME
+from rowtide.model import MESSAGES_PER_COMMIT, TARGET_NAME
+from rowtide.operators.envelopes import OP
 from rowtide.operators.keyed import differences
 from rowtide.operators.publishing import change_events, snapshot_events, to_messages, topic_name
 from rowtide.operators.updates import changes_of_requests
@@ -26,6 +29,14 @@ from rowtide.tables.table import Table
 from rowtide.tables.warehouse import Warehouse
 from rowtide.workspace import materialize
 
+PARTITIONS = 12
+
+_ID = ("id",)
+
+
+def _logged(changes: DataFrame, lsn: int | None, at: datetime) -> DataFrame:
+    return changes.withColumns({"lsn": F.lit(lsn).cast("long"), "committed_at": moment(at)})
+
 
 @dataclass(frozen=True)
 class Capture:
@@ -33,7 +44,7 @@ class Capture:
 
     log: MessageLog
     prefix: str
-    partitions: int = 12
+    partitions: int = PARTITIONS
 
     def topic(self, table: str) -> str:
         return topic_name(self.prefix, table)
@@ -44,22 +55,56 @@ class Capture:
         """Publish an r message for every row. The rows are read twice, so they must not change."""
         self._publish(table, snapshot_events(rows, key, taken_at))
 
-    def publish_changes(self, table: str, row_changes: DataFrame) -> None:
+    def publish_changes(self, table: str, row_changes: DataFrame, key: Sequence[str] = _ID) -> None:
         """Publish row changes in lsn order after what the topic already holds."""
-        self._publish(table, materialize(change_events(row_changes)))
+        self._publish(table, materialize(change_events(row_changes, key)))
 
     def publish_differences(
-        self, table: str, old: DataFrame, new: DataFrame, taken_at: datetime
+        self, table: str, old: DataFrame, new: DataFrame, taken_at: datetime, key: Sequence[str] = _ID
     ) -> None:
         """For a source without a log: publish what turns the snapshot ``old`` into ``new``."""
-        unordered = {"lsn": F.lit(None).cast("long"), "committed_at": moment(taken_at)}
-        self.publish_changes(table, differences(old, new, ["id"]).withColumns(unordered))
+        self.publish_changes(table, _logged(differences(old, new, key), None, taken_at), key)
 
     def _publish(self, table: str, events: DataFrame) -> None:
         topic = self.topic(table)
         self.log.publish(to_messages(events, topic, self.partitions, self.log.next_offsets(topic)))
 
 
+@dataclass
+class CapturedTable:
+    """A stored source table, of any schema and key, whose statements are published as they commit.
+
+    Each statement returns how many rows it affected, and its messages carry the next ``lsn``. One
+    that fails changes and publishes nothing. Should the process die between a commit and its
+    publish, `Capture.publish_differences` of the table's last two commits makes up for it.
+    """
+
+    table: Table
+    name: str
+    capture: Capture
+    clock: Callable[[], datetime]
+    lsn: int = 0
+
+    def publish_snapshot(self) -> None:
+        self.capture.publish_snapshot(self.name, self.table.read(), self.table.spec.key, self.clock())
+
+    def insert(self, rows: DataFrame) -> int:
+        return self._publish(insert_rows(self.table, rows))
+
+    def update(self, values: Mapping[str, Column], condition: Column | None = None) -> int:
+        return self._publish(update_rows(self.table, values, condition))
+
+    def delete(self, condition: Column) -> int:
+        return self._publish(delete_rows(self.table, condition))
+
+    def _publish(self, changes: DataFrame) -> int:
+        self.lsn += 1
+        if affected := changes.count():
+            logged = _logged(changes, self.lsn, self.clock())
+            self.capture.publish_changes(self.name, logged, self.table.spec.key)
+        return affected
+
+
 def replicate_updates(
     source: DataFrame,
     requests: DataFrame,
@@ -88,12 +133,19 @@ def ingest_replicas(
     folder: SharedPath,
     checkpoint: SharedPath,
     schedule: Schedule = CATCH_UP,
+    op_column: str | None = None,
 ) -> dict[str, Table]:
-    """Stream the topics of several tables together into an exact replica of each, by table name."""
-    replicas = {name: Table.create(folder / name, spec) for name, spec in specs.items()}
-    routes = {
-        capture.topic(name): UpsertSink(replica, quarantine_of(replica), reading=PLAIN)
-        for name, replica in replicas.items()
-    }
-    run(capture.log.stream(list(routes)), RoutingSink(routes), checkpoint, schedule)
+    """Stream the topics of several tables together into an exact replica of each, by table name.
+
+    With ``op_column``, each row also holds there the op of the message that stored it.
+    """
+    from_envelope = {op_column: F.col(OP)} if op_column else {}
+    added = [StructField(name, StringType()) for name in from_envelope]
+    replicas, routes = {}, {}
+    for name, spec in specs.items():
+        replica = replicas[name] = Table.create(folder / name, spec.with_columns(*added))
+        options = {"reading": PLAIN, "schema": spec.schema, "from_envelope": from_envelope}
+        routes[capture.topic(name)] = UpsertSink(replica, quarantine_of(replica), **options)
+    messages = capture.log.paced(list(routes), MESSAGES_PER_COMMIT)
+    run(messages, RoutingSink(routes), checkpoint, schedule)
     return replicas

@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
-from dataclasses import replace
 from enum import Enum
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.jobs.ingest import ingest
-from rowtide.operators.keyed import digest
-from rowtide.operators.merge_effects import merged
-from rowtide.paths import SharedPath
-from rowtide.sources.message_logs import ALL_TOPICS, MessageFolder
+from rowtide.jobs.maintenance import CheckFailed
+from rowtide.operators.keyed import digest, row_checksum
+from rowtide.sources.message_logs import ALL_TOPICS, MessageSource
 from rowtide.streaming.replay import Replay
-from rowtide.streaming.runner import RESTARTS
-from rowtide.streaming.upserts import InvalidMessage, UpsertSink
-from rowtide.tables.commits import Commit, Write
+from rowtide.streaming.runner import RESTARTS, Schedule
+from rowtide.streaming.upserts import CountingSink, InvalidMessage, UpsertSink
+from rowtide.tables.commits import Batch
 from rowtide.tables.table import Table
 from rowtide.tables.warehouse import Warehouse
-from rowtide.workspace import materialize
+from rowtide.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +32,7 @@ class Crash(Enum):
     """The points at which a writer can die."""
 
     BEFORE_WRITE = "before any file is written"
-    DURING_WRITE = "with the files written but not committed"
+    DURING_WRITE = "in a task of the running write"
     AFTER_WRITE = "after the commit, before the stream's checkpoint"
 
 
@@ -42,31 +40,35 @@ class PlannedCrash(RuntimeError):
     """A failure that a drill caused on purpose."""
 
 
-class CrashingTable(Table):
-    """A table whose writes fail once at each of the given points, in that order.
-
-    A commit fails only once, so that every crash meets another batch.
-    """
-
-    def __init__(self, location: SharedPath, crashes: Iterable[Crash]):
-        super().__init__(location)
-        self.crashes_left = list(crashes)
-        self._crashed_on: set[int] = set()
-
-    def _pass(self, point: Crash, base: Commit) -> None:
-        if self.crashes_left[:1] == [point] and base.number not in self._crashed_on:
-            self._crashed_on.add(base.number)
-            raise PlannedCrash(self.crashes_left.pop(0).value)
+class _CrashingSink(CountingSink):
+    """Fails once at each kind of `Crash`, in a batch of its own as far as ``batches`` go."""
+
+    def __init__(self, table: Table, quarantine: Table | None, batches: int):
+        super().__init__(table, quarantine)
+        self.due = [(min(n, batches - 1), crash) for n, crash in enumerate(Crash) if batches]
+
+    def store(self, changes: DataFrame, batch: Batch) -> None:
+        crash = next((crash for number, crash in self.due[:1] if number == batch.number), None)
+        if crash is Crash.DURING_WRITE:
+            doomed = changes.sparkSession.range(1).where(F.isnull(F.raise_error(crash.value)))
+            changes = changes.unionByName(doomed, allowMissingColumns=True)
+        try:
+            if crash is not Crash.BEFORE_WRITE:
+                super().store(changes, batch)
+            if crash in (Crash.BEFORE_WRITE, Crash.AFTER_WRITE):
+                raise PlannedCrash(crash.value)
+        except Exception as error:
+            if crash and crash.value in str(error):
+                del self.due[0]
+            raise
 
-    def _stage(self, base: Commit, *args, **options) -> Write:
-        self._pass(Crash.BEFORE_WRITE, base)
-        write = super()._stage(base, *args, **options)
-        self._pass(Crash.DURING_WRITE, base)
-        return write
 
-    def _publish(self, base: Commit, *args, **changed) -> None:
-        super()._publish(base, *args, **changed)
-        self._pass(Crash.AFTER_WRITE, base)
+def recover_from_crashes(replay: Replay, table: Table, quarantine: Table | None) -> None:
+    """Feed a `CountingSink` through every kind of `Crash`. Raises unless all of them happened."""
+    sink = _CrashingSink(table, quarantine, len(replay.pieces))
+    replay.feed(sink, RESTARTS)
+    if sink.due:
+        raise CheckFailed(f"the ingest never failed {sink.due[0][1].value}")
 
 
 def strict_failure(replay: Replay, table: Table) -> str | None:
@@ -83,47 +85,41 @@ def strict_failure(replay: Replay, table: Table) -> str | None:
     return None
 
 
-def read_while_ingesting(replay: Replay, warehouse: Warehouse, name: str) -> DataFrame:
-    """Query a table by name over and over while ``replay`` is ingested into it.
+def read_while_ingesting(
+    source: MessageSource, warehouse: Warehouse, name: str, max_messages: int
+) -> DataFrame:
+    """Query a table by name, during and between the commits of an ingest into it.
 
-    Every read is compared, by row count and checksum, with the states that the table should pass
-    through, which are worked out from the messages alone. Returns one row per state:
-    ``batches_applied``, its ``row_count``, ``was_read`` if some read saw exactly that state, and
-    ``torn_reads``, the number of reads begun in it that saw no whole state.
+    Returns what the reads saw: for each ``commit_no`` and ``partition_day``, the ``row_count`` and
+    the id range. A read whose row count and checksum match no commit raises `CheckFailed`.
     """
-    spark = warehouse.spark
-    initial = warehouse.table(name).read()
-    pacing, applied, reads = replay.schedule(), 0, []
+    spark, table, reads = warehouse.spark, warehouse.table(name), []
 
     def read() -> None:
-        reads.append((applied, digest(spark.table(name))))
-
-    def between_batches() -> None:
-        nonlocal applied
-        applied += 1
-        read()
-        pacing.refill()
+        rows = spark.table(name)
+        days = rows.groupBy(F.to_date("updated_at").alias("partition_day")).agg(
+            F.count("*").alias("row_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.sum(row_checksum(rows)).alias("checksum"),
+        )
+        reads.append(materialize(days))
 
     read()
-    schedule = replace(pacing, refill=between_batches)
-    arguments = MessageFolder(replay.inbox), ALL_TOPICS, warehouse, replay.checkpoint
+    arguments = source, ALL_TOPICS, warehouse, scratch(spark, "checkpoint")
+    options = {"table_name": name, "max_messages": max_messages, "schedule": Schedule(refill=read)}
     with ThreadPoolExecutor(1) as background:
-        writer = background.submit(ingest, *arguments, table_name=name, schedule=schedule)
+        writer = background.submit(ingest, *arguments, **options)
         while wait([writer], _SECONDS_BETWEEN_READS).not_done:
             read()
         writer.result()
 
-    states = _states_after_each(initial, replay.pieces)
-    seen = {state for _, state in reads}
-    torn = Counter(begun for begun, state in reads if state not in states)
-    rows = ", ".join(f"({n}, {s[0]}L, {s in seen}, {torn[n]}L)" for n, s in enumerate(states))
-    return spark.sql(f"VALUES {rows} AS states(batches_applied, row_count, was_read, torn_reads)")
-
-
-def _states_after_each(initial: DataFrame, pieces: Sequence[SharedPath]) -> list[tuple[int, int]]:
-    """The digest of the target at first, and after each piece of the log."""
-    rows, states = initial, [digest(initial)]
-    for piece in pieces:
-        rows = materialize(merged(rows, MessageFolder(piece).read()))
-        states.append(digest(rows))
-    return states
+    commits = {digest(table.read(commit.number)): commit.number for commit in table.history()}
+    seen = {}
+    for days in reads:
+        totals = tuple(int(n or 0) for n in days.agg(F.sum("row_count"), F.sum("checksum")).first())
+        if totals not in commits:
+            raise CheckFailed(f"a read of {name} saw {totals[0]} rows that match no commit")
+        seen[commits[totals]] = days.drop("checksum")
+    numbered = (days.select(F.lit(n).cast("long").alias("commit_no"), "*") for n, days in seen.items())
+    return reduce(DataFrame.union, numbered)

@@ -9,22 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import day
+from rowtide.jobs.maintenance import expire_regularly
 from rowtide.jobs.target import quarantine_of, set_up_target
-from rowtide.model import POSITION, TARGET_NAME
+from rowtide.model import LOG_PARTITION, MESSAGES_PER_COMMIT, POSITION, TARGET_NAME
 from rowtide.operators import envelopes
 from rowtide.operators.keyed import DELETED
 from rowtide.operators.merge_effects import repairs
+from rowtide.operators.offsets import as_offsets, offset_in
 from rowtide.paths import SharedPath
-from rowtide.sources.message_logs import MessageLog
+from rowtide.sources.message_logs import MessageSource
 from rowtide.streaming.runner import CONTINUOUS, Schedule, run
 from rowtide.streaming.upserts import UpsertSink
+from rowtide.tables.commits import Offsets
 from rowtide.tables.protocols import AnyTable, Catalog
 from rowtide.tables.table import Table
 from rowtide.workspace import cached
 
+# A day of commits at the usual interval.
+KEPT_COMMITS = 720
+
 
 def ingest(
-    source: MessageLog,
+    source: MessageSource,
     topics: Sequence[str],
     warehouse: Catalog[AnyTable],
     checkpoint: SharedPath,
@@ -32,23 +38,58 @@ def ingest(
     table_name: str = TARGET_NAME,
     strict: bool = False,
     schedule: Schedule = CONTINUOUS,
+    max_messages: int = MESSAGES_PER_COMMIT,
+    start: Offsets | None = None,
+    kept_commits: int = KEPT_COMMITS,
 ) -> AnyTable:
     """The main job: stream ``topics`` into the target table, which is created if absent.
 
     By default it runs until it is stopped and commits every two minutes. Invalid messages go to
-    the table's quarantine, or with ``strict`` fail the job.
+    the table's quarantine, or with ``strict`` fail the job. A backlog is worked off in commits of
+    at most ``max_messages``, beginning at the earliest message or at the offsets ``start``. A
+    Parquet table's commits are expired as it goes, all but the last ``kept_commits``.
     """
     table = set_up_target(warehouse, table_name)
     sink = UpsertSink(table, None if strict else quarantine_of(table))
-    run(source.stream(topics), sink, checkpoint, schedule)
+    if isinstance(table, Table):
+        expire_regularly(table, kept_commits)
+    run(source.paced(topics, max_messages, start), sink, checkpoint, schedule)
     return table
 
 
+def commit_progress(table: Table, messages: DataFrame) -> DataFrame:
+    """What each kept commit of an ingest read from each partition, and the table's size after it.
+
+    The commits that read messages are numbered from 1, as ``commit_no``.
+    """
+    numbers, sizes, earlier = [], [], {}
+    for commit in table.history():
+        reached = as_offsets(
+            (topic, partition, offset)
+            for offsets in commit.offsets.values()
+            for topic, partitions in offsets.items()
+            for partition, offset in partitions.items()
+        )
+        if reached != earlier:
+            numbers.append(F.when(F.col("msg_offset") <= offset_in(reached), len(numbers) + 1))
+            sizes.append(table.read(commit.number).agg(F.count("*")).scalar())
+        earlier = reached
+    commit_no = F.coalesce(*numbers, F.lit(None)).cast("long").alias("commit_no")
+    spans = messages.groupBy(commit_no, *LOG_PARTITION).agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count_distinct("msg_offset").alias("message_count"),
+    )
+    size = F.element_at(F.array(*sizes).cast("array<long>"), F.col("commit_no").cast("int"))
+    return spans.where("commit_no IS NOT NULL").withColumn("table_rows", size)
+
+
 def merge_messages(table: Table, messages: DataFrame) -> None:
     """Apply a stored batch of messages in one commit, and quarantine the invalid ones."""
     sink = UpsertSink(table, quarantine_of(table))
     with cached(sink.prepare(messages)) as parsed:
-        table.merge(sink.changes(sink.accept(parsed)))
+        valid, _ = sink.accept(parsed)
+        table.merge(sink.changes(valid))
 
 
 def quarantine_messages(quarantine: Table, messages: DataFrame) -> None:

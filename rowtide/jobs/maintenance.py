@@ -9,6 +9,7 @@ import json
 import logging
 import math
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -21,18 +22,29 @@ from rowtide.operators.keyed import DELETED, attach, digest, latest_per_key
 from rowtide.operators.reconciliation import resync_actions
 from rowtide.operators.versions import superseded_versions
 from rowtide.paths import SharedPath
-from rowtide.tables.commits import Partition
+from rowtide.tables.commits import Commit, Partition
 from rowtide.tables.spec import TableSpec
 from rowtide.tables.table import FILE_BYTES, Table
 from rowtide.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_PARALLEL_REMOVALS = 16
+
 
 class CheckFailed(RuntimeError):
     """A job found that its own result is not what it should be."""
 
 
+class ErasureIncomplete(CheckFailed):
+    """No reader sees the erased rows any more, but the unused ``folders`` still hold some."""
+
+    def __init__(self, folders: list[str], report: DataFrame):
+        super().__init__("erased rows remain in these unused folders:\n" + "\n".join(folders))
+        self.folders = folders
+        self.report = report
+
+
 def compact(table: Table, file_bytes: int = FILE_BYTES) -> int:
     """Rewrite the partitions that have pending changes, or more files than their size needs.
 
@@ -102,38 +114,72 @@ def free_storage(table: Table, keep_last: int) -> FreedStorage:
     but are just listed, so that a wrong location can never cost data.
     """
     table.expire(keep_last)
-    freed = FreedStorage([], [])
-    for folder in table.unused_folders():
-        if folder.is_own:
-            folder.remove()
-            freed.removed.append(str(folder))
-        else:
-            freed.left.append(str(folder))
+    unused = table.unused_folders()
+    own = [folder for folder in unused if folder.is_own]
+    freed = FreedStorage(list(map(str, own)), [str(f) for f in unused if not f.is_own])
+    with ThreadPoolExecutor(_PARALLEL_REMOVALS) as pool:
+        list(pool.map(SharedPath.remove, own))
     log.info("removed %d unused folders of %s", len(freed.removed), table.location)
     if freed.left:
         log.warning("%d unused folders of earlier runs remain in %s", len(freed.left), table.data)
     return freed
 
 
+def freed_by_partition(table: Table, keep_last: int) -> DataFrame:
+    """`free_storage`, and report for each partition ``folder`` what went and what had to stay."""
+
+    def listing(side: str) -> DataFrame:
+        return materialize(table.files(only_current=False).withColumn("side", F.lit(side)))
+
+    before = listing("before")
+    left = [name.removeprefix(f"{table.data}/") for name in free_storage(table, keep_last).left]
+    place = F.concat_ws("/", "write", "folder")
+    is_left = (F.col("side") == "after") & (F.col("write").isin(left) | place.isin(left))
+    return before.union(listing("after")).withColumn("is_left", is_left).groupBy("folder").agg(
+        F.expr("count_if(side = 'before') AS files_before"),
+        F.expr("count_if(side = 'after') AS files_after"),
+        F.expr("sum(if(side = 'before', size, -size)) AS freed_bytes"),
+        F.expr("count_if(is_left) AS unfreed_files"),
+        F.expr("sum(if(is_left, size, 0)) AS unfreed_bytes"),
+    )
+
+
+def expire_regularly(table: Table, keep_last: int) -> None:
+    """From now on, `free_storage` whenever an upsert leaves twice ``keep_last`` commits."""
+
+    def check(commit: Commit) -> None:
+        if commit.operation == "upsert" and commit.number - commit.oldest_kept >= 2 * keep_last:
+            free_storage(table, keep_last)
+
+    table.listeners.append(check)
+
+
 def erase_deleted(row_changes: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     """Remove every row of the customers whose last change is a delete, and expire older commits.
 
     Returns one row per such customer: ``deleted_at``, and ``<name>_rows_removed`` for each table.
-    See `free_storage` for the files that the old commits leave.
+    All files in storage are checked afterwards. `free_storage` leaves the folders of earlier runs,
+    so if any of those holds an erased id, this raises `ErasureIncomplete` and names them. Delete
+    them and run the job again.
     """
     changes = typed_changes(row_changes).select("id", "lsn", "op", "committed_at")
     last = latest_per_key(changes, ["id"], ["lsn"])
     report = materialize(last.where("op = 'd'").selectExpr("id", "committed_at AS deleted_at"))
     ids = report.select("id")
 
-    def rows_of_ids(table: Table) -> DataFrame:
-        return attach(table.read(), ids, ["id"], spread_by=table.spec.identity, how="semi")
+    def of_ids(rows: DataFrame, table: Table) -> DataFrame:
+        return attach(rows, ids, ["id"], spread_by=table.spec.identity, how="semi")
 
+    holding = []
     for name, table in tables.items():
-        counts = rows_of_ids(table).groupBy("id").agg(F.count("*").alias(f"{name}_rows_removed"))
-        report = report.join(materialize(counts), "id", "left")
+        counts = of_ids(table.read(), table).groupBy("id").count()
+        report = report.join(materialize(counts.toDF("id", f"{name}_rows_removed")), "id", "left")
         table.delete(ids)
-        if not rows_of_ids(table).isEmpty():
+        if not of_ids(table.read(), table).isEmpty():
             raise CheckFailed(f"deleted customers remain in {name}")
         free_storage(table, keep_last=1)
+        folders = of_ids(table.stored_rows("_folder"), table).select("_folder").distinct()
+        holding += sorted(folder for (folder,) in folders.collect())
+    if holding:
+        raise ErasureIncomplete(holding, report.fillna(0))
     return report.fillna(0)

@@ -8,10 +8,12 @@ from pyspark.sql.types import LongType, StructField
 
 from rowtide.model import CUSTOMERS
 from rowtide.operators.changes import last_changes
+from rowtide.operators.keyed import DELETED
 from rowtide.paths import SharedPath
 from rowtide.tables.commits import SNAPSHOT
-from rowtide.tables.spec import TableSpec, by_day
+from rowtide.tables.spec import TableSpec, by_day, by_range
 from rowtide.tables.table import Table
+from rowtide.workspace import cached
 
 REPLICA = TableSpec(CUSTOMERS, ["id"], [by_day("updated_at")]).with_columns(
     StructField("last_lsn", LongType())
@@ -26,5 +28,18 @@ def create_replica(location: SharedPath, snapshot: DataFrame) -> Table:
 
 
 def merge_row_changes(replica: Table, row_changes: DataFrame) -> None:
-    """Apply each customer's last change. A row whose day changes leaves its old partition."""
-    replica.merge(last_changes(row_changes).withColumnRenamed("lsn", "last_lsn"))
+    """Apply each customer's last change, unless the replica has already seen a later one.
+
+    A row whose day changes leaves its old partition. The lsn of every delete is kept beside the
+    replica, so that merging older changes cannot bring a customer back.
+    """
+    spec = TableSpec.of("id bigint, deleted_lsn bigint", ["id"], [by_range("id")])
+    deletes = replica.side_table("deletes", spec)
+    with cached(last_changes(row_changes)) as last:
+        ids = last.select("id")
+        known = last.join(replica.lookup(ids).select("id", "last_lsn"), "id", "left")
+        known = known.join(deletes.lookup(ids), "id", "left")
+        # A delete is noted first, so one that is already noted may still have to be applied.
+        with cached(known.where("(lsn <= last_lsn OR lsn < deleted_lsn) IS NOT TRUE")) as fresh:
+            deletes.upsert(fresh.where(DELETED).selectExpr("id", "lsn AS deleted_lsn"))
+            replica.merge(fresh.withColumn("last_lsn", F.col("lsn")))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from rowtide.tables.spec import TableSpec, by_day, by_value
+from rowtide.tables.spec import TableSpec, by_day, by_range, by_value
 
 COMMIT_INTERVAL_SECONDS = 120
+MESSAGES_PER_COMMIT = 20_000_000
 
 # Where a message sits in the log. Ascending positions are the log's order.
 LOG_PARTITION = ("topic", "msg_partition")
@@ -44,11 +45,17 @@ CUSTOMER_COLUMNS = tuple(CUSTOMERS.fieldNames())
 VALUES = CUSTOMER_COLUMNS[1:]
 MAX_NAME_LENGTH = 100
 VALUE_COLUMNS = "name string, date_of_joining date, updated_at timestamp_ntz, address string"
+ROW_CHANGES = f"""lsn bigint, tx_id bigint, committed_at timestamp_ntz, op string, id bigint,
+    prior_id bigint, old_row struct<{VALUE_COLUMNS}>, new_row struct<{VALUE_COLUMNS}>"""
 
 # What the capture sends in place of a long value that did not change.
 UNAVAILABLE = "__unavailable_value"
 
-SOURCE = TableSpec(CUSTOMERS, key=["id"])
+SOURCE = TableSpec(CUSTOMERS, key=["id"], partitioning=[by_range("id")])
+
+# The reads of a snapshot by id ranges, with the log's lsn before and after each, and their rows.
+SNAPSHOT_CHUNKS = "chunk_id bigint, id_from bigint, id_to bigint, low_lsn bigint, high_lsn bigint"
+SNAPSHOT_ROWS = f"id bigint, chunk_id bigint, {VALUE_COLUMNS}"
 
 # The target keeps a row for every updated_at that a customer has had, and allows no nulls.
 TARGET_NAME = "default_database.customers"

@@ -39,12 +39,24 @@ def snapshot_states(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("id", F.lit(None).cast("long").alias("lsn"), state)
 
 
+def last_states(row_changes: DataFrame) -> DataFrame:
+    """Each customer's highest ``lsn``, and the state ``after`` it."""
+    return latest_per_key(typed_changes(row_changes).select("id", "lsn", "after"), ["id"], ["lsn"])
+
+
 def last_changes(row_changes: DataFrame) -> DataFrame:
     """Each customer's change with the highest lsn: ``id``, ``lsn``, the values and `DELETED`."""
-    last = latest_per_key(typed_changes(row_changes).select("id", "lsn", "after"), ["id"], ["lsn"])
+    last = last_states(row_changes)
     return last.selectExpr("id", "lsn", "after.*", f"after IS NULL AS {DELETED}")
 
 
+def advances(states: DataFrame, row_changes: DataFrame) -> DataFrame:
+    """The `last_states` that are newer than the stored ``states``, with those as ``before``."""
+    stored = states.selectExpr("id", "lsn AS stored_lsn", "after AS before")
+    paired = last_states(row_changes).join(stored, "id", "left")
+    return paired.where("stored_lsn IS NULL OR stored_lsn < lsn").drop("stored_lsn")
+
+
 def with_starts(starts: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes and the states that they start from in one frame, told apart by ``is_start``."""
     return changes.withColumn("is_start", F.lit(False)).unionByName(

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowtide.functions.evaluation import computed_once, out_of_line
-from rowtide.functions.json_values import DEFAULTED, Reading, exact_integer, member, wire_type
+from rowtide.functions.json_values import (
+    DEFAULTED,
+    Reading,
+    exact_integer,
+    exact_text,
+    member,
+    wire_type,
+)
 from rowtide.model import CUSTOMER_COLUMNS, CUSTOMERS, MESSAGES, POSITION, VERSION_KEY
 from rowtide.operators.keyed import DELETED, latest_per_key
 
@@ -56,7 +63,7 @@ def _framed(opening: str, closing: str) -> str:
 def _with_regular(messages: DataFrame, schema: StructType, *, skip: bool) -> DataFrame:
     """Add ``_regular``: a regular message's op, image and source; else, or if skipped, null."""
     image = StructType([StructField(c.name, wire_type(c.dataType)) for c in schema]).toDDL()
-    source = "source struct<lsn bigint, ts_ms bigint>"
+    source = "source struct<lsn bigint, ts_ms bigint, txId bigint>"
     if skip:
         nothing = f"CAST(NULL AS struct<op string, image struct<{image}>, {source}>)"
         return messages.selectExpr("*", f"{nothing} AS _regular")
@@ -146,11 +153,24 @@ def decode(
 
 
 def source_number(name: str) -> Column:
-    """``lsn`` or ``ts_ms`` from the source block of a parsed message, if it is an integer."""
+    """``lsn``, ``ts_ms`` or ``txId`` from a parsed message's source block, if it is an integer."""
     exact = F.expr(f"try_variant_get(_exact, '$[0].payload.source.{name}', 'variant')")
     return F.coalesce(F.expr(f"_regular.source.{name}"), exact_integer(exact))
 
 
+def end_marks(messages: DataFrame) -> DataFrame:
+    """The position, ``tx_id`` and ``event_count`` of each message that ends a transaction."""
+    payload = F.expr("try_variant_get(_exact, '$[0].payload', 'variant')")
+    parsed = parse(drop_tombstones(messages), every_image=True)
+    ends = parsed.where(f"NOT {REASON} <=> 'bad_json'")
+    ends = ends.where(exact_text(member(payload, "status")) == "END")
+    return ends.select(
+        *POSITION,
+        exact_integer(member(payload, "txId")).alias("tx_id"),
+        exact_integer(member(payload, "event_count")).alias("event_count"),
+    ).dropna()
+
+
 def row_kind() -> Column:
     """What the op of a valid message means for a table."""
     return F.expr(

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import MICROS_PER_SECOND, floor_div, moment, to_micros
@@ -16,7 +14,6 @@ from rowtide.workspace import materialize
 WEEK = timedelta(days=7)
 
 _HOURS_PER_WEEK = 168
-_BUSY = 200
 _PRIOR_GRID = [1.25**power for power in range(-20, 21)]
 
 
@@ -59,23 +56,25 @@ def hourly_forecast(row_changes: DataFrame, start: datetime, weeks: int) -> Data
     return smoothed.select(hour_start.alias("hour_start"), "actual", predicted.alias("predicted"))
 
 
-def _chance(changes: Column | int, weeks: float, prior: tuple[float, float]) -> Column | float:
+def _chance(changes: Column, weeks: float, shape: Column | float, rate: Column | float) -> Column:
     """The chance of a change within a week, after ``changes`` in ``weeks``.
 
-    Each customer changes at its own steady rate. The rates follow a gamma distribution, whose
-    shape and rate are ``prior``.
+    Each customer changes at its own steady rate. The rates follow a gamma distribution with that
+    ``shape`` and ``rate``.
     """
-    shape, rate = prior
     return 1 - ((rate + weeks) / (rate + weeks + 1)) ** (changes + shape)
 
 
-def _fit_prior(cells: Sequence[Row], weeks: float) -> tuple[float, float]:
-    """The prior with the least squared error over groups of customers with equal pasts."""
-
-    def error(prior: tuple[float, float]) -> float:
-        return sum(c.size * (_chance(c.past, weeks, prior) - c.hits / c.size) ** 2 for c in cells)
-
-    return min(product(_PRIOR_GRID, repeat=2), key=error)
+def _fit_prior(customers: DataFrame, weeks: float) -> tuple[float, float]:
+    """The shape and rate with the least squared error over groups of customers with equal pasts."""
+    cells = customers.groupBy("past").agg(F.count("*").alias("size"), F.avg("hit").alias("share"))
+    for parameter in ("shape", "rate"):
+        cells = cells.withColumn(parameter, F.explode(F.lit(_PRIOR_GRID)))
+    miss = _chance(F.col("past"), weeks, F.col("shape"), F.col("rate")) - F.col("share")
+    # Decimals add up to the same sum in any order.
+    error = F.sum((F.col("size") * miss**2).cast("decimal(28, 12)")).alias("error")
+    best = cells.groupBy("shape", "rate").agg(error).orderBy("error", "shape", "rate").first()
+    return (best["shape"], best["rate"]) if best else (1.0, 1.0)
 
 
 def change_probabilities(
@@ -106,17 +105,13 @@ def change_probabilities(
     everyone = snapshot.select("id").join(activity, "id", "left")
     customers = materialize(everyone.fillna(0).fillna(False))
 
-    # Customers with _BUSY changes or more share a cell, so the fit sees a few hundred rows at most.
-    cells = customers.groupBy("was_deleted", F.least("past", F.lit(_BUSY)).alias("past")).agg(
-        F.count("*").alias("size"), F.expr("count_if(earlier_changes > past) AS hits")
-    )
-    cells = sorted(cells.collect())
+    labelled = customers.withColumn("hit", F.expr("int(earlier_changes > past)"))
     weeks = (start - since) / WEEK
-    prior = _fit_prior([cell for cell in cells if not cell.was_deleted], weeks - 1)
-    deleted = [cell for cell in cells if cell.was_deleted]
-    returning = (sum(c.hits for c in deleted) + 0.5) / (sum(c.size for c in deleted) + 10)
+    prior = _fit_prior(labelled.where("NOT was_deleted"), weeks - 1)
+    hits, deleted = labelled.where("was_deleted").agg(F.sum("hit"), F.count("*")).first()
+    returning = ((hits or 0) + 0.5) / (deleted + 10)
 
     probability = F.when(F.col("is_deleted"), returning).otherwise(
-        _chance(F.col("earlier_changes"), weeks, prior)
+        _chance(F.col("earlier_changes"), weeks, *prior)
     )
     return customers.select("id", "earlier_changes", "changed", probability.alias("probability"))

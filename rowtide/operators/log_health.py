@@ -6,6 +6,7 @@ A message is one position, however many rows repeat it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.evaluation import computed_once, out_of_line
 from rowtide.functions.json_values import PLAIN, flaw, json_type, member, members
+from rowtide.functions.times import moment
 from rowtide.model import CUSTOMERS, LOG_PARTITION, POSITION, VERSION_KEY
 from rowtide.operators import envelopes
 from rowtide.operators.envelopes import IMAGE, OP, REASON
 from rowtide.operators.keyed import broadcast_if_small, latest_per_key
+from rowtide.operators.offsets import as_offsets
 from rowtide.operators.timeline import Timeline, highest
+from rowtide.tables.commits import Offsets
 from rowtide.workspace import materialize
 
 
@@ -80,6 +84,36 @@ def reader_lag(messages: DataFrame, saved_offsets: DataFrame) -> DataFrame:
     return starts.join(pending, reader, "left").fillna({"pending_messages": 0})
 
 
+def offsets_at(
+    messages: DataFrame, moments: Sequence[datetime], topics: Sequence[str] = ()
+) -> DataFrame:
+    """For each moment and partition, where a reader must start to miss nothing sent since.
+
+    That is the lowest offset sent at or after the moment, as clocks may step back, or else the
+    partition's end. ``pending_messages`` counts all from there on. No topics means all topics.
+    """
+    messages = messages.where(F.col("topic").isin(*topics)) if topics else messages
+    place = ["moment", *LOG_PARTITION]
+    timed = messages.withColumn("moment", F.explode(F.array(*map(moment, set(moments)))))
+    firsts = timed.groupBy(*place).agg(
+        F.expr("min(if(msg_time >= moment, msg_offset, NULL)) AS first_offset"),
+        F.expr("min_by(msg_time, if(msg_time >= moment, msg_offset, NULL)) AS start_time"),
+        F.max("msg_offset").alias("highest"),
+    )
+    start = "coalesce(first_offset, highest + 1) AS start_offset"
+    starts = materialize(firsts.selectExpr(*place, start, "start_time"))
+    unread = messages.join(broadcast_if_small(starts), list(LOG_PARTITION))
+    words = _offset_words(unread.where("msg_offset >= start_offset"), place)
+    pending = words.groupBy(*place).agg(F.sum(F.bit_count("bits")).alias("pending_messages"))
+    return starts.join(pending, place, "left").fillna({"pending_messages": 0})
+
+
+def starting_offsets(messages: DataFrame, since: datetime, topics: Sequence[str] = ()) -> Offsets:
+    """`offsets_at` one moment, as the ``start`` of an ingest."""
+    starts = offsets_at(messages, [since], topics)
+    return as_offsets(starts.select(*LOG_PARTITION, "start_offset").collect())
+
+
 def halting_points(messages: DataFrame) -> DataFrame:
     """For each partition, its first invalid message and how many messages that holds up."""
     invalid = envelopes.parse(messages).where(f"{REASON} IS NOT NULL")

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.evaluation import computed_once
 from rowtide.functions.json_values import as_member
 from rowtide.functions.times import moment, to_millis
 from rowtide.model import CUSTOMER_COLUMNS
-from rowtide.operators.changes import distinct_changes
+from rowtide.operators.changes import typed_changes
 from rowtide.operators.timeline import number_rows
 
 _WRITE_NULLS = {"ignoreNullFields": "false"}
@@ -38,15 +39,17 @@ def snapshot_events(rows: DataFrame, key: Sequence[str], taken_at: datetime) ->
     )
 
 
-def change_events(row_changes: DataFrame) -> DataFrame:
-    """An event for every row change. A delete without an old row names only its id."""
-    changes = distinct_changes(row_changes, "op", "id", "committed_at", "old_row", "after")
+def change_events(row_changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An event for every row change. A delete without an old row names only its key."""
+    # Comparing whole rows would turn -0.0 into 0.0.
+    changes = typed_changes(row_changes).dropDuplicates(["lsn", *key])
     has_before = "op = 'd' OR op = 'u' AND old_row IS NOT NULL"
+    names = ", ".join(f"`{name}`" for name in key)
     return changes.selectExpr(
         "op",
-        "struct(id) AS key",
-        f"if({has_before}, struct(id, old_row.*), NULL) AS before",
-        "if(op = 'd', NULL, struct(id, after.*)) AS after",
+        f"struct({names}) AS key",
+        f"if({has_before}, struct({names}, old_row.*), NULL) AS before",
+        f"if(op = 'd', NULL, struct({names}, after.*)) AS after",
         "lsn",
         "committed_at",
     )
@@ -111,11 +114,9 @@ def transcript(messages: DataFrame) -> DataFrame:
         for side in ("before", "after")
         for name in CUSTOMER_COLUMNS
     )
-    parsed = {
-        "key": F.from_json(F.col("msg_key").cast("string"), "payload struct<id bigint>"),
-        "value": F.from_json(F.col("msg_value").cast("string"), envelope),
-    }
-    numbered = number_rows(messages, "seq", key=["msg_key"], order=["msg_offset"])
-    return numbered.withColumns(parsed).selectExpr(
-        "topic", "key.payload.id", "seq", "value.payload.op", *members
-    )
+    key = F.from_json(F.col("msg_key").cast("string"), "payload struct<id bigint>")
+    value = F.from_json(F.col("msg_value").cast("string"), envelope)
+    parsed = computed_once(messages, "value", value)
+    parsed = parsed.select("topic", "msg_offset", key.payload.id.alias("id"), "value")
+    numbered = number_rows(parsed, "seq", key=["id"], order=["msg_offset"])
+    return numbered.selectExpr("topic", "id", "seq", "value.payload.op", *members)

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from rowtide.functions.json_values import with_default
 from rowtide.functions.times import day, to_micros
 from rowtide.model import VALUES, VERSION_KEY
-from rowtide.operators.keyed import differences, row_checksum
+from rowtide.operators.changes import typed_changes
+from rowtide.operators.keyed import (
+    DELETED,
+    apply_changes,
+    broadcast_if_small,
+    differences,
+    latest_per_key,
+    row_checksum,
+)
+from rowtide.workspace import materialize
 
 _ACTION = "CASE op WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update' ELSE 'delete' END"
 
@@ -82,23 +91,38 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     return customers.selectExpr("id", status, "version_count")
 
 
-def drifted_ranges(source: DataFrame, copy: DataFrame, bits: int) -> DataFrame:
-    """The aligned ranges of ``2 ** bits`` ids in which two tables differ, with both row counts.
+def row_hashes(rows: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``hash`` of its row, computed where the row is read."""
+    return rows.select("id", row_checksum(rows).alias("hash"))
 
-    Each side is reduced to a count and a checksum per range, so that only those are shuffled.
+
+def hashes_after(snapshot: DataFrame, row_changes: DataFrame) -> DataFrame:
+    """The `row_hashes` of a snapshot after changes. Rows are hashed before anything is shuffled."""
+    changes = typed_changes(row_changes).selectExpr("id", "after.*", "lsn", f"op = 'd' {DELETED}")
+    hashed = changes.select("id", row_checksum(snapshot).alias("hash"), "lsn", DELETED)
+    last = latest_per_key(hashed, ["id"], ["lsn"])
+    return apply_changes(materialize(row_hashes(snapshot)), last, ["id"])
+
+
+def drifted_ranges(source: DataFrame, copy: DataFrame, bits: Sequence[int] = (12, 4)) -> DataFrame:
+    """The aligned id ranges in which two tables' `row_hashes` differ, with both row counts.
+
+    Ranges of ``2 ** bits[0]`` ids are compared first, and only those that differ are split by the
+    next width. Each side is reduced to a count and a checksum per range before the shuffle.
     """
-    row_hash = row_checksum(source)
-    block = F.shiftleft(F.shiftright("id", bits), bits).alias("first_id")
-    signed = source.select(block, F.lit(1).alias("side"), row_hash.alias("hash")).unionByName(
-        copy.select(block, F.lit(-1).alias("side"), (-row_hash).alias("hash"))
-    )
-    ranges = signed.groupBy("first_id").agg(
-        F.expr("count_if(side > 0) AS source_rows"),
-        F.expr("count_if(side < 0) AS copy_rows"),
-        F.sum("hash").alias("imbalance"),
-    )
-    return ranges.where("imbalance != 0 OR source_rows != copy_rows").selectExpr(
-        "first_id", f"first_id + {2**bits - 1} AS last_id", "source_rows", "copy_rows"
+    rows = source.selectExpr("id", "1 AS side", "hash").union(copy.selectExpr("id", "-1", "-hash"))
+    rows = materialize(rows)
+    for width in bits:
+        rows = rows.withColumn("first_id", F.shiftleft(F.shiftright("id", width), width))
+        ranges = rows.groupBy("first_id").agg(
+            F.expr("count_if(side > 0) AS source_rows"),
+            F.expr("count_if(side < 0) AS copy_rows"),
+            F.sum("hash").alias("imbalance"),
+        )
+        drifted = materialize(ranges.where("imbalance != 0 OR source_rows != copy_rows"))
+        rows = rows.join(broadcast_if_small(drifted.select("first_id")), "first_id", "semi")
+    return drifted.selectExpr(
+        "first_id", f"first_id + {2 ** bits[-1] - 1} AS last_id", "source_rows", "copy_rows"
     )
 
 

@@ -18,15 +18,23 @@ _TRACKED_IDS = 10_000  # counts within 0.025% of the partition
 _FINGERPRINTS_PER_ID = 256  # at most 0.4% false matches
 
 _SHARD_BITS = 20
+_MERGERS = 1024
 
 # Parquet options that store a sorted list as the bit-packed gaps between its entries.
 DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
+def _merger() -> Column:
+    """Merging in two steps keeps one task from receiving a sketch from every upstream task."""
+    return F.spark_partition_id() % _MERGERS
+
+
 def daily_id_sketches(row_changes: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the ids changed on each day. Sketches merge over any set of days."""
-    days = typed_changes(row_changes).groupBy(F.to_date("committed_at").alias("commit_day"))
-    return days.agg(F.hll_sketch_agg("id", _HLL_BITS).alias("ids"))
+    day = F.to_date("committed_at").alias("commit_day")
+    parts = typed_changes(row_changes).groupBy(day, _merger())
+    parts = parts.agg(F.hll_sketch_agg("id", _HLL_BITS).alias("ids"))
+    return parts.groupBy("commit_day").agg(F.hll_union_agg("ids").alias("ids"))
 
 
 def distinct_ids_by_day(sketches: DataFrame, days: int) -> DataFrame:
@@ -51,11 +59,16 @@ def capture_lag(messages: DataFrame) -> DataFrame:
     committed = envelopes.source_number("ts_ms").alias("committed_ms")
     timed = changes.select(*POSITION, "msg_time", committed).where("committed_ms >= 0").distinct()
     lag = to_millis(F.col("msg_time")) - F.col("committed_ms")
-    groups = timed.groupBy("topic", F.to_date("msg_time").alias("msg_day")).agg(
+    parts = timed.groupBy("topic", F.to_date("msg_time").alias("msg_day"), _merger()).agg(
         F.count("*").alias("message_count"),
         F.kll_sketch_agg_bigint(lag, _LAG_SKETCH_SIZE).alias("lags"),
         F.max(lag).alias("max_ms"),
     )
+    groups = parts.groupBy("topic", "msg_day").agg(
+        F.sum("message_count").alias("message_count"),
+        F.kll_merge_agg_bigint("lags").alias("lags"),
+        F.max("max_ms").alias("max_ms"),
+    )
     percentiles = (_quantile("lags", share / 100).alias(f"p{share}_ms") for share in (50, 95, 99))
     return groups.select("topic", "msg_day", "message_count", *percentiles, "max_ms")
 
@@ -68,9 +81,13 @@ def hot_ids(messages: DataFrame, share: float = 0.005) -> DataFrame:
     ids = envelopes.decode(messages, envelopes.ID_ONLY).select(*POSITION, "id").distinct()
     bar = 0.9 * share
     most = int(1 / bar) + 1
-    partitions = ids.groupBy(*LOG_PARTITION).agg(
-        F.expr(f"approx_top_k(id, {most}, {max(_TRACKED_IDS, 40 * most)}) AS top"),
-        F.count("*").alias("partition_messages"),
+    tracked = max(_TRACKED_IDS, 40 * most)
+    parts = ids.groupBy(*LOG_PARTITION, _merger()).agg(
+        F.expr(f"approx_top_k_accumulate(id, {tracked}) AS ids"), F.count("*").alias("messages")
+    )
+    partitions = parts.groupBy(*LOG_PARTITION).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(ids, {tracked}), {most}) AS top"),
+        F.sum("messages").alias("partition_messages"),
     )
     top = F.inline("top").alias("id", "estimated_messages")
     candidates = partitions.select(*LOG_PARTITION, top, "partition_messages")
@@ -112,8 +129,7 @@ def candidate_days(fingerprints: DataFrame, ids: DataFrame) -> DataFrame:
 
 def even_chunks(rows: DataFrame, chunks: int) -> DataFrame:
     """Up to ``chunks`` ranges of ``id`` with near-equal row counts, which are exact."""
-    # Merging in two steps keeps one task from receiving a sketch from every input split.
-    partial = rows.groupBy(F.spark_partition_id() % 1024).agg(
+    partial = rows.groupBy(_merger()).agg(
         F.kll_sketch_agg_bigint("id", _ID_SKETCH_SIZE).alias("ids")
     )
     merged = partial.agg(F.kll_merge_agg_bigint("ids").alias("ids"), F.count("*").alias("parts"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from rowtide.model import MAX_NAME_LENGTH, VALUES
 from rowtide.operators import ranges
 from rowtide.operators.timeline import Timeline, highest, nearest
-from rowtide.workspace import materialize
 
 
 def failure_reason() -> Column:
@@ -41,8 +40,16 @@ def _assignments(requests: DataFrame) -> DataFrame:
     return ranges.tile(sound)
 
 
+def within_reach(source: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows from the lowest to the highest id that a sound request names, by a scan filter."""
+    first = F.min(F.coalesce("id_from", F.lit(-(2**63))))
+    last = F.max(F.coalesce("id_to", F.lit(2**63 - 1)))
+    low, high = _sound(requests).agg(first, last).first()
+    return source.where(F.col("id").between(F.lit(low), F.lit(high)))
+
+
 def after_requests(source: DataFrame, requests: DataFrame) -> DataFrame:
-    """The table after all sound requests: each value comes from the last request that set it.
+    """The rows that sound requests match, each value from the last request that set it.
 
     Requests are reduced per block before they meet any row, so many requests on the same rows, or
     on the whole table, cost no more than one.
@@ -50,7 +57,7 @@ def after_requests(source: DataFrame, requests: DataFrame) -> DataFrame:
     last_set = [F.max(name).alias(name) for name in VALUES]
     per_block = _assignments(requests).groupBy(*ranges.BLOCK).agg(*last_set)
     per_id = ranges.spread_over_ids(per_block, source).groupBy("id").agg(*last_set)
-    changed = source.join(per_id.select("id", F.struct(*VALUES).alias("new")), "id", "left")
+    changed = source.join(per_id.select("id", F.struct(*VALUES).alias("new")), "id")
     return changed.selectExpr(
         "id", *(f"if(new.{name} IS NULL, {name}, new.{name}.value) AS {name}" for name in VALUES)
     )
@@ -75,7 +82,7 @@ def changes_of_requests(source: DataFrame, requests: DataFrame) -> DataFrame:
     starts = source.selectExpr(
         "id", *(f"struct(bigint(NULL) AS request_id, {name} AS value) AS {name}" for name in VALUES)
     )
-    events = materialize(matches).unionByName(starts, allowMissingColumns=True)
+    events = matches.unionByName(starts, allowMissingColumns=True)
     earlier = {f"old_{name}": nearest(name) for name in VALUES}
     line = Timeline.of(events, ["id"], ["request_id"])
     rows = line.scan(back={**earlier, "has_row": highest("request_id IS NULL")}).rows

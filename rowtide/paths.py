@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_OBJECT_STORES = {"s3", "s3a", "s3n", "gs", "oss", "wasb", "wasbs"}
+
 _made_by_this_run: set[str] = set()
 
 
@@ -43,12 +45,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def holds_less_than(self, size: int) -> bool:
-        """Whether the files here add up to fewer bytes. Listing stops as soon as they don't."""
-        files = self._system.listFiles(self._path, True)
-        while size > 0 and files.hasNext():
-            size -= files.next().getLen()
-        return size > 0
+    @property
+    def has_atomic_rename(self) -> bool:
+        """False on object stores, which rename a folder by copying its files one by one."""
+        return self.uri.partition(":")[0].lower() not in _OBJECT_STORES
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

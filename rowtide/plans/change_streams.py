@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.plans.common_sql import CHANGE_CTES
 from rowtide.sources.datasets import load
 from rowtide.streaming.first_arrivals import SessionSink
+from rowtide.streaming.joins import OrdersWithCustomersSink
 from rowtide.streaming.replay import Replay
 from rowtide.streaming.states import AddressHistorySink, ChangelogSink, CohortSink, ReplicaSink
 from rowtide.workspace import scratch
@@ -97,3 +98,20 @@ STREAM_EDIT_SESSIONS_SQL = f"""
     SELECT id, min(committed_at) AS first_at, max(committed_at) AS last_at,
         count(*) AS change_count, count(*) FILTER (op = 'd') AS delete_count
     FROM numbered GROUP BY id, burst"""
+
+
+def stream_orders_with_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its customer's current details, while orders and changes arrive in turns."""
+    orders = load(spark, folder, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
+    changes, snapshot = _replayed_changes(spark, folder), load(spark, folder, "source_customers")
+    sink = OrdersWithCustomersSink(scratch(spark, "orders"), snapshot, changes.stream)
+    Replay.in_order(orders, ["o_orderkey"]).feed_beside(changes, sink)
+    return sink.joined()
+
+
+STREAM_ORDERS_WITH_CUSTOMERS_SQL = f"""
+    WITH {CHANGE_CTES}
+    SELECT o_orderkey, o_custkey, o_totalprice, state IS NOT NULL AS has_customer,
+        state.name, state.address
+    FROM orders LEFT JOIN (FROM steps QUALIFY step = max(step) OVER (PARTITION BY id))
+        ON o_custkey = id"""

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.target import set_up_target
 from rowtide.model import POSITION, TARGET
+from rowtide.paths import SharedPath
 from rowtide.sources.datasets import load
+from rowtide.sources.message_logs import StoredMessages
 from rowtide.streaming.replay import Replay
 from rowtide.tables.spec import TableSpec
 from rowtide.tables.table import Table
@@ -52,6 +54,11 @@ def snapshot_and_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     return load(spark, folder, "source_customers"), load(spark, folder, "row_changes")
 
 
+def stored_messages(spark: SparkSession, folder: str) -> StoredMessages:
+    """change_messages as a backlog that waits for the ingest."""
+    return StoredMessages(SharedPath(spark, f"{folder}/change_messages.parquet"))
+
+
 def replayed_messages(spark: SparkSession, folder: str, order: Sequence[str] = POSITION) -> Replay:
     """change_messages as a stream, by default in log order."""
     return Replay.in_order(load(spark, folder, "change_messages"), order)

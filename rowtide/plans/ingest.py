@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
 from rowtide.jobs import drills
-from rowtide.jobs.ingest import ingest
+from rowtide.jobs.ingest import commit_progress, ingest
+from rowtide.jobs.maintenance import CheckFailed
 from rowtide.jobs.target import quarantine_of
-from rowtide.model import CUSTOMERS, LOG_PARTITION, SOURCE, TARGET, TARGET_NAME
+from rowtide.model import (
+    CUSTOMERS,
+    LOG_PARTITION,
+    MESSAGES_PER_COMMIT,
+    POSITION,
+    SOURCE,
+    TARGET,
+    TARGET_NAME,
+)
 from rowtide.operators.keyed import attach
 from rowtide.operators.log_health import halting_points
-from rowtide.plans.common import filled_warehouse, new_table, replayed_messages, stored
+from rowtide.plans.common import (
+    filled_warehouse,
+    new_table,
+    replayed_messages,
+    stored,
+    stored_messages,
+)
 from rowtide.plans.common_sql import (
     MESSAGE_CTES,
     NEWEST_FIRST,
@@ -23,27 +40,42 @@ from rowtide.plans.common_sql import (
 )
 from rowtide.sources.datasets import load, load_messages
 from rowtide.sources.message_logs import ALL_TOPICS, MessageFolder
-from rowtide.streaming.runner import RESTARTS, run
+from rowtide.streaming.runner import CATCH_UP, run
 from rowtide.streaming.upserts import CountingSink, EvolvingSink, MirrorSink, UpsertSink
+from rowtide.tables.table import Table
 from rowtide.tables.warehouse import Warehouse
-from rowtide.workspace import scratch
+from rowtide.workspace import materialize, scratch
 
 _IS_STORED = f"""
     row_number() OVER (PARTITION BY id, updated_at ORDER BY {NEWEST_FIRST}) = 1 AND op != 'd'"""
 
 
+def _catch_up(spark: SparkSession, folder: str, max_messages: int) -> Table:
+    log, home = stored_messages(spark, folder), scratch(spark, "ingest")
+    arguments = log, ALL_TOPICS, Warehouse(home / "warehouse"), home / "checkpoint"
+    return ingest(*arguments, schedule=CATCH_UP, max_messages=max_messages)
+
+
+def _share_of_log(spark: SparkSession, folder: str, share: float) -> int:
+    messages = load(spark, folder, "change_messages").select(*POSITION).distinct()
+    return max(math.ceil(messages.count() * share), 1)
+
+
 def stream_changes_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: stream all topics into an empty day-partitioned table, and read it back."""
-    replay = replayed_messages(spark, folder)
-    source, warehouse = MessageFolder(replay.inbox), Warehouse(scratch(spark, "warehouse"))
-    table = ingest(source, ALL_TOPICS, warehouse, replay.checkpoint, schedule=replay.schedule())
-    return table.read()
+    return _catch_up(spark, folder, MESSAGES_PER_COMMIT).read()
 
 
 STREAM_CHANGES_TO_TABLE_SQL = f"""
     WITH {MESSAGE_CTES} SELECT id, {VALUE_LIST} FROM decoded QUALIFY {_IS_STORED}"""
 
 
+def stream_backlog_in_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Work off the whole log in commits of a quarter at most, and report what each commit did."""
+    table = _catch_up(spark, folder, _share_of_log(spark, folder, 0.25))
+    return commit_progress(table, load(spark, folder, "change_messages"))
+
+
 def resume_from_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest up to the table writer's saved offsets, stop, and resume when the rest has arrived.
 
@@ -61,7 +93,7 @@ def resume_from_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
             schema=CUSTOMERS,
             transform=lambda changes: changes.withColumn("run_no", F.lit(run_no)),
         )
-        run(log.stream(), sink, checkpoint)
+        run(log.paced(ALL_TOPICS, MESSAGES_PER_COMMIT), sink, checkpoint)
 
     saved = load(spark, folder, "saved_offsets").where("group_id = 'table_writer'")
     messages = load_messages(spark, folder)
@@ -88,9 +120,8 @@ RESUME_FROM_CHECKPOINT_SQL = f"""
 
 def recover_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     """Crash the ingest before, during and after a write; every message must still count once."""
-    table = drills.CrashingTable(new_table(spark, CountingSink.SPEC).location, drills.Crash)
-    sink = CountingSink(table, quarantine_of(table))
-    replayed_messages(spark, folder).feed(sink, RESTARTS)
+    table = new_table(spark, CountingSink.SPEC)
+    drills.recover_from_crashes(replayed_messages(spark, folder), table, quarantine_of(table))
     return table.read()
 
 
@@ -105,8 +136,11 @@ RECOVER_EXACTLY_ONCE_SQL = f"""
 
 def strict_ingest_halts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the strict ingest until it gives up, then report where each partition is stuck."""
-    drills.strict_failure(replayed_messages(spark, folder), new_table(spark, TARGET))
-    return halting_points(load_messages(spark, folder))
+    failure = drills.strict_failure(replayed_messages(spark, folder), new_table(spark, TARGET))
+    report = materialize(halting_points(load_messages(spark, folder)))
+    if not failure and not report.where("invalid_count > 0").isEmpty():
+        raise CheckFailed("the strict ingest went past an invalid message")
+    return report
 
 
 STRICT_INGEST_HALTS_SQL = f"""
@@ -124,9 +158,9 @@ STRICT_INGEST_HALTS_SQL = f"""
 
 
 def read_during_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the target while the ingest commits to it, and report that only whole commits showed."""
-    replay = replayed_messages(spark, folder)
-    return drills.read_while_ingesting(replay, filled_warehouse(spark, folder), TARGET_NAME)
+    """Sum up the target by day while the ingest commits to it. Only whole commits may show."""
+    log, warehouse = stored_messages(spark, folder), filled_warehouse(spark, folder)
+    return drills.read_while_ingesting(log, warehouse, TARGET_NAME, _share_of_log(spark, folder, 0.4))
 
 
 def stream_mirror_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import POSITION
@@ -37,6 +39,26 @@ CONSUMER_LAG_SQL = """
     FROM starts JOIN change_messages USING (topic, msg_partition) GROUP BY ALL"""
 
 
+def offsets_at_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a reader must start in each partition to get all that was sent since two moments."""
+    moments = datetime(2024, 2, 15), datetime(2024, 2, 28, 23)
+    return log_health.offsets_at(load(spark, folder, "change_messages"), moments)
+
+
+OFFSETS_AT_TIME_SQL = """
+    WITH timed AS (
+        SELECT *, unnest([TIMESTAMP '2024-02-15', TIMESTAMP '2024-02-28 23:00:00']) AS moment
+        FROM (SELECT DISTINCT topic, msg_partition, msg_offset, msg_time FROM change_messages)),
+    started AS (
+        SELECT *, coalesce(min(msg_offset) FILTER (msg_time >= moment) OVER place,
+                           max(msg_offset) OVER place + 1) AS start_offset
+        FROM timed WINDOW place AS (PARTITION BY moment, topic, msg_partition))
+    SELECT moment, topic, msg_partition, start_offset,
+        min(msg_time) FILTER (msg_offset = start_offset) AS start_time,
+        count(*) FILTER (msg_offset >= start_offset) AS pending_messages
+    FROM started GROUP BY ALL"""
+
+
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of offsets that are missing from each partition."""
     return log_health.missing_offsets(load(spark, folder, "change_messages"))

@@ -9,10 +9,18 @@ from rowtide.model import VALUES
 from rowtide.operators import reconciliation
 from rowtide.operators.keyed import differences
 from rowtide.operators.merge_effects import merged
-from rowtide.plans.common import filled_target, published
-from rowtide.plans.common_sql import DEFAULTED_COLUMNS, MESSAGE_CTES, merged_sql, state_sql
+from rowtide.plans.common import filled_target, published, snapshot_and_changes
+from rowtide.plans.common_sql import (
+    CHANGE_CTES,
+    DEFAULTED_COLUMNS,
+    MESSAGE_CTES,
+    merged_sql,
+    state_sql,
+)
 from rowtide.sources.datasets import load, load_messages
 
+_IN_FIRST_HOUR = "committed_at < '2024-03-01 01:00:00'"
+
 # differing: the ids that differ between the latest dump (a) and the source (b).
 _DIFFERING_CTES = f"""
     latest AS (SELECT max(dump_date) AS dump_date FROM customer_dumps),
@@ -52,15 +60,20 @@ POLLING_MISSES_SQL = f"""
 
 
 def drifted_id_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranges of 16 ids in which the latest dump no longer matches the source, by checksums."""
-    _, old = reconciliation.latest_dump(load(spark, folder, "customer_dumps"))
-    return reconciliation.drifted_ranges(load(spark, folder, "source_customers"), old, bits=4)
+    """The ranges of 16 ids in which a copy has drifted an hour after it was taken, by checksums."""
+    copy, changes = snapshot_and_changes(spark, folder)
+    source = reconciliation.hashes_after(copy, changes.where(_IN_FIRST_HOUR))
+    return reconciliation.drifted_ranges(source, reconciliation.row_hashes(copy))
 
 
 DRIFTED_ID_RANGES_SQL = f"""
-    WITH {_DIFFERING_CTES}
+    WITH {CHANGE_CTES},
+    live AS (
+        SELECT id, state AS b FROM steps WHERE lsn IS NULL OR {_IN_FIRST_HOUR}
+        QUALIFY step = max(step) OVER (PARTITION BY id)),
+    copied AS (SELECT id, state AS a FROM steps WHERE lsn IS NULL)
     SELECT id & ~15 AS first_id, id | 15 AS last_id, count(b) AS source_rows, count(a) AS copy_rows
-    FROM dumped FULL JOIN live USING (id) GROUP BY ALL HAVING bool_or(a IS DISTINCT FROM b)"""
+    FROM copied FULL JOIN live USING (id) GROUP BY ALL HAVING bool_or(a IS DISTINCT FROM b)"""
 
 
 def validate_source_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.jobs import drills, maintenance
+from rowtide.jobs import maintenance
 from rowtide.jobs.ingest import merge_messages
 from rowtide.jobs.target import preview, read_id_range, set_up_target
 from rowtide.model import TARGET, TARGET_NAME
@@ -17,17 +17,21 @@ from rowtide.operators import versions
 from rowtide.plans.common import filled_target, filled_warehouse, new_table, stored
 from rowtide.plans.common_sql import CHANGE_CTES
 from rowtide.sources.datasets import load, load_messages
+from rowtide.tables.commits import CommitConflict
 from rowtide.tables.spec import TableSpec, by_month
-from rowtide.workspace import materialize, scratch
+from rowtide.workspace import scratch
 
 
 def _day() -> Column:
     return F.to_date("updated_at").alias("partition_day")
 
 
+def _folder_day() -> Column:
+    return F.expr("date(substring_index(folder, '=', -1)) AS partition_day")
+
+
 def _files_by_day(files: DataFrame, name: str) -> DataFrame:
-    day = F.expr("date(substring_index(folder, '=', -1)) AS partition_day")
-    return files.groupBy(day).agg(F.count("*").alias(name))
+    return files.groupBy(_folder_day()).agg(F.count("*").alias(name))
 
 
 def setup_target_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,22 +152,23 @@ EXPIRE_OLD_VERSIONS_SQL = """
 
 
 def expire_commits_and_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    """Free the files of old commits and of a merge that crashed, keeping all current rows.
+    """Free the files of old commits and of a write that failed, keeping all current rows.
 
-    One row per day that had files: its ``row_count`` afterwards, and its data files in storage
-    as ``files_before`` and ``files_after``.
+    One row per day that had files: its ``row_count`` afterwards, its data files in storage as
+    ``files_before`` and ``files_after``, the ``freed_bytes``, and the ``unfreed_files`` and
+    ``unfreed_bytes`` that no commit needs but that this process may not remove.
     """
-    table, messages = filled_target(spark, folder), load_messages(spark, folder)
-    with suppress(drills.PlannedCrash):
-        merge_messages(drills.CrashingTable(table.location, [drills.Crash.DURING_WRITE]), messages)
-    merge_messages(table, messages)
-
-    before = materialize(_files_by_day(table.files(only_current=False), "files_before"))
-    maintenance.free_storage(table, keep_last=1)
-    after = _files_by_day(table.files(only_current=False), "files_after")
+    table = filled_target(spark, folder)
+    overtaken = table.commit()
+    merge_messages(table, load_messages(spark, folder))
+    # A compaction that began before the merge loses to it, and leaves its files behind.
+    with suppress(CommitConflict):
+        table.rewrite(overtaken, sorted(overtaken.partitions)[-1:], lambda rows: rows, "compact")
+
+    days = maintenance.freed_by_partition(table, keep_last=1).withColumn("folder", _folder_day())
+    days = days.withColumnRenamed("folder", "partition_day")
     rows = table.read().groupBy(_day()).agg(F.count("*").alias("row_count"))
-    days = before.join(after, "partition_day", "left").join(rows, "partition_day", "left")
-    return days.fillna(0).select("partition_day", "row_count", "files_before", "files_after")
+    return rows.join(days, "partition_day", "right").fillna(0)
 
 
 def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:

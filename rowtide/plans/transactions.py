@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.jobs.target import quarantine_of
 from rowtide.operators import transactions
-from rowtide.plans.common import snapshot_and_changes
-from rowtide.plans.common_sql import CHANGE_CTES
+from rowtide.plans.common import new_table, replayed_messages, snapshot_and_changes
+from rowtide.plans.common_sql import (
+    CHANGE_CTES,
+    MESSAGE_CTES,
+    NEWEST_FIRST,
+    VALUE_LIST,
+    integer_sql,
+)
 from rowtide.sources.datasets import load
+from rowtide.streaming.replay import Replay
+from rowtide.streaming.whole_transactions import WholeTransactionSink
+
+log = logging.getLogger(__name__)
 
 
 def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +99,35 @@ RESOLVE_REKEYED_IDS_SQL = f"""
         SELECT w.lsn, w.prior_id, l.id, l.successor, hops + 1
         FROM walks w JOIN linked l ON l.lsn = w.successor)
     SELECT lsn, prior_id, id AS final_id, hops FROM walks WHERE successor IS NULL"""
+
+
+def stream_whole_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the messages into a target that never shows half of a source transaction."""
+    table = new_table(spark, WholeTransactionSink.SPEC)
+    marks = Replay.in_order(load(spark, folder, "transaction_messages"), ["msg_time"], pieces=2)
+    sink = WholeTransactionSink(table, quarantine_of(table), marks.stream)
+    replayed_messages(spark, folder).feed_beside(marks, sink)
+    log.info("%d transactions are still held", sink.held().count())
+    return table.read()
+
+
+def _integer_at(path: str) -> str:
+    return integer_sql(f"json_extract(doc, '$.payload.{path}')")
+
+
+STREAM_WHOLE_TRANSACTIONS_SQL = f"""
+    WITH {MESSAGE_CTES},
+    usable AS (
+        SELECT *, {_integer_at("source.txId")} AS tx_id, {_integer_at("source.lsn")} AS lsn
+        FROM decoded WHERE tx_id IS NOT NULL AND lsn IS NOT NULL),
+    marks AS (
+        SELECT {_integer_at("txId")} AS tx_id, {_integer_at("event_count")} AS event_count
+        FROM (SELECT try(decode(msg_value)) AS text, if(json_valid(text), text, NULL) AS doc
+              FROM transaction_messages)
+        WHERE (doc ->> '$.payload.status') = 'END'),
+    counted AS (SELECT tx_id, count(DISTINCT lsn) AS arrived FROM usable WHERE op != 'r' GROUP BY 1)
+    SELECT id, {VALUE_LIST}, tx_id FROM usable
+    WHERE op = 'r'
+        OR tx_id IN (SELECT tx_id FROM marks JOIN counted USING (tx_id) WHERE event_count <= arrived)
+    QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY lsn DESC, {NEWEST_FIRST}) = 1
+        AND op != 'd'"""

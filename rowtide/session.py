@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import threading
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +20,7 @@ DEFAULT_SETTINGS = {
 }
 
 ROWS_PER_TASK = "spark.rowtide.rowsPerTask"
+SPREAD_ROWS = "spark.rowtide.spreadRows"
 BROADCAST_BYTES = "spark.rowtide.broadcastBytes"
 
 _lock = threading.Lock()
@@ -57,6 +58,14 @@ def fits_one_task(spark: SparkSession, row_count: int) -> bool:
     return row_count <= int(spark.conf.get(ROWS_PER_TASK, "25000"))
 
 
+def spread_if_few(rows: DataFrame, row_count: int, by: Sequence[str]) -> DataFrame:
+    """Deal rows to all cores if they are so few that one or two tasks would scan them all."""
+    spark = rows.sparkSession
+    if row_count < int(spark.conf.get(SPREAD_ROWS, "1000000")):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *by)
+    return rows
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be copied to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

@@ -4,40 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.model import CUSTOMERS, MESSAGES, POSITION, VALUE_COLUMNS
-from rowtide.paths import SharedPath
-
-_DECLARED = {
+from rowtide.model import (
+    CUSTOMERS,
+    MESSAGES,
+    POSITION,
+    ROW_CHANGES,
+    SNAPSHOT_CHUNKS,
+    SNAPSHOT_ROWS,
+    VALUE_COLUMNS,
+)
+from rowtide.session import spread_if_few
+
+SCHEMAS = {
     "change_messages": MESSAGES,
+    "transaction_messages": MESSAGES,
     "lake_customers": CUSTOMERS,
     "source_customers": CUSTOMERS,
     "customer_dumps": f"id bigint, dump_date date, {VALUE_COLUMNS}",
     "customer_intake": f"line_no bigint, {VALUE_COLUMNS}",
-    "row_changes": f"""lsn bigint, tx_id bigint, committed_at timestamp_ntz, op string, id bigint,
-        prior_id bigint, old_row struct<{VALUE_COLUMNS}>, new_row struct<{VALUE_COLUMNS}>""",
+    "row_changes": ROW_CHANGES,
     "update_requests": """request_id bigint, issued_at timestamp_ntz, id_from bigint, id_to bigint,
         set_columns array<string>, new_name string, new_date_of_joining date,
         new_updated_at timestamp_ntz, new_address string""",
     "saved_offsets": """group_id string, topic string, msg_partition int, next_offset bigint,
         saved_at timestamp_ntz""",
+    "snapshot_chunks": SNAPSHOT_CHUNKS,
+    "snapshot_rows": SNAPSHOT_ROWS,
 }
-_ONE_SPLIT_BYTES = 128 * 2**20
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name``, with its declared schema if it is one of the pipeline's own."""
-    reader = spark.read.schema(_DECLARED[name]) if name in _DECLARED else spark.read
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
 def load_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The message log, ready for parsing.
-
-    A log that fits in one input split would be parsed by one or two tasks, so it is spread over
-    all cores first. A larger one is parsed where it is read.
-    """
+    """The message log, ready for parsing: a short one is spread over all cores first."""
     messages = load(spark, folder, "change_messages")
-    cores = spark.sparkContext.defaultParallelism
-    if SharedPath(spark, f"{folder}/change_messages.parquet").holds_less_than(_ONE_SPLIT_BYTES):
-        return messages.repartition(cores, *POSITION)
-    return messages
+    return spread_if_few(messages, messages.count(), POSITION)

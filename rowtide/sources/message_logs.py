@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowtide.functions.times import from_micros
 from rowtide.model import LOG_PARTITION, MESSAGES, POSITION
+from rowtide.operators.offsets import as_offsets, in_pieces, offset_in
 from rowtide.paths import SharedPath
+from rowtide.session import split_count
+from rowtide.sources.files import file_stream, path_stream
+from rowtide.streaming.runner import Paced
+from rowtide.tables.commits import Offsets
 
 ALL_TOPICS = ()
 
+_PUBLISH = "publish-"
+_END_OFFSETS = "_end_offsets.json"
 
-class MessageLog(Protocol):
+
+class MessageSource(Protocol):
+    def paced(
+        self, topics: Sequence[str], limit: int, start: Offsets | None = None
+    ) -> DataFrame | Paced:
+        """All messages of ``topics``, from the earliest or ``start``, at most ``limit`` to a batch."""
+
+
+class MessageLog(MessageSource, Protocol):
     def stream(self, topics: Sequence[str]) -> DataFrame:
         """The messages of ``topics`` as a stream with the schema `MESSAGES`, from the earliest."""
 
@@ -28,43 +43,82 @@ class MessageLog(Protocol):
         """Add messages to the log."""
 
 
-def file_stream(folder: SharedPath, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``."""
-    folder.make_folder()
-    return folder.spark.readStream.schema(schema).parquet(str(folder), recursiveFileLookup=True)
+def _of_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
+    return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
 @dataclass(frozen=True)
-class MessageFolder:
-    """A log in files. A stream takes all new files at once, which keeps its batches in order."""
+class StoredMessages:
+    """Messages in a Parquet file or under a folder, to be read where they are."""
 
-    folder: SharedPath
-
-    def stream(self, topics: Sequence[str] = ALL_TOPICS) -> DataFrame:
-        messages = file_stream(self.folder, MESSAGES)
-        return messages.where(F.col("topic").isin(*topics)) if topics else messages
+    location: SharedPath
 
     def read(self) -> DataFrame:
-        self.folder.make_folder()
-        reader = self.folder.spark.read.schema(MESSAGES)
-        return reader.parquet(str(self.folder), recursiveFileLookup=True)
+        reader = self.location.spark.read.schema(MESSAGES)
+        return reader.parquet(str(self.location), recursiveFileLookup=True)
+
+    def paced(self, topics: Sequence[str], limit: int, start: Offsets | None = None) -> Paced:
+        """The stream notes which files are new, and those are then read in log order."""
+
+        def divide(files: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+            paths = [path for (path,) in files.collect()]
+            messages = _of_topics(self.location.spark.read.schema(MESSAGES).parquet(*paths), topics)
+            if start:
+                messages = messages.where(~(F.col("msg_offset") < offset_in(start)).eqNullSafe(True))
+            return in_pieces(messages, limit)
+
+        return Paced(path_stream(self.location), divide)
+
+
+class MessageFolder(StoredMessages):
+    """A log in files, with one publisher at a time.
+
+    Each publish is a numbered folder that appears by a single rename, so a stream sees all of it or
+    nothing. It carries the log's end offsets, so the next publish reads no earlier message.
+    """
+
+    def __init__(self, location: SharedPath):
+        if not (location.has_atomic_rename and location.absolute().has_atomic_rename):
+            raise ValueError(f"a message folder needs atomic renames, which {location} lacks")
+        super().__init__(location)
+        location.make_folder()
+
+    def stream(self, topics: Sequence[str] = ALL_TOPICS) -> DataFrame:
+        """A batch takes all new files at once, which keeps the batches in order."""
+        return _of_topics(file_stream(self.location, MESSAGES), topics)
 
     def next_offsets(self, topic: str) -> dict[int, int]:
-        partitions = self.read().where(F.col("topic") == topic).groupBy("msg_partition")
-        return dict(partitions.agg(F.max("msg_offset") + 1).collect())
+        return {int(number): last + 1 for number, last in self._end()[1].get(topic, {}).items()}
 
     def publish(self, messages: DataFrame) -> None:
-        # Readers skip names that begin with an underscore, so the files appear all together.
-        hidden = self.folder.new_child("_messages")
+        number, earlier = self._end()
+        # Readers skip names that begin with an underscore.
+        draft = self.location.new_child("_draft")
+        hidden = draft / "messages"
         messages.select(*MESSAGES.fieldNames()).write.parquet(str(hidden))
-        hidden.move_to(self.folder / hidden.name.removeprefix("_"))
+        ends = _end_offsets(StoredMessages(hidden).read(), earlier)
+        (hidden / _END_OFFSETS).create_text(json.dumps(ends))
+        hidden.move_to(self.location / f"{_PUBLISH}{number + 1:010}")
+        draft.remove()
+
+    def _end(self) -> tuple[int, Offsets]:
+        """The number of the last publish, and the highest offsets in the log."""
+        if names := self.location.glob(f"{_PUBLISH}*"):
+            ends = json.loads((self.location / names[-1] / _END_OFFSETS).read_text())
+            return int(names[-1].removeprefix(_PUBLISH)), ends
+        # Files that were put here by other means are read once, before the first publish.
+        return 0, _end_offsets(self.read(), {}) if self.location.glob("[!_.]*") else {}
+
+
+def _end_offsets(messages: DataFrame, earlier: Offsets) -> Offsets:
+    return as_offsets(messages.groupBy(*LOG_PARTITION).max("msg_offset").collect(), earlier)
 
 
 @dataclass(frozen=True)
 class Broker:
     """A Kafka cluster. The session needs the ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector as they are, such as ``maxOffsetsPerTrigger`` or credentials.
+    ``options`` go to the connector as they are, such as credentials.
     """
 
     spark: SparkSession
@@ -90,6 +144,14 @@ class Broker:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(topics))
         return from_kafka_records(reader.load())
 
+    def limited(self, limit: int, start: Offsets | None = None) -> Broker:
+        """The same cluster, read ``limit`` messages at a time and, if given, from ``start``."""
+        starting = {"startingOffsets": json.dumps(start)} if start else {}
+        return replace(self, options={"maxOffsetsPerTrigger": str(limit), **starting, **self.options})
+
+    def paced(self, topics: Sequence[str], limit: int, start: Offsets | None = None) -> DataFrame:
+        return self.limited(limit, start).stream(topics)
+
     def next_offsets(self, topic: str) -> dict[int, int]:
         """Empty: the broker assigns offsets itself, and ours only set the order of sending."""
         return {}
@@ -114,7 +176,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as rows for Spark's Kafka sink. A partition keeps its order only with one sender."""
-    ordered = messages.repartition(*LOG_PARTITION).sortWithinPartitions(*POSITION)
+    senders = split_count(messages.sparkSession)
+    ordered = messages.repartitionById(senders, "msg_partition").sortWithinPartitions(*POSITION)
     return ordered.selectExpr(
         "topic", "msg_partition AS partition", "msg_key AS key", "msg_value AS value"
     )

@@ -1,24 +1,24 @@
 """Sinks that count every message or change once, however late its copies come.
 
-Without a watermark, Spark's state store would have to keep every key on the executors for ever.
-These sinks remember what they have seen in a table instead, and read only the part of it that a
-batch can collide with.
+Where a copy has the time of its original, a sink remembers what it has seen in a table by day, and
+reads only the days of its batch. Otherwise it asks Spark's state store.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import window_number, window_start
+from rowtide.functions.times import EPOCH, to_micros, window_number, window_start
 from rowtide.model import COMMIT_INTERVAL_SECONDS, MESSAGE_ARCHIVE, MESSAGES, POSITION
 from rowtide.operators import envelopes
 from rowtide.operators.changes import typed_changes
-from rowtide.operators.keyed import DELETED
+from rowtide.operators.keyed import DELETED, drop_superseded, earliest_per_key
 from rowtide.paths import SharedPath
+from rowtide.streaming.memory import Memory
 from rowtide.streaming.runner import Sink
 from rowtide.tables.commits import Batch
 from rowtide.tables.spec import TableSpec, by_day
@@ -29,16 +29,15 @@ from rowtide.workspace import cached
 class FirstArrivalSink(Sink):
     """Passes on one row for each key that is not in the table ``seen``, then adds it there."""
 
-    def __init__(self, seen: Table, order: Sequence[str] = ()):
+    def __init__(self, seen: Table):
         self.seen = seen
-        self.order = order
 
     @abstractmethod
     def apply_new(self, rows: DataFrame, batch: Batch) -> None:
         """Like `apply`, for rows that arrive for the first time."""
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self.seen.unseen(rows, self.order)) as new:
+        with cached(self.seen.unseen(rows)) as new:
             self.apply_new(new, batch)
             self.seen.append(new, batch)
 
@@ -53,27 +52,35 @@ class ArchiveSink(Sink):
         self.archive.append(self.archive.unseen(rows), batch)
 
 
-class RedeliverySink(FirstArrivalSink):
+class RedeliverySink(Sink):
     """Copies valid messages to a cleaned log, except those that the capture sent again.
 
     Messages with the same topic, op, id and lsn are one change. One without an lsn stands alone.
     """
 
+    is_stateful = True
+
+    _CHANGE = ("topic", "op", "id", "origin")
+
     def __init__(self, folder: SharedPath):
         columns = "topic string, op string, id bigint, origin string"
-        seen = TableSpec.of(columns, ["topic", "op", "id", "origin"])
-        super().__init__(Table.create(folder / "seen", seen), order=POSITION)
+        self.memory = Memory(folder / "seen", columns, self._CHANGE)
         self.cleaned = Table.create(folder / "cleaned", TableSpec(MESSAGES, POSITION))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lsn = envelopes.source_number("lsn").cast("string")
         origin = F.coalesce(lsn, F.concat_ws("@", "msg_partition", "msg_offset"))
-        return envelopes.decode(stream, envelopes.ID_ONLY).select(
+        changes = envelopes.decode(stream, envelopes.ID_ONLY).select(
             *MESSAGES.fieldNames(), F.col(envelopes.OP).alias("op"), "id", origin.alias("origin")
         )
+        return self.memory.recall(changes)
 
-    def apply_new(self, rows: DataFrame, batch: Batch) -> None:
-        self.cleaned.append(rows, batch)
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        changes, seen = self.memory.split(rows)
+        firsts = earliest_per_key(changes, self._CHANGE, POSITION)
+        with cached(drop_superseded(firsts, seen, self._CHANGE)) as new:
+            self.cleaned.append(new, batch)
+            self.memory.remember(new)
 
 
 class MessageCountSink(FirstArrivalSink):
@@ -113,7 +120,8 @@ class MessageCountSink(FirstArrivalSink):
 class SessionSink(FirstArrivalSink):
     """Groups each customer's row changes into sessions, split by pauses longer than the gap.
 
-    Changes may arrive in any order, and a late one may unite two stored sessions.
+    Changes may arrive in any order, and a late one may unite two stored sessions. Sessions are
+    stored by the day on which they end, so a batch reads no day before its own earliest change.
     """
 
     def __init__(self, folder: SharedPath, gap_seconds: int = 30 * 60):
@@ -122,7 +130,8 @@ class SessionSink(FirstArrivalSink):
         super().__init__(Table.create(folder / "seen", seen))
         columns = """id bigint, first_at timestamp_ntz, last_at timestamp_ntz,
             change_count bigint, delete_count bigint"""
-        self.sessions = Table.create(folder / "sessions", TableSpec.of(columns, ["id", "first_at"]))
+        spec = TableSpec.of(columns, ["id", "last_at"], [by_day("last_at")])
+        self.sessions = Table.create(folder / "sessions", spec)
         self.gap_seconds = gap_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -138,11 +147,18 @@ class SessionSink(FirstArrivalSink):
             F.expr("count_if(op = 'd') AS delete_count"),
         )
         columns = self.sessions.spec.columns
-        is_in_reach = F.col("last_at") >= rows.agg(F.min("committed_at") - self._gap()).scalar()
-        stored = self.sessions.lookup(rows.select("id")).where(is_in_reach)
+        stored = self.in_reach(rows)
         old, new = stored.selectExpr("*", "false AS is_new"), pieces.selectExpr(*columns, "true")
         self.sessions.upsert(self._united(old.union(new)), batch)
 
+    def in_reach(self, rows: DataFrame) -> DataFrame:
+        """The stored sessions of the customers of ``rows`` that end late enough to meet one."""
+        earliest = rows.agg(to_micros(F.min("committed_at"))).first()[0]
+        start = datetime.max if earliest is None else EPOCH + timedelta(microseconds=earliest)
+        start -= min(timedelta(seconds=self.gap_seconds), start - datetime.min)
+        recent = self.sessions.read_between("last_at", start, None)
+        return recent.join(rows.select("id").distinct(), "id", "semi")
+
     def _gap(self) -> Column:
         return F.expr(f"INTERVAL {self.gap_seconds} SECONDS")
 
@@ -155,16 +171,18 @@ class SessionSink(FirstArrivalSink):
             "session", F.count_if("begins").over(by_start)
         )
 
-        # A session's first piece is stored with the totals; stored pieces after it are deleted.
+        # A session is stored with its totals; the stored pieces that end earlier are deleted.
         session = Window.partitionBy("id", "session")
-        is_absorbed = ~F.col("is_new") & (F.col("first_at") > F.min("first_at").over(session))
-        changes = numbered.select(
-            "id",
-            "first_at",
+        totals = F.struct(
+            F.min("first_at").over(session).alias("first_at"),
             F.max("last_at").over(session).alias("last_at"),
             F.sum("change_count").over(session).alias("change_count"),
             F.sum("delete_count").over(session).alias("delete_count"),
-            is_absorbed.alias(DELETED),
-            (F.max("is_new").over(session) & (F.col("begins") | is_absorbed)).alias("is_change"),
         )
-        return changes.where("is_change")
+        changed = numbered.withColumns({"whole": totals, "grew": F.max("is_new").over(session)})
+        piece = "struct(first_at, last_at, change_count, delete_count)"
+        absorbed = f"if(NOT is_new AND last_at < whole.last_at, {piece}, NULL)"
+        changes = changed.where("grew").selectExpr(
+            "id", f"stack(2, if(begins, whole, NULL), false, {absorbed}, true) AS (row, {DELETED})"
+        )
+        return changes.where("row IS NOT NULL").select("id", "row.*", DELETED)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.timeline import Cuts
-from rowtide.sources.message_logs import file_stream
+from rowtide.session import spread_if_few
+from rowtide.sources.files import file_stream
 from rowtide.streaming.runner import Schedule, Sink, run
 from rowtide.workspace import scratch
 
 PIECES = 3
 
-_ROWS_PER_SPLIT = 1_000_000
-
 
 class Replay:
     """A stored log, cut into pieces that arrive one at a time in the folder ``inbox``.
@@ -46,10 +46,7 @@ class Replay:
         """Consecutive pieces of about equal size. Rows that tie in ``order`` arrive together."""
         row_count = rows.count()
         cuts = Cuts.sample(rows.select(*order), row_count, pieces)
-        if row_count < _ROWS_PER_SPLIT:
-            # One task would scan so short a log, and each batch would then run in one task too.
-            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *order)
-        ranked = cuts.with_slice(rows, "piece", F.struct(*order))
+        ranked = cuts.with_slice(spread_if_few(rows, row_count, order), "piece", F.struct(*order))
         return cls(ranked, -F.col("piece") if backwards else F.col("piece"))
 
     def schedule(self, restarts: int = 0) -> Schedule:
@@ -60,7 +57,18 @@ class Replay:
         """Stream all pieces into ``sink``."""
         run(self.stream, sink, self.checkpoint, self.schedule(restarts))
 
-    def _deliver(self) -> None:
+    def _deliver(self) -> bool:
         if move := next(self._moves, None):
             held, arrived = move
             held.move_to(arrived)
+        return bool(move)
+
+    def feed_beside(self, other: Replay, sink: Sink) -> None:
+        """Stream all pieces into a ``sink`` that also reads ``other``. The two deliver in turns."""
+        turns = deque([self, other])
+
+        def deliver() -> None:
+            turns.rotate()
+            any(replay._deliver() for replay in turns)
+
+        run(self.stream, sink, self.checkpoint, Schedule(interval_seconds=0, refill=deliver))

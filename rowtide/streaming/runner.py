@@ -11,7 +11,8 @@ import json
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -20,17 +21,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.model import COMMIT_INTERVAL_SECONDS
 from rowtide.paths import SharedPath
+from rowtide.session import tuned
 from rowtide.tables.commits import Batch
 from rowtide.workspace import cached
 
 log = logging.getLogger(__name__)
 
+# State is kept on the executors' disks, and a batch uploads only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_ROWS_PER_ARRIVAL = 2**64
+
 
 class Sink(ABC):
-    """What a stream does with its rows."""
+    """What a stream does with its rows. One that uses Spark's state store ``is_stateful``."""
+
+    is_stateful = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Row-by-row work, planned once. Each batch of its result is cached for `apply`."""
+        """Work that is planned once. Each batch of its result is cached for `apply`."""
         return stream
 
     @abstractmethod
@@ -58,13 +71,25 @@ class Schedule:
         return {"processingTime": f"{self.interval_seconds} seconds"}
 
 
+@dataclass(frozen=True)
+class Paced:
+    """A stream of arrivals, each of which ``divide`` turns into batches of bounded size.
+
+    A batch comes with the number of the arrival's rows that it and those before it hold. That
+    identifies it even if a restart divides the same arrival by another limit.
+    """
+
+    arrivals: DataFrame
+    divide: Callable[[DataFrame], Iterable[tuple[int, DataFrame]]]
+
+
 RESTARTS = 3
 CATCH_UP = Schedule()
 CONTINUOUS = Schedule(COMMIT_INTERVAL_SECONDS, RESTARTS, pause_seconds=30)
 
 
 def start(
-    stream: DataFrame, sink: Sink, checkpoint: SharedPath, schedule: Schedule = CATCH_UP
+    stream: DataFrame | Paced, sink: Sink, checkpoint: SharedPath, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
     """Start the stream in the background, from where its checkpoint left off."""
     metadata = checkpoint / "metadata"
@@ -73,16 +98,32 @@ def start(
         # A new checkpoint counts from 0 again but has a new id, even at the same location.
         batch = Batch(json.loads(metadata.read_text())["id"], number)
         with cached(rows):
-            sink.apply(rows, batch)
+            # Counting runs every partition, as the state store needs even if the batch is skipped.
+            if not sink.is_stateful or rows.count():
+                with tuned(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
+                    sink.apply(rows, batch)
         if schedule.refill:
             schedule.refill()
 
-    writer = sink.prepare(stream).writeStream.foreachBatch(apply).trigger(**schedule.trigger)
-    return writer.start(checkpointLocation=str(checkpoint))
+    def apply_in_parts(arrival: DataFrame, number: int) -> None:
+        for rows_so_far, rows in stream.divide(arrival):
+            apply(sink.prepare(rows), number * _ROWS_PER_ARRIVAL + rows_so_far)
+
+    if not isinstance(stream, Paced):
+        writer = sink.prepare(stream).writeStream.foreachBatch(apply)
+    elif sink.is_stateful:
+        raise ValueError("a stateful sink must read the stream itself")
+    else:
+        writer = stream.arrivals.writeStream.foreachBatch(apply_in_parts)
+    with ExitStack() as settings:
+        for name, value in _STATE_STORE.items():
+            settings.enter_context(tuned(checkpoint.spark, name, value))
+        writer = writer.outputMode("update").trigger(**schedule.trigger)
+        return writer.start(checkpointLocation=str(checkpoint))
 
 
 def run(
-    stream: DataFrame, sink: Sink, checkpoint: SharedPath, schedule: Schedule = CATCH_UP
+    stream: DataFrame | Paced, sink: Sink, checkpoint: SharedPath, schedule: Schedule = CATCH_UP
 ) -> None:
     """Run the stream until it has caught up or is stopped. Raises once the restarts are used up."""
     for restarts_left in reversed(range(schedule.restarts + 1)):

@@ -1,22 +1,34 @@
 """Sinks for typed row changes that need each customer's earlier state.
 
-That state is kept in a table with the lsn that it has reached, so repeated changes have no effect.
-All but `ReplicaSink` need each customer's changes to arrive in lsn order.
+That state is kept in Spark's state store with the lsn that it has reached, so a batch reads only the
+states of its own customers, and repeated changes have no effect. All but `ReplicaSink` need each
+customer's changes to arrive in lsn order.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.model import VALUE_COLUMNS, VALUES
-from rowtide.operators.changes import continued, last_changes, only_value
+from rowtide.functions.evaluation import computed_once
+from rowtide.model import VALUE_COLUMNS
+from rowtide.operators.changes import (
+    advances,
+    continued,
+    last_changes,
+    last_states,
+    only_value,
+    snapshot_states,
+)
 from rowtide.operators.history import retractions, stretches
 from rowtide.operators.keyed import DELETED, latest_per_key
 from rowtide.paths import SharedPath
+from rowtide.streaming.memory import Memory
 from rowtide.streaming.runner import Sink
 from rowtide.tables.commits import SNAPSHOT, Batch
-from rowtide.tables.spec import TableSpec
+from rowtide.tables.spec import TableSpec, by_range
 from rowtide.tables.table import Table
 from rowtide.workspace import cached
 
@@ -27,32 +39,49 @@ class ReplicaSink(Sink):
     Deleted customers stay, flagged ``is_deleted``, so that an older write cannot bring them back.
     """
 
+    is_stateful = True
+
     def __init__(self, folder: SharedPath, snapshot: DataFrame | None = None):
         columns = f"id bigint, lsn bigint, is_deleted boolean, {VALUE_COLUMNS}"
-        self.replica = Table.create(folder / "replica", TableSpec.of(columns, ["id"]))
+        spec = TableSpec.of(columns, ["id"], [by_range("id")])
+        self.replica = Table.create(folder / "replica", spec)
         if snapshot is not None:
             rows = snapshot.selectExpr("*", "NULL AS lsn", "false AS is_deleted")
             self.replica.append(rows, SNAPSHOT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("lsn", "op", "id", "new_row")
+        """As a streaming aggregation, this gives the winner so far of each customer in a batch."""
+        # This also hides the aggregation's sort order, with which Spark cannot cache a batch.
+        return computed_once(last_changes(stream), "is_deleted", F.col(DELETED)).drop(DELETED)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.replica.upsert(rows, batch)
+
+
+class CustomerStateSink(Sink):
+    """Hands `apply_changes` each batch with the states that its customers had before it."""
+
+    is_stateful = True
 
-    def states(self, rows: DataFrame) -> DataFrame:
-        """The stored ``lsn`` and state ``after`` it for the customers of a batch."""
-        state = f"if(is_deleted, NULL, struct({', '.join(VALUES)})) AS after"
-        return self.replica.lookup(rows.select("id")).selectExpr("id", "lsn", state)
+    def __init__(self, folder: SharedPath, snapshot: DataFrame):
+        columns = f"id bigint, lsn bigint, after struct<{VALUE_COLUMNS}>"
+        self.memory = Memory(folder / "states", columns, ["id"], ["lsn"])
+        self.memory.seed(snapshot_states(snapshot))
+
+    @abstractmethod
+    def apply_changes(self, changes: DataFrame, states: DataFrame, batch: Batch) -> None:
+        """Like `apply`. ``states`` has ``id``, the ``lsn`` reached and the state ``after`` it."""
 
-    def advances(self, rows: DataFrame, states: DataFrame) -> DataFrame:
-        """The replica rows that a batch changes, each with the state ``before`` the batch."""
-        stored = states.selectExpr("id", "lsn AS stored_lsn", "after AS before")
-        newest = last_changes(rows).withColumnRenamed(DELETED, "is_deleted")
-        return newest.join(stored, "id", "left").where("stored_lsn IS NULL OR stored_lsn < lsn")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self.memory.recall(stream.select("lsn", "op", "id", "new_row"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.replica.upsert(self.advances(rows, self.states(rows)), batch)
+        changes, states = self.memory.split(rows)
+        self.apply_changes(changes, states, batch)
+        self.memory.remember(last_states(changes))
 
 
-class ChangelogSink(ReplicaSink):
+class ChangelogSink(CustomerStateSink):
     """Appends every change to a changelog that also has the rows which it replaces or deletes."""
 
     def __init__(self, folder: SharedPath, snapshot: DataFrame):
@@ -61,14 +90,12 @@ class ChangelogSink(ReplicaSink):
         spec = TableSpec.of(columns, ["lsn", "row_kind"])
         self.changelog = Table.create(folder / "changelog", spec)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self.states(rows)) as states:
-            changes = continued(states, rows).rows.where("NOT is_start")
-            self.changelog.append(retractions(changes), batch)
-            self.replica.upsert(self.advances(rows, states), batch)
+    def apply_changes(self, changes: DataFrame, states: DataFrame, batch: Batch) -> None:
+        steps = continued(states, changes).rows.where("NOT is_start")
+        self.changelog.append(retractions(steps), batch)
 
 
-class CohortSink(ReplicaSink):
+class CohortSink(CustomerStateSink):
     """Keeps the number of present customers, and of those without an address, by month of joining.
 
     A batch takes each changed customer's old state out of the summary and puts the new one in.
@@ -80,12 +107,10 @@ class CohortSink(ReplicaSink):
         self.summary = Table.create(folder / "summary", TableSpec.of(columns, ["join_month"]))
         self._add(snapshot.selectExpr("struct(*) AS state", "1L AS weight"), SNAPSHOT)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        after = f"if(is_deleted, NULL, struct({', '.join(VALUES)}))"
-        with cached(self.advances(rows, self.states(rows))) as advances:
-            weighted = advances.selectExpr(f"stack(2, before, -1L, {after}, 1L) AS (state, weight)")
-            self._add(weighted.where("state IS NOT NULL"), batch)
-            self.replica.upsert(advances, batch)
+    def apply_changes(self, changes: DataFrame, states: DataFrame, batch: Batch) -> None:
+        moves = advances(states, changes)
+        weighted = moves.selectExpr("stack(2, before, -1L, after, 1L) AS (state, weight)")
+        self._add(weighted.where("state IS NOT NULL"), batch)
 
     def _add(self, weighted: DataFrame, batch: Batch) -> None:
         shares = weighted.selectExpr(
@@ -101,36 +126,35 @@ class CohortSink(ReplicaSink):
 class AddressHistorySink(Sink):
     """Keeps one row per unbroken period in which a customer is present with the same address.
 
-    Each customer's last period is also kept apart, so that no batch has to read the history.
+    Each customer's last period is also remembered, so that no batch has to read the history.
     """
 
+    is_stateful = True
+
     def __init__(self, folder: SharedPath, snapshot: DataFrame):
         columns = "id bigint, period_no bigint, address string, from_lsn bigint, to_lsn bigint"
-        self.periods = Table.create(folder / "periods", TableSpec.of(columns, ["id", "period_no"]))
-        self.last = Table.create(folder / "last", TableSpec.of(columns, ["id"]))
+        spec = TableSpec.of(columns, ["id", "period_no"], [by_range("id")])
+        self.periods = Table.create(folder / "periods", spec)
+        self.memory = Memory(folder / "last", columns, ["id"], ["period_no", "to_lsn"])
         first = snapshot.selectExpr("*", "1 AS period_no", "NULL AS from_lsn", "NULL AS to_lsn")
         self.periods.append(first, SNAPSHOT)
-        self.last.append(first, SNAPSHOT)
+        self.memory.seed(first)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return only_value(stream, "address").select("lsn", "op", "id", "new_row")
+        return self.memory.recall(only_value(stream, "address").select("lsn", "op", "id", "new_row"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        starts = self.last.lookup(rows.select("id")).selectExpr(
+        changes, last = self.memory.split(rows)
+        starts = last.selectExpr(
             "id",
             "period_no",
             "coalesce(to_lsn, from_lsn) AS lsn",
             "if(to_lsn IS NULL, struct(address), NULL) AS after",
         )
-        with cached(starts):
-            periods = stretches(continued(starts, rows), ended_by="lsn", start_no="period_no")
-            changed = periods.where("NOT is_start OR ended_by IS NOT NULL").selectExpr(
-                "id",
-                "stretch_no AS period_no",
-                "after.address",
-                "lsn AS from_lsn",
-                "ended_by AS to_lsn",
-            )
-            with cached(changed):
-                self.periods.upsert(changed, batch)
-                self.last.upsert(latest_per_key(changed, ["id"], ["period_no"]), batch)
+        periods = stretches(continued(starts, changes), ended_by="lsn", start_no="period_no")
+        changed = periods.where("NOT is_start OR ended_by IS NOT NULL").selectExpr(
+            "id", "stretch_no AS period_no", "after.address", "lsn AS from_lsn", "ended_by AS to_lsn"
+        )
+        with cached(changed):
+            self.periods.upsert(changed, batch)
+            self.memory.remember(latest_per_key(changed, ["id"], ["period_no"]))

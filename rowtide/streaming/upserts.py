@@ -1,26 +1,31 @@
 """Sinks that apply change messages to a table by key.
 
 Within a batch, the last message of a key in log order decides; a later batch overrules an earlier
-one. There is no watermark, so no change is too late.
+one. There is no watermark, so no change is too late. Each commit records the highest offsets that
+it applied, and a position that comes again in a later batch is skipped.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rowtide.functions.json_values import DEFAULTED, PLAIN, Reading, members, scalar_text
-from rowtide.model import CUSTOMERS, POSITION, TARGET, UNAVAILABLE
+from rowtide.model import CUSTOMERS, LOG_PARTITION, POSITION, TARGET, UNAVAILABLE
 from rowtide.operators import envelopes
 from rowtide.operators.envelopes import IMAGE, OP, REASON
 from rowtide.operators.keyed import DELETED, latest_per_key
+from rowtide.operators.offsets import as_offsets, offset_in
 from rowtide.operators.timeline import Timeline, highest
+from rowtide.streaming.memory import Memory
 from rowtide.streaming.runner import Sink
-from rowtide.tables.commits import Batch
+from rowtide.tables.commits import Batch, Offsets
 from rowtide.tables.protocols import UpsertTable
 from rowtide.tables.table import WRITE, Table
 from rowtide.workspace import cached
@@ -40,8 +45,9 @@ class UpsertSink(Sink):
     Invalid messages, and those whose key is null, go to ``quarantine``. Without one the sink is
     strict: such a message fails its batch before anything is written.
 
-    Images have the table's columns, unless ``schema`` says otherwise. ``transform`` may then
-    derive the table's other columns from each batch's changes.
+    Images have the table's columns, unless ``schema`` says otherwise. The others then come from
+    ``from_envelope``, as expressions on a parsed message, or ``transform`` derives them from each
+    batch's changes.
     """
 
     def __init__(
@@ -51,18 +57,22 @@ class UpsertSink(Sink):
         *,
         reading: Reading = DEFAULTED,
         schema: StructType | None = None,
+        from_envelope: Mapping[str, Column] | None = None,
         transform: Callable[[DataFrame], DataFrame] = lambda changes: changes,
     ):
         self.table = table
         self.quarantine = quarantine
         self.reading = reading
         self.schema = schema or table.spec.schema
+        self.from_envelope = dict(from_envelope or {})
         self.transform = transform
         self.key = list(table.spec.key)
 
     def decode(self, messages: DataFrame) -> tuple[DataFrame, list[str]]:
         """The parsed messages, and which of their columns `changes` needs."""
-        return envelopes.read_images(messages, self.schema, self.reading), self.schema.fieldNames()
+        parsed = envelopes.read_images(messages, self.schema, self.reading)
+        added = (value.alias(name) for name, value in self.from_envelope.items())
+        return parsed.select("*", *added), [*self.schema.fieldNames(), *self.from_envelope]
 
     def changes(self, valid: DataFrame) -> DataFrame:
         """Reduce a batch's valid messages to one change per key."""
@@ -77,20 +87,32 @@ class UpsertSink(Sink):
         kept = ("msg_time", "msg_time_type", REASON, _KIND, DELETED, *columns)
         return rows.selectExpr(*POSITION, *raw, *(f"`{name}`" for name in kept))
 
-    def accept(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Log a prepared batch's counts, set its invalid messages aside and return the valid."""
+    def accept(self, rows: DataFrame, batch: Batch | None = None) -> tuple[DataFrame, Offsets]:
+        """Log a prepared batch's counts and set its invalid messages aside.
+
+        Returns the valid messages that are new to the stream, and the offsets that it then reaches.
+        """
+        applied = self.table.applied_offsets(batch.stream) if batch else {}
+        if applied:
+            rows = rows.where(~(F.col("msg_offset") <= offset_in(applied)).eqNullSafe(True))
         if self.quarantine is None:
             _fail_on_invalid(rows)
-        counts = dict(rows.groupBy(_KIND).count().collect())
-        log.info("messages by kind: %s", counts)
+        groups = rows.groupBy(_KIND, *LOG_PARTITION).agg(F.max("msg_offset"), F.count("*")).collect()
+        counts = sum((Counter({kind: count}) for kind, *_, count in groups), Counter())
+        log.info("messages by kind: %s", dict(counts))
         if "INVALID" in counts:
             self.quarantine.upsert(envelopes.rejected(rows), batch)
         valid = rows.where(f"{_KIND} NOT IN ('INVALID', 'TOMBSTONE')")
-        return valid.drop("msg_key", "msg_value", "msg_time", "msg_time_type", REASON, _KIND)
+        reached = as_offsets((position for _, *position, _ in groups), applied)
+        return valid.drop("msg_key", "msg_value", "msg_time", "msg_time_type", REASON, _KIND), reached
+
+    def store(self, changes: DataFrame, batch: Batch) -> None:
+        self.table.upsert(self.transform(changes), batch)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if not self.table.has(batch):
-            self.table.upsert(self.transform(self.changes(self.accept(rows, batch))), batch)
+            valid, reached = self.accept(rows, batch)
+            self.store(self.changes(valid), replace(batch, offsets=reached))
 
 
 def _fail_on_invalid(rows: DataFrame) -> None:
@@ -107,26 +129,40 @@ class MirrorSink(UpsertSink):
     that it had at that point of the log.
     """
 
+    is_stateful = True
+
     def __init__(self, table: Table, quarantine: Table | None):
         super().__init__(table, quarantine, reading=PLAIN)
+        columns = "id bigint, address string, commit_no bigint"
+        self.memory = Memory(table.location / "addresses", columns, ["id"], ["commit_no"])
 
-    def changes(self, valid: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        rows = super().prepare(stream)
+        return self.memory.recall(rows, asking=rows.where(F.col("address") == UNAVAILABLE))
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        if self.table.has(batch):
+            return
+        rows, stored = self.memory.split(rows)
+        valid, reached = self.accept(rows, batch)
         is_placeholder = F.expr(f"address <=> '{UNAVAILABLE}' AND NOT {DELETED}")
         address = F.expr(f"struct(if({DELETED}, NULL, address) AS address)")
         known = F.max_by(address, F.when(~is_placeholder, F.struct(*POSITION))).alias("known")
-        stored = self.table.lookup(valid.where(is_placeholder).select(*self.key))
-        return (
+        changes = (
             latest_per_key(valid, self.key, POSITION, known)
-            .join(stored.selectExpr(*self.key, "address AS stored"), self.key, "left")
+            .join(stored.selectExpr("id", "address AS stored"), "id", "left")
             .withColumn("address", F.expr("if(known IS NULL, stored, known.address)"))
         )
+        with cached(changes):
+            self.memory.remember(changes.withColumn("commit_no", F.lit(self.table.commit().number)))
+            self.store(changes, replace(batch, offsets=reached))
 
 
 class CountingSink(UpsertSink):
     """Also keeps ``applied_count``: how many messages wrote a row since its last delete.
 
     Unlike a plain upsert, this goes wrong if a batch takes effect twice, so it shows whether
-    recovery is exact. Copies of one position must arrive in the same batch.
+    recovery is exact.
     """
 
     SPEC = TARGET.with_columns(StructField("applied_count", LongType(), nullable=False))
@@ -153,9 +189,6 @@ class EvolvingSink(UpsertSink):
     with the table's bookkeeping gets a ``$`` at the end of its column.
     """
 
-    # Beyond this, a source is putting data into member names, and the batch fails.
-    MAX_COLUMNS = 10_000
-
     def __init__(self, table: Table, quarantine: Table | None, schema: StructType = CUSTOMERS):
         super().__init__(table, quarantine, schema=schema)
 
@@ -171,7 +204,7 @@ class EvolvingSink(UpsertSink):
 
     def changes(self, valid: DataFrame) -> DataFrame:
         names = valid.where(f"NOT {DELETED}").select(F.explode(F.map_keys("_extra"))).distinct()
-        self._add_columns({name for (name,) in names.take(self.MAX_COLUMNS + 1)})
+        self._add_columns({name for (name,) in names.collect()})
         added = (f"_extra['{name.rstrip('$')}'] AS `{name}`" for name in self._added_columns())
         return super().changes(valid).selectExpr(*self.schema.fieldNames(), DELETED, *added)
 
@@ -189,8 +222,6 @@ class EvolvingSink(UpsertSink):
         folders = {WRITE, *(level.name for level in spec.partitioning)}
         wanted = {f"{name}$" if name.startswith("_") or name in folders else name for name in names}
         new = sorted(wanted - {*spec.columns})
-        if len(spec.columns) + len(new) > self.MAX_COLUMNS:
-            raise ValueError(f"the images have more than {self.MAX_COLUMNS} different members")
         self.table.add_columns(*(StructField(name, StringType()) for name in new))
 
     def _added_columns(self) -> list[str]:

@@ -8,11 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.keyed import DELETED
-from rowtide.tables.commits import Batch
+from rowtide.tables.commits import Batch, Offsets
 from rowtide.tables.spec import TableSpec
 from rowtide.tables.warehouse import property_list
 
-_TRANSFORMS = {"day": "days(`{}`)", "month": "months(`{}`)", "value": "`{}`"}
+_TRANSFORMS = {
+    "day": "days(`{0}`)",
+    "month": "months(`{0}`)",
+    "range": "truncate({1}, `{0}`)",
+    "value": "`{0}`",
+}
 
 
 def catalog_settings(catalog: str, warehouse: str) -> dict[str, str]:
@@ -30,7 +35,7 @@ def create_statement(name: str, spec: TableSpec) -> str:
         f"`{c.name}` {c.dataType.simpleString()}{' NOT NULL' if spec.is_required(c) else ''}"
         for c in spec.schema
     )
-    levels = ", ".join(_TRANSFORMS[level.unit].format(level.source) for level in spec.partitioning)
+    levels = ", ".join(_TRANSFORMS[p.unit].format(p.source, 2**p.bits) for p in spec.partitioning)
     properties = property_list({"write.merge.mode": "merge-on-read", **spec.properties})
     return (
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING iceberg "
@@ -75,6 +80,10 @@ class IcebergTable:
         """Always false. Batches are not recorded, as repeating the last merge changes nothing."""
         return False
 
+    def applied_offsets(self, stream: str) -> Offsets:
+        """None are recorded, so the log must not repeat a position in a later batch."""
+        return {}
+
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``changes`` in one commit."""
         session, view = changes.sparkSession, f"changes_{uuid.uuid4().hex}"

@@ -14,7 +14,6 @@ from rowtide.tables.commits import Partition
 from rowtide.tables.spec import TableSpec
 
 _RANGED = (IntegralType, DateType, TimestampNTZType)
-_BYTES_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -49,22 +48,6 @@ class Probe:
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows with a wanted key. The ranges reach the scan and let it skip row groups."""
-        rows, limit = rows.where(self.in_range), broadcast_limit(rows.sparkSession)
-        if self.size <= limit:
-            return rows.join(F.broadcast(self.keys), self.keys.columns, "semi")
-        likely = bloom_filtered(rows, self.keys, words=max(limit // _BYTES_PER_WORD, 1))
-        return likely.join(self.keys.distinct(), self.keys.columns, "semi")
-
-
-def bloom_filtered(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """All rows that have one of ``keys``, and some others, without shuffling the rows.
-
-    The filter is broadcast. It has at most ``words`` 64-bit words, however many the keys are.
-    """
-    typed = (f"CAST(`{n}` AS {rows.schema[n].dataType.simpleString()})" for n in keys.columns)
-    hashed = f"xxhash64({', '.join(typed)})"
-    word = f"({hashed} >>> 18) % {words}"
-    mask = " | ".join(f"shiftleft(1L, int(({hashed} >>> {low}) & 63))" for low in (0, 6, 12))
-    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    passes = F.expr(f"_word = {word} AND (({mask}) & ~_bits) = 0")
-    return rows.join(F.broadcast(bloom), passes, "semi")
+        fits = self.size <= broadcast_limit(rows.sparkSession)
+        keys = F.broadcast(self.keys) if fits else self.keys.distinct()
+        return rows.where(self.in_range).join(keys, keys.columns, "semi")

@@ -6,7 +6,7 @@ from typing import Protocol, Self, TypeVar
 
 from pyspark.sql import DataFrame
 
-from rowtide.tables.commits import Batch
+from rowtide.tables.commits import Batch, Offsets
 from rowtide.tables.spec import TableSpec
 
 
@@ -18,6 +18,8 @@ class UpsertTable(Protocol):
 
     def has(self, batch: Batch) -> bool: ...
 
+    def applied_offsets(self, stream: str) -> Offsets: ...
+
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None: ...
 
     def side_table(self, name: str, spec: TableSpec) -> Self: ...

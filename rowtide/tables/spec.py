@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import astuple, dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +17,20 @@ from rowtide.operators.keyed import DELETED
 class PartitionBy:
     """One level of folders, derived from a column. Readers never see the derived value."""
 
-    unit: Literal["day", "month", "value"]
+    unit: Literal["day", "month", "range", "value"]
     source: str
+    bits: int = 0
 
     @property
     def name(self) -> str:
         return f"{self.source}_{self.unit}"
 
     def column(self) -> Column:
-        """The folder's value as text: an ISO date for days, and for months their first day."""
+        """The folder's value as text: an ISO date for days, and where a month or range begins."""
         value = F.col(self.source)
-        if self.unit != "value":
+        if self.unit == "range":
+            value = F.shiftleft(F.shiftright(value.cast("long"), self.bits), self.bits)
+        if self.unit in ("day", "month"):
             value = value.cast("date")
         if self.unit == "month":
             value = F.trunc(value, "month")
@@ -43,6 +46,11 @@ def by_month(column: str) -> PartitionBy:
     return PartitionBy("month", column)
 
 
+def by_range(column: str, bits: int = 24) -> PartitionBy:
+    """Aligned ranges of ``2 ** bits`` integers."""
+    return PartitionBy("range", column, bits)
+
+
 def by_value(column: str) -> PartitionBy:
     return PartitionBy("value", column)
 
@@ -113,7 +121,7 @@ class TableSpec:
         return {
             "schema": self.schema.jsonValue(),
             "key": self.key,
-            "partitioning": [(level.unit, level.source) for level in self.partitioning],
+            "partitioning": [astuple(level) for level in self.partitioning],
             "properties": dict(self.properties),
         }
 

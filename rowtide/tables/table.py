@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rowtide.operators.keyed import (
-    DELETED,
-    apply_changes,
-    attach,
-    drop_superseded,
-    earliest_per_key,
-)
+from rowtide.operators.keyed import DELETED, apply_changes, attach, drop_superseded
 from rowtide.paths import SharedPath
 from rowtide.tables import folders
 from rowtide.tables.commits import (
@@ -25,6 +19,7 @@ from rowtide.tables.commits import (
     Batch,
     Commit,
     CommitLog,
+    Offsets,
     Partition,
     Write,
     keep_folders,
@@ -116,6 +111,10 @@ class Table:
     def has(self, batch: Batch) -> bool:
         return self.commit().includes(batch)
 
+    def applied_offsets(self, stream: str) -> Offsets:
+        """The highest offset that ``stream`` has applied from each partition of its log."""
+        return self.commit().offsets.get(stream, {})
+
     def history(self) -> list[Commit]:
         """The commits that can still be read, oldest first."""
         newest = self.commit()
@@ -127,16 +126,17 @@ class Table:
         """The rows as of a commit, by default the newest. Later commits don't alter the result."""
         return self._resolve(self.commit(commit), partitions, lambda rows: rows)
 
-    def read_between(self, column: str, start: datetime, end: datetime) -> DataFrame:
-        """The rows with ``start <= column < end``. Days and months outside are not even listed."""
+    def read_between(self, column: str, start: datetime, end: datetime | None) -> DataFrame:
+        """The rows from ``start`` and before ``end``, if any. Other days and months are not listed."""
         commit = self.commit()
         partitions = commit.partitions
+        until = end - timedelta(microseconds=1) if end else datetime.max
         for index, level in enumerate(commit.spec.partitioning):
             if level.source == column and level.unit != "value":
                 first = start.date().replace(day=1) if level.unit == "month" else start.date()
-                last = (end - timedelta(microseconds=1)).date()
+                last = until.date()
                 partitions = {p for p in partitions if str(first) <= (p[index] or "") <= str(last)}
-        bounds = f"`{column}` >= TIMESTAMP_NTZ '{start}' AND `{column}` < TIMESTAMP_NTZ '{end}'"
+        bounds = f"`{column}` BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{until}'"
         return self.read(commit.number, partitions).where(bounds)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
@@ -153,11 +153,10 @@ class Table:
         probe = Probe.measure(wanted, commit.spec)
         return self._resolve(commit, probe.partitions, probe.narrow)
 
-    def unseen(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """One of ``rows`` for each key that the table lacks: the first by ``order``, or any."""
-        key = self.spec.key
-        firsts = earliest_per_key(rows, key, order) if order else rows.dropDuplicates(list(key))
-        return drop_superseded(firsts, self.lookup(rows.select(*key)), key)
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One of ``rows`` for each key that the table lacks."""
+        key = list(self.spec.key)
+        return drop_superseded(rows.dropDuplicates(key), self.lookup(rows.select(*key)), key)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong."""
@@ -169,11 +168,21 @@ class Table:
         paths = self._paths(self.commit().writes) if only_current else [str(self.data)]
         return folders.list_files(self.spark, paths, WRITE)
 
-    def footprints(self) -> dict[Partition, Footprint]:
-        """The number and size of each partition's current files."""
-        writes = self.commit().writes
+    def stored_rows(self, folder_column: str) -> DataFrame:
+        """The rows of every file in storage, current or not, each with the folder that holds it."""
+        reader = self.spark.read.schema(stored_schema(self.spec))
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        unescaped = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+        rows = reader.parquet(str(self.data), recursiveFileLookup=True)
+        return rows.withColumn(folder_column, unescaped)
+
+    def footprints(
+        self, partitions: Collection[Partition] | None = None
+    ) -> dict[Partition, Footprint]:
+        """The number and size of the current files of ``partitions``, by default of all."""
+        writes = keep_partitions(self.commit().writes, lambda p: partitions is None or p in partitions)
         is_pending = F.col("write").isin([write.name for write in writes if write.is_pending])
-        totals = self.files().groupBy("folder").agg(
+        totals = self._list(writes).groupBy("folder").agg(
             F.count("*"), F.sum("size"), F.sum(F.when(is_pending, F.col("size")).otherwise(0))
         )
         return {partition_of(folder): Footprint(*sizes) for folder, *sizes in totals.collect()}
@@ -207,8 +216,7 @@ class Table:
         elif not base.includes(batch):
             write = self._stage(base, base.spec.conform(rows))
             self._publish(base, "append", batch, writes=[*base.writes, write])
-            if base.number > 0 and base.number % TIDY_AFTER == 0:
-                self._gather_small_folders()
+            self._tidy_if_due(base)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows."""
@@ -271,8 +279,7 @@ class Table:
         number = F.lit(base.number + 1).cast("long")
         pending = base.spec.conform_changes(changes).withColumn(COMMIT, number)
         self._publish(base, "upsert", batch, writes=[*base.writes, self._stage(base, pending)])
-        if sum(write.is_pending for write in base.writes) >= TIDY_AFTER:
-            self._fold_pending()
+        self._tidy_if_due(base)
 
     def add_columns(self, *columns: StructField) -> None:
         """Add nullable columns. No file is rewritten; earlier rows read null in them."""
@@ -297,6 +304,9 @@ class Table:
     def _paths(self, writes: Sequence[Write]) -> list[str]:
         return [str(self.data / w.name / folder) for w in writes for folder in w.folders]
 
+    def _list(self, writes: Sequence[Write]) -> DataFrame:
+        return folders.list_files(self.spark, self._paths(writes), WRITE)
+
     def _scan(self, spec: TableSpec, writes: Sequence[Write]) -> DataFrame:
         return folders.read(self.spark, stored_schema(spec), self._paths(writes))
 
@@ -331,33 +341,38 @@ class Table:
         holding = attach(stored, keys, keys.columns, spread_by=base.spec.identity, how="semi")
         return self.partitions_of(holding)
 
-    def _fold_pending(self) -> None:
+    def _tidy_if_due(self, earlier: Commit) -> None:
         """Keep reads cheap without rewriting large partitions for a few changes.
 
-        Partitions that changed by a fair share are rewritten. The pending changes of the others
-        are gathered into a single write.
+        Partitions that changed by a fair share are rewritten, and the others' small folders are
+        joined. Only partitions that were written to since the last tidying are even listed.
         """
+        if earlier.number <= 0 or earlier.number % TIDY_AFTER:
+            return
         base = self.commit()
-        footprints = self.footprints().items()
-        due = {p for p, found in footprints if found.pending_size >= SETTLE_SHARE * found.size}
-        self.rewrite(base, due, lambda rows: rows, "settle")
-        base = self.commit()
-        if pending := [write for write in base.writes if write.is_pending]:
-            newest = _newest_changes(self._scan(base.spec, pending), base.spec.key)
-            plain = [write for write in base.writes if not write.is_pending]
-            self._publish(base, "gather", writes=[*plain, self._stage(base, newest)])
-
-    def _gather_small_folders(self) -> None:
-        """Join each partition's small folders into one, leaving its large ones as they are."""
+        since = _write_prefix(replace(earlier, number=earlier.number - TIDY_AFTER))
+        recent = [write for write in base.writes if write.name >= since]
+        if changed := partitions_in(write for write in recent if write.is_pending):
+            footprints = self.footprints(changed).items()
+            due = {p for p, found in footprints if found.pending_size >= SETTLE_SHARE * found.size}
+            self.rewrite(base, due, lambda rows: rows, "settle")
+            self._gather_small_folders(changed - due, is_pending=True)
+        else:
+            self._gather_small_folders(partitions_in(recent), is_pending=False)
+
+    def _gather_small_folders(self, partitions: set[Partition], *, is_pending: bool) -> None:
+        """Join each partition's small folders of one kind, leaving its large ones as they are."""
         base = self.commit()
-        sizes = self.files().groupBy("write", "folder").agg(F.sum("size").alias("size"))
+        alike = (write for write in base.writes if write.is_pending == is_pending)
+        files = self._list(keep_partitions(alike, partitions.__contains__))
+        sizes = files.groupBy("write", "folder").agg(F.sum("size").alias("size"))
         small = sizes.where(F.col("size") < FILE_BYTES).select("write", "folder").collect()
         per_partition = Counter(folder for _, folder in small)
         if due := {(name, folder) for name, folder in small if per_partition[folder] > 1}:
-            gathered = keep_folders(base.writes, due)
+            rows = self._scan(base.spec, keep_folders(base.writes, due))
+            rows = _newest_changes(rows, base.spec.key) if is_pending else rows.drop(DELETED, COMMIT)
             others = keep_folders(base.writes, base.folders - due)
-            rows = self._scan(base.spec, gathered).select(*base.spec.columns).hint("rebalance")
-            self._publish(base, "gather", writes=[*others, self._stage(base, rows)])
+            self._publish(base, "gather", writes=[*others, self._stage(base, rows.hint("rebalance"))])
 
     def _stage(self, base: Commit, rows: DataFrame, *, rebalance: bool = True) -> Write:
         """Write ``rows`` to a new folder that no reader knows of yet."""
@@ -368,6 +383,8 @@ class Table:
     def _publish(self, base: Commit, operation: str, batch: Batch | None = None, **changed) -> None:
         if batch:
             changed["last_batches"] = {**base.last_batches, batch.stream: batch.number}
+        if batch and batch.offsets:
+            changed["offsets"] = {**base.offsets, batch.stream: batch.offsets}
         if "writes" in changed:
             changed["writes"] = [write for write in changed["writes"] if write.folders]
         commit = replace(base, number=base.number + 1, operation=operation, **changed)
@@ -381,6 +398,6 @@ def _write_prefix(base: Commit) -> str:
 
 
 def _newest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    # A key has one row per pending write at most, so no window exceeds TIDY_AFTER + 1.
+    # A key has one row per pending write at most, and tidying keeps those few.
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(COMMIT)))
     return changes.withColumn(RANK, rank).where(f"{RANK} = 1").drop(RANK)

@@ -58,6 +58,15 @@ _VALUE_FIELDS = [
     ("updated_at", pa.timestamp("us")),
     ("address", pa.string()),
 ]
+_MESSAGE_FIELDS = [
+    ("msg_offset", pa.int64()),
+    ("topic", pa.string()),
+    ("msg_partition", pa.int32()),
+    ("msg_key", pa.binary()),
+    ("msg_value", pa.binary()),
+    ("msg_time", pa.timestamp("us")),
+    ("msg_time_type", pa.int32()),
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
@@ -74,6 +83,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "events",
         "orders",
         "customer",
+        "transaction_messages",
+        "snapshot_chunks",
+        "snapshot_rows",
     ):
         fields, rows = getattr(tables, name)()
         tables.random.shuffle(rows)
@@ -88,6 +100,7 @@ class _Tables:
     def __init__(self, random: Random):
         self.random = random
         self._pick = random.choice
+        self._lsns = [-100]
 
     def _chance(self, share: float) -> bool:
         return self.random.random() < share
@@ -116,6 +129,7 @@ class _Tables:
             del row[self._pick(list(row))]
         committed = micros(sent) // 1000 - self.random.randrange(-50, 5000)
         source = {"lsn": self._pick([*range(30), None, "3", 2.5]), "ts_ms": self._maybe(committed)}
+        source["txId"] = self._pick([committed % 90] * 20 + [None, "5", 2**62])
         shown = self._pick([None, "text", [1]]) if self._chance(0.03) else row
         payload = {"op": op, "before" if op == "d" else "after": shown, "source": source}
         return json.dumps(payload if self._chance(0.05) else {"payload": payload}).encode()
@@ -137,15 +151,35 @@ class _Tables:
                     value = self._envelope(number, self._pick("cruudd"), sent)
                 key = self._maybe(b'{"payload":{"id":%d}}' % number)
                 rows.append((offset, topic, partition, key, value, sent, 0))
-        fields = [
-            ("msg_offset", pa.int64()),
-            ("topic", pa.string()),
-            ("msg_partition", pa.int32()),
-            ("msg_key", pa.binary()),
-            ("msg_value", pa.binary()),
-            ("msg_time", pa.timestamp("us")),
-            ("msg_time_type", pa.int32()),
-        ]
+        return _MESSAGE_FIELDS, self._with_copies(rows)
+
+    def transaction_messages(self):
+        rows = []
+        for offset in range(200):
+            mark = {
+                "status": self._pick(["END"] * 6 + ["BEGIN", "end"]),
+                "txId": self._pick([*range(95), 2**62, "5", 5.5, None]),
+                "event_count": self._pick([*range(-1, 9), "1", 1.5, None]),
+            }
+            value = json.dumps({"payload": mark}).encode()
+            value = self._pick([value] * 9 + [None, value[:-1], value + b"x"])
+            rows.append((offset, "marks", offset % 2, None, value, self._pick(TIMES), 0))
+        return _MESSAGE_FIELDS, self._with_copies(rows)
+
+    def snapshot_chunks(self):
+        rows = []
+        for number in range(0, 60, 2):
+            first = self.random.randrange(len(self._lsns))
+            low, high = self._lsns[first], self._lsns[first : first + self._pick([1, 2, 60])][-1]
+            rows.append((number, IDS[-1], IDS[-2], low, self._maybe(high)))
+        rows += [(number, IDS[-1], IDS[-2], self._lsns[-3], self._lsns[-1]) for number in (60, 61)]
+        names = "chunk_id", "id_from", "id_to", "low_lsn", "high_lsn"
+        return [(name, pa.int64()) for name in names], rows
+
+    def snapshot_rows(self):
+        places = {(self._id(), self.random.randrange(64)) for _ in range(900)}
+        rows = [(*place, *self._values()) for place in sorted(places)]
+        fields = [("id", pa.int64()), ("chunk_id", pa.int64()), *_VALUE_FIELDS]
         return fields, self._with_copies(rows)
 
     def saved_offsets(self):
@@ -189,6 +223,7 @@ class _Tables:
         for committed in (datetime(2024, 3, day) for day in (1, 8, 10, 15, 16, 22, 24)):
             for _ in range(90):
                 lsn += self._pick([1, 1, 5, 2**40])
+                self._lsns.append(lsn)
                 transaction += self._chance(0.6)
                 committed += timedelta(seconds=self._pick([0, 0, 0, 600, 1800, 1800.000001, -1800]))
                 op = self._pick([*"ccuuuudd", "U", "t"])
@@ -249,13 +284,15 @@ class _Tables:
         rows = []
         for number in range(200):
             _, _, time, text = self._values()
-            rows.append((number, self._maybe(self._id()), text, self._amount(), time))
+            status, priority = self._pick([text, "F", "P", "p"]), self._pick(["5-LOW", "1", None])
+            rows.append((number, self._maybe(self._id()), status, self._amount(), time, priority))
         fields = [
             ("o_orderkey", pa.int64()),
             ("o_custkey", pa.int64()),
             ("o_orderstatus", pa.string()),
             ("o_totalprice", pa.float64()),
             ("o_orderdate", pa.timestamp("us")),
+            ("o_orderpriority", pa.string()),
         ]
         return fields, rows
 

@@ -5,19 +5,24 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime, timedelta
+from functools import reduce
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowtide.model import CUSTOMERS, MESSAGES
+from rowtide.jobs.drills import PlannedCrash
+from rowtide.model import CUSTOMERS, MESSAGES, ROW_CHANGES
 from rowtide.paths import SharedPath
-from rowtide.session import BROADCAST_BYTES, ROWS_PER_TASK, tuned
+from rowtide.session import BROADCAST_BYTES, ROWS_PER_TASK, SPREAD_ROWS, tuned
+from rowtide.streaming.replay import Replay
+from rowtide.tables.table import Table
 
 EPOCH = datetime(1970, 1, 1)
 JOINED = date(2020, 1, 1)
@@ -27,10 +32,19 @@ DAY_1, DAY_2, DAY_3 = (datetime(2024, 1, number) for number in (1, 2, 3))
 @contextmanager
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths that split hot keys and avoid broadcasts."""
-    with tuned(spark, ROWS_PER_TASK, "0"), tuned(spark, BROADCAST_BYTES, "0"):
+    with ExitStack() as settings:
+        for setting in (ROWS_PER_TASK, SPREAD_ROWS, BROADCAST_BYTES):
+            settings.enter_context(tuned(spark, setting, "0"))
         yield
 
 
+class DyingTable(Table):
+    """A table whose writer dies with its files written but not committed."""
+
+    def _publish(self, *args, **changed) -> None:
+        raise PlannedCrash
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
@@ -54,8 +68,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def local_path(path: SharedPath | str) -> Path:
@@ -97,3 +111,19 @@ def messages(
     """The values as consecutive messages of one partition."""
     numbered = enumerate(values, first_offset)
     return frame(spark, [(n, topic, 0, None, value, DAY_1, 0) for n, value in numbered], MESSAGES)
+
+
+def change(lsn: int, op: str, number: int, new=None, at=DAY_1, old=None, tx=0) -> tuple:
+    """A row change. ``new`` and ``old`` are the four values, or just an address."""
+    new, old = (customer(0, DAY_1, v)[1:] if isinstance(v, str) else v for v in (new, old))
+    return lsn, tx, at, op, number, None, old, new
+
+
+def row_changes(spark: SparkSession, *changes: tuple) -> DataFrame:
+    """Each of ``changes`` holds the arguments of `change`."""
+    return frame(spark, [change(*arguments) for arguments in changes], ROW_CHANGES)
+
+
+def replay_of(batches: Iterable[DataFrame]) -> Replay:
+    numbered = (rows.withColumn("piece", F.lit(number)) for number, rows in enumerate(batches))
+    return Replay(reduce(DataFrame.union, numbered), F.col("piece"))

@@ -30,8 +30,8 @@ def test_the_pipeline_from_seed_to_read(spark, rowtide, folder):
     rowtide(ingest)
     seeded = bag(spark.table("shop.customers"))
 
-    assert rowtide(f"update {source} --where id<=10 --set address='Moved'") == "10 rows updated\n"
-    rowtide(f"snapshot --prefix shop {log} --source {source}")
+    update = f"update {source} --where id<=10 --set address='Moved'"
+    assert rowtide(update) == rowtide(f"{update} --prefix shop {log}") == "10 rows updated\n"
     rowtide(ingest, "--topics", "shop.public.customers")
     assert rowtide(f"read --ids 6 20 {target}").count("Moved") == 5
     assert spark.table("shop.customers").count() == 30
@@ -42,6 +42,12 @@ def test_the_pipeline_from_seed_to_read(spark, rowtide, folder):
     assert rowtide(f"history {target}") == "0 upsert\n1 upsert\n2 compact\n3 roll back\n"
     assert "|update|   10|" in rowtide(f"resync {source} {target}")
 
+    end = rowtide(f"offsets {folder}/log 9999-01-01")
+    rowtide(f"snapshot --prefix shop {log} --source {source} --name others --partitions 1")
+    other = f"--warehouse {folder}/warehouse --table shop.others"
+    rowtide(f"ingest --once --checkpoint {folder}/new {log} {other} --max-messages 20 --start", end)
+    assert rowtide(f"history {other}") == "0 upsert\n1 upsert\n"
+
 
 def test_batch_commands_from_an_archive_to_an_erased_table(spark, rowtide, awkward, folder):
     log, changes = f"--log-folder {folder}/log", f"{awkward}/row_changes.parquet"

@@ -10,9 +10,10 @@ import duckdb
 import pytest
 
 from rowtide.model import MESSAGES, TARGET
+from rowtide.paths import SharedPath
 from rowtide.session import object_store_settings
 from rowtide.sources.database import POSTGRES, Database
-from rowtide.sources.message_logs import Broker, from_kafka_records, to_kafka_records
+from rowtide.sources.message_logs import Broker, MessageFolder, from_kafka_records, to_kafka_records
 from rowtide.tables import iceberg
 from rowtide.tables.spec import TableSpec
 from rowtide.workspace import scratch, temporary_scratch
@@ -30,6 +31,17 @@ def test_a_broker_is_read_from_the_start_and_committed_only(spark):
     }
 
 
+def test_a_broker_is_paced_and_can_start_at_given_offsets(spark):
+    broker = Broker(spark, "broker.invalid:9092").limited(500, {"a": {"0": 7}})
+    options = broker.reader_options(["a"])
+    assert (options["maxOffsetsPerTrigger"], options["startingOffsets"]) == ("500", '{"a": {"0": 7}}')
+
+
+def test_a_message_folder_refuses_a_store_without_atomic_renames(spark):
+    with pytest.raises(ValueError, match="atomic"):
+        MessageFolder(SharedPath(spark, "s3a://bucket.invalid/log"))
+
+
 def test_kafka_records_become_messages_with_utc_times(spark):
     sent = datetime(2024, 3, 10, 2, 30)
     columns = """key binary, value binary, topic string, partition int, offset bigint,

@@ -13,7 +13,7 @@ from rowtide.operators import forecasts, sketches
 from rowtide.plans import estimates
 from rowtide.plans.common import SNAPSHOT_TIME, snapshot_and_changes
 from rowtide.plans.common_sql import CHANGE_CTES, MESSAGE_CTES, integer_sql
-from tests.support import bag, local_path, run_sql, tuples
+from tests.support import bag, local_path, row_changes, run_sql, tuples
 
 NEXT_WEEK = datetime(2024, 3, 22)
 
@@ -181,3 +181,17 @@ def test_predictions_never_see_the_week_that_they_predict(spark, awkward):
 
     past = changes.where(F.col("committed_at") < moment(NEXT_WEEK))
     assert predictions(changes) == predictions(past)
+
+
+def test_the_fit_sees_the_true_counts_of_very_busy_customers(spark, monkeypatch):
+    fitted, fit = [], forecasts._fit_prior
+
+    def record(customers, weeks):
+        fitted.extend(tuples(customers.select("id", "past")))
+        return fit(customers, weeks)
+
+    monkeypatch.setattr(forecasts, "_fit_prior", record)
+    changes = row_changes(spark, *((n, "u", int(n < 900), None, SNAPSHOT_TIME) for n in range(1150)))
+    chances = forecasts.change_probabilities(spark.range(3), changes, SNAPSHOT_TIME, NEXT_WEEK)
+    assert sorted(fitted) == [(0, 250), (1, 900), (2, 0)]
+    assert tuples(chances.orderBy("probability").select("id")) == [(2,), (0,), (1,)]

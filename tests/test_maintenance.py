@@ -1,8 +1,12 @@
 """Batch jobs on a stored target: what they leave on disk, and what a second run does."""
 
 import json
+import shutil
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.jobs import ingest, maintenance
-from rowtide.jobs.drills import Crash, CrashingTable, PlannedCrash
+from rowtide.jobs.drills import PlannedCrash
 from rowtide.jobs.replica import create_replica, merge_row_changes
 from rowtide.jobs.target import quarantine_of
 from rowtide.model import QUARANTINE, TARGET
@@ -28,12 +32,14 @@ from tests.support import (
     DAY_2,
     DAY_3,
     EPOCH,
+    DyingTable,
     bag,
     customer,
     customers,
     envelope,
     local_path,
     messages,
+    row_changes,
     run_sql,
     tuples,
 )
@@ -50,7 +56,7 @@ def test_compaction_survives_a_crash_and_spares_days_with_one_file(spark, folder
     table = table_of(spark, folder, [customer(1, DAY_1), customer(2, DAY_2)], [customer(3, DAY_1)])
     rows, files = bag(table.read()), set(table.read().inputFiles())
     with pytest.raises(PlannedCrash):
-        maintenance.compact(CrashingTable(folder, [Crash.DURING_WRITE]))
+        maintenance.compact(DyingTable(folder))
     assert bag(table.read()) == rows
 
     assert maintenance.compact(table) == 1
@@ -99,7 +105,7 @@ def test_failing_source_rows_are_listed_with_every_check_they_fail(spark):
 def test_freeing_storage_keeps_recent_commits_and_writes_under_way(spark, folder):
     table = table_of(spark, folder, [customer(1, DAY_1), customer(2, DAY_2)])
     with pytest.raises(PlannedCrash):
-        CrashingTable(folder, [Crash.DURING_WRITE]).append(customers(spark, customer(9, DAY_3)))
+        DyingTable(folder).append(customers(spark, customer(9, DAY_3)))
     for address in "bc":
         table.merge(customers(spark, customer(1, DAY_1, address)))
 
@@ -111,7 +117,7 @@ def test_freeing_storage_keeps_recent_commits_and_writes_under_way(spark, folder
         table.read(0)
 
     with pytest.raises(PlannedCrash):
-        CrashingTable(folder, [Crash.DURING_WRITE]).append(customers(spark, customer(9, DAY_3)))
+        DyingTable(folder).append(customers(spark, customer(9, DAY_3)))
     assert table.unused_folders() == []
 
 
@@ -131,7 +137,41 @@ def test_the_expiry_plan_frees_files_and_keeps_every_row(spark, awkward):
     counts = f"""SELECT updated_at::DATE, count(*)
         FROM ({merging.MERGE_CHANGES_INTO_TABLE_SQL}) GROUP BY 1"""
     assert bag(day[:2] for day in days if day[1]) == bag(run_sql(awkward, counts))
-    assert all(after == min(rows, 1) < before for _, rows, before, after in days)
+    assert all(after == min(rows, 1) < before for _, rows, before, after, *_ in days)
+    assert all(freed > 0 and (files, size) == (0, 0) for *_, freed, files, size in days)
+
+
+EARLIER_RUN = """
+import sys
+from rowtide.model import TARGET
+from rowtide.paths import SharedPath
+from rowtide.session import build_session
+from rowtide.tables.table import Table
+from tests.support import DAY_1, DAY_2, customer, customers
+
+spark = build_session(settings={"spark.master": "local[1]"})
+rows = customers(spark, customer(1, DAY_1), customer(2, DAY_1), customer(3, DAY_2))
+Table.create(SharedPath(spark, sys.argv[1]), TARGET).append(rows)
+"""
+
+
+def test_upkeep_of_an_earlier_process_table_says_what_it_could_not_remove(spark, tmp_path):
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", EARLIER_RUN, tmp_path], cwd=root, check=True, timeout=300)
+    table, changes = Table(SharedPath(spark, str(tmp_path))), row_changes(spark, (1, "d", 1))
+    (old_day,) = tmp_path.glob("data/*/*=2024-01-01")
+
+    with pytest.raises(maintenance.ErasureIncomplete) as incomplete:
+        maintenance.erase_deleted(changes, {"lake": table})
+    assert list(map(local_path, incomplete.value.folders)) == [old_day]
+    assert tuples(incomplete.value.report.select("id", "lake_rows_removed")) == [(1, 1)]
+    unfreed = maintenance.freed_by_partition(table, 1).where("unfreed_files > 0")
+    size = sum(path.stat().st_size for path in old_day.glob("*.parquet"))
+    assert tuples(unfreed.select("folder", "unfreed_bytes")) == [(old_day.name, size)]
+
+    shutil.rmtree(old_day)
+    maintenance.erase_deleted(changes, {"lake": table})
+    assert bag(table.read()) == bag([customer(2, DAY_1), customer(3, DAY_2)])
 
 
 def test_erased_customers_are_in_no_file_afterwards(spark, awkward):
@@ -200,12 +240,13 @@ def test_repairs_give_the_table_that_whole_messages_would_have(spark, folder):
     assert tuples(quarantine_of(table).read().select("msg_offset")) == [(6,)]
 
 
-def test_merging_row_changes_again_changes_nothing(spark, awkward, folder):
+def test_merging_the_same_or_older_row_changes_again_changes_nothing(spark, awkward, folder):
     snapshot, changes = snapshot_and_changes(spark, awkward)
     merge_row_changes(create_replica(folder, snapshot), changes)
     once = bag(Table(folder).read())
-    merge_row_changes(create_replica(folder, snapshot), changes)
-    assert bag(Table(folder).read()) == once
+    for again in (changes.where("committed_at < '2024-03-09'"), changes):
+        merge_row_changes(create_replica(folder, snapshot), again)
+        assert bag(Table(folder).read()) == once
 
 
 def test_compacting_a_log_again_drops_nothing(spark, awkward):

@@ -8,19 +8,24 @@ from datetime import date, datetime, time
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowtide.jobs import source
-from rowtide.jobs.capture import Capture
+from rowtide.jobs.capture import Capture, CapturedTable, ingest_replicas
+from rowtide.jobs.chunked_snapshot import ChunkReader, SnapshotMerger
+from rowtide.jobs.ingest import ingest
 from rowtide.model import CUSTOMER_COLUMNS, CUSTOMERS, MESSAGES, SOURCE, VALUE_COLUMNS
 from rowtide.operators.intake import invent_customers
 from rowtide.plans.common import SNAPSHOT_TIME, snapshot_and_changes, stored
 from rowtide.plans.source import seed_customers
 from rowtide.sources.database import Database
-from rowtide.sources.datasets import load
+from rowtide.sources.datasets import SCHEMAS, load
 from rowtide.sources.message_logs import MessageFolder
-from rowtide.tables.spec import by_day
+from rowtide.streaming.runner import CATCH_UP
+from rowtide.tables.spec import TableSpec, by_day
 from rowtide.tables.table import Table
+from rowtide.tables.warehouse import Warehouse
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -29,6 +34,7 @@ from tests.support import (
     customers,
     frame,
     local_path,
+    row_changes,
     run_sql,
     tuples,
 )
@@ -130,8 +136,8 @@ def test_an_update_counts_its_rows_and_can_move_them(spark):
     rows = customers(spark, customer(1, DAY_1), customer(2, DAY_1, None), customer(3, DAY_2, "z"))
     table = stored(rows, replace(SOURCE, partitioning=[by_day("updated_at")]))
     next_day = {"updated_at": F.expr("updated_at + INTERVAL 1 DAY")}
-    assert source.update_rows(table, next_day, F.expr("address < 'b'")) == 1
-    assert source.update_rows(table, {"address": F.lit("all")}) == 3
+    assert source.update_rows(table, next_day, F.expr("address < 'b'")).count() == 1
+    assert source.update_rows(table, {"address": F.lit("all")}).count() == 3
     expected = [customer(1, DAY_2, "all"), customer(2, DAY_1, "all"), customer(3, DAY_2, "all")]
     assert bag(table.read()) == bag(expected)
     with pytest.raises(ValueError, match="outside the key"):
@@ -166,3 +172,77 @@ def test_messages_keep_each_id_in_one_partition_and_spell_out_nulls(spark, awkwa
                 assert key == b'{"payload":{"id":%d}}' % image["id"]
     assert all(len(found) == 1 for found in partitions.values())
     assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
+
+
+def test_a_publish_reads_no_earlier_message(spark, folder):
+    capture = Capture(MessageFolder(folder), "shop", partitions=1)
+    rows = customers(spark, customer(1, DAY_1), customer(2, DAY_1))
+    capture.publish_snapshot("customers", rows, ["id"], DAY_1)
+    earlier = {path: path.read_bytes() for path in local_path(folder).rglob("*.parquet")}
+    for path in earlier:
+        path.write_bytes(b"corrupted on purpose")
+    capture.publish_changes("customers", row_changes(spark, (1, "d", 1)))
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert sorted(tuples(capture.log.read().select("msg_offset"))) == [(0,), (1,), (2,), (3,)]
+
+
+def test_an_update_of_one_id_leaves_the_files_of_other_ranges_alone(spark):
+    table = stored(customers(spark, *(customer(n, DAY_1) for n in (1, 2**30, 2**40))), SOURCE)
+    (middle,) = (name for name in table.read().inputFiles() if f"={2**30}/" in name)
+    requests = [(n, DAY_1, n, n, ["address"], None, None, None, "b") for n in (1, 2**30 + 1, 2**40)]
+    unsound = (0, DAY_1, None, None, [], None, None, None, None)
+    source.run_update_requests(table, frame(spark, [unsound, *requests], SCHEMAS["update_requests"]))
+    source.update_rows(table, {"address": F.lit("c")}, F.col("id") == 1)
+    assert middle in table.read().inputFiles()
+    assert dict(tuples(table.read().select("id", "address"))) == {1: "c", 2**30: "a", 2**40: "b"}
+
+
+def test_an_update_reaches_the_target_and_a_failed_one_does_nothing(spark, folder):
+    table = stored(customers(spark, customer(1, DAY_1), customer(2, DAY_1, None)), SOURCE)
+    capture = Capture(MessageFolder(folder / "log"), "shop")
+    captured = CapturedTable(table, "customers", capture, clock=lambda: DAY_2)
+    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
+        captured.update({"updated_at": F.col("address")})
+    assert table.commit().number == 0 and capture.log.read().isEmpty()
+
+    assert captured.update({"address": F.expr("uuid()")}, F.col("address") != "z") == 1
+    arguments = capture.log, [], Warehouse(folder / "warehouse"), folder / "checkpoint"
+    target = ingest(*arguments, table_name="shop.updated", schedule=CATCH_UP)
+    assert tuples(target.read()) == tuples(table.read().where("id = 1"))
+
+
+def test_a_table_with_another_key_is_replicated_through_all_statements(spark, folder):
+    spec = TableSpec.of("shop string, item int, price double", ["shop", "item"])
+    table = stored(frame(spark, [("a", 1, 0.1), ("a", 2, None), ("b", 1, 3.0)], spec.schema), spec)
+    captured = CapturedTable(table, "prices", Capture(MessageFolder(folder / "log"), "x"), lambda: DAY_1)
+    captured.publish_snapshot()
+    with pytest.raises(ValueError, match="duplicate key"):
+        captured.insert(table.read().limit(1))
+    assert captured.insert(frame(spark, [("b", 2, -0.0)], spec.schema)) == 1
+    assert captured.update({"price": F.col("price") * 3}, F.col("price") > 0) == 2
+    assert captured.delete(F.col("price") == 9) == 1
+
+    replicas = ingest_replicas(captured.capture, {"prices": spec}, folder, folder / "c", op_column="op")
+    expected = [("a", 1, 0.1 * 3, "u"), ("a", 2, None, "r"), ("b", 2, -0.0, "c")]
+    assert bag(replicas["prices"].read()) == bag(expected)
+    assert bag(table.read()) == bag(row[:3] for row in expected)
+
+
+def test_a_snapshot_in_chunks_follows_a_source_that_changes_meanwhile(spark, folder):
+    stale = customers(spark, *((n, *customer(0, DAY_1, "old")[1:]) for n in (1, 2, 3, 11, 12)))
+    changes = row_changes(spark, (10, "u", 1, "old"), (11, "u", 2, "new"), (12, "d", 3))
+    changes = changes.union(row_changes(spark, (13, "c", 20, "new"), (21, "u", 12, "new")))
+    marks = iter([10, 12, 20, 20])
+
+    def step(ranges, up_to):
+        reader, merger = ChunkReader(folder), SnapshotMerger(folder)
+        reader.read(lambda: stale, ranges, marks.__next__)
+        counts = merger.advance(reader.chunks.read(), reader.rows.read(), changes, up_to)
+        rows = merger.replica.read().select("id", "address", "lsn", "chunk_id")
+        return list(counts.values()), sorted(tuples(rows))
+
+    early = [(1, "old", 12, 0), (2, "new", 11, None), (20, "new", 13, None)]
+    assert step([(1, 10)], up_to=15) == ([1, 2, 0], early)
+    whole = sorted([*early, (11, "old", 20, 1), (12, "new", 21, None)])
+    assert step([(1, 10), (11, 19)], up_to=30) == ([2, 0, 0], whole)

@@ -1,6 +1,7 @@
 """The streams' guarantees: order, restarts, strictness and repeated or late input."""
 
 import time
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -9,23 +10,24 @@ from pyspark.sql import functions as F
 
 from rowtide.jobs import drills
 from rowtide.jobs.ingest import ingest
+from rowtide.jobs.maintenance import CheckFailed
 from rowtide.jobs.target import quarantine_of
 from rowtide.model import POSITION, SOURCE, TARGET
-from rowtide.plans import change_streams, message_streams
-from rowtide.plans.common import snapshot_and_changes
-from rowtide.plans.ingest import read_during_ingest
+from rowtide.plans.ingest import (
+    STREAM_CHANGES_TO_TABLE_SQL,
+    read_during_ingest,
+    stream_backlog_in_commits,
+    strict_ingest_halts,
+)
 from rowtide.plans.merging import MERGE_CHANGES_INTO_TABLE_SQL
 from rowtide.sources.datasets import load
 from rowtide.sources.message_logs import MessageFolder
-from rowtide.streaming import first_arrivals, states
 from rowtide.streaming.replay import Replay
-from rowtide.streaming.runner import CATCH_UP, CONTINUOUS, start
-from rowtide.streaming.tombstones import UnpairedDeleteSink
+from rowtide.streaming.runner import CATCH_UP, CONTINUOUS, Schedule, run, start
 from rowtide.streaming.upserts import CountingSink, EvolvingSink, MirrorSink, UpsertSink
-from rowtide.tables.commits import CREATED, Batch
+from rowtide.tables.commits import CREATED
 from rowtide.tables.table import Table
 from rowtide.tables.warehouse import Warehouse
-from rowtide.workspace import materialize
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -35,6 +37,7 @@ from tests.support import (
     envelope,
     local_path,
     messages,
+    replay_of,
     run_sql,
     tuples,
 )
@@ -115,11 +118,13 @@ def test_a_continuous_stream_commits_as_messages_arrive(spark, folder):
     assert table.read().count() == 2
 
 
-def test_every_kind_of_crash_happens_and_none_shows(spark, folder):
-    table = drills.CrashingTable(Table.create(folder, CountingSink.SPEC).location, drills.Crash)
+def test_every_kind_of_crash_happens_and_none_shows(spark, folder, caplog):
+    table = Table.create(folder, CountingSink.SPEC)
     replay = Replay(messages(spark, created(1, 2, 1, 1, 1, 2)), F.expr("msg_offset div 2"))
-    replay.feed(CountingSink(table, None), restarts=3)
-    assert table.crashes_left == []
+    drills.recover_from_crashes(replay, table, None)
+    assert caplog.text.count("restarts left") == 3
+    with pytest.raises(CheckFailed, match="never failed"):
+        drills.recover_from_crashes(replay, table, None)
     assert bag(table.read().select("id", "applied_count")) == bag([(1, 4), (2, 2)])
 
 
@@ -166,91 +171,70 @@ def test_earlier_rows_read_null_in_a_column_added_later(spark, folder):
 
 
 def test_readers_see_only_whole_commits(spark, awkward):
-    batches, counts, was_read, torn = zip(*sorted(tuples(read_during_ingest(spark, awkward))))
-    assert (batches, set(was_read), set(torn)) == ((0, 1, 2, 3), {True}, {0})
+    sizes = read_during_ingest(spark, awkward).groupBy("commit_no").sum("row_count")
+    commits, counts = zip(*sorted(tuples(sizes)))
+    assert commits == (0, 1, 2, 3)
     assert counts[-1] == run_sql(awkward, MERGE_CHANGES_INTO_TABLE_SQL).num_rows
 
 
-def apply_with_crashes(sink, batches, monkeypatch) -> None:
-    """Deliver each batch again after every single commit that it makes, as a restart would."""
-    publish = Table._publish
-
-    def publish_and_crash(*args, **changed):
-        publish(*args, **changed)
-        raise drills.PlannedCrash
-
-    monkeypatch.setattr(Table, "_publish", publish_and_crash)
-    for number, rows in enumerate(batches):
-        prepared = materialize(sink.prepare(rows))
-        while True:
-            try:
-                sink.apply(prepared, Batch("stream", number))
-                break
-            except drills.PlannedCrash:
-                pass
-
-
-def scattered(rows, column: str) -> list:
-    """Two batches in no order, of which the second repeats a part of the first."""
-    lot = F.pmod(F.hash(column), 5)
-    return [rows.where(lot <= 2), rows.where(lot >= 2)]
+def test_a_strict_drill_that_never_fails_is_an_error(spark, awkward, monkeypatch):
+    monkeypatch.setattr(drills, "strict_failure", lambda *arguments: None)
+    with pytest.raises(CheckFailed):
+        strict_ingest_halts(spark, awkward)
 
 
-def overlapping(rows, *order: str) -> list:
-    """Two batches in order, of which the second repeats rows from all over the first."""
-    middle = rows.orderBy(*order).offset(rows.count() // 2).select(F.struct(*order)).limit(1)
-    is_early = F.struct(*order) < middle.scalar()
-    return [rows.where(is_early), rows.where(~is_early | (F.hash(*order) % 3 == 0))]
+def test_a_backlog_is_read_once_in_commits_of_bounded_size(spark, awkward):
+    report = stream_backlog_in_commits(spark, awkward).orderBy("commit_no").collect()
+    waiting = sorted(set(tuples(load(spark, awkward, "change_messages").select(*POSITION))))
+    read, sizes = [], Counter()
+    for row in sorted(report):
+        ends = [(row.topic, row.msg_partition, end) for end in (row.first_offset, row.last_offset)]
+        own = [position for position in waiting if ends[0] <= position <= ends[1]]
+        assert ([own[0], own[-1]], len(own)) == (ends, row.message_count)
+        read += own
+        sizes[row.commit_no] += len(own)
+    assert read == waiting
+    assert list(sizes) == [1, 2, 3, 4, 5] and max(sizes.values()) <= -(-len(waiting) // 4)
+    assert report[-1].table_rows == run_sql(awkward, STREAM_CHANGES_TO_TABLE_SQL).num_rows
 
 
-def test_the_archive_stores_each_message_once_and_unchanged(spark, awkward, folder, monkeypatch):
-    sink, log = first_arrivals.ArchiveSink(folder), load(spark, awkward, "change_messages")
-    apply_with_crashes(sink, scattered(log, "msg_offset"), monkeypatch)
-    assert bag(sink.archive.read()) == bag(log.distinct())
-
-
-def test_message_counts_take_any_order(spark, awkward, folder, monkeypatch):
-    sink, log = first_arrivals.MessageCountSink(folder), load(spark, awkward, "change_messages")
-    apply_with_crashes(sink, scattered(log, "msg_offset"), monkeypatch)
-    expected = run_sql(awkward, message_streams.STREAM_CHANGE_COUNTS_SQL)
-    assert bag(sink.counts.read()) == bag(expected)
-
-
-def test_unpaired_deletes_take_any_order(spark, awkward, folder, monkeypatch):
-    sink, log = UnpairedDeleteSink(folder), load(spark, awkward, "change_messages")
-    apply_with_crashes(sink, scattered(log, "msg_offset"), monkeypatch)
-    expected = run_sql(awkward, message_streams.STREAM_UNPAIRED_DELETES_SQL)
-    assert bag(sink.unpaired()) == bag(expected)
+def test_a_restart_in_mid_backlog_goes_on_even_with_another_limit(spark, folder):
+    log, table = MessageFolder(folder / "log"), Table.create(folder / "table", CountingSink.SPEC)
+    log.publish(messages(spark, created(*[1] * 7)))
 
+    def die():
+        raise drills.PlannedCrash
 
-def test_sessions_take_any_order(spark, awkward, folder, monkeypatch):
-    sink, changes = first_arrivals.SessionSink(folder), load(spark, awkward, "row_changes")
-    apply_with_crashes(sink, scattered(changes, "lsn"), monkeypatch)
-    expected = run_sql(awkward, change_streams.STREAM_EDIT_SESSIONS_SQL)
-    assert bag(sink.sessions.read()) == bag(expected)
+    with pytest.raises(StreamingQueryException):
+        run(log.paced([], 3), CountingSink(table, None), folder / "progress", Schedule(refill=die))
+    run(log.paced([], 2), CountingSink(table, None), folder / "progress")
+    counts = [table.read(commit.number).first().applied_count for commit in table.history()]
+    assert counts == [3, 4, 6, 7]
 
 
-def test_redeliveries_are_remembered_and_the_rest_is_unchanged(spark, awkward, folder, monkeypatch):
-    sink, log = first_arrivals.RedeliverySink(folder), load(spark, awkward, "change_messages")
-    apply_with_crashes(sink, overlapping(log, *POSITION), monkeypatch)
-    kept = f"""SELECT DISTINCT * FROM change_messages
-        SEMI JOIN ({message_streams.STREAM_DROP_REDELIVERIES_SQL}) USING ({", ".join(POSITION)})"""
-    assert bag(sink.cleaned.read()) == bag(run_sql(awkward, kept))
+def test_the_ingest_expires_its_old_commits(spark, folder):
+    log = MessageFolder(folder / "log")
+    log.publish(messages(spark, created(1, 2)))
+    arguments = log, [], Warehouse(folder / "warehouse"), folder / "checkpoint"
+    table = ingest(*arguments, schedule=CATCH_UP, max_messages=1, kept_commits=1)
+    assert [commit.number for commit in table.history()] == [1, 2]
+    assert table.read().count() == 2
 
 
 @pytest.mark.parametrize(
-    ("make_sink", "table", "sql"),
+    ("sink", "spec"),
     [
-        (states.ChangelogSink, "changelog", change_streams.STREAM_RETRACT_CHANGELOG_SQL),
-        (states.CohortSink, "summary", change_streams.STREAM_COHORT_COUNTS_SQL),
-        (states.AddressHistorySink, "periods", change_streams.STREAM_ADDRESS_HISTORY_SQL),
+        (UpsertSink, TARGET),
+        (MirrorSink, SOURCE),
+        (CountingSink, CountingSink.SPEC),
+        (EvolvingSink, TARGET),
     ],
-    ids=["changelog", "cohorts", "addresses"],
 )
-def test_state_ignores_repeats_and_outlives_a_restart(
-    spark, awkward, folder, monkeypatch, make_sink, table, sql
-):
-    snapshot, changes = snapshot_and_changes(spark, awkward)
-    apply_with_crashes(make_sink(folder, snapshot), overlapping(changes, "lsn"), monkeypatch)
-    restarted = make_sink(folder, snapshot)
-    assert bag(getattr(restarted, table).read()) == bag(run_sql(awkward, sql))
+def test_a_position_that_comes_again_in_a_later_batch_has_no_effect(spark, folder, sink, spec):
+    values = [envelope("u", customer(1, DAY_1, address)) for address in ("old", "new")]
+    log = messages(spark, [*values, *created(2)])
+    table = Table.create(folder, spec)
+    batches = log.where("msg_offset < 2"), log.where("msg_offset != 1")
+    replay_of(batches).feed(sink(table, None))
+    expected = [(*customer(1, DAY_1, "new"), 2), (*customer(2, DAY_1), 1)]
+    assert bag(table.read()) == bag(row[: len(spec.columns)] for row in expected)

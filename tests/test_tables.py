@@ -13,9 +13,9 @@ from rowtide.jobs.target import change_feed, read_id_range, set_up_target
 from rowtide.model import CUSTOMER_COLUMNS, SOURCE, TARGET
 from rowtide.operators.keyed import DELETED
 from rowtide.paths import SharedPath
+from rowtide.tables import folders
 from rowtide.tables import table as table_module
 from rowtide.tables.commits import Batch, CommitConflict
-from rowtide.tables.probe import bloom_filtered
 from rowtide.tables.spec import TableSpec, by_day, by_month, by_value
 from rowtide.tables.table import Table, TableNotFound
 from rowtide.tables.warehouse import Warehouse
@@ -131,11 +131,18 @@ def test_a_lookup_sees_pending_changes_and_prunes(spark, table, at_any_size):
     assert not any("2024-01-03" in name for name in found.inputFiles())
 
 
-def test_a_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
-    wanted = spark.range(0, 100_000, 50).selectExpr("int(id) AS id")
-    likely = bloom_filtered(spark.range(100_000), wanted, words=500)
-    assert likely.where("id % 50 = 0").count() == 2000
-    assert likely.count() < 4000
+def test_sixty_batches_list_only_the_partitions_that_they_change(spark, table, monkeypatch):
+    listed, list_files = [], folders.list_files
+
+    def record(session, paths, level):
+        listed.extend(paths)
+        return list_files(session, paths, level)
+
+    monkeypatch.setattr(folders, "list_files", record)
+    for number in range(60):
+        table.upsert(customers(spark, customer(1, DAY_1, str(number))), Batch("stream", number))
+    assert len(listed) > 24 and all(path.endswith("2024-01-01") for path in listed)
+    assert bag(table.read()) == bag([customer(1, DAY_1, "59"), *FIRST_ROWS[1:]])
 
 
 def test_a_table_tidies_its_pending_changes_without_altering_rows(spark, folder, monkeypatch):
