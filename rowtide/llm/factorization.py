@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 
@@ -63,6 +64,17 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The machine as a NumPy archive, to store it or to send it to another process."""
+        np.savez(archive := BytesIO(), **vars(self))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> FactorizationMachine:
+        """The inverse of `to_bytes`."""
+        parts = dict(np.load(BytesIO(archive)))
+        return cls(bias=float(parts.pop("bias")), **parts)
+
     def predict(self, size: int, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """The probability of label 1 for ``size`` texts, given distinct (row, term) pairs."""
         columns, is_known = self._look_up(terms)

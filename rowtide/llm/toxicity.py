@@ -1,14 +1,15 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A text's terms are its lower-cased words and their first four and six letters, so that an unseen
-inflection of an insult still counts. The machine is fitted on a bounded sample of labelled
+inflection of an insult still counts. An executor fits the machine on a bounded sample of labelled
 documents; scoring is one pass over whole texts, without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -92,16 +93,14 @@ def train(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     labelled = texts.join(F.broadcast(drawn[0].union(drawn[1])), "id")
 
-    machine = FactorizationMachine.fit(*_fetch(labelled, max_examples, max_sample_terms), training)
+    machine = _fit(_sample(labelled, max_examples, max_sample_terms), training)
     if negatives and positives:
         machine.bias += math.log(min(1, quota / negatives) / min(1, quota / positives))
     return machine
 
 
-def _fetch(
-    labelled: DataFrame, max_examples: int, max_terms: int
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The term sets and labels of as many distinct examples as the bounds allow, in hash order."""
+def _sample(labelled: DataFrame, max_examples: int, max_terms: int) -> DataFrame:
+    """As many distinct examples as the bounds allow: ``terms``, ``label`` and a hashed ``place``."""
 
     @F.arrow_udf("binary")
     def term_sets(texts: pa.Array) -> pa.Array:
@@ -111,11 +110,21 @@ def _fetch(
     examples = materialize(examples.withColumn("place", F.xxhash64("terms", "label")))
     sizes = examples.selectExpr("place", "length(terms) DIV 4").sort("place").take(max_examples)
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_terms, "right")
-    if not fitting:
-        return [], np.empty(0, int)
-    sample = examples.where(F.col("place") <= sizes[fitting - 1].place).toArrow().sort_by("place")
-    terms = [np.frombuffer(example.as_buffer(), np.uint32) for example in sample["terms"]]
-    return terms, sample["label"].to_numpy()
+    return examples.where(F.col("place") <= sizes[fitting - 1].place if fitting else "false")
+
+
+def _fit(sample: DataFrame, training: Training) -> FactorizationMachine:
+    """Fit in a task, so that only the machine comes back and not its examples."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=itemgetter("place"))
+        terms = [np.frombuffer(row["terms"], np.uint32) for row in rows]
+        machine = FactorizationMachine.fit(terms, np.array([row["label"] for row in rows]), training)
+        yield pa.record_batch({"machine": [machine.to_bytes()]})
+
+    if fitted := sample.coalesce(1).mapInArrow(fit, "machine binary").collect():
+        return FactorizationMachine.from_bytes(fitted[0].machine)
+    return FactorizationMachine.fit([], np.empty(0), training)
 
 
 def score(

@@ -96,18 +96,21 @@ def test_odd_and_very_long_texts_are_scored_whole(spark, labelled):
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(labelled, monkeypatch):
-    samples, fit = [], FactorizationMachine.fit
+    samples, fit = [], toxicity._fit
 
-    def record(examples, *more):
-        samples.append([example.tolist() for example in examples])
-        return fit(examples, *more)
+    def record(sample, training):
+        samples.append(sorted(terms for (terms,) in tuples(sample.select("terms"))))
+        return fit(sample, training)
 
-    monkeypatch.setattr(FactorizationMachine, "fit", record)
+    monkeypatch.setattr(toxicity, "_fit", record)
     rows, labels = labelled
-    for layout in (rows, rows.repartition(5)):
+    first, second = (
         toxicity.train(layout, labels, max_examples=40, max_sample_terms=1500)
+        for layout in (rows, rows.repartition(5))
+    )
     assert samples[0] == samples[1]
-    assert 1400 < sum(map(len, samples[0])) <= 1500
+    assert 1400 < sum(map(len, samples[0])) // 4 <= 1500
+    np.testing.assert_equal(vars(first), vars(second))
 
 
 def test_without_labels_of_both_kinds_every_text_scores_alike(labelled):
