@@ -13,32 +13,31 @@ from rowtide.workspace import materialize
 
 
 def with_lowest(rows: DataFrame, key: Sequence[str], column: str, *, is_small: bool) -> DataFrame:
-    """Add each key's ``lowest`` value of ``column``. Unless the rows are few, keys are salted."""
-    same_key = Window.partitionBy(*key)
+    """Add each key's ``lowest`` value of ``column``, without gathering a key's rows in one task.
+
+    The values are broadcast if the rows were counted and found few. Otherwise keys are salted.
+    """
     if is_small:
-        return rows.withColumn("lowest", F.min(column).over(same_key))
+        return rows.join(F.broadcast(rows.groupBy(*key).agg(F.min(column).alias("lowest"))), [*key])
     salted = rows.withColumn("_salt", salt(rows, [column]))
     per_salt = salted.groupBy(*key, "_salt").agg(F.min(column).alias("lowest"))
-    lowest = per_salt.withColumn("lowest", F.min("lowest").over(same_key))
+    lowest = per_salt.withColumn("lowest", F.min("lowest").over(Window.partitionBy(*key)))
     return salted.join(lowest, [*key, "_salt"]).drop("_salt")
 
 
-def connected_components(
-    edges: DataFrame, scope: Sequence[str] = (), *, has_hubs: bool = False
-) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Link every node directly to the lowest node of its component.
 
     Edges and result have the columns ``node`` and ``parent``, with ``parent < node``. Each value
     of the ``scope`` columns is a graph of its own. The lowest nodes themselves get no row.
 
     A node whose only edge leads to its parent ends up wherever the parent does. Such leaves are
-    usually most of the graph, so they sit the iteration out. Nodes are salted unless the graph is
-    small; one that ``has_hubs`` is salted at any size.
+    usually most of the graph, so they sit the iteration out.
     """
     columns = [*scope, "node", "parent"]
     edges = materialize(edges.select(*columns).distinct())
     leaves = materialize(_nodes(edges, scope).where("degree = 1 AND parent < node").drop("degree"))
-    core = _contract_to_stars(edges.join(leaves, columns, "anti"), scope, has_hubs)
+    core = _contract_to_stars(edges.join(leaves, columns, "anti"), scope)
     roots = core.selectExpr(*scope, "node AS parent", "parent AS root")
     placed = attach(leaves, roots, [*scope, "parent"], spread_by=["node"])
     return core.union(placed.selectExpr(*scope, "node", "coalesce(root, parent)"))
@@ -54,14 +53,14 @@ def _nodes(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return nodes.agg(F.count("*").alias("degree"), F.min("other").alias("parent"))
 
 
-def _contract_to_stars(edges: DataFrame, scope: Sequence[str], has_hubs: bool) -> DataFrame:
+def _contract_to_stars(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Alternate large-star and small-star steps, which never add to the number of edges.
 
     See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     key = [*scope, "node"]
     edges = materialize(edges)
-    is_small = not has_hubs and fits_one_task(edges.sparkSession, 2 * edges.count())
+    is_small = fits_one_task(edges.sparkSession, 2 * edges.count())
     while not _nodes(edges, scope).where("degree > 1 AND parent < node").isEmpty():
         around = with_lowest(_from_both_ends(edges, scope), key, "other", is_small=is_small)
         large = around.where("other > node").selectExpr(
