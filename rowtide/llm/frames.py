@@ -33,13 +33,12 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     return named.drop(*hidden.values())
 
 
-def row_key(id_column: str, text_column: str) -> Column:
+def row_key(documents: DataFrame, id_column: str, text_column: str) -> Column:
     """A document's identity even where ids repeat or are null. It sorts by id, null last."""
-    return F.struct(
-        F.isnull(id_column).alias("has_no_id"),
-        F.col(id_column).alias("id"),
-        F.xxhash64(text_column).alias("text_hash"),
-    )
+    id_type = documents.select(id_column).dtypes[0][1]
+    key = F.struct(F.isnull(id_column), id_column, F.xxhash64(text_column))
+    # Stored keys come back with nullable fields. A join that had to cast would shuffle once more.
+    return key.cast(f"struct<has_no_id: boolean, id: {id_type}, text_hash: long>")
 
 
 def in_slices(texts: pa.Array) -> Iterator[slice]:

@@ -92,7 +92,7 @@ def remove_repeated_chunks(
     becomes empty. Null ids come last. Rows equal in id and text are one document, and all get its
     result. Two chunks that merely share a digest do not remove each other.
     """
-    key = row_key(id_column, text_column)
+    key = row_key(documents, id_column, text_column)
     # The text is set aside, so that the shuffled row holds it once.
     rows = wrap(documents, key=key, text=F.col(text_column).cast("binary"))
     rows = rows.withColumn("row", F.col("row").withField(text_column, F.lit("")))

@@ -87,7 +87,7 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, unchanged: one with the least id."""
-    key = row_key(id_column, text_column)
+    key = row_key(documents, id_column, text_column)
     hashed = fingerprint(F.col(text_column), shingle_words)
     rows = materialize(documents.select(key.alias("key"), hashed.alias("node")))
     _, groups = _groups(rows, F.col("key"), max_distance)
