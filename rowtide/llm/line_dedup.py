@@ -111,7 +111,8 @@ def remove_repeated_chunks(
     results = {text_column: F.coalesce("cut.text", "text").cast("string")}
     if report_column:
         results[report_column] = F.col("cut.removed")
-    return unwrap(cut, **results)
+    # No pruning passes a generator, so both joins need the same exchange whatever is selected next.
+    return unwrap(cut.withColumn("row", F.expr("stack(1, row)")), **results)
 
 
 def _chunks(text: Column, chunking: Chunking) -> Column:

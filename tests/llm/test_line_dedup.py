@@ -4,6 +4,7 @@ from random import Random
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowtide.llm import plans
 from rowtide.llm.line_dedup import Chunking, remove_repeated_chunks
@@ -67,7 +68,9 @@ def test_the_stored_documents_are_cut_as_by_a_plain_loop_in_one_shuffle(spark, d
     before, after = ({line for row in side for line in row[1].split("\n")} for side in (rows, result))
     assert before - {""} == after - {""}
     with tuned(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert "ReusedExchange [row" in final_plan(remove_repeated_chunks(table))
+        cut = remove_repeated_chunks(table)
+        for selected in (cut, cut.select("source", F.length("text"))):
+            assert "ReusedExchange [row" in final_plan(selected)
 
 
 def test_equal_digests_alone_remove_nothing(spark):
