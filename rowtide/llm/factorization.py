@@ -15,7 +15,7 @@ from io import BytesIO
 
 import numpy as np
 
-_MAX_SALIENCE = 3.0
+_MAX_SALIENCE = 6.0
 
 
 @dataclass(frozen=True)

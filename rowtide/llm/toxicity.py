@@ -1,6 +1,6 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text's terms are its lower-cased words and their first four and six letters, so that an unseen
+A text's terms are its lower-cased words and their first three to eight letters, so that an unseen
 inflection of an insult still counts. An executor fits the machine on a bounded sample of labelled
 documents; scoring is one pass over whole texts, without a shuffle.
 """
@@ -22,7 +22,7 @@ from rowtide.workspace import materialize
 
 THRESHOLD = 0.3
 
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = range(3, 9)
 _WORDS_AT_ONCE = 2**17
 _BASE = 0x9E3779B97F4A7C15  # odd, so its powers can be divided out modulo 2**64
 

@@ -33,7 +33,7 @@ def test_a_text_has_one_hash_per_word_and_stem_whatever_stands_beside_it(texts):
     rows, terms = toxicity.hashed_terms(texts)
     for row, text in enumerate(texts):
         words = re.findall(r"\w+", (text or "").lower())
-        stems = {(size, word[:size]) for word in words for size in (4, 6) if len(word) >= size}
+        stems = {(size, word[:size]) for word in words for size in range(3, 9) if len(word) >= size}
         assert len(terms[rows == row]) == len({*words, *stems})
         assert terms[rows == row].tolist() == terms_of(text).tolist()
 
