@@ -1,8 +1,9 @@
 """Removing runs of lines that the corpus repeats, by content-defined chunks.
 
 A rolling hash over the last few line hashes decides where a boundary falls, so the same lines are
-cut the same way wherever they stand. A chunk runs from a boundary to the first one that gives it
-enough lines. Chunks may thus overlap, but unlike merged ones they do not depend on what came before.
+cut the same way wherever they stand. From each boundary, one chunk runs forward and one backward,
+to the nearest boundary that gives it enough lines. Chunks may thus overlap, but unlike merged ones
+they do not depend on what stands around them.
 
 Chunks are counted by digest. The first occurrence of each repeated digest is then fetched as its
 witness, and a later occurrence goes only if its bytes equal the witness. Texts are shuffled once:
@@ -33,12 +34,15 @@ class Chunking:
     """Where chunks begin and end.
 
     On average every ``spacing``-th line is followed by a boundary, as the last ``window`` lines
-    decide. A chunk holds at least ``min_lines`` lines that are not blank. A line of more than
-    ``passage_words`` words is a passage in itself, and a chunk too; None turns that off.
+    decide. A line of more than ``long_line_bytes`` has a boundary on both sides, so that chance
+    leaves only short lines at the edges of a repeated run. A chunk holds at least ``min_lines``
+    lines that are not blank. A line of more than ``passage_words`` words is a passage in itself,
+    and a chunk too; None turns that off.
     """
 
     window: int = 2
     spacing: int = 2
+    long_line_bytes: int = 80
     min_lines: int = 2
     passage_words: int | None = 50
 
@@ -53,7 +57,8 @@ class Chunking:
         found, rolling = [0], 0
         for count, (new, old) in enumerate(zip(hashes[:-1], [0] * self.window + hashes), 1):
             rolling = (rolling * _BASE + new - old * oldest_weight) % 2**64
-            if (rolling >> 32) % self.spacing == 0:
+            longest_beside = max(len(lines[count - 1]), len(lines[count]))
+            if (rolling >> 32) % self.spacing == 0 or longest_beside > self.long_line_bytes:
                 found.append(count)
         return [*found, len(lines)]
 
@@ -62,14 +67,21 @@ class Chunking:
         cuts = self.boundaries(lines)
         filled = [0, *accumulate(bool(line.strip()) for line in lines)]
         before = [filled[cut] for cut in cuts]
-        ends = (bisect_left(before, count + self.min_lines) for count in before)
-        ranges = {(start, cuts[end]) for start, end in zip(cuts, ends) if end < len(cuts)}
-        if reaching_the_end := bisect_right(before, before[-1] - self.min_lines):
-            ranges.add((cuts[reaching_the_end - 1], len(lines)))
-        if (most := self.passage_words) is not None:
-            long = (n for n, line in enumerate(lines) if len(line.split(None, most)) > most)
-            ranges.update((n, n + 1) for n in long)
-        return sorted(ranges)
+        ranges = set()
+        for cut, count in zip(cuts, before):
+            if (end := bisect_left(before, count + self.min_lines)) < len(cuts):
+                ranges.add((cut, cuts[end]))
+            if start := bisect_right(before, count - self.min_lines):
+                ranges.add((cuts[start - 1], cut))
+        # Where a run of passages repeats, each of them does, so the run need not be counted.
+        passages = {n for n, line in enumerate(lines) if self.is_passage(line)}
+        needed = {(a, b) for a, b in ranges if not passages.issuperset(range(a, b))}
+        return sorted(needed | {(n, n + 1) for n in passages})
+
+    def is_passage(self, line: bytes) -> bool:
+        """Whether a line has enough words to be a chunk by itself."""
+        most = self.passage_words
+        return most is not None and len(line.split(None, most)) > most
 
     def digest(self, chunk: bytes) -> int:
         """The signed 64-bit number by which a chunk is counted."""
@@ -87,10 +99,10 @@ def remove_repeated_chunks(
     """Cut from each text the chunks that occur earlier: in a lower id, or higher up in the text.
 
     Every row stays. ``report_column`` is set to the numbers, from 0, of the lines that it lost.
-    Lines end at ``\\n``. The first occurrence of a line is never removed, and the edges of a repeated
-    run may stay where no boundary falls on them. A null text stays null; a text that repeats in full
-    becomes empty. Null ids come last. Rows equal in id and text are one document, and all get its
-    result. Two chunks that merely share a digest do not remove each other.
+    Lines end at ``\\n``. The first occurrence of a line is never removed, and short lines at the
+    edges of a repeated run may stay. A null text stays null; a text of enough lines that repeats in
+    full becomes empty. Null ids come last. Rows equal in id and text are one document, and all get
+    its result. Two chunks that merely share a digest do not remove each other.
     """
     key = row_key(documents, id_column, text_column)
     # The text is set aside, so that the shuffled row holds it once.
@@ -99,7 +111,9 @@ def remove_repeated_chunks(
     chunks = materialize(rows.select("key", F.inline(_chunks(F.col("text"), chunking))))
 
     place = F.struct("key", "start", "end")
-    counted = chunks.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
+    counted = chunks.groupBy("digest").agg(
+        F.count("*").alias("copies"), F.min(place).alias("first")
+    )
     repeats = materialize(counted.where("copies > 1"))
     later = HotKeys.of(repeats, "digest", chunks.count()).join(
         chunks, _witnesses(rows, repeats), spread_by=["key", "start"]
@@ -107,7 +121,8 @@ def remove_repeated_chunks(
     suspects = later.where(place != F.col("first")).groupBy("key")
     suspects = suspects.agg(F.collect_list(F.struct("start", "end", "witness")).alias("suspects"))
 
-    cut = rows.join(suspects, "key", "left").withColumn("cut", _cut(F.col("text"), F.col("suspects")))
+    marked = rows.join(suspects, "key", "left")
+    cut = marked.withColumn("cut", _cut(F.col("text"), F.col("suspects")))
     results = {text_column: F.coalesce("cut.text", "text").cast("string")}
     if report_column:
         results[report_column] = F.col("cut.removed")

@@ -45,6 +45,14 @@ def test_chunks_have_several_lines_and_leave_none_out(lines):
     assert len(covered) == (len(lines) if sum(bool(line.strip()) for line in lines) >= 2 else 0)
 
 
+@given(LINES, LINES, LINES, LINES)
+def test_a_run_between_two_long_lines_goes_whole(first_lead, second_lead, inner, tail):
+    run = [b"opening " * 11, *inner[1:], b"closing " * 11]
+    texts = [[*first_lead, *run, b"the end"], [*second_lead, *run, *tail]]
+    _, (_, _, removed) = plainly_cut(enumerate(b"\n".join(text).decode() for text in texts))
+    assert set(removed) >= set(range(len(second_lead), len(second_lead) + len(run)))
+
+
 def test_a_block_goes_wherever_it_stands_and_own_lines_stay(spark):
     random = Random(0)
     block, passage = [prose(random, 5) for _ in range(30)], prose(random, 51)
@@ -65,7 +73,9 @@ def test_the_stored_documents_are_cut_as_by_a_plain_loop_in_one_shuffle(spark, d
     rows = tuples(table.select("doc_id", "text"))
     result = tuples(plans.deduplicated_lines(spark, folder))
     assert bag(result) == bag(plainly_cut(rows))
-    before, after = ({line for row in side for line in row[1].split("\n")} for side in (rows, result))
+    before, after = (
+        {line for row in side for line in row[1].split("\n")} for side in (rows, result)
+    )
     assert before - {""} == after - {""}
     with tuned(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         cut = remove_repeated_chunks(table)
