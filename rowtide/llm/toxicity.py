@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A text's terms are its lower-cased words and their first three to eight letters, so that an unseen
-inflection of an insult still counts. An executor fits the machine on a bounded sample of labelled
-documents; scoring is one pass over whole texts, without a shuffle.
+inflection of an insult still counts. A term that a text keeps using gives a second one, which tells
+abuse from a stem that a long text holds by chance. An executor fits the machine on a bounded sample
+of labelled documents; scoring is one pass over whole texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,26 +24,33 @@ from rowtide.workspace import materialize
 THRESHOLD = 0.3
 
 _STEM_LENGTHS = range(3, 9)
+_FREQUENT_ONE_IN = 200
 _WORDS_AT_ONCE = 2**17
 _BASE = 0x9E3779B97F4A7C15  # odd, so its powers can be divided out modulo 2**64
 
 
 def hashed_terms(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's index and the 32-bit hash of one of its terms, by hash."""
+    """The distinct pairs of a text's index and the 32-bit hash of one of its terms.
+
+    Words and stems have even hashes. One that is repeated, and at least once in 200 words on
+    average, also gives the next odd number.
+    """
     lowered = [(text or "").lower() for text in texts]
     letters = np.frombuffer(" ".join([*lowered, ""]).encode("utf-32-le"), np.uint32)
     edges = np.flatnonzero(np.diff(np.strings.isalnum(letters.view("U1")), prepend=False))
     text_ends = np.cumsum([len(text) + 1 for text in lowered])
+    word_counts = np.diff(np.searchsorted(edges[::2], text_ends), prepend=0)
     pairs = [np.empty(0, np.uint64)]
     for first in range(0, len(edges), 2 * _WORDS_AT_ONCE):
         window = edges[first : first + 2 * _WORDS_AT_ONCE]
         rows = np.searchsorted(text_ends, window[::2], "right").astype(np.uint64)
         starts, ends = (window - window[0]).reshape(-1, 2).T
         for words, hashes in _hash_words(letters[window[0] : window[-1]], starts, ends):
-            pairs.append(hashes >> 32 << 32 | rows[words])
-    ordered = np.sort(np.concatenate(pairs))
-    distinct = np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-    return (distinct & 0xFFFFFFFF).astype(np.int64), (distinct >> 32).astype(np.uint32)
+            pairs.append(hashes >> 33 << 33 | rows[words])
+    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    rows, terms = (distinct & 0xFFFFFFFF).astype(np.int64), (distinct >> 32).astype(np.uint32)
+    frequent = (counts > 1) & (counts * _FREQUENT_ONE_IN >= word_counts[rows])
+    return np.append(rows, rows[frequent]), np.append(terms, terms[frequent] + 1)
 
 
 def _hash_words(
@@ -100,7 +108,7 @@ def train(
 
 
 def _sample(labelled: DataFrame, max_examples: int, max_terms: int) -> DataFrame:
-    """As many distinct examples as the bounds allow: ``terms``, ``label`` and a hashed ``place``."""
+    """The distinct examples that the bounds allow: ``terms``, ``label``, a hashed ``place``."""
 
     @F.arrow_udf("binary")
     def term_sets(texts: pa.Array) -> pa.Array:
@@ -117,9 +125,11 @@ def _fit(sample: DataFrame, training: Training) -> FactorizationMachine:
     """Fit in a task, so that only the machine comes back and not its examples."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=itemgetter("place"))
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        rows.sort(key=itemgetter("place"))
         terms = [np.frombuffer(row["terms"], np.uint32) for row in rows]
-        machine = FactorizationMachine.fit(terms, np.array([row["label"] for row in rows]), training)
+        labels = np.array([row["label"] for row in rows])
+        machine = FactorizationMachine.fit(terms, labels, training)
         yield pa.record_batch({"machine": [machine.to_bytes()]})
 
     if fitted := sample.coalesce(1).mapInArrow(fit, "machine binary").collect():

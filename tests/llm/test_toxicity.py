@@ -1,6 +1,7 @@
 """Toxicity: hashed terms, the factorization machine and held-out accuracy."""
 
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -33,16 +34,25 @@ def test_a_text_has_one_hash_per_word_and_stem_whatever_stands_beside_it(texts):
     rows, terms = toxicity.hashed_terms(texts)
     for row, text in enumerate(texts):
         words = re.findall(r"\w+", (text or "").lower())
-        stems = {(size, word[:size]) for word in words for size in range(3, 9) if len(word) >= size}
-        assert len(terms[rows == row]) == len({*words, *stems})
-        assert terms[rows == row].tolist() == terms_of(text).tolist()
+        stems = [(size, word[:size]) for word in words for size in range(3, 9) if len(word) >= size]
+        counts, own = Counter(words + stems), terms[rows == row]
+        assert sum(own % 2 == 0) == len(counts)
+        assert sum(own % 2 == 1) == sum(count > 1 for count in counts.values())
+        assert own.tolist() == terms_of(text).tolist()
+
+
+@pytest.mark.parametrize(("others", "is_frequent"), [(398, True), (399, False)])
+def test_a_repeated_term_is_frequent_from_one_in_200_words(others, is_frequent):
+    (word,) = terms_of("ox")
+    assert (word + 1 in terms_of("ox ox" + " a" * others)) == is_frequent
 
 
 def test_the_score_is_the_sum_over_all_pairs_of_terms():
     random, terms = np.random.default_rng(0), terms_of("a b c d")
     salience, weights, factors = random.random(4), random.normal(size=4), random.normal(size=(3, 4))
     machine, x = FactorizationMachine(terms, salience, -1.0, weights, factors / 3), salience + 0.5
-    pairs = sum(factors[:, i] @ factors[:, j] / 9 * x[i] * x[j] for i, j in combinations(range(4), 2))
+    affinities = factors.T @ factors / 9
+    pairs = sum(affinities[i, j] * x[i] * x[j] for i, j in combinations(range(4), 2))
     expected = 1 / (1 + np.exp(1 - weights @ x - pairs))
     assert predict(machine, ["d c b a unknown"]) == pytest.approx([expected])
 
