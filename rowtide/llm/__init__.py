@@ -7,5 +7,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with each job, so executors need this package's dependencies but not the package.
+# Task code travels with each job, so executors need only this package's dependencies.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

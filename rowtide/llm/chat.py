@@ -5,7 +5,7 @@ in which state, and `Template.turns` what is written when it does. What a turn e
 role alone, so `segments` needs no shuffle. `validate` runs the machine on the roles without the
 texts, in slices that are composed afterwards, so no task ever holds a long conversation.
 
-Input rows have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every row is
+Input rows have ``conv_id``, ``turn``, ``role`` and ``text``; others are ignored. Every row is
 a turn, repeated or not. Turns are ordered by number, null last, and ties by role and text. A null
 role or text is empty, and the rows with a null ``conv_id`` are one conversation.
 """
@@ -26,7 +26,7 @@ REJECTED = "rejected"
 
 @dataclass(frozen=True)
 class Turn:
-    """What stands around a turn's text, and which parts the loss covers. ``{role}`` is filled in."""
+    """What stands around a turn's text, and what the loss covers. ``{role}`` is filled in."""
 
     header: str
     footer: str
@@ -99,7 +99,9 @@ def segments(turns: DataFrame, template: Template = CHATML) -> DataFrame:
     def segment(kind: str, content: Column, loss: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), content.alias("text"), loss.alias("loss"))
 
-    header, footer = (F.replace(by_role(p), F.lit("{role}"), shown_role) for p in ("header", "footer"))
+    header, footer = (
+        F.replace(by_role(p), F.lit("{role}"), shown_role) for p in ("header", "footer")
+    )
     emitted = F.array(
         segment("header", header, F.lit(False)),
         segment("text", template.escape(text), by_role("loss_on_text")),

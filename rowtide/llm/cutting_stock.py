@@ -22,7 +22,7 @@ _EPSILON = 1e-7
 
 @dataclass(frozen=True)
 class Relaxation:
-    """A fractional solution: how often each column of ``patterns`` is used, and a lower ``bound``."""
+    """A fractional solution: the uses of each column of ``patterns``, and a lower ``bound``."""
 
     patterns: np.ndarray
     uses: np.ndarray

@@ -57,7 +57,7 @@ class Quantised:
         kind = np.float32 if self.codes.shape[1] <= _EXACT_IN_FLOAT32 else np.float64
         codes, scales = others.codes.astype(kind), others.scales.astype(kind)
         needed = threshold - _SLACK - self.errors
-        # The tile's largest error rules out most pairs in one comparison; each pair's own, the rest.
+        # The tile's largest error rules out most pairs at once; each pair's own, the rest.
         bars = ((needed - others.errors.max() * (1 + self.errors)) / self.scales).astype(kind)
         for first in range(0, len(self.codes), _ROWS_AT_ONCE):
             run = slice(first, first + _ROWS_AT_ONCE)
@@ -96,7 +96,8 @@ def near_duplicate_vectors(
 
     found = materialize(_compare_tiles(nodes.drop("first"), threshold, tile_size))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = with_lowest_reachable(nodes.select("node", "first"), found.where("node != other"), "first")
+    links = found.where("node != other")
+    groups = with_lowest_reachable(nodes.select("node", "first"), links, "first")
     facts = nodes.join(groups.drop("first"), "node").join(degrees, "node", "left")
 
     hot = HotKeys.of(counted, "vector", embeddings.count())

@@ -184,7 +184,9 @@ def _smooth(
     """
     scored = [(block, places[block.element]) for block in blocks]
     scored = [(block, place) for block, place in scored if place.path in fused]
-    regions = [p.article if p.article and p.article.tag == "article" else p.region for _, p in scored]
+    regions = [
+        p.article if p.article and p.article.tag == "article" else p.region for _, p in scored
+    ]
     best: dict[Element, float] = defaultdict(float)
     for (_, place), region in zip(scored, regions):
         best[region] = max(best[region], fused[place.path])

@@ -160,7 +160,8 @@ def _vocabulary(
     flagged = np.sort(np.concatenate([e for e, label in zip(examples, labels) if label]))
     hits = np.searchsorted(flagged, terms, "right") - np.searchsorted(flagged, terms)
     prior = positives / len(labels)
-    salience = _MAX_SALIENCE * np.maximum(_lowest_likely_rate(hits, counts) - prior, 0) / (1 - prior)
+    excess = np.maximum(_lowest_likely_rate(hits, counts) - prior, 0)
+    salience = _MAX_SALIENCE * excess / (1 - prior)
     kept = np.sort(np.lexsort((-counts, -salience))[: training.max_terms])
     return terms[kept], salience[kept].astype(np.float32)
 

@@ -66,7 +66,12 @@ class HotKeys:
         return cls(key, hot.agg(F.ceil(F.sum("copies") / share).alias("_salts")))
 
     def join(
-        self, rows: DataFrame, facts: DataFrame, *, spread_by: Sequence[str | Column], how: str = "inner"
+        self,
+        rows: DataFrame,
+        facts: DataFrame,
+        *,
+        spread_by: Sequence[str | Column],
+        how: str = "inner",
     ) -> DataFrame:
         """Join on the key. A hot key's rows are spread over its salts, and its facts copied."""
         salts = F.coalesce("_salts", F.lit(1))

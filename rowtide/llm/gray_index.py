@@ -10,7 +10,7 @@ MapReduce" (2015).
 A budget of k differences prunes little near the root. So the bits are seen as a ring of k + 1
 blocks, and one tree is built for each block that can lead. If two fingerprints differ in at most k
 bits, then from some block on they differ in fewer than j bits within the first j blocks, for every
-j (Qin and Xiao, "Pigeonring", 2018). Each tree enforces that much tighter budget, and no link is lost.
+j (Qin and Xiao, "Pigeonring", 2018). Each tree enforces that tighter budget, and no link is lost.
 """
 
 from __future__ import annotations
@@ -183,7 +183,7 @@ def close_pairs(
 
 
 def _shared_bits(codes: np.ndarray, height: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the leaves up: the bits that are set, and those that are clear, all through each node."""
+    """From the leaves up: the bits that are set, and those clear, all through each node."""
     ones, zeros = codes, ~codes
     for _ in range(height):
         yield ones, zeros

@@ -5,7 +5,7 @@ hash is at most a threshold. To find the threshold, sizes are summed by source a
 the bucket in which the budget runs out is split further, until it holds one document. Documents are
 never sorted or shuffled, and a hot source sends one small histogram per task.
 
-All budgets use the same hash, so their thresholds are nested: a smaller mix is part of a larger one.
+All budgets use one hash, so their thresholds are nested: a smaller mix is part of a larger one.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ exact cosine. See Amato and Savino, "Approximate Similarity Search in Metric Spa
 Files" (2008).
 
 The vectors are dealt by hash into shards, each with inverted files of its own, so a popular pivot
-or a large group of copies loads no task more than another. Every block of queries visits every shard.
+or a large group of copies loads no task more than another. Every query block visits every shard.
 """
 
 from __future__ import annotations
@@ -177,7 +177,8 @@ class _Probe:
         for query, query_id in enumerate(query_ids):
             keys = distances[query, by_id].astype(np.int64) << 32 | np.arange(len(ids))
             order = by_id[np.sort(keys) & 0xFFFFFFFF]
-            order = order[(ids[order] != query_id) & (stored.lengths[order] == asking.lengths[query])]
+            is_comparable = stored.lengths[order] == asking.lengths[query]
+            order = order[is_comparable & (ids[order] != query_id)]
             scores, best = np.empty(0), np.empty(0, int)
             while len(scores) < len(order) and 4 * best.max(initial=0) >= len(scores):
                 wave = order[len(scores) : max(2 * len(scores), self.first_wave)]

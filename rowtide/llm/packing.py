@@ -86,7 +86,9 @@ def sequences(pieces: DataFrame, *, capacity: int = 1024, pad_id: int = 0) -> Da
     gathered = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, capacity * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
-    return gathered.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    return gathered.select(
+        "sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths")
+    )
 
 
 def lay_out(
@@ -150,7 +152,8 @@ def _place(ranked: DataFrame, slots: list[Slot], capacity: int) -> DataFrame:
     # There are a few patterns per length, so the capacity bounds the size of this broadcast.
     schema = pa.schema((field.name, pa.int64()) for field in fields(Slot))
     table = ranked.sparkSession.createDataFrame(pa.Table.from_pylist([*map(asdict, slots)], schema))
-    seated = ranked.join(F.broadcast(table), "length").where("first_rank <= rank AND rank < end_rank")
+    offered = ranked.join(F.broadcast(table), "length")
+    seated = offered.where("first_rank <= rank AND rank < end_rank")
     seat = "(rank - first_rank)"
     begin = F.expr(f"position + {seat} DIV abreast * stride + {seat} % abreast * length")
     head = F.least("length", capacity - F.col("begin") % capacity)

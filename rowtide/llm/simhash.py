@@ -61,7 +61,7 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """For every row: its id, its ``fingerprint`` and ``component_id``, the least id it is linked to.
+    """Every row's id, ``fingerprint`` and ``component_id``, the least id it is linked to.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and links chain. Null and blank
     texts have the fingerprint zero and link like any other. Repeated rows and ids each give a row.
@@ -96,7 +96,7 @@ def drop_near_duplicates(
 
 
 def _groups(rows: DataFrame, rank: Column, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct fingerprints with their ``first`` rank, and again with their group's ``lowest``."""
+    """The distinct fingerprints with their ``first`` rank, and with their group's ``lowest``."""
     counted = rows.groupBy("node").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
     nodes = materialize(counted)
     links = near_links(nodes.select("node"), max_distance)

@@ -60,7 +60,7 @@ class Vocabulary:
 
 
 def _merge_ranks(parts: dict) -> dict[bytes, int] | None:
-    """The ids by their bytes, if the tokenizer is a plain byte-level BPE numbered in merge order."""
+    """The ids by their bytes, if this is a plain byte-level BPE numbered in merge order."""
     model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if (
@@ -78,4 +78,6 @@ def _merge_ranks(parts: dict) -> dict[bytes, int] | None:
     ids = list(map(model["vocab"].get, singles + merged))
     if None in ids or ids[256:] != sorted(set(ids[256:])):
         return None
-    return {token.translate(to_byte).encode("latin-1"): n for token, n in zip(singles + merged, ids)}
+    return {
+        token.translate(to_byte).encode("latin-1"): n for token, n in zip(singles + merged, ids)
+    }

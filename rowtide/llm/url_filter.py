@@ -36,7 +36,7 @@ def judge_urls(
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides and its ``verdict``.
 
-    ``rules`` has the columns of `RULES`. A rule fits its host and all subdomains, if the path starts
+    ``rules`` has the columns of `RULES`. A rule fits its host and subdomains, if the path starts
     with the rule's; in either part, ``*`` stands for any text. The longest rule wins, and among
     equally long ones "block" before "allow". Without a rule, the verdict is ``default``. Rules
     without a host or verdict are ignored, and a null path is empty.
@@ -66,7 +66,7 @@ def judge_urls(
 
 
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each ``rule`` with its ``verdict``, ``pattern`` and the ``token`` that is rarest in ``tokens``.
+    """Each ``rule`` with its ``verdict``, ``pattern`` and its rarest ``token`` among ``tokens``.
 
     Only whole tokens qualify: none that touches a ``*`` or the open end of the path.
     """
@@ -84,7 +84,8 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     )
     named = compiled.select("token").distinct()
     met = attach(tokens, named, ["token"], spread_by=["address"], how="semi")
-    counted = attach(compiled, materialize(met.groupBy("token").count()), ["token"], spread_by=["rule"])
+    frequencies = materialize(met.groupBy("token").count())
+    counted = attach(compiled, frequencies, ["token"], spread_by=["rule"])
     rarity = F.struct(F.zeroifnull("count"), -F.length("token"), "token")
     filed = counted.groupBy("rule", "verdict", "pattern").agg(F.min(rarity).token.alias("token"))
     return materialize(filed)

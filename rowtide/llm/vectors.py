@@ -20,7 +20,7 @@ def is_usable(vector: Column) -> Column:
 
 
 def in_blocks(rows: DataFrame, spread_by: Column, size: int) -> tuple[DataFrame, int]:
-    """Deal the rows by hash into blocks of about ``size``: (``block``, ``members``), and how many."""
+    """Deal rows by hash into blocks of about ``size``: (``block``, ``members``), and how many."""
     count = max(1, math.ceil(rows.count() / size))
     blocks = rows.groupBy(F.pmod(F.xxhash64(spread_by), count).alias("block"))
     return blocks.agg(F.collect_list(F.struct(*rows.columns)).alias("members")), count
