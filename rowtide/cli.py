@@ -77,7 +77,9 @@ _STREAM = (
     _option("--once", "take what has arrived and stop", action="store_true"),
 )
 _PREFIX = _option("--prefix", "first part of the topic's name", required=True)
-_PARTITIONS = _option("--partitions", "the topic's partitions", type=int, default=capture.PARTITIONS)
+_PARTITIONS = _option(
+    "--partitions", "the topic's partitions", type=int, default=capture.PARTITIONS
+)
 _TOPIC = (_option("--name", "the source table's name", default="customers"), _PARTITIONS)
 _KEY = _option("--key", "the source table's key columns", nargs="+", default=["id"])
 _JDBC_URL = _option("--jdbc-url", "source database (default: from POSTGRES_*)")
@@ -241,7 +243,7 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
     *_STREAM,
     _option("--strict", "fail on an invalid message", action="store_true"),
     _option("--max-messages", "most messages per commit", type=int, default=MESSAGES_PER_COMMIT),
-    _option("--start", "offsets to start from, as the offsets command prints them", type=json.loads),
+    _option("--start", "where to start, as the offsets command prints it", type=json.loads),
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream change messages into the target table."""

@@ -60,7 +60,12 @@ class Capture:
         self._publish(table, materialize(change_events(row_changes, key)))
 
     def publish_differences(
-        self, table: str, old: DataFrame, new: DataFrame, taken_at: datetime, key: Sequence[str] = _ID
+        self,
+        table: str,
+        old: DataFrame,
+        new: DataFrame,
+        taken_at: datetime,
+        key: Sequence[str] = _ID,
     ) -> None:
         """For a source without a log: publish what turns the snapshot ``old`` into ``new``."""
         self.publish_changes(table, _logged(differences(old, new, key), None, taken_at), key)
@@ -86,7 +91,9 @@ class CapturedTable:
     lsn: int = 0
 
     def publish_snapshot(self) -> None:
-        self.capture.publish_snapshot(self.name, self.table.read(), self.table.spec.key, self.clock())
+        self.capture.publish_snapshot(
+            self.name, self.table.read(), self.table.spec.key, self.clock()
+        )
 
     def insert(self, rows: DataFrame) -> int:
         return self._publish(insert_rows(self.table, rows))

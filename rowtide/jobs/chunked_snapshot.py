@@ -68,8 +68,10 @@ def with_outcomes(chunks: DataFrame, rows: DataFrame, row_changes: DataFrame) ->
     line = Timeline.of(events, ["id"], ["lsn", "chunk_id"], sample_from=changes)
     scanned = line.scan(back={"changed_at": highest("if(chunk_id IS NULL, lsn, NULL)")}).rows
     outcome = """CASE
-        WHEN lsn IS NULL THEN 'ignored' WHEN changed_at > low_lsn THEN 'overtaken' ELSE 'kept' END"""
-    return scanned.where("chunk_id IS NOT NULL").selectExpr(*rows.columns, "lsn", f"{outcome} outcome")
+        WHEN lsn IS NULL THEN 'ignored'
+        WHEN changed_at > low_lsn THEN 'overtaken' ELSE 'kept' END"""
+    from_chunks = scanned.where("chunk_id IS NOT NULL")
+    return from_chunks.selectExpr(*rows.columns, "lsn", f"{outcome} outcome")
 
 
 class SnapshotMerger:
@@ -95,7 +97,8 @@ class SnapshotMerger:
         batch, counts = Batch(_PROGRESS, up_to), dict.fromkeys(OUTCOMES, 0)
         if not self.events.has(batch):
             due = materialize(chunks.where(_is_due(self.events, "nvl(high_lsn, low_lsn)", up_to)))
-            first, last, low = due.selectExpr("min(chunk_id)", "max(chunk_id)", "min(low_lsn)").first()
+            extent = due.selectExpr("min(chunk_id)", "max(chunk_id)", "min(low_lsn)")
+            first, last, low = extent.first()
             nearby = rows.where(F.col("chunk_id").between(F.lit(first), F.lit(last)))
             own = attach(nearby, due.select("chunk_id"), ["chunk_id"], spread_by=["id"], how="semi")
             meanwhile = row_changes.where(F.col("lsn").between(F.lit(low), up_to))

@@ -121,5 +121,7 @@ def read_while_ingesting(
         if totals not in commits:
             raise CheckFailed(f"a read of {name} saw {totals[0]} rows that match no commit")
         seen[commits[totals]] = days.drop("checksum")
-    numbered = (days.select(F.lit(n).cast("long").alias("commit_no"), "*") for n, days in seen.items())
+    numbered = (
+        days.select(F.lit(n).cast("long").alias("commit_no"), "*") for n, days in seen.items()
+    )
     return reduce(DataFrame.union, numbered)

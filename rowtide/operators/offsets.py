@@ -19,7 +19,9 @@ from rowtide.workspace import cached
 _BLOCKS_PER_PIECE = 8
 
 
-def as_offsets(positions: Iterable[tuple[str, int, int]], earlier: Offsets | None = None) -> Offsets:
+def as_offsets(
+    positions: Iterable[tuple[str, int, int]], earlier: Offsets | None = None
+) -> Offsets:
     """The highest offset of each partition among ``positions`` and the ``earlier`` offsets."""
     offsets = {topic: dict(partitions) for topic, partitions in (earlier or {}).items()}
     for topic, partition, offset in positions:

@@ -160,7 +160,9 @@ STRICT_INGEST_HALTS_SQL = f"""
 def read_during_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up the target by day while the ingest commits to it. Only whole commits may show."""
     log, warehouse = stored_messages(spark, folder), filled_warehouse(spark, folder)
-    return drills.read_while_ingesting(log, warehouse, TARGET_NAME, _share_of_log(spark, folder, 0.4))
+    return drills.read_while_ingesting(
+        log, warehouse, TARGET_NAME, _share_of_log(spark, folder, 0.4)
+    )
 
 
 def stream_mirror_table(spark: SparkSession, folder: str) -> DataFrame:

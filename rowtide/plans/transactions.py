@@ -128,6 +128,7 @@ STREAM_WHOLE_TRANSACTIONS_SQL = f"""
     counted AS (SELECT tx_id, count(DISTINCT lsn) AS arrived FROM usable WHERE op != 'r' GROUP BY 1)
     SELECT id, {VALUE_LIST}, tx_id FROM usable
     WHERE op = 'r'
-        OR tx_id IN (SELECT tx_id FROM marks JOIN counted USING (tx_id) WHERE event_count <= arrived)
+        OR tx_id IN (SELECT tx_id FROM marks JOIN counted USING (tx_id)
+                     WHERE event_count <= arrived)
     QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY lsn DESC, {NEWEST_FIRST}) = 1
         AND op != 'd'"""

@@ -15,7 +15,7 @@ def file_stream(folder: SharedPath, schema: StructType) -> DataFrame:
 
 
 def path_stream(location: SharedPath) -> DataFrame:
-    """The ``path`` of the file at ``location``, or of each that arrives under it. None is opened."""
+    """The ``path`` of the file at ``location``, or of each arriving under it. None is opened."""
     listing = "path string, modificationTime timestamp, length long, content binary"
     reader = location.spark.readStream.format("binaryFile").schema(listing)
     # As a pattern, the location may be a single file as well as a folder.

@@ -29,7 +29,7 @@ class MessageSource(Protocol):
     def paced(
         self, topics: Sequence[str], limit: int, start: Offsets | None = None
     ) -> DataFrame | Paced:
-        """All messages of ``topics``, from the earliest or ``start``, at most ``limit`` to a batch."""
+        """All messages of ``topics``, from the first or ``start``, at most ``limit`` a batch."""
 
 
 class MessageLog(MessageSource, Protocol):
@@ -64,7 +64,8 @@ class StoredMessages:
             paths = [path for (path,) in files.collect()]
             messages = _of_topics(self.location.spark.read.schema(MESSAGES).parquet(*paths), topics)
             if start:
-                messages = messages.where(~(F.col("msg_offset") < offset_in(start)).eqNullSafe(True))
+                is_earlier = F.col("msg_offset") < offset_in(start)
+                messages = messages.where(~is_earlier.eqNullSafe(True))
             return in_pieces(messages, limit)
 
         return Paced(path_stream(self.location), divide)
@@ -147,7 +148,9 @@ class Broker:
     def limited(self, limit: int, start: Offsets | None = None) -> Broker:
         """The same cluster, read ``limit`` messages at a time and, if given, from ``start``."""
         starting = {"startingOffsets": json.dumps(start)} if start else {}
-        return replace(self, options={"maxOffsetsPerTrigger": str(limit), **starting, **self.options})
+        return replace(
+            self, options={"maxOffsetsPerTrigger": str(limit), **starting, **self.options}
+        )
 
     def paced(self, topics: Sequence[str], limit: int, start: Offsets | None = None) -> DataFrame:
         return self.limited(limit, start).stream(topics)

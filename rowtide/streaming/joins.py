@@ -58,7 +58,9 @@ class OrdersWithCustomersSink(Sink):
             stale = self.table.lookup(altered).select(*_ORDER)
             orders = rows.where("o_orderkey IS NOT NULL").select(*_ORDER).union(stale)
             orders = orders.dropDuplicates(["o_orderkey"]).withColumn("id", F.col("o_custkey"))
-            joined = attach(orders, customers.select("id", "after"), ["id"], spread_by=["o_orderkey"])
+            joined = attach(
+                orders, customers.select("id", "after"), ["id"], spread_by=["o_orderkey"]
+            )
             added = "coalesce(id, 0) AS filed_under", "after IS NOT NULL AS has_customer", "after.*"
             self.table.upsert(joined.selectExpr(*_ORDER, *added), batch)
             self.memory.remember(customers.where("is_new"))

@@ -44,7 +44,7 @@ class Memory:
         self.spec.conform(states).write.parquet(str(self.folder.new_child("states")))
 
     def recall(self, stream: DataFrame, asking: DataFrame | None = None) -> DataFrame:
-        """The ``stream``, and in each batch the earlier states of its keys or those of ``asking``."""
+        """The ``stream``, and in each batch the earlier states of its keys or of ``asking``."""
         version = F.struct(F.lit(True), *map(F.expr, self.version)).alias("version")
         told = file_stream(self.folder, self.spec.schema).select(
             *self.spec.key, F.struct("*").alias(_RECALLED), version

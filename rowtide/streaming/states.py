@@ -1,6 +1,6 @@
 """Sinks for typed row changes that need each customer's earlier state.
 
-That state is kept in Spark's state store with the lsn that it has reached, so a batch reads only the
+That state is kept in Spark's state store with the lsn it has reached, so a batch reads only the
 states of its own customers, and repeated changes have no effect. All but `ReplicaSink` need each
 customer's changes to arrive in lsn order.
 """
@@ -141,7 +141,8 @@ class AddressHistorySink(Sink):
         self.memory.seed(first)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.memory.recall(only_value(stream, "address").select("lsn", "op", "id", "new_row"))
+        addresses = only_value(stream, "address")
+        return self.memory.recall(addresses.select("lsn", "op", "id", "new_row"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         changes, last = self.memory.split(rows)
@@ -153,7 +154,11 @@ class AddressHistorySink(Sink):
         )
         periods = stretches(continued(starts, changes), ended_by="lsn", start_no="period_no")
         changed = periods.where("NOT is_start OR ended_by IS NOT NULL").selectExpr(
-            "id", "stretch_no AS period_no", "after.address", "lsn AS from_lsn", "ended_by AS to_lsn"
+            "id",
+            "stretch_no AS period_no",
+            "after.address",
+            "lsn AS from_lsn",
+            "ended_by AS to_lsn",
         )
         with cached(changed):
             self.periods.upsert(changed, batch)

@@ -97,14 +97,16 @@ class UpsertSink(Sink):
             rows = rows.where(~(F.col("msg_offset") <= offset_in(applied)).eqNullSafe(True))
         if self.quarantine is None:
             _fail_on_invalid(rows)
-        groups = rows.groupBy(_KIND, *LOG_PARTITION).agg(F.max("msg_offset"), F.count("*")).collect()
+        by_kind = rows.groupBy(_KIND, *LOG_PARTITION)
+        groups = by_kind.agg(F.max("msg_offset"), F.count("*")).collect()
         counts = sum((Counter({kind: count}) for kind, *_, count in groups), Counter())
         log.info("messages by kind: %s", dict(counts))
         if "INVALID" in counts:
             self.quarantine.upsert(envelopes.rejected(rows), batch)
         valid = rows.where(f"{_KIND} NOT IN ('INVALID', 'TOMBSTONE')")
         reached = as_offsets((position for _, *position, _ in groups), applied)
-        return valid.drop("msg_key", "msg_value", "msg_time", "msg_time_type", REASON, _KIND), reached
+        unneeded = ("msg_key", "msg_value", "msg_time", "msg_time_type", REASON, _KIND)
+        return valid.drop(*unneeded), reached
 
     def store(self, changes: DataFrame, batch: Batch) -> None:
         self.table.upsert(self.transform(changes), batch)

@@ -127,7 +127,7 @@ class Table:
         return self._resolve(self.commit(commit), partitions, lambda rows: rows)
 
     def read_between(self, column: str, start: datetime, end: datetime | None) -> DataFrame:
-        """The rows from ``start`` and before ``end``, if any. Other days and months are not listed."""
+        """The rows from ``start`` and before ``end``, if any. Other partitions are not listed."""
         commit = self.commit()
         partitions = commit.partitions
         until = end - timedelta(microseconds=1) if end else datetime.max
@@ -180,7 +180,9 @@ class Table:
         self, partitions: Collection[Partition] | None = None
     ) -> dict[Partition, Footprint]:
         """The number and size of the current files of ``partitions``, by default of all."""
-        writes = keep_partitions(self.commit().writes, lambda p: partitions is None or p in partitions)
+        writes = keep_partitions(
+            self.commit().writes, lambda p: partitions is None or p in partitions
+        )
         is_pending = F.col("write").isin([write.name for write in writes if write.is_pending])
         totals = self._list(writes).groupBy("folder").agg(
             F.count("*"), F.sum("size"), F.sum(F.when(is_pending, F.col("size")).otherwise(0))
@@ -370,9 +372,14 @@ class Table:
         per_partition = Counter(folder for _, folder in small)
         if due := {(name, folder) for name, folder in small if per_partition[folder] > 1}:
             rows = self._scan(base.spec, keep_folders(base.writes, due))
-            rows = _newest_changes(rows, base.spec.key) if is_pending else rows.drop(DELETED, COMMIT)
+            if is_pending:
+                rows = _newest_changes(rows, base.spec.key)
+            else:
+                rows = rows.drop(DELETED, COMMIT)
             others = keep_folders(base.writes, base.folders - due)
-            self._publish(base, "gather", writes=[*others, self._stage(base, rows.hint("rebalance"))])
+            self._publish(
+                base, "gather", writes=[*others, self._stage(base, rows.hint("rebalance"))]
+            )
 
     def _stage(self, base: Commit, rows: DataFrame, *, rebalance: bool = True) -> Write:
         """Write ``rows`` to a new folder that no reader knows of yet."""
