@@ -70,13 +70,22 @@ class HotKeys:
         rows: DataFrame,
         facts: DataFrame,
         *,
-        spread_by: Sequence[str | Column],
+        spread_by: Sequence[str] = (),
         how: str = "inner",
+        gather: Column | None = None,
     ) -> DataFrame:
-        """Join on the key. A hot key's rows are spread over its salts, and its facts copied."""
-        salts = F.coalesce("_salts", F.lit(1))
-        spread = self._salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-        copied = self._salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+        """Join on the key. A hot key's rows are spread over its salts, and its facts copied.
+
+        Rows are spread by the columns ``spread_by`` and by the partition that they come from. The
+        latter parts even identical rows, and is the same when a lost task runs again. The aggregate
+        ``gather`` reduces a key's facts to one row, within the join's own shuffle.
+        """
+        dealt = F.xxhash64(F.spark_partition_id(), *spread_by)
+        spread = self._salted(rows, F.coalesce(F.pmod(dealt, "_salts"), F.lit(0)))
+        last_salt = F.coalesce("_salts", F.lit(1)) - 1
+        copied = self._salted(facts, F.explode(F.sequence(F.lit(0), last_salt)))
+        if gather is not None:
+            copied = copied.groupBy(self.key, "_salt").agg(gather)
         return spread.join(copied, [self.key, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:

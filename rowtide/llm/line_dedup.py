@@ -7,7 +7,8 @@ they do not depend on what stands around them.
 
 Chunks are counted by digest. The first occurrence of each repeated digest is then fetched as its
 witness, and a later occurrence goes only if its bytes equal the witness. Texts are shuffled once:
-fetching and cutting read the same exchange.
+fetching and cutting read the same exchange. Identical rows are counted as one document before any
+chunk is matched, so the work grows with their number and not with its square.
 """
 
 from __future__ import annotations
@@ -108,20 +109,25 @@ def remove_repeated_chunks(
     # The text is set aside, so that the shuffled row holds it once.
     rows = wrap(documents, key=key, text=F.col(text_column).cast("binary"))
     rows = rows.withColumn("row", F.col("row").withField(text_column, F.lit("")))
-    chunks = materialize(rows.select("key", F.inline(_chunks(F.col("text"), chunking))))
-
+    chunked = rows.select("key", _chunks(F.col("text"), chunking).alias("chunks")).groupBy("key")
+    unique = materialize(chunked.agg(F.first("chunks").alias("chunks"), _copies()))
+    unique_count, row_count, chunk_count = unique.selectExpr(
+        "count(*)", "zeroifnull(sum(copies))", "zeroifnull(sum(size(chunks)))"
+    ).first()
+    hot_rows = HotKeys.of(unique, "key", row_count)
+
+    chunks = unique.select("key", F.inline("chunks"))
     place = F.struct("key", "start", "end")
-    counted = chunks.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min(place).alias("first")
-    )
+    counted = chunks.groupBy("digest").agg(_copies(), F.min(place).alias("first"))
     repeats = materialize(counted.where("copies > 1"))
-    later = HotKeys.of(repeats, "digest", chunks.count()).join(
-        chunks, _witnesses(rows, repeats), spread_by=["key", "start"]
-    )
-    suspects = later.where(place != F.col("first")).groupBy("key")
-    suspects = suspects.agg(F.collect_list(F.struct("start", "end", "witness")).alias("suspects"))
-
-    marked = rows.join(suspects, "key", "left")
+    witnesses = _witnesses(rows, repeats, hot_rows)
+    if row_count > unique_count:  # each of the identical rows has fetched the same witnesses
+        witnesses = witnesses.dropDuplicates(["digest"])
+    hot_chunks = HotKeys.of(repeats, "digest", chunk_count)
+    later = hot_chunks.join(chunks, witnesses, spread_by=["key", "start"])
+    suspects = F.collect_list(F.struct("start", "end", "witness")).alias("suspects")
+
+    marked = hot_rows.join(rows, later.where(place != F.col("first")), how="left", gather=suspects)
     cut = marked.withColumn("cut", _cut(F.col("text"), F.col("suspects")))
     results = {text_column: F.coalesce("cut.text", "text").cast("string")}
     if report_column:
@@ -130,6 +136,10 @@ def remove_repeated_chunks(
     return unwrap(cut.withColumn("row", F.expr("stack(1, row)")), **results)
 
 
+def _copies() -> Column:
+    return F.count("*").alias("copies")
+
+
 def _chunks(text: Column, chunking: Chunking) -> Column:
     chunk = pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.int64()})
 
@@ -144,7 +154,7 @@ def _chunks(text: Column, chunking: Chunking) -> Column:
     return line_chunks(text)
 
 
-def _witnesses(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+def _witnesses(rows: DataFrame, repeats: DataFrame, hot_rows: HotKeys) -> DataFrame:
     """Each repeated ``digest`` with its ``first`` place and the bytes there, as ``witness``."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,8 +168,8 @@ def _witnesses(rows: DataFrame, repeats: DataFrame) -> DataFrame:
             fetched = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
             yield fetched.append_column("witness", pa.array(witnesses, pa.binary()))
 
-    wanted = repeats.groupBy("first.key").agg(F.collect_list(F.struct("digest", "first")))
-    holders = rows.join(wanted.toDF("key", "wanted"), "key")
+    wanted = F.collect_list(F.struct("digest", "first")).alias("wanted")
+    holders = hot_rows.join(rows, repeats.select("first.key", "digest", "first"), gather=wanted)
     fields = [*repeats.select("digest", "first").schema, StructField("witness", BinaryType())]
     return holders.mapInArrow(fetch, StructType(fields))
 

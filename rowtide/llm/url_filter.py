@@ -57,7 +57,7 @@ def judge_urls(
 
     hot = HotKeys.of(addresses, "address", addresses.agg(F.sum("copies")).first()[0] or 0)
     return unwrap(
-        hot.join(rows, winners, spread_by=[F.col("row").cast("string")], how="left"),
+        hot.join(rows, winners, how="left"),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("winner.rule"),

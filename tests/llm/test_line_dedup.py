@@ -93,6 +93,15 @@ def test_equal_digests_alone_remove_nothing(spark):
     assert bag(cut) == bag(enumerate(["a\nb", "c\nd", "", "a\nB"]))
 
 
+def test_many_identical_rows_are_not_paired_with_each_other(spark):
+    text = "\n".join(f"line {n} " * 15 for n in range(8))
+    rows = spark.range(0, 30_000, 1, 8).select(
+        F.expr("nullif(id % 3, 2) AS doc_id"), F.lit(text).alias("text")
+    )
+    counted = remove_repeated_chunks(rows).groupBy("doc_id", "text").count()
+    assert bag(counted) == bag([(0, text, 10_000), (1, "", 10_000), (None, "", 10_000)])
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {n}" for n in range(30_000))
     cases = [
