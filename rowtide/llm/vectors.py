@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CELLS_AT_ONCE = 2**20
+_BLOCK_CELLS = 2**21
 
 
 def is_usable(vector: Column) -> Column:
@@ -20,8 +21,12 @@ def is_usable(vector: Column) -> Column:
 
 
 def in_blocks(rows: DataFrame, spread_by: Column, size: int) -> tuple[DataFrame, int]:
-    """Deal rows by hash into blocks of about ``size``: (``block``, ``members``), and how many."""
-    count = max(1, math.ceil(rows.count() / size))
+    """Deal rows by hash into blocks of about ``size``: (``block``, ``members``), and how many.
+
+    Where the column ``vector`` is wide, blocks hold fewer rows: about 16 MB of doubles each.
+    """
+    row_count, cells = rows.selectExpr("count(*)", "zeroifnull(sum(size(vector)))").first()
+    count = max(1, math.ceil(row_count / size), math.ceil(cells / _BLOCK_CELLS))
     blocks = rows.groupBy(F.pmod(F.xxhash64(spread_by), count).alias("block"))
     return blocks.agg(F.collect_list(F.struct(*rows.columns)).alias("members")), count
 
