@@ -8,6 +8,7 @@ Files" (2008).
 
 The vectors are dealt by hash into shards, each with inverted files of its own, so a popular pivot
 or a large group of copies loads no task more than another. Every query block visits every shard.
+A visit shuffles both, so blocks are as large as shards, and a task works through its block in runs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from rowtide.llm.vectors import Vectors, in_blocks, is_usable, products
 from rowtide.workspace import materialize
 
 _ROWS_AT_ONCE = 1024
+_QUERIES_AT_ONCE = 256
 _POSTING = np.dtype([("member", "<i4"), ("rank", "<i2")])
 
 
@@ -124,7 +126,7 @@ class PermutationIndex:
         vector_column: str = "embedding",
         prefix: int = 192,
         first_wave: int = 256,
-        block_size: int = 512,
+        block_size: int = 8192,
     ) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, the id, and ``score``.
 
@@ -166,9 +168,15 @@ class _Probe:
 
     def visit(
         self, queries: pa.StructArray, members: pa.StructArray, files: InvertedFiles
+    ) -> Iterator[pa.RecordBatch]:
+        stored, ids = Vectors.of(members.field("vector")), members.field("id").to_numpy()
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            yield self._answer(queries.slice(first, _QUERIES_AT_ONCE), stored, ids, files)
+
+    def _answer(
+        self, queries: pa.StructArray, stored: Vectors, ids: np.ndarray, files: InvertedFiles
     ) -> pa.RecordBatch:
-        asking, stored = (Vectors.of(rows.field("vector")) for rows in (queries, members))
-        query_ids, ids = (rows.field("id").to_numpy() for rows in (queries, members))
+        asking, query_ids = Vectors.of(queries.field("vector")), queries.field("id").to_numpy()
         own_files = InvertedFiles.of(asking, self.pivots, self.prefix)
         beyond = min(self.prefix, len(self.pivots))
         distances = footrule(own_files, files, (len(asking), len(stored)), beyond)
@@ -195,4 +203,4 @@ def _search_shards(batches: Iterator[pa.RecordBatch], probe: _Probe) -> Iterator
             files = InvertedFiles(
                 np.frombuffer(postings.as_py(), _POSTING), np.frombuffer(starts.as_py(), np.int64)
             )
-            yield probe.visit(queries.values, members.values, files)
+            yield from probe.visit(queries.values, members.values, files)

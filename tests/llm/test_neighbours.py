@@ -50,6 +50,13 @@ def test_recall_and_exact_scores(spark, data_dir, is_sharded):
     assert len(truth & set(zip(queries, ids))) >= 0.95 * len(truth)
 
 
+def test_a_block_of_several_runs_answers_every_query(spark):
+    vectors = np.random.default_rng(1).normal(size=(300, 16)).repeat(2, axis=0)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = PermutationIndex.build(table).search(table, 1).select("query_id", "vec_id")
+    assert sorted(tuples(found)) == [(number, number ^ 1) for number in range(600)]
+
+
 def test_ties_odd_vectors_and_few_candidates(spark):
     rows = [(n, [0.3, 0.7]) for n in range(100, 1100)] + [(101, [0.3, 0.7]), (None, [0.3, 0.7])]
     rows += [(1, [1.0, 0.0, 0.0]), (2, [-2.0, 0.0, 0.0]), (3, [1.0])]
