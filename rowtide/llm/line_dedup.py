@@ -5,6 +5,10 @@ cut the same way wherever they stand. From each boundary, one chunk runs forward
 to the nearest boundary that gives it enough lines. Chunks may thus overlap, but unlike merged ones
 they do not depend on what stands around them.
 
+A repeated passage may begin and end between boundaries, or hold none. So a chunk also runs each way
+from every line, until it is a passage or meets a boundary that owes nothing to the hash. Those
+inside a passage cover it, and are the same in each of its copies.
+
 Chunks are counted by digest. The first occurrence of each repeated digest is then fetched as its
 witness, and a later occurrence goes only if its bytes equal the witness. Texts are shuffled once:
 fetching and cutting read the same exchange. Identical rows are counted as one document before any
@@ -16,7 +20,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -35,10 +39,10 @@ class Chunking:
     """Where chunks begin and end.
 
     On average every ``spacing``-th line is followed by a boundary, as the last ``window`` lines
-    decide. A line of more than ``long_line_bytes`` has a boundary on both sides, so that chance
-    leaves only short lines at the edges of a repeated run. A chunk holds at least ``min_lines``
-    lines that are not blank. A line of more than ``passage_words`` words is a passage in itself,
-    and a chunk too; None turns that off.
+    decide. A firm boundary, which needs no hash, stands between equal lines and on both sides of a
+    line of more than ``long_line_bytes``. A chunk holds at least ``min_lines`` lines that are not
+    blank, or is a passage: one or more lines with over ``passage_words`` words in all. Every word
+    of a passage lies in a chunk that the passage alone decides; None turns that off.
     """
 
     window: int = 2
@@ -55,13 +59,12 @@ class Chunking:
         """The numbers of lines before each boundary. A text's start and end are boundaries."""
         hashes = list(map(xxhash.xxh3_64_intdigest, lines))
         oldest_weight = pow(_BASE, self.window, 2**64)
-        found, rolling = [0], 0
+        found, rolling = set(self._firm_boundaries(lines)), 0
         for count, (new, old) in enumerate(zip(hashes[:-1], [0] * self.window + hashes), 1):
             rolling = (rolling * _BASE + new - old * oldest_weight) % 2**64
-            longest_beside = max(len(lines[count - 1]), len(lines[count]))
-            if (rolling >> 32) % self.spacing == 0 or longest_beside > self.long_line_bytes:
-                found.append(count)
-        return [*found, len(lines)]
+            if (rolling >> 32) % self.spacing == 0:
+                found.add(count)
+        return sorted(found)
 
     def chunks(self, lines: Sequence[bytes]) -> list[tuple[int, int]]:
         """The ranges of lines that are chunks, in order."""
@@ -74,15 +77,35 @@ class Chunking:
                 ranges.add((cut, cuts[end]))
             if start := bisect_right(before, count - self.min_lines):
                 ranges.add((cuts[start - 1], cut))
+        if (most := self.passage_words) is None:
+            return sorted(ranges)
+        words = [len(line.split(None, most)) for line in lines]
         # Where a run of passages repeats, each of them does, so the run need not be counted.
-        passages = {n for n, line in enumerate(lines) if self.is_passage(line)}
+        passages = {n for n, count in enumerate(words) if count > most}
         needed = {(a, b) for a, b in ranges if not passages.issuperset(range(a, b))}
-        return sorted(needed | {(n, n + 1) for n in passages})
-
-    def is_passage(self, line: bytes) -> bool:
-        """Whether a line has enough words to be a chunk by itself."""
-        most = self.passage_words
-        return most is not None and len(line.split(None, most)) > most
+        firm, size = self._firm_boundaries(lines), len(lines)
+        mirrored = self._from_each_line(words[::-1], [size - cut for cut in reversed(firm)])
+        backward = ((size - b, size - a) for a, b in mirrored)
+        return sorted(needed.union(self._from_each_line(words, firm), backward))
+
+    def _firm_boundaries(self, lines: Sequence[bytes]) -> list[int]:
+        inner = (
+            count
+            for count, (above, below) in enumerate(pairwise(lines), 1)
+            if max(len(above), len(below)) > self.long_line_bytes or above == below
+        )
+        return [0, *inner, len(lines)]
+
+    def _from_each_line(self, words: list[int], firm: list[int]) -> Iterator[tuple[int, int]]:
+        """Each line's shortest run that is a passage, or a chunk up to a ``firm`` boundary."""
+        total, filled = [0, *accumulate(words)], [0, *accumulate(map(bool, words))]
+        before = [filled[cut] for cut in firm]
+        for start in compress(range(len(words)), words):
+            end = bisect_right(total, total[start] + self.passage_words)
+            if (nearest := bisect_left(before, filled[start] + self.min_lines)) < len(firm):
+                end = min(end, firm[nearest])
+            if end <= len(words):
+                yield start, end
 
     def digest(self, chunk: bytes) -> int:
         """The signed 64-bit number by which a chunk is counted."""
@@ -100,10 +123,11 @@ def remove_repeated_chunks(
     """Cut from each text the chunks that occur earlier: in a lower id, or higher up in the text.
 
     Every row stays. ``report_column`` is set to the numbers, from 0, of the lines that it lost.
-    Lines end at ``\\n``. The first occurrence of a line is never removed, and short lines at the
-    edges of a repeated run may stay. A null text stays null; a text of enough lines that repeats in
-    full becomes empty. Null ids come last. Rows equal in id and text are one document, and all get
-    its result. Two chunks that merely share a digest do not remove each other.
+    Lines end at ``\\n``. The first occurrence of a line is never removed. A repeated passage loses
+    all its words, however short its lines; of a run with fewer words, short lines may stay. A null
+    text stays null; a text of enough lines that repeats in full becomes empty. Null ids come last.
+    Rows equal in id and text are one document, and all get its result. Two chunks that merely share
+    a digest do not remove each other.
     """
     key = row_key(documents, id_column, text_column)
     # The text is set aside, so that the shuffled row holds it once.

@@ -1,5 +1,6 @@
 """Removing repeated chunks of lines, against a plain loop."""
 
+from itertools import combinations
 from random import Random
 
 from hypothesis import given
@@ -28,6 +29,49 @@ def plainly_cut(rows, chunking=Chunking()):
         yield number, b"\n".join(kept).decode(), sorted(removed)
 
 
+def repeated_lines(texts, most_words=50):
+    """Per text, the worded lines in repeated runs of over ``most_words``, by trying every run."""
+    seen = set()
+    for lines in texts:
+        found = set()
+        for start, end in combinations(range(len(lines) + 1), 2):
+            run = "\n".join(lines[start:end])
+            if run in seen and len(run.split()) > most_words:
+                found.update(place for place in range(start, end) if lines[place].strip())
+            seen.add(run)
+        yield sorted(found)
+
+
+def removed_lines(spark, texts):
+    cut = remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts))))
+    return [removed for _, _, removed in sorted(tuples(cut))]
+
+
+def test_a_short_line_repeated_a_hundred_times_stays_once(spark):
+    texts = [[f"above {n}", *[f"again {n}"] * 100, f"below {n}"] for n in range(20)]
+    assert removed_lines(spark, texts) == [*repeated_lines(texts)] == [[*range(2, 101)]] * 20
+
+
+def test_a_wrapped_passage_between_short_lines_goes_whole(spark):
+    random = Random(0)
+    passages = [[prose(random, 12) for _ in range(5)] for _ in range(100)]
+    texts = [[prose(random, 5), *passage, prose(random, 5)] for passage in passages * 2]
+    expected = [[]] * 100 + [[1, 2, 3, 4, 5]] * 100
+    assert removed_lines(spark, texts) == [*repeated_lines(texts)] == expected
+
+
+def test_every_repeated_passage_goes_and_only_repeats_do():
+    random = Random(0)
+    for _ in range(2000):
+        pool = ["", " " * 90, *(prose(random, words) for words in (1, 2, 9, 12, 13, 14, 25, 51))]
+        run, *around = (random.choices(pool, k=random.randrange(9)) for _ in range(5))
+        texts = [around[0] + run + around[1], around[2] + run + around[3]]
+        cut = plainly_cut(enumerate(map("\n".join, texts)))
+        for row, due, allowed in zip(cut, repeated_lines(texts), repeated_lines(texts, 0)):
+            number, _, removed = row
+            assert {*due} <= {n for n in removed if texts[number][n].strip()} <= {*allowed}
+
+
 @given(LINES, LINES, st.integers(1, 4))
 def test_boundaries_move_with_the_lines(before, lines, window):
     chunking = Chunking(window=window)
