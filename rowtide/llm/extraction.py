@@ -8,6 +8,9 @@ punctuation in one place than the paths of menus, teasers or comments do. For ea
 3. smooth the scores over the tree, so that headings and lists share in their paragraphs' score;
 4. keep the blocks of the paths that reach a share of the best score.
 
+Before that, elements marked as menus, forms and the like are left out. Inside an article a word of
+a class or id may just as well name a topic, so there it only lowers a score and the ratios decide.
+
 After Wu et al., "Web News Extraction via Path Ratios" (2013). Pages are judged one by one, so there
 is no shuffle and a page's result does not depend on the other pages.
 """
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.html_blocks import Block, Element, read_blocks
+from rowtide.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 
 # How pages mark what is not their article: by tag, by ARIA role, or by a word of a class or id.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -48,6 +51,7 @@ _REGIONS = _FURNITURE_TAGS | frozenset("article body center div main".split())
 _ARTICLES = frozenset({"article", "main"})
 
 _OUTSIDE_ARTICLE_WEIGHT = 0.05
+_DOUBTED_WEIGHT = 0.8
 _HEADLINE_WEIGHT = 3.0
 _HEADLINE_REACH = 5
 _MAX_LINK_SHARE = 0.6
@@ -77,33 +81,45 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     for block in blocks:
         paths[places[block.element].path].add(block, places[block.element])
     fused = {name: path.fused() for name, path in paths.items() if not path.is_navigation}
-    smoothed = _smooth(fused, blocks, places)
+    trusted = {name: score for name, score in fused.items() if not paths[name].is_doubted} or fused
+    smoothed = _smooth(trusted, blocks, places)
     bar = threshold * max(smoothed.values(), default=0)
+    if len(trusted) < len(fused):
+        best = paths[max(trusted, key=trusted.get)]
+        smoothed = _with_doubted(smoothed, best, paths, blocks, places)
     chosen = {name for name, score in smoothed.items() if score >= bar}
     return "\n".join(block.text for block in blocks if places[block.element].path in chosen)
 
 
 @dataclass(frozen=True)
 class _Place:
-    """Where an element stands. Its ``container`` is the nearest one with several blocks."""
+    """Where an element stands. Its ``container`` is the nearest one with several blocks.
+
+    ``doubted`` is the nearest one inside an article whose class or id suggests furniture.
+    """
 
     path: int
     container: Element
     region: Element
     article: Element | None = None
+    doubted: Element | None = None
     is_furniture: bool = False
     weight: float = _OUTSIDE_ARTICLE_WEIGHT
 
 
 @dataclass
 class _Path:
+    blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     marks: int = 0
     weight: float = 0.0
+    is_doubted: bool = False
     containers: set[Element] = field(default_factory=set)
 
     def add(self, block: Block, place: _Place) -> None:
+        self.is_doubted = place.doubted is not None
+        self.blocks += 1
         self.chars += len(block.text)
         self.link_chars += 0 if block.element.tag == "h1" else block.link_chars
         self.marks += sum(map(block.text.count, _MARKS))
@@ -135,12 +151,15 @@ def _locate(blocks: list[Block], elements: list[Element]) -> dict[Element, _Plac
         has_headline = has_several and headlines[element.end] > headlines[element.first]
         wraps_page = has_headline and 2 * size > chars[-1]
         is_furniture = outer.is_furniture or (_is_furniture(element, outer) and not wraps_page)
+        doubts = _furniture_names(element) if outer.article and not wraps_page else ()
         is_article = element.tag in _ARTICLES or element.attributes.get("role") == "main"
         weight = outer.weight
         if is_article:
             weight /= _OUTSIDE_ARTICLE_WEIGHT
         if has_headline and element.tag != "header":
             weight *= _HEADLINE_WEIGHT
+        if doubts:
+            weight *= _DOUBTED_WEIGHT
 
         # Regions are told apart by their first class; a paragraph's class is only its style. Where
         # classes are missing, a headline or a list of links still makes a path of its own.
@@ -148,12 +167,13 @@ def _locate(blocks: list[Block], elements: list[Element]) -> dict[Element, _Plac
         classes = (element.attributes.get("class") or "").split() if is_region else []
         is_link_list = has_several and links[element.end] - links[element.first] > 2 * size
         name = _WORD.findall("".join(classes[:1]))
-        step = (outer.path, element.tag, has_headline, is_link_list, *name)
+        step = (outer.path, element.tag, has_headline, is_link_list, doubts, *name)
         places[element] = _Place(
             path=numbers.setdefault(step, len(numbers) + 1),
-            container=element if has_several else outer.container,
+            container=element if has_several or doubts else outer.container,
             region=element if is_region else outer.region,
             article=element if is_article else outer.article,
+            doubted=element if doubts else outer.doubted,
             is_furniture=is_furniture,
             weight=min(weight, 1e100),
         )
@@ -165,15 +185,20 @@ def _is_furniture(element: Element, outer: _Place) -> bool:
         return False
     if outer.article and element.tag == outer.article.tag == "article":
         return True  # HTML's own way to mark a reader's comment
-    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id"))
-    words = {word.lower() for word in _WORD.findall(_STATE_CLASS.sub(" ", names))}
     return (
         element.tag in _FURNITURE_TAGS
         or element.attributes.get("role") in _FURNITURE_ROLES
-        or not words.isdisjoint(_FURNITURE_WORDS)
+        or (not outer.article and bool(_furniture_names(element)))
     )
 
 
+def _furniture_names(element: Element) -> tuple[str, ...]:
+    """The words of an element's class and id if any of them suggests furniture, else none."""
+    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id"))
+    words = tuple(word.lower() for word in _WORD.findall(_STATE_CLASS.sub(" ", names)))
+    return () if _FURNITURE_WORDS.isdisjoint(words) else words
+
+
 def _smooth(
     fused: dict[int, float], blocks: list[Block], places: dict[Element, _Place]
 ) -> dict[int, float]:
@@ -201,3 +226,34 @@ def _smooth(
     for (_, place), region in zip(scored, regions):
         smoothed[place.path] = max(smoothed[place.path], best[region])
     return smoothed
+
+
+def _with_doubted(
+    smoothed: dict[int, float],
+    best: _Path,
+    paths: dict[int, _Path],
+    blocks: list[Block],
+    places: dict[Element, _Place],
+) -> dict[int, float]:
+    """Add the doubted paths, each with the best score of the doubted part that holds it.
+
+    A section is shorter than its article, so it is also compared with the ``best`` path block by
+    block. A region without a heading, such as a box for an advert, is not. A doubted heading takes
+    the score of the block that follows it.
+    """
+    scored = [(n, places[block.element]) for n, block in enumerate(blocks)]
+    scored = [(n, p) for n, p in scored if p.doubted and not paths[p.path].is_navigation]
+    parts: dict[Element, float] = defaultdict(float)
+    for _, place in scored:
+        part, path = place.doubted, paths[place.path]
+        is_section = part.tag not in _REGIONS or blocks[part.first].element.tag in HEADINGS
+        scale = best.blocks / len(best.containers) / path.blocks if is_section else 1
+        parts[part] = max(parts[part], path.fused() * max(scale, 1))
+
+    scores = dict(smoothed)
+    for position, place in reversed(scored):
+        score = parts[place.doubted]
+        if place.doubted.tag in HEADINGS and position + 1 < len(blocks):
+            score = max(score, scores.get(places[blocks[position + 1].element].path, 0))
+        scores[place.path] = max(scores.get(place.path, 0), score)
+    return scores

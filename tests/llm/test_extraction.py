@@ -62,6 +62,27 @@ def test_headings_lists_quotations_and_tables_stay_with_their_paragraphs():
     assert main_text(page).split("\n") == [*STORY, "Needs", "boots", "soup", "Wet", "1", "2"]
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section id='discussion'><h2>More</h2>{}</section>",
+        "<section id='related-work'><h2>More</h2>{}</section>",
+        "<div class='section' id='social-costs'><h2 id='social'>More</h2>{}</div>",
+        "<h2 id='side-effects'>More</h2>{}",
+    ],
+)
+def test_a_part_of_an_article_stays_whatever_it_is_called(tag, part):
+    page = f"<{tag}>{ARTICLE}{PARAGRAPHS * 4}{part.format(f'<p>{STORY[1]}</p>')}</{tag}>"
+    assert main_text(page).split("\n") == ["Flood", *STORY * 5, "More", STORY[1]]
+
+
+def test_the_ratios_drop_named_furniture_inside_an_article():
+    page = f"""<article>{ARTICLE}<p class="share">Share this</p><div class="ad">{BLURB}</div>
+        <h3 class="related">Read on</h3>{MENU}<section id="comments"><h3>Opinions</h3>{COMMENTS}"""
+    assert main_text(page).split("\n") == ["Flood", *STORY]
+
+
 def test_markup_references_and_white_space():
     page = """<article><p> a&amp;b\n\t<b>bo</b>ld <a href=x>link</a> &lt;p&gt; &#233;&#x1F33F;<br>on
         <script>var p = "</p>";</script><!-- <p>no</p> --><span hidden>no</span><style>p{}</style>
