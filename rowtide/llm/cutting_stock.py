@@ -8,6 +8,7 @@ distinct length, so its size depends on the capacity and not on the corpus.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ Pattern = tuple[tuple[int, int], ...]
 """Pairs of a length and its number of pieces, longest first."""
 
 _EPSILON = 1e-7
+# Each pivot adds rounding error to the inverse of the basis.
+_REINVERT_EVERY = 250
 
 
 @dataclass(frozen=True)
@@ -61,27 +64,33 @@ def relax(
     capacity: int,
     *,
     tolerance: float = 1e-4,
-    max_columns: int = 600,
 ) -> Relaxation:
     """Generate columns for falling ``lengths`` until within ``tolerance`` of the lower bound.
 
-    Every basis covers the whole demand, so stopping at ``max_columns`` only costs some padding.
+    Sequences are whole, so the bound rounded up is a lower bound too, and reaching it is enough.
     """
     patterns, uses = _greedy_basis(lengths, demand, capacity)
     inverse = np.linalg.inv(patterns)
     bound = lengths @ demand / capacity
-    for _ in range(max_columns):
+    random, last_gain = np.random.default_rng(0), 0
+    for pivots in itertools.count(1):
+        if pivots % _REINVERT_EVERY == 0:
+            inverse = np.linalg.inv(patterns)
         prices = inverse.sum(axis=0)
         column = best_pattern(lengths, prices, capacity)
         # No sequence is worth more than the best pattern, which bounds how many are needed.
         bound = max(bound, uses.sum() / max(prices @ column, 1))
-        if uses.sum() <= bound * (1 + tolerance + _EPSILON):
+        if uses.sum() <= max(bound * (1 + tolerance + _EPSILON), np.ceil(bound - _EPSILON)):
             break
         used = np.flatnonzero(column)
         direction = inverse[:, used] @ column[used]
         shrinking = np.flatnonzero(direction > _EPSILON)
         ratios = uses[shrinking] / direction[shrinking]
         leaving = shrinking[np.lexsort((-direction[shrinking], ratios))[0]]
+        if ratios.min() > _EPSILON:
+            last_gain = pivots
+        elif pivots - last_gain > len(lengths):  # a fixed rule for ties could cycle for ever
+            leaving = random.choice(shrinking[ratios <= _EPSILON])
         pivot_row, step = inverse[leaving] / direction[leaving], ratios.min()
         moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
         inverse[moved] -= np.outer(direction[moved], pivot_row)

@@ -68,6 +68,15 @@ def test_column_generation_beats_first_fit_on_its_worst_case():
     }
 
 
+def test_columns_are_generated_until_the_bound_is_reached():
+    # Lengths around a third of the capacity go together in few ways, and need many columns.
+    lengths = np.arange(220, 40, -1)
+    demand = (10_000 * np.exp(-(((lengths - 130) / 30) ** 2) / 2)).astype(int)
+    relaxed = cutting_stock.relax(lengths, demand, 400)
+    assert relaxed.patterns @ relaxed.uses == pytest.approx(demand)
+    assert relaxed.uses.sum() <= 1.0001001 * (lengths @ demand) / 400
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 39), st.integers(1, 9) | st.integers(1, 10**11)))
 def test_patterns_hold_exactly_the_histogram(histogram):
