@@ -12,24 +12,10 @@ from rowtide.jobs import drills
 from rowtide.jobs.ingest import commit_progress, ingest
 from rowtide.jobs.maintenance import CheckFailed
 from rowtide.jobs.target import quarantine_of
-from rowtide.model import (
-    CUSTOMERS,
-    LOG_PARTITION,
-    MESSAGES_PER_COMMIT,
-    POSITION,
-    SOURCE,
-    TARGET,
-    TARGET_NAME,
-)
+from rowtide.model import CUSTOMERS, LOG_PARTITION, MESSAGES_PER_COMMIT, POSITION, SOURCE, TARGET
 from rowtide.operators.keyed import attach
 from rowtide.operators.log_health import halting_points
-from rowtide.plans.common import (
-    filled_warehouse,
-    new_table,
-    replayed_messages,
-    stored,
-    stored_messages,
-)
+from rowtide.plans.common import new_table, replayed_messages, stored, stored_messages
 from rowtide.plans.common_sql import (
     MESSAGE_CTES,
     NEWEST_FIRST,
@@ -41,7 +27,7 @@ from rowtide.plans.common_sql import (
 from rowtide.sources.datasets import load, load_messages
 from rowtide.sources.message_logs import ALL_TOPICS, MessageFolder
 from rowtide.streaming.runner import CATCH_UP, run
-from rowtide.streaming.upserts import CountingSink, EvolvingSink, MirrorSink, UpsertSink
+from rowtide.streaming.upserts import EvolvingSink, MirrorSink, UpsertSink
 from rowtide.tables.table import Table
 from rowtide.tables.warehouse import Warehouse
 from rowtide.workspace import materialize, scratch
@@ -118,22 +104,6 @@ RESUME_FROM_CHECKPOINT_SQL = f"""
         AND op != 'd'"""
 
 
-def recover_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Crash the ingest before, during and after a write; every message must still count once."""
-    table = new_table(spark, CountingSink.SPEC)
-    drills.recover_from_crashes(replayed_messages(spark, folder), table, quarantine_of(table))
-    return table.read()
-
-
-RECOVER_EXACTLY_ONCE_SQL = f"""
-    WITH {MESSAGE_CTES},
-    since_delete AS (
-        FROM decoded
-        QUALIFY NOT bool_or(op = 'd') OVER (PARTITION BY id, updated_at ORDER BY {NEWEST_FIRST}))
-    SELECT id, {VALUE_LIST}, count(*) OVER (PARTITION BY id, updated_at) AS applied_count
-    FROM since_delete QUALIFY {_IS_STORED}"""
-
-
 def strict_ingest_halts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the strict ingest until it gives up, then report where each partition is stuck."""
     failure = drills.strict_failure(replayed_messages(spark, folder), new_table(spark, TARGET))
@@ -157,14 +127,6 @@ STRICT_INGEST_HALTS_SQL = f"""
     FROM flagged GROUP BY ALL"""
 
 
-def read_during_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum up the target by day while the ingest commits to it. Only whole commits may show."""
-    log, warehouse = stored_messages(spark, folder), filled_warehouse(spark, folder)
-    return drills.read_while_ingesting(
-        log, warehouse, TARGET_NAME, _share_of_log(spark, folder, 0.4)
-    )
-
-
 def stream_mirror_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the messages into a table with one row per customer that follows the source."""
     table = new_table(spark, SOURCE)

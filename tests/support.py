@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowtide.jobs.drills import PlannedCrash
 from rowtide.model import CUSTOMERS, MESSAGES, ROW_CHANGES
 from rowtide.paths import SharedPath
 from rowtide.session import BROADCAST_BYTES, ROWS_PER_TASK, SPREAD_ROWS, tuned
@@ -38,6 +37,10 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+class PlannedCrash(RuntimeError):
+    """A failure that a test caused on purpose."""
+
+
 class DyingTable(Table):
     """A table whose writer dies with its files written but not committed."""
 

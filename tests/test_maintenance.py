@@ -14,7 +14,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.jobs import ingest, maintenance
-from rowtide.jobs.drills import PlannedCrash
 from rowtide.jobs.replica import create_replica, merge_row_changes
 from rowtide.jobs.target import quarantine_of
 from rowtide.model import QUARANTINE, TARGET
@@ -33,6 +32,7 @@ from tests.support import (
     DAY_3,
     EPOCH,
     DyingTable,
+    PlannedCrash,
     bag,
     customer,
     customers,

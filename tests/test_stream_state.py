@@ -6,7 +6,6 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.jobs import drills
 from rowtide.jobs.target import quarantine_of
 from rowtide.model import POSITION, ROW_CHANGES
 from rowtide.plans import change_streams, message_streams
@@ -22,6 +21,7 @@ from rowtide.streaming.whole_transactions import WholeTransactionSink
 from rowtide.tables.table import Table
 from tests.support import (
     DAY_1,
+    PlannedCrash,
     bag,
     customer,
     customers,
@@ -42,7 +42,7 @@ def crash_after_every_commit(monkeypatch) -> None:
 
     def publish_and_crash(*args, **changed):
         publish(*args, **changed)
-        raise drills.PlannedCrash
+        raise PlannedCrash
 
     monkeypatch.setattr(Table, "_publish", publish_and_crash)
 

@@ -15,11 +15,9 @@ from rowtide.jobs.target import quarantine_of
 from rowtide.model import POSITION, SOURCE, TARGET
 from rowtide.plans.ingest import (
     STREAM_CHANGES_TO_TABLE_SQL,
-    read_during_ingest,
     stream_backlog_in_commits,
     strict_ingest_halts,
 )
-from rowtide.plans.merging import MERGE_CHANGES_INTO_TABLE_SQL
 from rowtide.sources.datasets import load
 from rowtide.sources.message_logs import MessageFolder
 from rowtide.streaming.replay import Replay
@@ -32,6 +30,7 @@ from tests.support import (
     DAY_1,
     DAY_2,
     EPOCH,
+    PlannedCrash,
     bag,
     customer,
     envelope,
@@ -118,16 +117,6 @@ def test_a_continuous_stream_commits_as_messages_arrive(spark, folder):
     assert table.read().count() == 2
 
 
-def test_every_kind_of_crash_happens_and_none_shows(spark, folder, caplog):
-    table = Table.create(folder, CountingSink.SPEC)
-    replay = Replay(messages(spark, created(1, 2, 1, 1, 1, 2)), F.expr("msg_offset div 2"))
-    drills.recover_from_crashes(replay, table, None)
-    assert caplog.text.count("restarts left") == 3
-    with pytest.raises(CheckFailed, match="never failed"):
-        drills.recover_from_crashes(replay, table, None)
-    assert bag(table.read().select("id", "applied_count")) == bag([(1, 4), (2, 2)])
-
-
 def test_a_strict_ingest_names_the_message_commits_nothing_and_gives_up(spark, folder, caplog):
     table = Table.create(folder, TARGET)
     # The fourth message is corrupted on purpose.
@@ -170,13 +159,6 @@ def test_earlier_rows_read_null_in_a_column_added_later(spark, folder):
     assert bag(spark.table("sales.growing").select("id", "tier")) == bag([(1, None), (2, "3")])
 
 
-def test_readers_see_only_whole_commits(spark, awkward):
-    sizes = read_during_ingest(spark, awkward).groupBy("commit_no").sum("row_count")
-    commits, counts = zip(*sorted(tuples(sizes)))
-    assert commits == (0, 1, 2, 3)
-    assert counts[-1] == run_sql(awkward, MERGE_CHANGES_INTO_TABLE_SQL).num_rows
-
-
 def test_a_strict_drill_that_never_fails_is_an_error(spark, awkward, monkeypatch):
     monkeypatch.setattr(drills, "strict_failure", lambda *arguments: None)
     with pytest.raises(CheckFailed):
@@ -203,7 +185,7 @@ def test_a_restart_in_mid_backlog_goes_on_even_with_another_limit(spark, folder)
     log.publish(messages(spark, created(*[1] * 7)))
 
     def die():
-        raise drills.PlannedCrash
+        raise PlannedCrash
 
     with pytest.raises(StreamingQueryException):
         run(log.paced([], 3), CountingSink(table, None), folder / "progress", Schedule(refill=die))
