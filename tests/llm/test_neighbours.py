@@ -11,7 +11,7 @@ from rowtide.llm.neighbours import InvertedFiles, PermutationIndex, footrule
 from rowtide.llm.vectors import Vectors
 from rowtide.sources.datasets import load
 from tests.llm.support import embeddings, with_clashes
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 def test_the_inverted_files_give_the_footrule_of_the_cut_permutations():
@@ -68,3 +68,11 @@ def test_ties_odd_vectors_and_few_candidates(spark):
     assert [row[3] for row in found] == pytest.approx([-1, -1, 1, 1, 1])
     assert index.search(table.limit(0), 3).isEmpty()
     assert PermutationIndex.build(table.limit(0)).search(table, 3).isEmpty()
+
+
+def test_the_copies_of_a_few_queries_are_not_broadcast(spark):
+    vectors = np.random.default_rng(2).normal(size=(100, 16)).repeat(2, axis=0)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = PermutationIndex.build(table, shard_size=20).search(table.where("vec_id < 3"), 1)
+    assert sorted((row.query_id, row.vec_id) for row in found.collect()) == [(0, 1), (1, 0), (2, 3)]
+    assert "Broadcast" not in physical_plan(found)
