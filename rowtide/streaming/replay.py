@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from rowtide.operators.timeline import Cuts
 from rowtide.session import spread_if_few
 from rowtide.sources.files import file_stream
-from rowtide.streaming.runner import Schedule, Sink, run
+from rowtide.streaming.runner import SPLIT_BYTES, Schedule, Sink, run
 from rowtide.workspace import scratch
 
 PIECES = 3
 
+# Tasks can share a file only by whole row groups.
+_SPLITTABLE = {"parquet.block.size": SPLIT_BYTES // 4}
+
 
 class Replay:
     """A stored log, cut into pieces that arrive one at a time in the folder ``inbox``.
@@ -29,7 +32,8 @@ class Replay:
         """``piece`` gives each row the integer rank of the piece in which it arrives."""
         folder = scratch(rows.sparkSession, "replay")
         held = folder / "held"
-        rows.withColumn("piece", piece).write.partitionBy("piece").parquet(str(held))
+        writer = rows.withColumn("piece", piece).write.options(**_SPLITTABLE)
+        writer.partitionBy("piece").parquet(str(held))
         ranks = sorted(int(name.partition("=")[2]) for name in held.glob("piece=*"))
 
         self.inbox = folder / "inbox"

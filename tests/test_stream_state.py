@@ -10,12 +10,13 @@ from rowtide.jobs.target import quarantine_of
 from rowtide.model import POSITION, ROW_CHANGES
 from rowtide.plans import change_streams, message_streams
 from rowtide.plans.common import snapshot_and_changes
+from rowtide.session import tuned
 from rowtide.sources.datasets import load
 from rowtide.sources.files import file_stream
 from rowtide.sources.message_logs import MessageFolder
 from rowtide.streaming import first_arrivals, states
 from rowtide.streaming.joins import OrdersWithCustomersSink
-from rowtide.streaming.runner import Schedule, run, start
+from rowtide.streaming.runner import Schedule, Sink, run, start
 from rowtide.streaming.tombstones import UnpairedDeleteSink
 from rowtide.streaming.whole_transactions import WholeTransactionSink
 from rowtide.tables.table import Table
@@ -196,3 +197,18 @@ def test_a_join_follows_both_sides_across_restarts(spark, folder, monkeypatch):
     assert deliver(orders, frame(spark, [], ROW_CHANGES)) == ["old", None, None, "zero"]
     changes = row_changes(spark, (1, "d", 1), (2, "c", 2, "new"), (3, "u", 0, "moved"))
     assert deliver([(5, 2, 5.0)], changes) == [None, "new", None, "moved", "new"]
+
+
+def test_a_large_batch_from_one_file_is_cached_in_bounded_blocks(spark):
+    class Sizes(Sink):
+        def apply(self, rows, batch):
+            by_task = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.length("noise")))
+            sizes.extend(size for _, size in by_task.collect())
+
+    sizes = []
+    noise = F.concat(*(F.sha2(F.concat_ws("/", "id", F.lit(n)), 512) for n in range(8)))
+    rows = spark.range(48 * 2**10, numPartitions=1).select(noise.alias("noise"))
+    with tuned(spark, "spark.sql.files.minPartitionNum", "1"):
+        replay_of([rows]).feed(Sizes())
+    assert sum(sizes) == 48 * 2**20
+    assert max(sizes) < 24 * 2**20
