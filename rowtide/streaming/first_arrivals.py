@@ -78,9 +78,9 @@ class RedeliverySink(Sink):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         changes, seen = self.memory.split(rows)
         firsts = earliest_per_key(changes, self._CHANGE, POSITION)
-        with cached(drop_superseded(firsts, seen, self._CHANGE)) as new:
-            self.cleaned.append(new, batch)
-            self.memory.remember(new)
+        self.cleaned.append(drop_superseded(firsts, seen, self._CHANGE), batch)
+        # Each change of the batch has now been seen, so the kept messages need not be cached.
+        self.memory.remember(changes)
 
 
 class MessageCountSink(FirstArrivalSink):

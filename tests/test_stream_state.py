@@ -212,3 +212,20 @@ def test_a_large_batch_from_one_file_is_cached_in_bounded_blocks(spark):
         replay_of([rows]).feed(Sizes())
     assert sum(sizes) == 48 * 2**20
     assert max(sizes) < 24 * 2**20
+
+
+def test_kept_messages_reach_the_cleaned_log_without_a_second_cache(spark, folder, monkeypatch):
+    def sent(lsn):
+        payload = {"op": "u", "after": {"id": 1}, "source": {"lsn": lsn}}
+        return json.dumps({"payload": payload}).encode()
+
+    def note_and_append(rows, batch):
+        were_cached.append(rows.is_cached)
+        Table.append(sink.cleaned, rows, batch)
+
+    sink, were_cached = first_arrivals.RedeliverySink(folder), []
+    monkeypatch.setattr(sink.cleaned, "append", note_and_append)
+    batches = messages(spark, map(sent, (7, 7, 8))), messages(spark, map(sent, (8, 9, 7)), 3)
+    replay_of(batches).feed(sink)
+    assert sorted(tuples(sink.cleaned.read().select("msg_offset"))) == [(0,), (2,), (4,)]
+    assert were_cached == [False, False]
