@@ -160,15 +160,20 @@ def source_number(name: str) -> Column:
 
 def end_marks(messages: DataFrame) -> DataFrame:
     """The position, ``tx_id`` and ``event_count`` of each message that ends a transaction."""
-    payload = F.expr("try_variant_get(_exact, '$[0].payload', 'variant')")
-    parsed = parse(drop_tombstones(messages), every_image=True)
-    ends = parsed.where(f"NOT {REASON} <=> 'bad_json'")
-    ends = ends.where(exact_text(member(payload, "status")) == "END")
-    return ends.select(
-        *POSITION,
-        exact_integer(member(payload, "txId")).alias("tx_id"),
-        exact_integer(member(payload, "event_count")).alias("event_count"),
-    ).dropna()
+
+    def stated(name: str) -> Column:
+        return F.try_variant_get("_exact", f"$[0].payload.{name}", "variant")
+
+    # JSON can write the text END only with these letters or with an escape.
+    may_end = F.contains("msg_value", F.lit(b"END")) | F.contains("msg_value", F.lit(b"\\u"))
+    parsed = parse(messages.where(may_end), every_image=True)
+    is_end = F.expr(f"NOT {REASON} <=> 'bad_json'") & (exact_text(stated("status")) == "END")
+    numbers = F.struct(
+        exact_integer(stated("txId")).alias("tx_id"),
+        exact_integer(stated("event_count")).alias("event_count"),
+    )
+    marks = computed_once(parsed, "_mark", F.when(is_end, numbers))
+    return marks.select(*POSITION, "_mark.*").dropna()
 
 
 def row_kind() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
@@ -28,7 +30,9 @@ class WholeTransactionSink(Sink):
     in any order.
 
     What has ``arrived`` is stored by ranges of the transaction id, which grows with time, and each
-    key's deciding lsn by day. A batch reads only the ranges and days that it touches.
+    key's deciding lsn by day. A batch reads only the ranges and days that it touches. Only
+    changes that have to wait are stored. A whole transaction gets an end mark that counts 0, which
+    lets any further change of it pass.
     """
 
     SPEC = TARGET.with_columns(StructField("tx_id", LongType(), nullable=False))
@@ -66,13 +70,16 @@ class WholeTransactionSink(Sink):
         new = events.where("NOT op <=> 'r'")
         nearby = self.arrived.read(partitions=self.arrived.partitions_of(new))
         earlier = nearby.join(new.select("tx_id").distinct(), "tx_id", "semi")
-        with cached(earlier.unionByName(new)) as known:
-            whole = _progress(known).where("is_whole").select("tx_id")
-            changes = known.where("op IS NOT NULL")
-            released = attach(changes, whole, ["tx_id"], spread_by=POSITION, how="semi")
-            with cached(released.unionByName(events.where("op = 'r'"))) as released:
-                self._store(released, batch)
-        self.arrived.append(new, batch)
+        with ExitStack() as caches:
+            earlier = caches.enter_context(cached(earlier))
+            known = earlier.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
+            progress = caches.enter_context(cached(_progress(known)))
+            changes = caches.enter_context(cached(_with_holds(known, progress)))
+            released = changes.where("is_held IS NULL").select(*events.columns)
+            self._store(released.unionByName(events.where("op = 'r'")), batch)
+            marks = progress.selectExpr("tx_id", "if(is_whole, 0, event_count) AS event_count")
+            held = changes.where("is_held AND is_new")
+            self.arrived.append(held.unionByName(marks.dropna(), allowMissingColumns=True), batch)
 
     def _store(self, released: DataFrame, batch: Batch) -> None:
         decided = self.decided.lookup(released.select(*VERSION_KEY))
@@ -88,3 +95,11 @@ def _progress(events: DataFrame) -> DataFrame:
         F.count_distinct("lsn").alias("arrived_changes"), F.min("event_count").alias("event_count")
     )
     return counts.withColumn("is_whole", F.expr("(event_count <= arrived_changes) IS TRUE"))
+
+
+def _with_holds(events: DataFrame, progress: DataFrame) -> DataFrame:
+    """The changes among ``events``, with ``is_held`` true for those that wait, else null."""
+    # Few transactions wait, so they can be broadcast long after the whole ones are too many.
+    waiting = progress.where("arrived_changes > 0 AND NOT is_whole")
+    holds = waiting.selectExpr("tx_id", "true AS is_held")
+    return attach(events.where("op IS NOT NULL"), holds, ["tx_id"], spread_by=POSITION)

@@ -229,3 +229,23 @@ def test_kept_messages_reach_the_cleaned_log_without_a_second_cache(spark, folde
     replay_of(batches).feed(sink)
     assert sorted(tuples(sink.cleaned.read().select("msg_offset"))) == [(0,), (2,), (4,)]
     assert were_cached == [False, False]
+
+
+def test_only_waiting_changes_are_stored_and_a_whole_transaction_stays_whole(spark, folder):
+    def created(tx, number):
+        payload = {"op": "c", "after": image(customer(number, DAY_1))}
+        return json.dumps({"payload": {**payload, "source": {"txId": tx, "lsn": number}}}).encode()
+
+    ends = [
+        rb'{"payload": {"status": "\u0045ND", "txId": 1, "event_count": 2}}',
+        b'{"payload": {"status": "BEGIN", "txId": 2, "event_count": 1, "next": "END"}}',
+        b'{"payload": {"status": "END", "txId": 2, "event_count": 2}}',
+    ]
+    table = Table.create(folder / "table", WholeTransactionSink.SPEC)
+    marks = replay_of([messages(spark, ends, topic="marks")])
+    sink = WholeTransactionSink(table, quarantine_of(table), marks.stream)
+    first = messages(spark, [created(1, 1), created(1, 2), created(2, 3)])
+    replay_of([first, messages(spark, [created(1, 4)], 3)]).feed(sink)
+    assert sorted(tuples(table.read().select("id"))) == [(1,), (2,), (4,)]
+    assert tuples(sink.held()) == [(2, 1, 2)]
+    assert tuples(sink.arrived.read().select("id").dropna()) == [(3,)]
